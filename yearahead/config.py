@@ -92,25 +92,23 @@ class TuningSpec:
     """How to search for hyperparameters.
 
     Attributes:
-        budget_seconds: No further trials start once they would end after this time. ``None``
-            removes the clock, which makes the search reproducible.
-        min_trials: Trials that finish whatever the budget.
-        max_trials: Trials after which the search ends even if time is left.
+        budget_seconds: No further trials start after this time. ``None`` removes the clock, which
+            makes the search reproducible.
+        parallel_trials: Trials that run side by side. The first so many finish whatever the budget.
+        patience: The search ends early after this many trials in a row without real progress.
         gap: Months left out between each fold's fit and validation rows. ``horizon - 1`` keeps
             their labels from sharing a return.
     """
 
     budget_seconds: float | None = 10
-    min_trials: int = 2
-    max_trials: int = 64
+    parallel_trials: int = 2
+    patience: int = 3
     folds: int = 3
     gap: int = 0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.min_trials <= self.max_trials:
-            raise ValueError("tuning needs 1 <= min_trials <= max_trials")
-        if self.folds < 1 or self.gap < 0:
-            raise ValueError("tuning needs at least one fold and a gap that is not negative")
+        if min(self.parallel_trials, self.patience, self.folds) < 1 or self.gap < 0:
+            raise ValueError("trials, patience and folds must be positive, the gap not negative")
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,9 @@ class MonthSpan:
     def __iter__(self) -> Iterator[date]:
         return (shift_months(self.first, offset) for offset in range(len(self)))
 
+    def __contains__(self, month: date) -> bool:
+        return self.first <= month <= self.last
+
     def __and__(self, other: MonthSpan) -> MonthSpan:
         return MonthSpan(max(self.first, other.first), min(self.last, other.last))
 

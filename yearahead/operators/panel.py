@@ -159,10 +159,14 @@ def reported_panel(reports: DataFrame) -> DataFrame:
     return fill_months(current.drop(VERSION), months.first, months.last).fillna({"n_reports": 0})
 
 
+def in_month_order(value: str) -> Column:
+    """Aggregate: one stock's values as an array ordered by month, nulls included."""
+    return F.sort_array(F.collect_list(F.struct("date", value)))[value]
+
+
 def as_series(rows: DataFrame, value: str) -> DataFrame:
-    """Fold dense rows into ``(stock, series)``: one array per stock, in month order."""
-    in_order = F.sort_array(F.collect_list(F.struct("date", value)))
-    return rows.groupBy("stock").agg(in_order[value].alias("series"))
+    """Fold dense rows into ``(stock, series)``, one array per stock."""
+    return rows.groupBy("stock").agg(in_month_order(value).alias("series"))
 
 
 def pivot_stocks(rows: DataFrame, tickers: Sequence[str]) -> DataFrame:

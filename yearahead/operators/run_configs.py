@@ -13,7 +13,7 @@ from yearahead.operators.diagnostics import profile
 from yearahead.operators.features import with_features
 from yearahead.operators.labels import longest_horizon
 from yearahead.operators.panel import Panel
-from yearahead.session import distribute, materialize, run_concurrently
+from yearahead.session import distribute, materialize, run_concurrently, small_table
 from yearahead.sources.tables import write_table
 
 # Every configuration becomes a table of its own, so far more than this is a mistake in the input.
@@ -108,7 +108,7 @@ def write_feature_tables(configs: DataFrame, panel: Panel, output_dir: str) -> D
         table = write_table(with_features(rows, spec), output_dir, f"features_{config_id}")
         return profile(table, spec.names).withColumn("config_id", F.lit(config_id))
 
-    nothing = spark.createDataFrame([], _PROFILE_SCHEMA).limit(0)
+    nothing = small_table(spark, [], _PROFILE_SCHEMA)
     return reduce(DataFrame.unionByName, run_concurrently(spark, build, specs), nothing)
 
 

@@ -9,8 +9,11 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -76,6 +79,13 @@ def single_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select()
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few computed figures as a DataFrame. Arrow hands them over without starting a worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a wide stage: the shuffle partitions if they were configured, else the cores."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -99,6 +109,11 @@ def run_concurrently(
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """The results of independent steps that take no arguments, run at the same time."""
+    return run_concurrently(spark, lambda step: step(), steps)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install them."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
