@@ -84,6 +84,8 @@ class MonthSpan:
 
     def padded(self, before: int = 0, after: int = 0) -> MonthSpan:
         """This span with further months on either side; negative numbers shorten it."""
+        if not self:
+            return self
         return MonthSpan(shift_months(self.first, -before), shift_months(self.last, after))
 
     def covers(self, column: str = "date") -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VERSION = "version"
+VERSION_TYPE = "decimal(38, 0)"
 
 
 def version_of(arrived_at: str, record_id: str) -> Column:

@@ -22,15 +22,9 @@ from yearahead.models.resumable import ResumableRun
 from yearahead.models.trees import ReturnModel, TrainingData
 from yearahead.operators.features import count_missing, features
 from yearahead.operators.prices import Universe
-from yearahead.operators.splits import build_sets, model_table
-from yearahead.plans.inputs import price_history, supplier_panel
-from yearahead.session import (
-    materialize,
-    output_folder,
-    run_concurrently,
-    side_by_side,
-    small_table,
-)
+from yearahead.operators.splits import build_sets
+from yearahead.plans.inputs import price_history, supplier_panel, train_set
+from yearahead.session import output_folder, run_concurrently, side_by_side, small_table
 from yearahead.sources import csv_files, filesystem
 from yearahead.sources.tables import read_table
 
@@ -49,10 +43,6 @@ def save_hyperparams(spark: SparkSession, hyperparams: Hyperparams, output_dir:
     filesystem.write_text(spark, f"{output_dir}/{HYPERPARAMS_FILE}", hyperparams.to_json())
 
 
-def _train_set(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
-    return materialize(model_table(supplier_panel(spark, data_dir), config, config.train))
-
-
 def forecast_from_prices(
     spark: SparkSession,
     data_dir: str,
@@ -108,7 +98,7 @@ def fit_return_model(
 
     ``hyperparams=None`` tunes them first.
     """
-    train = _train_set(spark, data_dir, config)
+    train = train_set(spark, data_dir, config)
     model = train_model(train, config, hyperparams)
     model.save(output_folder(spark, output_dir, "return_model"))
     fitted = model.predict(train.where("target IS NOT NULL"), "fitted")
@@ -122,7 +112,7 @@ def cv_mse(
     hyperparams: Hyperparams = Hyperparams(),
 ) -> DataFrame:
     """One configuration's error in each time-ordered fold, next to a constant forecast's."""
-    validation = tuning.CrossValidation(_train_set(spark, data_dir, config), config)
+    validation = tuning.CrossValidation(train_set(spark, data_dir, config), config)
     (trial,) = validation.evaluate([hyperparams])
     schema = (
         "fold int, n_fit bigint, n_validate bigint, baseline_mse double, mse double, cv_mse double"
@@ -134,7 +124,7 @@ def tune_hyperparameters(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Search with ``config.seed`` within ``config.tuning``; save the best trial and list all."""
-    trials = tuning.search(_train_set(spark, data_dir, config), config)
+    trials = tuning.search(train_set(spark, data_dir, config), config)
     best = tuning.best_trial(trials)
     save_hyperparams(spark, best.hyperparams, output_folder(spark, output_dir, "tuning"))
     rows = [
@@ -157,7 +147,7 @@ def gapped_tuning(
 
     The errors without a gap are listed too, to show how much the leak flatters them.
     """
-    train = _train_set(spark, data_dir, config)
+    train = train_set(spark, data_dir, config)
     gaps = sorted({0, config.horizon - 1})
 
     def evaluate(gap: int) -> list[tuning.Trial]:

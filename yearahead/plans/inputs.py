@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from yearahead.config import DEFAULTS, RunConfig
 from yearahead.operators.panel import Panel
 from yearahead.operators.prices import PriceHistory, Universe
+from yearahead.operators.splits import model_table
+from yearahead.session import materialize
 from yearahead.sources.tables import read_table
 
 
@@ -15,6 +17,11 @@ def supplier_panel(spark: SparkSession, data_dir: str) -> Panel:
     return Panel.from_reports(read_table(spark, data_dir, "stock_returns"))
 
 
+def train_set(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
+    """Features and labels of that panel's train months, materialized for repeated fits."""
+    return materialize(model_table(supplier_panel(spark, data_dir), config, config.train))
+
+
 def price_history(
     spark: SparkSession,
     data_dir: str,

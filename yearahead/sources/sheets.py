@@ -96,3 +96,28 @@ def summarise_lines(classified: DataFrame) -> DataFrame:
             F.sum(F.size("unusable") - n_empty).alias("n_junk"),
         )
     )
+
+
+def fill_from_sheets(supplied: DataFrame, cells: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """The supplier's returns with their holes filled from the sheets, never overwritten.
+
+    Of several offers for a stock and month, the one furthest down and right in the newest sheet
+    counts. ``disputed`` marks an offer that is more than ``tolerance`` off the supplier's value.
+    """
+    offers = (
+        cells.where("ret IS NOT NULL AND stock != ''")
+        .groupBy("stock", "date")
+        .agg(F.max_by("ret", F.struct("sheet_id", "line_no", "slot")).alias("sheet_ret"))
+    )
+    return (
+        supplied.where("ret IS NOT NULL")
+        .join(offers, ["stock", "date"], "full")
+        .selectExpr(
+            "stock",
+            "date",
+            "coalesce(ret, sheet_ret) AS ret",
+            "IF(ret IS NULL, 'sheet', 'supplier') AS source",
+            "sheet_ret",
+            f"(abs(ret - sheet_ret) > {tolerance}D) IS TRUE AS disputed",
+        )
+    )
