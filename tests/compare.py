@@ -4,8 +4,10 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from yearahead.plans.sql import statement
 from yearahead.sources.tables import SCHEMAS, table_path
 
 
@@ -56,3 +58,22 @@ def assert_same_rows(actual, expected, rtol: float = 1e-9, atol: float = 1e-11)
             )
         else:
             assert left.equals(right), f"values of {name} differ"
+
+
+def expected_frame(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows of one of the library's SQL statements."""
+    return run_sql(statement(name), data_dir).to_pandas()
+
+
+def wide_returns(data_dir: str) -> pd.DataFrame:
+    """The return panel with a row per month and a column per stock."""
+    panel = expected_frame("return_panel", data_dir)
+    return panel.pivot(index="date", columns="stock", values="ret")
+
+
+def assert_matches_tuples(actual, expected: list[tuple], **tolerance: float) -> None:
+    """Like :func:`assert_same_rows`, against rows that a test worked out itself."""
+    actual = actual if isinstance(actual, pa.Table) else actual.toArrow()
+    schema = pa.schema([field.with_nullable(True) for field in actual.schema])
+    records = [dict(zip(schema.names, row, strict=True)) for row in expected]
+    assert_same_rows(actual, pa.Table.from_pylist(records, schema), **tolerance)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.messy_tables import write_messy_tables
 from yearahead.session import build_session
 
 
@@ -19,6 +20,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory):
+    """Tables that the tests build, small and full of odd rows."""
+    folder = str(tmp_path_factory.mktemp("messy"))
+    write_messy_tables(spark, folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     """Tables with about 20 stocks."""
@@ -35,3 +44,9 @@ def small_dir():
 def large_dir():
     """Tables with about 2,000 stocks."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session", params=["messy_dir", "small_dir"])
+def data_dir(request):
+    """Each of the odd and the ordinary tables in turn."""
+    return request.getfixturevalue(request.param)

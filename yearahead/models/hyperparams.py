@@ -7,6 +7,12 @@ import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields
 
+from pyspark.sql import SparkSession
+
+from yearahead.sources import filesystem
+
+HYPERPARAMS_FILE = "hyperparams.json"
+
 # Names that other boosting libraries use for the same settings.
 _ALIASES = {
     "n_estimators": "n_trees",
@@ -59,3 +65,12 @@ class Hyperparams:
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write them as a JSON file in ``folder``."""
+        filesystem.write_text(spark, f"{folder}/{HYPERPARAMS_FILE}", self.to_json())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Hyperparams:
+        """Read what :meth:`save` wrote."""
+        return cls.from_json(filesystem.read_text(spark, f"{folder}/{HYPERPARAMS_FILE}"))

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearahead.models.hyperparams import Hyperparams
-from yearahead.session import broadcast_if_small, materialize
+from yearahead.session import broadcast_if_small, materialize, side_by_side
 from yearahead.sources import filesystem
 
 MISSING_FEATURE = -1e9
@@ -95,24 +96,38 @@ class ReturnModel:
         expected = F.col("_deviation") * self.hyperparams.shrinkage + self.encoder.mean_target
         return self.trees.transform(encoded).withColumn(name, expected).drop("inputs", "_deviation")
 
-    def save(self, path: str) -> None:
-        """Write the trees, ticker encoding, feature order and hyperparameters to a new folder."""
+    def save(self, folder: str) -> None:
+        """Write the trees, ticker encoding, feature order and hyperparameters below ``folder``.
+
+        Every save is a new version, so a job that has loaded an earlier one is not disturbed.
+        """
         encoder = dict(vars(self.encoder))
         effects = encoder.pop("ticker_effects")
-        effects.write.parquet(f"{path}/tickers")
-        self.trees.save(f"{path}/trees")
-        description = json.dumps({"encoder": encoder, "hyperparams": asdict(self.hyperparams)})
-        filesystem.write_text(effects.sparkSession, f"{path}/model.json", description)
+        spark = effects.sparkSession
+        number = len(filesystem.finished_folders(spark, folder)) + 1
+        path = f"{folder}/version-{number:06d}-{uuid.uuid4().hex}"
+        side_by_side(
+            spark,
+            lambda: effects.write.parquet(f"{path}/tickers"),
+            lambda: self.trees.save(f"{path}/trees"),
+        )
+        filesystem.write_text(spark, f"{path}/encoder.json", json.dumps(encoder))
+        self.hyperparams.save(spark, path)
+        filesystem.mark_finished(spark, path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ReturnModel:
-        """Read what :meth:`save` wrote."""
-        description = json.loads(filesystem.read_text(spark, f"{path}/model.json"))
+    def load(cls, spark: SparkSession, folder: str) -> ReturnModel:
+        """Read the latest version that :meth:`save` finished."""
+        versions = filesystem.finished_folders(spark, folder)
+        if not versions:
+            raise FileNotFoundError(f"no saved model in {folder}")
+        path = versions[-1]
+        encoder = json.loads(filesystem.read_text(spark, f"{path}/encoder.json"))
         effects = spark.read.schema(_TICKER_SCHEMA).parquet(f"{path}/tickers")
         return cls(
-            InputEncoder(**description["encoder"], ticker_effects=effects),
+            InputEncoder(**encoder, ticker_effects=effects),
             GBTRegressionModel.load(f"{path}/trees"),
-            Hyperparams.of(description["hyperparams"]),
+            Hyperparams.load(spark, path),
         )
 
 

@@ -25,11 +25,9 @@ from yearahead.operators.prices import Universe
 from yearahead.operators.splits import build_sets
 from yearahead.plans.inputs import price_history, supplier_panel, train_set
 from yearahead.session import output_folder, run_concurrently, side_by_side, small_table
-from yearahead.sources import csv_files, filesystem
+from yearahead.sources import csv_files
 from yearahead.sources.tables import read_table
 
-HYPERPARAMS_FILE = "hyperparams.json"
-
 # The configurations that are compared on gapped folds, unless the caller lists others.
 GAPPED_CANDIDATES = (
     Hyperparams(n_trees=4, max_depth=2, shrinkage=0.4),
@@ -38,11 +36,6 @@ GAPPED_CANDIDATES = (
 )
 
 
-def save_hyperparams(spark: SparkSession, hyperparams: Hyperparams, output_dir: str) -> None:
-    """Write the chosen hyperparameters in the form that ``Hyperparams.from_json`` reads."""
-    filesystem.write_text(spark, f"{output_dir}/{HYPERPARAMS_FILE}", hyperparams.to_json())
-
-
 def forecast_from_prices(
     spark: SparkSession,
     data_dir: str,
@@ -61,7 +54,7 @@ def forecast_from_prices(
     if save_returns:
         csv_files.write_long_returns(panel.rows(), folder)
     forecast = forecast_returns(panel, config, hyperparams)
-    save_hyperparams(spark, forecast.model.hyperparams, folder)
+    forecast.model.hyperparams.save(spark, folder)
     return forecast.predictions
 
 
@@ -71,7 +64,7 @@ def forecast_from_returns(
     """Split, tune, fit and score on reported returns, and save the chosen hyperparameters."""
     forecast = forecast_returns(supplier_panel(spark, data_dir), config)
     folder = output_folder(spark, output_dir, "forecast_from_returns")
-    save_hyperparams(spark, forecast.model.hyperparams, folder)
+    forecast.model.hyperparams.save(spark, folder)
     return forecast.predictions
 
 
@@ -100,7 +93,7 @@ def fit_return_model(
     """
     train = train_set(spark, data_dir, config)
     model = train_model(train, config, hyperparams)
-    model.save(output_folder(spark, output_dir, "return_model"))
+    model.save(f"{output_folder(spark, output_dir, 'fit_return_model')}/model")
     fitted = model.predict(train.where("target IS NOT NULL"), "fitted")
     return fitted.select("stock", "date", "target", "fitted")
 
@@ -126,7 +119,7 @@ def tune_hyperparameters(
     """Search with ``config.seed`` within ``config.tuning``; save the best trial and list all."""
     trials = tuning.search(train_set(spark, data_dir, config), config)
     best = tuning.best_trial(trials)
-    save_hyperparams(spark, best.hyperparams, output_folder(spark, output_dir, "tuning"))
+    best.hyperparams.save(spark, output_folder(spark, output_dir, "tuning"))
     rows = [
         (n, t.hyperparams.to_json(), *[fold.mse for fold in t.folds], t.cv_mse, t is best)
         for n, t in enumerate(trials, 1)
@@ -156,7 +149,7 @@ def gapped_tuning(
 
     results = run_concurrently(spark, evaluate, gaps)
     best = tuning.best_trial(results[-1])
-    save_hyperparams(spark, best.hyperparams, output_folder(spark, output_dir, "gapped_tuning"))
+    best.hyperparams.save(spark, output_folder(spark, output_dir, "gapped_tuning"))
     rows = [
         (n, gap, t.hyperparams.to_json(), t.n_fit, t.baseline_mse, t.cv_mse, t is best)
         for gap, trials in zip(gaps, results)
@@ -177,7 +170,7 @@ def score_with_saved_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fit on reported returns, save, load, and forecast both these stocks and the priced ones."""
-    path = output_folder(spark, output_dir, "return_model")
+    path = f"{output_folder(spark, output_dir, 'score_with_saved_model')}/model"
 
     def fit_and_save() -> DataFrame:
         sets = build_sets(supplier_panel(spark, data_dir), config)

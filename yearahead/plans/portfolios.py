@@ -10,7 +10,6 @@ from yearahead.config import DEFAULTS, RunConfig
 from yearahead.models import backtest
 from yearahead.models.hyperparams import Hyperparams
 from yearahead.operators.panel import Panel
-from yearahead.plans.forecasts import save_hyperparams
 from yearahead.plans.inputs import supplier_panel
 from yearahead.portfolio import factors, similarity
 from yearahead.portfolio.allocation import Allocation, allocate, rebalanced_backtest
@@ -139,7 +138,7 @@ def forecast_to_allocation(
     )
     folder = output_folder(spark, output_dir, "forecast_to_allocation")
     write_table(results.scores(), folder, "backtest")
-    save_hyperparams(spark, chosen, folder)
+    chosen.save(spark, folder)
     portfolios = read_table(spark, data_dir, "portfolios")
     return allocate(risk, results.expected_returns(), portfolios, results.winner)
 

@@ -14,8 +14,8 @@ means AS (
 cumulated AS (
     SELECT
         feature,
-        count(*) FILTER (split = 'train') OVER up_to AS train,
-        count(*) FILTER (split = 'test') OVER up_to AS test
+        sum((split = 'train')::INT) OVER up_to AS train,
+        sum((split = 'test')::INT) OVER up_to AS test
     FROM observed
     WHERE value IS NOT NULL
     WINDOW up_to AS (PARTITION BY feature ORDER BY round(value, 9))

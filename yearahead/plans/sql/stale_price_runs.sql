@@ -1,5 +1,5 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (ret IS DISTINCT FROM 0) OVER (PARTITION BY stock ORDER BY ts) AS run
+    SELECT *, sum((ret IS DISTINCT FROM 0)::INT) OVER (PARTITION BY stock ORDER BY ts) AS run
     FROM {{bar_returns}}
 )
 SELECT
