@@ -85,6 +85,9 @@ class FeatureStore:
             f"exists(changed, month -> month BETWEEN add_months(date, -{spec.lookback})"
             f" AND add_months(date, {horizon}))"
         )
+        if "count" in spec.aggregations and new.first < old.first:
+            # Counts are null at the start of the calendar, and that start has moved.
+            reached |= old.part(0, spec.lookback).covers()
         change = F.when(F.col("is_new") | ~old.covers(), "inserted").when(reached, "recomputed")
         written = self._table.upsert(
             with_features(with_target(dense, horizon), spec)
