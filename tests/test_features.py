@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from yearahead.config import FeatureSpec
 from yearahead.functions.custom import drawdown
 from yearahead.functions.months import MonthSpan
-from yearahead.functions.rolling import AGGREGATION_NAMES
+from yearahead.functions.past_window import AGGREGATION_NAMES
 from yearahead.operators.features import features
 
 RETURNS = st.one_of(st.none(), st.sampled_from([0.0, -1.0, 0.1]), st.floats(-2, 2, width=16))
@@ -64,9 +64,9 @@ def test_a_constant_window_has_no_deviation_and_no_correlation(spark):
 
 
 def test_every_named_aggregation_agrees_with_pandas(spark):
-    returns = pd.Series(np.random.default_rng(0).normal(0, 0.05, 60))
+    returns = pd.Series(np.random.default_rng(0).normal(0, 0.05, 110))
     returns[[20, 41]], returns[31] = np.nan, returns[28]
-    spec = FeatureSpec([4, 7], AGGREGATION_NAMES, [2])
+    spec = FeatureSpec([4, 7, 50], AGGREGATION_NAMES, [2])
     actual = features(panel_of(spark, {"A": returns}), spec).orderBy("date").toPandas()
     for window in spec.windows:
         past = returns.shift().rolling(window)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from yearahead.functions.months import MonthSpan, shift_months
-from yearahead.functions.rolling import AGGREGATION_NAMES
+from yearahead.functions.past_window import AGGREGATION_NAMES
 
 Aggregation = str | Callable
 
@@ -30,11 +30,6 @@ def require_label_scope(scope: str) -> None:
         raise ValueError(f"the label scope must be one of {LABEL_SCOPES}, got {scope!r}")
 
 
-def aggregation_name(aggregation: Aggregation) -> str:
-    """The name that an aggregation gives to its feature columns."""
-    return aggregation if isinstance(aggregation, str) else aggregation.__name__
-
-
 @dataclass(frozen=True)
 class FeatureSpec:
     """Which rolling features to derive from a stock's monthly returns.
@@ -71,16 +66,13 @@ class FeatureSpec:
     @property
     def names(self) -> list[str]:
         """The feature columns, in the order in which models take them."""
+        kinds = ["trend", *[getattr(kind, "__name__", kind) for kind in self.aggregations]]
         names = ["target_today"]
         for window in self.windows:
-            names += [f"{name}_{window}" for name in ("trend", *self.aggregation_names)]
+            names += [f"{kind}_{window}" for kind in kinds]
             names += [f"autocorr_{window}_lag_{lag}" for lag in self.lags_within(window)]
         return names
 
-    @property
-    def aggregation_names(self) -> list[str]:
-        return [aggregation_name(aggregation) for aggregation in self.aggregations]
-
     @property
     def lookback(self) -> int:
         """How many months before a row its features reach."""

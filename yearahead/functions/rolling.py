@@ -1,4 +1,4 @@
-"""Rolling statistics of the monthly return ``ret``.
+"""Window functions over the monthly return ``ret``.
 
 Frames count rows, so the input must be dense: one row per series and month, null where the
 return is missing. A statistic is null unless its frame is complete. All expressions share one
@@ -16,79 +16,17 @@ from yearahead.functions.numeric import finite
 
 BY_STOCK = ("stock",)
 
-# Skewness and kurtosis of a window whose variance is at most this would be rounding noise.
-_NEGLIGIBLE_VARIANCE = 1e-14
-
-
-def _shape(statistic: str, when_flat: int) -> str:
-    return (
-        f"CASE WHEN min(ret) {{frame}} = max(ret) {{frame}} THEN {when_flat}"
-        f" WHEN var_pop(ret) {{frame}} > {_NEGLIGIBLE_VARIANCE} THEN {statistic} END"
-    )
-
-
-# Aggregation name -> (shortest window that defines it, SQL over a complete frame of w returns).
-_STATISTICS = {
-    "mean": (1, "avg(ret) {frame}"),
-    "min": (1, "min(ret) {frame}"),
-    "max": (1, "max(ret) {frame}"),
-    "std": (2, "stddev_samp(ret) {frame}"),
-    "sum": (1, "sum(ret) {frame}"),
-    "var": (2, "var_samp(ret) {frame}"),
-    "median": (
-        1,
-        "(get(sort_array(collect_list(ret) {frame}), int(({w} - 1) / 2))"
-        " + get(sort_array(collect_list(ret) {frame}), int({w} / 2))) / 2",
-    ),
-    "sem": (2, "sqrt(var_samp(ret) {frame} / ({w} - 1))"),
-    "skew": (3, _shape("skewness(ret) {frame} * sqrt({w} * ({w} - 1)) / ({w} - 2)", 0)),
-    "kurt": (
-        4,
-        _shape("(({w} + 1) * kurtosis(ret) {frame} + 6) * ({w} - 1) / ({w} - 2) / ({w} - 3)", -3),
-    ),
-    "rank": (
-        1,
-        "aggregate(collect_list(ret) {frame}, 0.5D,"
-        " (place, other) -> place + (1 + sign(last(ret) {frame} - other)) / 2)",
-    ),
-}
-
-AGGREGATION_NAMES = (*_STATISTICS, "count")
-
 
 def timeline(keys: Sequence[str] = BY_STOCK) -> WindowSpec:
     """Each series in month order."""
     return Window.partitionBy(*keys).orderBy("date")
 
 
-def past_statistic(name: str, window: int, keys: Sequence[str] = BY_STOCK) -> Column:
-    """A named statistic of the ``window`` returns before each row, the row itself left out.
-
-    ``count`` alone tolerates gaps: it is the number of known returns in the window, and null only
-    in a series' first ``window - 1`` rows. ``rank`` places last month's return within the window.
-    """
-    order = f"PARTITION BY {', '.join(keys)} ORDER BY date"
-    frame = f"OVER ({order} ROWS BETWEEN {window} PRECEDING AND 1 PRECEDING)"
-    known = f"count(ret) {frame}"
-    if name == "count":
-        return F.expr(f"IF(row_number() OVER ({order}) >= {window}, int({known}), NULL)")
-    shortest, template = _STATISTICS[name]
-    if window < shortest:
-        return F.lit(None).cast("double")
-    statistic = template.format(frame=frame, w=f"{window}D")
-    return F.expr(f"IF({known} = {window}, nanvl({statistic}, NULL), NULL)")
-
-
 def lagged_return(months: int, keys: Sequence[str] = BY_STOCK) -> Column:
     """The return ``months`` before each row."""
     return F.lag("ret", months).over(timeline(keys))
 
 
-def trend(window: int, keys: Sequence[str] = BY_STOCK) -> Column:
-    """This month's return minus the one just before the window of past returns."""
-    return F.col("ret") - lagged_return(window + 1, keys)
-
-
 def over_complete(aggregate: Column, start: int, end: int) -> Column:
     """``aggregate`` over the rows at offsets ``start`` to ``end``, if all have a return."""
     frame = timeline().rowsBetween(start, end)

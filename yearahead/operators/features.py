@@ -2,65 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearahead.config import FeatureSpec, aggregation_name
+from yearahead.config import Aggregation, FeatureSpec
 from yearahead.functions.clock import utc_time
 from yearahead.functions.custom import past_custom
 from yearahead.functions.months import MonthSpan, month_number, numbered_month
-from yearahead.functions.rolling import BY_STOCK, lagged_return, past_statistic, timeline, trend
+from yearahead.functions.past_window import PastWindow
+from yearahead.functions.rolling import BY_STOCK
 from yearahead.operators.panel import Panel, fill_months, report_versions
 from yearahead.operators.versions import VERSION, current_versions
 
 
-def aggregate_columns(spec: FeatureSpec, keys: Sequence[str] = BY_STOCK) -> dict[str, Column]:
-    """Every aggregation over every window of past returns, named like ``mean_3``."""
-    return {
-        f"{aggregation_name(aggregation)}_{window}": (
-            past_custom if callable(aggregation) else past_statistic
-        )(aggregation, window, keys)
-        for window in spec.windows
-        for aggregation in spec.aggregations
-    }
+def _adding(rows: DataFrame, columns: Iterable[Mapping[str, str]]) -> DataFrame:
+    merged = {name: sql for part in columns for name, sql in part.items()}
+    return rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in merged.items()])
 
 
 def with_features(rows: DataFrame, spec: FeatureSpec, keys: Sequence[str] = BY_STOCK) -> DataFrame:
-    """Replace ``ret`` in dense rows by the columns ``spec.names``.
-
-    An autocorrelation is a covariance over two deviations. That of the lagged side is the window's
-    own deviation ``lag`` rows earlier, so it is looked up rather than computed again. A gap or a
-    constant side leaves a deviation null or zero, and so the correlation null.
-    """
-    order = timeline(keys)
-    pairs = [(window, lag) for window in spec.windows for lag in spec.lags_within(window)]
-    lagged = {f"_lag_{lag}": lagged_return(lag, keys) for lag in spec.lags}
-    trends = {f"trend_{window}": trend(window, keys) for window in spec.windows}
-    moments = {f"_std_{window}": past_statistic("std", window, keys) for window in spec.windows}
-    correlations = {}
-    for window, lag in pairs:
-        name, deviation = f"autocorr_{window}_lag_{lag}", f"_std_{window}"
-        moments[name] = F.covar_samp("ret", f"_lag_{lag}").over(order.rowsBetween(-window, -1))
-        scaled = F.try_divide(name, F.col(deviation) * F.lag(deviation, lag).over(order))
-        correlations[name] = F.nanvl(scaled, F.lit(None))
+    """Replace ``ret`` in dense rows by the columns ``spec.names``."""
+    windows = [PastWindow(length, keys) for length in spec.windows]
+    prepared = _adding(rows, [past.returns(spec.lags_within(past.length)) for past in windows])
+    prepared = _adding(prepared, [past.mean() for past in windows])
+    prepared = _adding(prepared, [past.scatter() for past in windows])
+    values = [F.col("ret")]
+    for past in windows:
+        values.append(F.expr(past.trend()))
+        for aggregation in spec.aggregations:
+            if callable(aggregation):
+                values.append(past_custom(aggregation, past.length, keys))
+            else:
+                values.append(F.expr(past.statistic(aggregation)))
+        values += [F.expr(past.autocorrelation(lag)) for lag in spec.lags_within(past.length)]
     kept = [name for name in rows.columns if name != "ret"]
-    return (
-        rows.withColumns({"target_today": F.col("ret"), **lagged, **trends})
-        .withColumns(aggregate_columns(spec, keys) | moments)
-        .withColumns(correlations)
-        .select(*kept, *spec.names)
-    )
+    named = [value.alias(name) for value, name in zip(values, spec.names, strict=True)]
+    return prepared.select(*kept, *named)
 
 
 def features(panel: Panel, spec: FeatureSpec, months: MonthSpan | None = None) -> DataFrame:
-    """The features of every stock and month; with ``months``, only the history they need is read."""
+    """Every stock's features, in all months or in ``months``; only needed history is read."""
     if months is None:
         return with_features(panel.rows(), spec)
     return with_features(panel.rows(months.padded(spec.lookback)), spec).where(months.covers())
 
 
+def rolling_aggregates(
+    rows: DataFrame, windows: Sequence[int], aggregations: Sequence[Aggregation]
+) -> DataFrame:
+    """Replace ``ret`` in dense rows by each aggregation over each window, named like ``mean_3``."""
+    table = with_features(rows, FeatureSpec(windows, aggregations, lags=None))
+    return table.drop("target_today", *[f"trend_{window}" for window in windows])
+
+
 def features_as_of(histories: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One feature row per ``(stock, as_of)``, each from its own version of the stock's history.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearahead.config import FeatureSpec
-from yearahead.functions.rolling import AGGREGATION_NAMES
+from yearahead.functions.past_window import AGGREGATION_NAMES
 from yearahead.operators.diagnostics import profile
 from yearahead.operators.features import with_features
 from yearahead.operators.labels import longest_horizon

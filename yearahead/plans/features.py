@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearahead.config import DEFAULTS, FeatureSpec, RunConfig
+from yearahead.config import DEFAULTS, RunConfig
 from yearahead.functions.custom import drawdown, spread
 from yearahead.functions.rolling import lagged_return
 from yearahead.operators import diagnostics, run_configs
-from yearahead.operators.features import aggregate_columns, features, features_known_at_the_time
+from yearahead.operators.features import features, features_known_at_the_time, rolling_aggregates
 from yearahead.operators.splits import expanding_folds, model_table, with_split
 from yearahead.plans.inputs import supplier_panel
 from yearahead.session import output_folder
@@ -43,17 +43,15 @@ def rolling_named_aggregates(
     windows: Sequence[int] = (3, 6, 12),
 ) -> DataFrame:
     """Rolling statistics chosen by name, over the months before each row."""
-    columns = aggregate_columns(FeatureSpec(windows, names))
-    return supplier_panel(spark, data_dir).rows().withColumns(columns).drop("ret")
+    return rolling_aggregates(supplier_panel(spark, data_dir).rows(), windows, names)
 
 
 def rolling_shape_aggregates(
     spark: SparkSession, data_dir: str, windows: Sequence[int] = (6, 12)
 ) -> DataFrame:
     """Last month's return, its rank among the months before, and their skewness and kurtosis."""
-    shape = aggregate_columns(FeatureSpec(windows, ("skew", "kurt", "rank")))
-    rows = supplier_panel(spark, data_dir).rows()
-    return rows.withColumns({"lag_1": lagged_return(1), **shape}).drop("ret")
+    rows = supplier_panel(spark, data_dir).rows().withColumn("lag_1", lagged_return(1))
+    return rolling_aggregates(rows, windows, ("skew", "kurt", "rank"))
 
 
 def rolling_custom_aggregate(
@@ -63,8 +61,7 @@ def rolling_custom_aggregate(
     windows: Sequence[int] = (3, 6, 12),
 ) -> DataFrame:
     """A user's own functions applied to every complete window of past returns."""
-    columns = aggregate_columns(FeatureSpec(windows, functions))
-    return supplier_panel(spark, data_dir).rows().withColumns(columns).drop("ret")
+    return rolling_aggregates(supplier_panel(spark, data_dir).rows(), windows, functions)
 
 
 def configured_features(
