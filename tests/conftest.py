@@ -12,7 +12,7 @@ from yearahead.session import build_session
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -56,7 +56,8 @@ def _stock_returns(chance: random.Random) -> list:
             if chance.random() < 0.1:
                 earlier = reported - timedelta(days=chance.choice([0, 1, 80]))
                 rows.append((next(ids), stock, first, chance.choice([0.5, None]), earlier))
-            rows.append((next(ids), stock, first.replace(day=chance.choice([1, 28])), ret, reported))
+            day = first.replace(day=chance.choice([1, 28]))
+            rows.append((next(ids), stock, day, ret, reported))
     rows.append((next(ids), "aaa", MONTHS[100], 0.02, instant(2025, 3, 1)))
     return _with_repeats(rows, chance)
 
@@ -96,7 +97,8 @@ def _price_bars(chance: random.Random) -> list:
                     value = chance.choice([*UNUSABLE, 0.0, -3.0] + [close] * 20)
                     tz = chance.choice([None, "", "unknown", "+01:00", zone.lower()] + [zone] * 40)
                     fetched = ts + timedelta(days=chance.choice([31, 31, 45, 46, 900]))
-                    rows.append((next(ids), stock, ts, tz, value, chance.choice([None, 7]), fetched))
+                    volume = chance.choice([None, 7])
+                    rows.append((next(ids), stock, ts, tz, value, volume, fetched))
     return _with_repeats(rows, chance)
 
 
@@ -191,7 +193,7 @@ def write_messy_tables(spark, data_dir: str, seed: int = 1) -> None:
     chance = random.Random(seed)
     quotes, actions = _daily_tables(chance)
     portfolios, members = _portfolio_tables(chance)
-    tickers = ["QVORAX", "QVORAX", "ZELUNT", "zelunt", "DRAVUN.XA", "OSTVEL", " PAD ", "NONE", None]
+    tickers = ["QVORAX", "QVORAX", "ZELUNT", "zelunt", "DRAVUN.XA", "OSTVEL", " PAD ", "", None]
     tables = {
         "stock_returns": _stock_returns(chance),
         "outside_forecasts": _outside_forecasts(chance),

@@ -1,7 +1,6 @@
 """CSV exports, CSV loads and the other files that jobs write."""
 
 import csv
-from pathlib import Path
 
 import pytest
 
@@ -12,6 +11,7 @@ from yearahead.operators.panel import Panel
 from yearahead.plans import features, prices, returns
 from yearahead.sources import csv_files
 from yearahead.sources.price_files import load_price_files
+from yearahead.sources.tables import read_result
 
 
 def test_the_saved_panel_reads_back_and_a_second_run_replaces_it(spark, messy_dir, tmp_path):
@@ -72,21 +72,22 @@ def test_every_loaded_line_ends_up_in_the_table_or_the_quarantine(spark, price_f
         "no_zone": 1,
         "malformed": 1,
     }
-    assert tuples(spark.read.parquet(f"{tmp_path}/bars"), "bar_id", "adj_close") == [(2, 10.5)]
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    clean = spark.read.parquet(f"{tmp_path}/loaded_bars")
+    assert tuples(clean, "bar_id", "adj_close") == [(2, 10.5)]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantined_bars")
     assert tuples(quarantine.dropna(subset="raw_line"), "raw_line") == [("not,a,bar",)]
 
 
 def test_unreadable_sheet_lines_are_quarantined(spark, messy_dir, tmp_path):
     audit = returns.return_sheet_audit(spark, messy_dir, str(tmp_path)).toPandas()
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantined_lines")
+    quarantine = read_result(spark, str(tmp_path), "quarantined_lines")
     assert quarantine.count() == audit[~audit.verdict.isin(["good", "header"])].n_lines.sum()
     assert ("2019-02-30,1,1,1,1", "bad_date") in tuples(quarantine, "line_text", "verdict")
 
 
 def test_unusable_horizons_are_reported(spark, messy_dir, tmp_path, caplog):
     returns.multi_horizon_labels(spark, messy_dir, str(tmp_path))
-    reported = spark.read.parquet(f"{tmp_path}/bad_horizons")
+    reported = read_result(spark, str(tmp_path), "bad_horizons")
     assert tuples(reported, "config_id", "horizon") == [(4, 0), (5, None)]
     assert "without a usable horizon" in caplog.text
 
@@ -94,6 +95,6 @@ def test_unusable_horizons_are_reported(spark, messy_dir, tmp_path, caplog):
 def test_each_valid_configuration_gets_its_own_feature_table(spark, tiny_dir, tmp_path):
     features.configured_features(spark, tiny_dir, str(tmp_path))
     valid = expected_frame("config_bounds", tiny_dir).query("verdict == 'ok'")
-    written = {path.name for path in Path(tmp_path).iterdir()}
+    written = {path.name for path in tmp_path.iterdir()}
     assert written == {f"features_{config_id}" for config_id in valid.config_id}
-    assert spark.read.parquet(f"{tmp_path}/features_1").columns[2:] == FeatureSpec().names
+    assert read_result(spark, str(tmp_path), "features_1").columns[2:] == FeatureSpec().names

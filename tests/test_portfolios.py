@@ -15,6 +15,7 @@ from yearahead.plans import portfolios
 from yearahead.portfolio import solvers
 from yearahead.portfolio.allocation import Allocation
 from yearahead.portfolio.covariance import PortfolioRisk
+from yearahead.sources.tables import read_result
 
 
 class Book:
@@ -182,7 +183,8 @@ def test_rebalanced_backtest(spark, data_dir, book):
         for key, assets, mu, matrix, rate in book.problems(forecasts):
             _, w = tangent_weights(mu, matrix, rate)
             if w is not None:
-                held[key], earned = pd.Series(w, assets), returns.loc[shift_months(month, 1), assets]
+                held[key] = pd.Series(w, assets)
+                earned = returns.loc[shift_months(month, 1), assets]
                 traded = held[key].sub(before[key], fill_value=0) if key in before else None
                 turnover = None if traded is None else traded.abs().sum()
                 expected.append((key, month, len(assets), w @ earned, earned.mean(), turnover))
@@ -192,7 +194,7 @@ def test_rebalanced_backtest(spark, data_dir, book):
 
 def test_the_whole_workflow_invests_by_the_winners_forecasts(spark, messy_dir, tmp_path):
     actual = portfolios.forecast_to_allocation(spark, messy_dir, output_dir=str(tmp_path)).toArrow()
-    ((winner,),) = tuples(spark.read.parquet(f"{tmp_path}/backtest").where("chosen"), "model")
+    ((winner,),) = tuples(read_result(spark, str(tmp_path), "backtest").where("chosen"), "model")
     mu = actual.to_pandas().groupby("stock").mu_forecast.first().dropna()
     book, outcomes = Book(messy_dir), {}
     for key, assets, *problem in book.problems(mu):

@@ -5,7 +5,6 @@ import io
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from yearahead.config import DEFAULTS
 from yearahead.operators.features import with_features
@@ -23,7 +22,7 @@ def plan_of(rows, mode: str = "simple") -> str:
 
 
 def test_all_features_and_the_label_share_one_shuffle_and_one_sort(spark):
-    rows = spark.range(9).selectExpr("string(id) stock", "date_from_unix_date(int(id)) date", "1D ret")
+    rows = spark.range(9).selectExpr("string(id) stock", "make_date(id, 1, 1) date", "1D ret")
     plan = plan_of(with_features(with_target(rows, 12), DEFAULTS.features))
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
     assert "Python" not in plan
@@ -62,7 +61,7 @@ def large_scale(spark):
 
 def skewed_rows(session):
     """Rows of which nine in ten share one ``key``."""
-    return session.range(20_000, numPartitions=8).withColumn("key", F.expr("IF(id % 10 > 0, 0, id)"))
+    return session.range(20_000, numPartitions=8).selectExpr("id", "IF(id % 10 > 0, 0, id) AS key")
 
 
 def assert_hot_key_is_split(rows) -> None:

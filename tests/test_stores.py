@@ -40,7 +40,8 @@ def test_rows_are_inserted_replaced_and_removed_across_snapshots(spark, tmp_path
     stored.upsert(small_table(spark, [(1, "a"), (2, "b"), (3, "c")], SCHEMA))
     first_state = stored.read()
     stored.upsert(small_table(spark, [(1, None)], SCHEMA))
-    stored.replace(stored.read().where("key > 1"), small_table(spark, [(3, "c"), (4, None)], SCHEMA))
+    wanted = small_table(spark, [(3, "c"), (4, None)], SCHEMA)
+    stored.replace(stored.read().where("key > 1"), wanted)
     assert tuples(stored.read(), "key", "value") == [(1, None), (3, "c"), (4, None)]
     assert stored.all_versions().count() == 6
 
@@ -52,10 +53,8 @@ def test_rows_are_inserted_replaced_and_removed_across_snapshots(spark, tmp_path
 
 def test_a_stopped_merge_leaves_the_table_as_it_was_and_can_run_again(spark, tmp_path, monkeypatch):
     ts, early, late = midnight(START), instant(2021, 1, 1), instant(2022, 1, 1)
-    newer, older = (
-        table(spark, "price_bars", [version])
-        for version in (bar(1, "A", ts, None, fetched_at=late), bar(2, "A", ts, 5, fetched_at=early))
-    )
+    newer = table(spark, "price_bars", [bar(1, "A", ts, None, fetched_at=late)])
+    older = table(spark, "price_bars", [bar(2, "A", ts, 5, fetched_at=early)])
     store = BarStore(spark, str(tmp_path))
     store.apply(newer)
     before = store.read().collect()

@@ -79,6 +79,6 @@ def test_streamed_forecasts_equal_those_of_a_batch_run(spark, messy_dir):
     model = train_model(train_set(spark, messy_dir, DEFAULTS), DEFAULTS, hyperparams)
     latest = spark.createDataFrame(run_sql(statement("stream_forecast_features"), messy_dir))
     n_missing = count_missing(DEFAULTS.features.names).alias("n_missing")
-    expected = model.predict(latest, "mu_forecast").select("stock", "date", n_missing, "mu_forecast")
+    scored = model.predict(latest, "mu_forecast")
     actual = streams.stream_expected_returns(spark, messy_dir, batches=2, hyperparams=hyperparams)
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, scored.select("stock", "date", n_missing, "mu_forecast"))

@@ -20,10 +20,11 @@ def observations(returns: pd.Series, depth: int) -> np.ndarray:
 
 def least_squares(rows: np.ndarray):
     """Coefficients and residuals of the first column on a constant and the others, if usable."""
-    lags = rows[:, 1:]
-    if len(rows) < 24 or (lags.size and np.linalg.eigvalsh(np.atleast_2d(np.cov(lags.T)))[0] <= 1e-10):
+    if len(rows) < 24:
         return None
-    design = np.column_stack([np.ones(len(rows)), lags])
+    if (np.linalg.eigvalsh(np.atleast_2d(np.cov(rows.T))[1:, 1:]) <= 1e-10).any():
+        return None
+    design = np.column_stack([np.ones(len(rows)), rows[:, 1:]])
     coefficients = np.linalg.lstsq(design, rows[:, 0], rcond=None)[0]
     return coefficients, rows[:, 0] - design @ coefficients
 

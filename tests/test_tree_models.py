@@ -224,10 +224,8 @@ def test_every_portfolio_gets_a_model_of_its_own_whatever_its_size(spark, messy_
     labels = expected_frame("portfolio_complete_labels", messy_dir)
     labels = labels[[month in DEFAULTS.train for month in labels.date]]
     targets = labels.groupby("portfolio_id").target
-    only_largest_too_big = int(targets.size().max()) - 1
-    rows = forecast_portfolios(
-        members.union(twins), supplier_panel(spark, messy_dir), DEFAULTS, QUICK, only_largest_too_big
-    )
+    panel, all_but_largest = supplier_panel(spark, messy_dir), int(targets.size().max()) - 1
+    rows = forecast_portfolios(members.union(twins), panel, DEFAULTS, QUICK, all_but_largest)
     rows = rows.toPandas().sort_values(["portfolio_id", "stock"])
 
     own, copied = rows[rows.portfolio_id < 1000], rows[rows.portfolio_id >= 1000]

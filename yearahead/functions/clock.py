@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 import zoneinfo
 
 from pyspark.sql import Column, SparkSession
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 @functools.cache
 def _zone_names() -> tuple[str, ...]:
     """The IANA zone names that Spark can resolve. Offsets such as ``+01:00`` are no names."""
-    resolvable = SparkSession.active()._jvm.java.util.TimeZone.getAvailableIDs()
-    return tuple(sorted(zoneinfo.available_timezones().intersection(resolvable)))
+    zones = SparkSession.active()._jvm.java.time.ZoneId
+    listed = zones.getAvailableZoneIds().toString() + zones.SHORT_IDS.keySet().toString()
+    return tuple(sorted(zoneinfo.available_timezones() & set(re.findall(r"[\w/+-]+", listed))))
 
 
 def is_zone_name(column: str) -> Column:
@@ -22,13 +24,14 @@ def is_zone_name(column: str) -> Column:
     return F.expr(f"coalesce({column} IN ({names}), false)")
 
 
-def utc_time(instant: str) -> Column:
-    """What a clock in UTC shows at ``instant``, as a timestamp without zone."""
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+def utc_day(instant: str) -> Column:
+    """The date in UTC at ``instant``."""
+    micros, day = f"unix_micros({instant})", 24 * 3600 * 10**6
+    return F.expr(f"date_from_unix_date(int(({micros} - pmod({micros}, {day})) DIV {day}))")
 
 
 def local_time(instant: str, zone: str) -> Column:
     """What a clock in ``zone`` shows at ``instant``; UTC stands in for an unknown zone."""
-    known_zone = F.when(is_zone_name(zone), F.col(zone)).otherwise("UTC")
-    return F.convert_timezone(F.lit("UTC"), known_zone, utc_time(instant))
+    shifted = F.when(is_zone_name(zone), F.from_utc_timestamp(instant, F.col(zone)))
+    elapsed = F.unix_micros(F.coalesce(shifted, instant)) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + elapsed

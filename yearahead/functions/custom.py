@@ -54,7 +54,8 @@ def past_custom(function: Callable, window: int, keys: Sequence[str] = BY_STOCK)
         if not getattr(function, "takes_many_windows", False):
             results[complete] = [function(pd.Series(row)) for row in windows]
         elif len(windows):
-            results[complete] = function(windows)
+            # Column by column in memory, since NumPy is slow along many short rows.
+            results[complete] = function(np.asfortranarray(windows))
         return pa.array(results, mask=~np.isfinite(results))
 
     return evaluate(F.collect_list("ret").over(timeline(keys).rowsBetween(-window, -1)))

@@ -102,11 +102,13 @@ class PastWindow:
 
     def autocorrelation(self, lag: int) -> str:
         """The correlation with the window ``lag`` months earlier; null if either is constant."""
-        # Any constant may be taken off the earlier returns, as the later deviations add up to zero.
+        # The earlier returns are measured from one of their own, which is as stable as centring.
         origin = f"_ret_{lag + 1}" if self._is_short else self._lag("_ret_1", lag)
-        products = self._total(f"({{r}} - {self._mean}) * ({{s}} - {origin})", lag)
-        scale = f"sqrt({self._scatter}) * sqrt({self._lag(self._scatter, lag)})"
-        return _finite(f"{products} / nullif({scale}, 0)")
+        move = f"({{s}} - {origin})"
+        products = self._total(f"({{r}} - {self._mean}) * {move}", lag)
+        total, squares = self._total(move, lag), self._total(f"{move} * {move}", lag)
+        scale = f"sqrt({self._scatter}) * sqrt({squares} - {total} * {total} / {self.length})"
+        return _finite(f"try_divide({products}, {scale})")
 
     def statistic(self, name: str) -> str:
         """One of ``AGGREGATION_NAMES``. Deviations and shapes are the unbiased sample ones.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearahead.config import RunConfig
+from yearahead.functions.months import MonthSpan
 from yearahead.models import autoregression
 from yearahead.models.benchmarks import (
     AVERAGE_WINDOWS,
@@ -102,17 +103,21 @@ def against_outside_models(panel: Panel, submissions: DataFrame, config: RunConf
     """The trailing averages, every outside model, and each one's ensemble with an average."""
     rows = materialize(average_forecasts(panel, config))
     averages = _as_candidates(rows, {f"{w}m_avg": f"avg_{w}" for w in AVERAGE_WINDOWS})
-    relevant = submissions.where(config.test.covers("as_of") | panel.last_month.covers("as_of"))
-    outside = (
-        current_forecasts(relevant)
-        .withColumnRenamed("predicted", "outside")
-        .join(rows, STOCK_MONTH)
-        .withColumn("ensemble", ensemble("outside", f"avg_{ENSEMBLE_WINDOW}"))
-        .unpivot([*_ROW, "model_name"], ["outside", "ensemble"], "kind", "prediction")
-        .where("prediction IS NOT NULL")
-        .selectExpr(*_ROW, "concat(kind, ':', model_name) AS model", "prediction")
-    )
-    return Backtest(rows, averages.unionByName(outside))
+
+    def outside(split: str, months: MonthSpan) -> DataFrame:
+        return (
+            current_forecasts(submissions.where(months.covers("as_of")))
+            .withColumns({"split": F.lit(split), "outside": F.col("predicted")})
+            .join(rows, _ROW_KEY)
+            .withColumn("ensemble", ensemble("outside", f"avg_{ENSEMBLE_WINDOW}"))
+            .selectExpr("*", "stack(2, 'outside:', outside, 'ensemble:', ensemble) AS (kind, mu)")
+            .selectExpr(*_ROW, "concat(kind, model_name) AS model", "mu AS prediction")
+            .where("prediction IS NOT NULL")
+        )
+
+    # A branch per split, so that asking for one split reads only that split's submissions.
+    branches = outside("test", config.test).unionByName(outside("forecast", panel.last_month))
+    return Backtest(rows, averages.unionByName(branches))
 
 
 def against_trees(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from yearahead.models.trees import ReturnModel, TrainingData
 from yearahead.models.tuning import best_trial, search
 from yearahead.operators.panel import Panel
 from yearahead.operators.splits import Sets, build_sets, model_table
-from yearahead.session import materialize, run_concurrently
+from yearahead.session import materialize, run_concurrently, side_by_side
 
 
 def train_model(
@@ -28,10 +28,11 @@ def train_model(
     Without ``hyperparams`` they are tuned first; an empty mapping means the defaults. The ones
     used are in the model's ``hyperparams``.
     """
-    data = TrainingData(train, config.features.names)
-    if hyperparams is None:
-        hyperparams = best_trial(search(train, config)).hyperparams
-    return data.fit(hyperparams, config.seed)
+    prepare = partial(TrainingData, train, config.features.names)
+    if hyperparams is not None:
+        return prepare().fit(hyperparams, config.seed)
+    data, trials = side_by_side(train.sparkSession, prepare, partial(search, train, config))
+    return data.fit(best_trial(trials).hyperparams, config.seed)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -72,11 +71,8 @@ class InputEncoder:
         values = [f"coalesce(double(`{name}`), {MISSING_FEATURE}D)" for name in self.features]
         inputs = F.expr(f"array({', '.join(values)}, coalesce(ticker_effect, 0D))")
         effects = broadcast_if_small(self.ticker_effects, self.n_tickers)
-        return rows.join(effects, "stock", "left").select(
-            *rows.columns,
-            F.expr("ticker_effect IS NOT NULL AS seen"),
-            array_to_vector(inputs).alias("inputs"),
-        )
+        added = {"seen": F.isnotnull("ticker_effect"), "inputs": array_to_vector(inputs)}
+        return rows.join(effects, "stock", "left").withColumns(added).drop("ticker_effect")
 
 
 @dataclass(frozen=True)
@@ -104,24 +100,19 @@ class ReturnModel:
         encoder = dict(vars(self.encoder))
         effects = encoder.pop("ticker_effects")
         spark = effects.sparkSession
-        number = len(filesystem.finished_folders(spark, folder)) + 1
-        path = f"{folder}/version-{number:06d}-{uuid.uuid4().hex}"
-        side_by_side(
-            spark,
-            lambda: effects.write.parquet(f"{path}/tickers"),
-            lambda: self.trees.save(f"{path}/trees"),
-        )
-        filesystem.write_text(spark, f"{path}/encoder.json", json.dumps(encoder))
-        self.hyperparams.save(spark, path)
-        filesystem.mark_finished(spark, path)
+        with filesystem.new_version(spark, folder) as path:
+            side_by_side(
+                spark,
+                lambda: effects.write.parquet(f"{path}/tickers"),
+                lambda: self.trees.save(f"{path}/trees"),
+            )
+            filesystem.write_text(spark, f"{path}/encoder.json", json.dumps(encoder))
+            self.hyperparams.save(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ReturnModel:
         """Read the latest version that :meth:`save` finished."""
-        versions = filesystem.finished_folders(spark, folder)
-        if not versions:
-            raise FileNotFoundError(f"no saved model in {folder}")
-        path = versions[-1]
+        path = filesystem.latest_version(spark, folder)
         encoder = json.loads(filesystem.read_text(spark, f"{path}/encoder.json"))
         effects = spark.read.schema(_TICKER_SCHEMA).parquet(f"{path}/tickers")
         return cls(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,34 +19,44 @@ ship_with_tasks(__name__)
 
 # Distributions are compared at this many decimals, so that rounding noise cannot break a tie.
 _DRIFT_DECIMALS = 9
-_BINS_PER_UNIT = 1024
+_BINS_PER_UNIT = 4096
 
 
 def _one_value_per_row(rows: DataFrame, names: Sequence[str], *carried: str) -> DataFrame:
-    return rows.unpivot(list(carried), list(names), "feature", "value")
+    """``(feature, value)``, where a feature is its place in ``names``: cheaper to group by."""
+    values = ", ".join(f"double(`{name}`)" for name in names)
+    return rows.selectExpr(*carried, f"posexplode(array({values})) AS (feature, value)")
+
+
+def _for_every_feature(results: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``results`` with the features by name again, and a row of nulls for each that it lacks."""
+    listed = F.posexplode(F.from_json(F.lit(json.dumps(list(names))), "array<string>"))
+    every = single_row(results.sparkSession).select(listed.alias("place", "feature"))
+    return every.join(results.withColumnRenamed("feature", "place"), "place", "left").drop("place")
 
 
 def profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per feature, the number, range and mean of its values."""
     values = _one_value_per_row(rows, names)
-    return values.groupBy("feature").agg(
+    summaries = values.groupBy("feature").agg(
         F.count("value").alias("n_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
     )
+    return _for_every_feature(summaries, names).fillna({"n_values": 0})
 
 
 def bin_edges(rows: DataFrame, names: Sequence[str], n_bins: int) -> DataFrame:
     """Per feature, the inner edges of ``n_bins`` bins of about equal frequency."""
     levels = [edge / n_bins for edge in range(1, n_bins)]
+    values = _one_value_per_row(rows, names)
+    sketches = values.groupBy("feature").agg(
+        F.count("value").alias("n_values"),
+        F.percentile_approx("value", levels, QUANTILE_ACCURACY).alias("edges"),
+    )
     return (
-        _one_value_per_row(rows, names)
-        .groupBy("feature")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.percentile_approx("value", levels, QUANTILE_ACCURACY).alias("edges"),
-        )
+        _for_every_feature(sketches, names)
         .select("feature", "n_values", F.posexplode("edges").alias("place", "edge"))
         .selectExpr("feature", "place + 1 AS edge_no", "n_values", "edge")
     )
@@ -92,13 +103,6 @@ def _kolmogorov_smirnov(values: DataFrame) -> DataFrame:
     )
 
 
-def _for_every_feature(results: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``results`` with a row of nulls for each feature that it lacks."""
-    listed = F.explode(F.lit(list(names))).alias("feature")
-    every = single_row(results.sparkSession).select(listed)
-    return every.join(results, "feature", "left")
-
-
 def drift(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """How far each feature moved between the rows with ``split`` train and those with test.
 
@@ -114,8 +118,8 @@ def drift(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         F.avg(test).alias("test_mean"),
         F.when(varies(train), shift).alias("mean_shift"),
     )
-    complete = _for_every_feature(means, names).fillna(0, ["n_train", "n_test"])
-    return complete.join(_kolmogorov_smirnov(values), "feature", "left")
+    measured = means.join(_kolmogorov_smirnov(values), "feature", "left")
+    return _for_every_feature(measured, names).fillna(0, ["n_train", "n_test"])
 
 
 def stability(train: DataFrame, names: Sequence[str], folds: Sequence[Fold]) -> DataFrame:

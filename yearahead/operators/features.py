@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearahead.config import Aggregation, FeatureSpec
-from yearahead.functions.clock import utc_time
+from yearahead.functions.clock import utc_day
 from yearahead.functions.custom import past_custom
 from yearahead.functions.months import MonthSpan, month_number, numbered_month
 from yearahead.functions.past_window import PastWindow
 from yearahead.functions.rolling import BY_STOCK
 from yearahead.operators.panel import Panel, fill_months, report_versions
 from yearahead.operators.versions import VERSION, current_versions
+from yearahead.session import distribute
 
 
 def _adding(rows: DataFrame, columns: Iterable[Mapping[str, str]]) -> DataFrame:
@@ -28,18 +29,19 @@ def with_features(rows: DataFrame, spec: FeatureSpec, keys: Sequence[str] = BY_S
     prepared = _adding(rows, [past.returns(spec.lags_within(past.length)) for past in windows])
     prepared = _adding(prepared, [past.mean() for past in windows])
     prepared = _adding(prepared, [past.scatter() for past in windows])
-    values = [F.col("ret")]
+    values: list[str | Column] = ["ret"]
     for past in windows:
-        values.append(F.expr(past.trend()))
-        for aggregation in spec.aggregations:
-            if callable(aggregation):
-                values.append(past_custom(aggregation, past.length, keys))
-            else:
-                values.append(F.expr(past.statistic(aggregation)))
-        values += [F.expr(past.autocorrelation(lag)) for lag in spec.lags_within(past.length)]
-    kept = [name for name in rows.columns if name != "ret"]
-    named = [value.alias(name) for value, name in zip(values, spec.names, strict=True)]
-    return prepared.select(*kept, *named)
+        values.append(past.trend())
+        values += [
+            past_custom(kind, past.length, keys) if callable(kind) else past.statistic(kind)
+            for kind in spec.aggregations
+        ]
+        values += [past.autocorrelation(lag) for lag in spec.lags_within(past.length)]
+    named = [
+        F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)
+        for value, name in zip(values, spec.names, strict=True)
+    ]
+    return prepared.select(*[name for name in rows.columns if name != "ret"], *named)
 
 
 def features(panel: Panel, spec: FeatureSpec, months: MonthSpan | None = None) -> DataFrame:
@@ -57,16 +59,6 @@ def rolling_aggregates(
     return table.drop("target_today", *[f"trend_{window}" for window in windows])
 
 
-def features_as_of(histories: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """One feature row per ``(stock, as_of)``, each from its own version of the stock's history.
-
-    ``histories`` holds ``(stock, as_of, date, ret)`` and may leave months out.
-    """
-    keys = ("stock", "as_of")
-    dense = fill_months(histories, F.add_months("as_of", -spec.lookback), F.col("as_of"), keys)
-    return with_features(dense, spec, keys).where("date = as_of").drop("as_of")
-
-
 def features_known_at_the_time(
     reports: DataFrame, spec: FeatureSpec, months: MonthSpan, cutoff_day: int
 ) -> DataFrame:
@@ -76,29 +68,34 @@ def features_known_at_the_time(
     report is sent to the few rows that can see it, and each row resolves restatements on its own.
     """
     first, last = (month_number(F.lit(month)) for month in (months.first, months.last))
-    arrival_day = F.to_date(utc_time("reported_at"))
+    arrival_day = utc_day("reported_at")
     visible_from = month_number(F.date_sub(arrival_day, cutoff_day - 1))
     relevant = reports.where(months.padded(spec.lookback).covers("ret_date"))
+    placeholders = reports.select(
+        "stock", F.lit(months.padded(spec.lookback + 1).first).alias("date"), first.alias("_from")
+    )
     audiences = report_versions(relevant, "reported_at").withColumns(
         {
             "_from": F.greatest(month_number("date"), visible_from, first),
             "_to": F.least(month_number("date") + spec.lookback, last),
         }
     )
-    before_any_history = F.lit(months.padded(spec.lookback + 1).first)
-    placeholders = reports.select("stock").distinct()
-    placeholders = placeholders.withColumns(
-        {"date": before_any_history, "_from": first, "_to": last}
+    # Of the reports that reach the same rows, only the latest can ever count.
+    rivals = current_versions(audiences.drop("reported_at"), ["stock", "date", "_from", "_to"])
+    known = rivals.unionByName(
+        placeholders.withColumn("_to", last).distinct(), allowMissingColumns=True
     )
     seen = (
-        audiences.unionByName(placeholders, allowMissingColumns=True)
-        .where("_from <= _to")
+        distribute(known.where("_from <= _to"), "stock")
         .withColumn("as_of", F.explode(F.sequence("_from", "_to")))
         .select("stock", numbered_month("as_of").alias("as_of"), "date", "ret", VERSION)
     )
-    return features_as_of(current_versions(seen, ["stock", "as_of", "date"]).drop(VERSION), spec)
+    keys = ("stock", "as_of")
+    histories = current_versions(seen, [*keys, "date"]).drop(VERSION)
+    dense = fill_months(histories, F.add_months("as_of", -spec.lookback), F.col("as_of"), keys)
+    return with_features(dense, spec, keys).where("date = as_of").drop("as_of")
 
 
 def count_missing(names: Sequence[str]) -> Column:
     """How many of the feature columns are null."""
-    return F.lit(len(names)) - F.size(F.array_compact(F.array(*names)))
+    return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in names))

@@ -23,10 +23,10 @@ def forward_return(horizon: int) -> Column:
     return growth(1, horizon) - 1
 
 
-def complete_months(labelled: DataFrame) -> DataFrame:
-    """The months in which every stock has a ``target``."""
-    months = labelled.groupBy("date").agg(F.expr("every(target IS NOT NULL) AS complete"))
-    return months.where("complete")
+def label_coverage(labelled: DataFrame) -> DataFrame:
+    """Per month: its stocks, how many have a ``target``, and whether it is ``complete``."""
+    counts = [F.count("*").alias("n_stocks"), F.count("target").alias("n_labelled")]
+    return labelled.groupBy("date").agg(*counts, F.expr("count(target) = count(*) AS complete"))
 
 
 def with_target(rows: DataFrame, horizon: int, scope: str = "stock") -> DataFrame:
@@ -39,7 +39,7 @@ def with_target(rows: DataFrame, horizon: int, scope: str = "stock") -> DataFram
     if scope == "stock":
         return labelled
     # One row per month: the calendar bounds this broadcast.
-    marked = labelled.join(F.broadcast(complete_months(labelled)), "date", "left")
+    marked = labelled.join(F.broadcast(label_coverage(labelled)), "date", "left")
     return marked.select(*rows.columns, F.expr("IF(complete, target, NULL) AS target"))
 
 

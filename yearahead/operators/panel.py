@@ -13,13 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearahead.functions.months import (
-    MonthSpan,
-    month_number,
-    month_of,
-    numbered_month,
-    shift_months,
-)
+from yearahead.functions.months import MonthSpan, month_number, month_of, shift_months
 from yearahead.functions.numeric import finite
 from yearahead.functions.rolling import BY_STOCK, timeline
 from yearahead.operators.versions import VERSION, current_versions, version_of
@@ -53,27 +47,28 @@ def fill_months(
     """Give every series in ``records`` one row per month from ``first`` to ``last``.
 
     ``records`` has at most one row per series and month. Each emits the months up to the next one,
-    so no calendar is joined, and the result stays partitioned for windows over ``keys``. A record
-    outside the bounds only makes its series known. Bounds given as columns must depend on
-    ``keys`` alone.
+    so no calendar is joined, and the result stays partitioned by stock for later windows. A record
+    outside the bounds only makes its series known. Bounds given as columns must be constant within
+    a series.
     """
-    order = timeline(keys)
-    month, lowest, highest = (month_number(day) for day in ("date", F.lit(first), F.lit(last)))
-    stretches = distribute(records, *keys).withColumns(
-        {
-            "_month": month,
-            "_from": F.greatest(F.when(F.lag("date").over(order).isNotNull(), month), lowest),
-            "_to": F.least(F.lead(month).over(order) - 1, highest),
-        }
-    )
+    order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date)"
     values = [name for name in records.columns if name not in (*keys, "date")]
+    place = "(year({0}) - year(_first)) * 12 + month({0}) - month(_first)".format
     return (
-        stretches.where("_from <= _to")
-        .withColumn("_filled", F.explode(F.sequence("_from", "_to")))
-        .select(
+        distribute(records, "stock")
+        .withColumns({"_first": F.lit(first), "_last": F.lit(last)})
+        .selectExpr("*", f"{place('date')} AS _place", f"{place('_last')} AS _end")
+        .selectExpr(
+            "*",
+            f"IF(lag(_place) {order} IS NULL, 0, greatest(_place, 0)) AS _from",
+            f"least(lead(_place) {order} - 1, _end) AS _to",
+        )
+        .where("_from <= _to")
+        .selectExpr("*", "explode(sequence(_from, _to)) AS _filled")
+        .selectExpr(
             *keys,
-            numbered_month("_filled").alias("date"),
-            *[F.expr(f"IF(_filled = _month, {name}, NULL) AS {name}") for name in values],
+            "add_months(_first, _filled) AS date",
+            *[f"IF(_filled = _place, {name}, NULL) AS {name}" for name in values],
         )
     )
 
@@ -87,17 +82,17 @@ def align(records: DataFrame, stocks: DataFrame, months: MonthSpan) -> DataFrame
 
 @dataclass(frozen=True)
 class Panel:
-    """Monthly returns of ``stocks`` over ``months``, from which jobs take the months they need.
+    """Monthly returns of many stocks over ``months``, from which jobs take the months they need.
 
     Attributes:
         records: ``(stock, date, ret)``. With a ``version`` column they are a raw feed: ``date`` is
             any day of the month and the greatest version counts.
-        stocks: The distinct tickers, in a column ``stock``.
+        universe: The distinct tickers, in a column ``stock``, if some may have no record.
     """
 
     records: DataFrame
-    stocks: DataFrame
     months: MonthSpan
+    universe: DataFrame | None = None
 
     @classmethod
     def from_reports(cls, reports: DataFrame) -> Panel:
@@ -125,7 +120,7 @@ class Panel:
 
     @classmethod
     def _spanning(cls, records: DataFrame) -> Panel:
-        return cls(records, records.select("stock").distinct(), MonthSpan.of(records))
+        return cls(records, MonthSpan.of(records))
 
     def _recorded(self, months: MonthSpan) -> DataFrame:
         records = self.records.where(months.covers())
@@ -136,6 +131,11 @@ class Panel:
     def _clip(self, months: MonthSpan | None) -> MonthSpan:
         return self.months if months is None else self.months & months
 
+    @property
+    def stocks(self) -> DataFrame:
+        """The distinct tickers, in a column ``stock``."""
+        return self.records.select("stock").distinct() if self.universe is None else self.universe
+
     @property
     def last_month(self) -> MonthSpan:
         """The month that forecasts start from."""
@@ -148,6 +148,8 @@ class Panel:
     def rows(self, months: MonthSpan | None = None) -> DataFrame:
         """``(stock, date, ret)`` for every stock and month, optionally only in ``months``."""
         months = self._clip(months)
+        if self.universe is None and months == self.months:
+            return fill_months(self._recorded(months), months.first, months.last)
         return align(self._recorded(months), self.stocks, months)
 
 

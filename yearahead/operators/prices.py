@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearahead.config import RunConfig
-from yearahead.functions.clock import local_time, utc_time
+from yearahead.functions.clock import local_time, utc_day
 from yearahead.functions.months import MonthSpan, month_number, month_of
 from yearahead.functions.numeric import finite
 from yearahead.operators.panel import Panel, align
@@ -109,11 +109,11 @@ class PriceHistory:
     def monthly_panel(self) -> Panel:
         """Monthly total returns, with every bar counted in its own exchange's month."""
         monthly = materialize(first_return_per_month(self.bar_returns).drop("n_bars"))
-        return Panel(monthly, self.stocks, MonthSpan.of(monthly))
+        return Panel(monthly, MonthSpan.of(monthly), self.stocks)
 
     def utc_months(self) -> DataFrame:
         """Dense returns by UTC month; ``shifted`` marks those that leave their local month."""
-        utc_month = month_of(utc_time("ts"))
+        utc_month = month_of(utc_day("ts"))
         monthly = materialize(
             self.bar_returns.groupBy("stock", utc_month.alias("date")).agg(
                 _at_first_return("ret").alias("ret"),

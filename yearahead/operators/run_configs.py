@@ -14,7 +14,7 @@ from yearahead.operators.features import with_features
 from yearahead.operators.labels import longest_horizon
 from yearahead.operators.panel import Panel
 from yearahead.session import distribute, materialize, run_concurrently, small_table
-from yearahead.sources.tables import write_table
+from yearahead.sources.tables import save_result
 
 # Every configuration becomes a table of its own, so far more than this is a mistake in the input.
 MAX_FEATURE_TABLES = 10_000
@@ -26,8 +26,10 @@ _PROFILE_SCHEMA = (
 
 _BAD_HORIZON = "horizon IS NULL OR horizon < 1"
 
-# A horizon longer than any calendar is shortened to keep the date arithmetic from overflowing.
-_TRAIN_END = "add_months(test_start, -least(horizon, 1200000))"
+# Longer than any calendar, yet short enough for date arithmetic not to overflow.
+_MAX_MONTHS = 1_200_000
+
+_TRAIN_END = f"add_months(test_start, -least(horizon, {_MAX_MONTHS}))"
 _TEST_END = "add_months(forecast_date, -1)"
 
 _VERDICT = f"""
@@ -45,7 +47,7 @@ _VERDICT = f"""
     END"""
 
 _DERIVED = {
-    "data_start": "add_months(train_start, -array_max(feature_windows))",
+    "data_start": f"add_months(train_start, -least(array_max(feature_windows), {_MAX_MONTHS}))",
     "train_end": _TRAIN_END,
     "test_end": _TEST_END,
     "n_features": """
@@ -105,7 +107,7 @@ def write_feature_tables(configs: DataFrame, panel: Panel, output_dir: str) -> D
 
     def build(config_id: int) -> DataFrame:
         spec = specs[config_id]
-        table = write_table(with_features(rows, spec), output_dir, f"features_{config_id}")
+        table = save_result(with_features(rows, spec), output_dir, f"features_{config_id}")
         return profile(table, spec.names).withColumn("config_id", F.lit(config_id))
 
     nothing = small_table(spark, [], _PROFILE_SCHEMA)

@@ -16,7 +16,7 @@ from yearahead.portfolio.allocation import Allocation, allocate, rebalanced_back
 from yearahead.portfolio.covariance import PortfolioRisk, pairwise_covariances
 from yearahead.portfolio.members import PortfolioLabels, return_matrices
 from yearahead.session import output_folder, side_by_side
-from yearahead.sources.tables import read_table, write_table
+from yearahead.sources.tables import read_table, save_result
 
 
 def _members_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Panel]:
@@ -137,7 +137,7 @@ def forecast_to_allocation(
         lambda: backtest.against_trees(panel, config, hyperparams),
     )
     folder = output_folder(spark, output_dir, "forecast_to_allocation")
-    write_table(results.scores(), folder, "backtest")
+    save_result(results.scores(), folder, "backtest")
     chosen.save(spark, folder)
     portfolios = read_table(spark, data_dir, "portfolios")
     return allocate(risk, results.expected_returns(), portfolios, results.winner)

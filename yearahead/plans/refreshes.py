@@ -12,7 +12,7 @@ from yearahead.config import DEFAULTS, RunConfig
 from yearahead.operators.panel import current_reports
 from yearahead.session import output_folder
 from yearahead.sources import sheets
-from yearahead.sources.tables import read_table, write_table
+from yearahead.sources.tables import read_table, save_result
 from yearahead.stores.features import FeatureStore
 from yearahead.stores.prices import BarStore, PanelStore, compare_panels
 
@@ -83,4 +83,4 @@ def merge_sheets_into_returns(
     supplied = current_reports(read_table(spark, data_dir, "stock_returns"))
     cells = sheets.stack_cells(sheets.classify_lines(read_table(spark, data_dir, "return_sheets")))
     folder = output_folder(spark, output_dir, "merge_sheets_into_returns")
-    return write_table(sheets.fill_from_sheets(supplied, cells), folder, "merged_returns")
+    return save_result(sheets.fill_from_sheets(supplied, cells), folder, "merged_returns")

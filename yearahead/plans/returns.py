@@ -13,7 +13,7 @@ from yearahead.operators import labels, panel, run_configs
 from yearahead.plans.inputs import supplier_panel
 from yearahead.session import output_folder
 from yearahead.sources import sheets
-from yearahead.sources.tables import read_table, write_table
+from yearahead.sources.tables import read_table, save_result
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +48,12 @@ def forward_returns(spark: SparkSession, data_dir: str, config: RunConfig = DEFA
     return labels.labels(supplier_panel(spark, data_dir), config.horizon, config.label_scope)
 
 
+def complete_dates(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
+    """Which months the panel-wide label rule would keep, and how close the others come."""
+    rows = supplier_panel(spark, data_dir).rows()
+    return labels.label_coverage(labels.with_target(rows, config.horizon))
+
+
 def unlabelled_rows(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
     """The rows that have no label and why, with each stock's forecast row marked."""
     return labels.rows_without_label(supplier_panel(spark, data_dir), config.horizon)
@@ -59,7 +65,7 @@ def multi_horizon_labels(
     """Labels for every horizon in ``run_configs``; unusable ones are reported in a table."""
     configs = read_table(spark, data_dir, "run_configs")
     folder = output_folder(spark, output_dir, "multi_horizon_labels")
-    rejected = write_table(run_configs.with_bad_horizon(configs), folder, "bad_horizons")
+    rejected = save_result(run_configs.with_bad_horizon(configs), folder, "bad_horizons")
     if not rejected.isEmpty():
         logger.warning("configurations without a usable horizon are listed in %s", folder)
     returns = supplier_panel(spark, data_dir)
@@ -77,5 +83,5 @@ def return_sheet_audit(
     """Quarantine the sheets' unreadable lines, and count lines and junk cells per sheet."""
     lines = sheets.classify_lines(read_table(spark, data_dir, "return_sheets"))
     folder = output_folder(spark, output_dir, "return_sheet_audit")
-    write_table(sheets.unreadable_lines(lines), folder, "quarantined_lines")
+    save_result(sheets.unreadable_lines(lines), folder, "quarantined_lines")
     return sheets.summarise_lines(lines)

@@ -41,11 +41,13 @@ class SingleIndexModel:
 
     def betas(self) -> DataFrame:
         """Per stock, the monthly regression of its return on the market's."""
+        # Means of equal returns can differ in their last bits, by the order they were summed in.
+        market_moves = F.expr("max(market) - min(market) > 1e-13 * max(abs(market))")
         slope = F.when(varies("ret"), F.regr_slope("ret", "market")).otherwise(0.0)
-        beta = F.when(varies("market"), slope)
+        beta = F.when(market_moves, slope)
         unexplained = F.regr_syy("ret", "market") - beta * F.regr_sxy("ret", "market")
         residual = F.when(varies("ret") & (unexplained > 0), unexplained).otherwise(0.0)
-        resid_var = F.when(varies("market"), F.try_divide(residual, F.count("*") - 2))
+        resid_var = F.when(market_moves, F.try_divide(residual, F.count("*") - 2))
         # One row per month: the calendar bounds this broadcast.
         return (
             self._returns.join(F.broadcast(self._market), "date")

@@ -24,6 +24,13 @@ LOSSLESS_CSV = {
 }
 
 
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, **options) -> DataFrame:
+    """Read files with headers under a declared schema. By default, a bad line is an error."""
+    # With a null marker that no cell holds, an empty cell is null and a quoted one is empty text.
+    settings = LOSSLESS_CSV | {"mode": "FAILFAST", "nullValue": "\0"} | options
+    return spark.read.schema(schema).options(**settings).csv(path)
+
+
 def write_long_returns(rows: DataFrame, output_dir: str) -> str:
     """Save ``(stock, date, ret)`` as CSV files written in parallel, replacing an earlier save."""
     path = f"{output_dir}/{LONG_RETURNS_FOLDER}"
@@ -33,8 +40,7 @@ def write_long_returns(rows: DataFrame, output_dir: str) -> str:
 
 def read_long_returns(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_long_returns` saved."""
-    schema = "stock string, date date, ret double"
-    return spark.read.schema(schema).options(**LOSSLESS_CSV, mode="FAILFAST").csv(path)
+    return read_csv(spark, path, "stock string, date date, ret double")
 
 
 def write_wide_returns(rows: DataFrame, tickers: Sequence[str], output_dir: str) -> str:
@@ -55,5 +61,5 @@ def write_wide_returns(rows: DataFrame, tickers: Sequence[str], output_dir: str)
 def read_wide_returns(spark: SparkSession, path: str, tickers: Sequence[str]) -> DataFrame:
     """Read a file with a date and the given ticker columns; any other header is an error."""
     fields = [StructField(ticker, DoubleType()) for ticker in tickers]
-    reader = spark.read.schema(StructType([StructField("date", DateType()), *fields]))
-    return reader.options(**LOSSLESS_CSV, enforceSchema=False, mode="FAILFAST").csv(path)
+    schema = StructType([StructField("date", DateType()), *fields])
+    return read_csv(spark, path, schema, enforceSchema=False)

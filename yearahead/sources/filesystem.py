@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,24 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The folders in ``parent`` that were written to the end, in name order."""
     return [marker.rpartition("/")[0] for marker in find(spark, parent, f"*/{_FINISHED}")]
+
+
+@contextmanager
+def new_version(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent`` to write to, which becomes the latest version if that succeeds.
+
+    Nothing is deleted, so readers of an earlier version are not disturbed.
+    """
+    finished = finished_folders(spark, parent)
+    number = int(finished[-1].rpartition("/")[2].split("-")[1]) + 1 if finished else 1
+    folder = f"{parent}/version-{number:09d}-{uuid.uuid4().hex[:8]}"
+    yield folder
+    mark_finished(spark, folder)
+
+
+def latest_version(spark: SparkSession, parent: str) -> str:
+    """The last folder that :func:`new_version` finished in ``parent``."""
+    finished = finished_folders(spark, parent)
+    if not finished:
+        raise FileNotFoundError(f"nothing has been saved in {parent}")
+    return finished[-1]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yearahead.operators.versions import VERSION, current_versions
-from yearahead.session import small_table
+from yearahead.session import broadcast_if_small, materialize, small_table
 from yearahead.sources import filesystem
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -62,21 +62,39 @@ class KeyedTable:
         filesystem.mark_finished(self._spark, folder)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
+    def _resolve(self, rows: DataFrame, n_writes: int) -> DataFrame:
+        if VERSION in self._columns:
+            rows = rows.drop("_write", "_deleted")
+            return current_versions(rows, self._keys) if n_writes > 1 else rows
+        if n_writes > 1:
+            rows = current_versions(rows.withColumnRenamed("_write", VERSION), self._keys)
+        return rows.where("_deleted IS NOT TRUE").drop("_write", "_deleted", VERSION)
+
     def all_versions(self) -> DataFrame:
-        """The stored rows, outdated ones included. Unlike :meth:`read`, this needs no shuffle."""
-        return self._scan(self._live_folders()).select(*self._columns)
+        """The stored rows, outdated ones included. This never needs a shuffle."""
+        return self._scan(self._live_folders()).drop("_write", "_deleted")
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks some by their keys, before anything is shuffled."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         folders = self._live_folders()
-        rows = narrow(self._scan(folders)) if narrow else self._scan(folders)
-        names = [name for name in rows.columns if name not in ("_write", "_deleted")]
-        if VERSION in self._columns:
-            rows = rows.select(*names)
-            return current_versions(rows, self._keys).select(*names) if len(folders) > 1 else rows
-        if len(folders) > 1:
-            rows = current_versions(rows.withColumnRenamed("_write", VERSION), self._keys)
-        return rows.where("_deleted IS NOT TRUE").select(*names)
+        if VERSION in self._columns or len(folders) < 2:
+            return self._resolve(self._scan(folders), len(folders))
+        # Only the changes are resolved. While they are few, the snapshot passes without a shuffle.
+        changes = self._scan(folders[1:])
+        unchanged = self._resolve(self._scan(folders[:1]), 1).join(changes, self._keys, "left_anti")
+        return unchanged.unionByName(self._resolve(changes, len(folders) - 1))
+
+    def read_part(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``narrow`` picks by their keys, before anything is resolved."""
+        folders = self._live_folders()
+        return self._resolve(narrow(self._scan(folders)), len(folders))
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``rows``."""
+        if not self._live_folders():
+            return self.read()
+        keys = broadcast_if_small(materialize(rows.select(*self._keys).distinct()))
+        return self.read_part(lambda stored: stored.join(keys, self._keys, "left_semi"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, whose keys must be unique, and return them as written."""

@@ -10,22 +10,19 @@ from yearahead.functions.numeric import is_positive
 from yearahead.operators.prices import BAR_KEY
 from yearahead.operators.versions import version_of
 from yearahead.session import materialize, run_concurrently
-from yearahead.sources.csv_files import LOSSLESS_CSV
-from yearahead.sources.tables import SCHEMAS, write_table
+from yearahead.sources.csv_files import read_csv
+from yearahead.sources.tables import SCHEMAS
 
-CLEAN_FOLDER = "bars"
-QUARANTINE_FOLDER = "quarantine"
+CLEAN_FOLDER = "loaded_bars"
+QUARANTINE_FOLDER = "quarantined_bars"
 
 _COPIES_PER_BUNDLE = 10_000
 
 
 def read_price_files(spark: SparkSession, path: str) -> DataFrame:
     """Read bar files with their declared schema; a line that does not fit it is in ``raw_line``."""
-    return (
-        spark.read.schema(f"{SCHEMAS['price_bars']}, raw_line string")
-        .options(**LOSSLESS_CSV, columnNameOfCorruptRecord="raw_line")
-        .csv(path)
-    )
+    schema = f"{SCHEMAS['price_bars']}, raw_line string"
+    return read_csv(spark, path, schema, mode="PERMISSIVE", columnNameOfCorruptRecord="raw_line")
 
 
 def _surplus_copies(counted: DataFrame) -> DataFrame:
@@ -80,7 +77,9 @@ def load_price_files(spark: SparkSession, path: str, output_dir: str) -> DataFra
     }
 
     def save(name: str) -> DataFrame:
-        return write_table(outputs[name], output_dir, name)
+        rows, target = outputs[name], f"{output_dir}/{name}"
+        rows.write.mode("overwrite").parquet(target)
+        return spark.read.schema(rows.schema).parquet(target)
 
     clean, quarantined = run_concurrently(spark, save, outputs)
     written = clean.withColumn("verdict", F.lit("ok"))

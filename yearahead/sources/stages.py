@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +36,11 @@ class Stages:
 
     def once(self, name: str, save: Callable[[str], None]) -> str:
         """The path of a finished stage, calling ``save(path)`` only if there is none yet."""
-        finished = filesystem.finished_folders(self._spark, f"{self.folder}/{name}")
-        if not finished:
-            path = f"{self.folder}/{name}/attempt-{uuid.uuid4().hex}"
-            save(path)
-            filesystem.mark_finished(self._spark, path)
-            finished = filesystem.finished_folders(self._spark, f"{self.folder}/{name}")
-        return finished[0]
+        stage = f"{self.folder}/{name}"
+        if not filesystem.finished_folders(self._spark, stage):
+            with filesystem.new_version(self._spark, stage) as path:
+                save(path)
+        return filesystem.latest_version(self._spark, stage)
 
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """A stage that is a Parquet table."""

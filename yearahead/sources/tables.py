@@ -1,9 +1,11 @@
-"""The input tables and their declared schemas. Each is ``<data_dir>/<name>.parquet``."""
+"""The input tables with their declared schemas, and the result tables that jobs save."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearahead.sources import filesystem
+
 SCHEMAS = {
     "price_bars": (
         "bar_id bigint, stock string, ts timestamp, tz string, adj_close double, volume bigint,"
@@ -42,8 +44,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Save a job's result under its own name, replacing an earlier one, and read it back."""
-    path = f"{output_dir}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def save_result(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Save ``rows`` as the next version of the result ``name``, and read them back."""
+    with filesystem.new_version(rows.sparkSession, f"{output_dir}/{name}") as folder:
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The latest complete version of a result."""
+    return spark.read.parquet(filesystem.latest_version(spark, f"{output_dir}/{name}"))

@@ -12,7 +12,7 @@ from yearahead.operators.features import count_missing, with_features
 from yearahead.operators.labels import with_target
 from yearahead.operators.panel import STOCK_MONTH, current_reports, fill_months
 from yearahead.operators.versions import VERSION, VERSION_TYPE, current_versions
-from yearahead.session import distribute, materialize
+from yearahead.session import broadcast_if_small, distribute, materialize
 from yearahead.sources.keyed_table import KeyedTable
 
 _REPORT_FIELDS = f"date date, ret double, version {VERSION_TYPE}"
@@ -42,13 +42,13 @@ class FeatureStore:
 
     def _work_per_stock(self, arriving: DataFrame, old: MonthSpan, new: MonthSpan) -> DataFrame:
         """For stocks with rows to write: ``is_new``, ``changed`` months, first month ``needed``."""
-        stored = self._reports.read(lambda rows: rows.join(arriving, STOCK_MONTH, "left_semi"))
+        stored = self._reports.read_keys(arriving)
         changes = (
             arriving.join(stored.toDF(*STOCK_MONTH, "old_ret", "old_version"), STOCK_MONTH, "left")
             .where("(version <= old_version) IS NOT TRUE AND NOT ret <=> old_ret")
             .select(*STOCK_MONTH)
         )
-        known = self._reports.all_versions().selectExpr("stock", "true AS known")
+        known = self._reports.all_versions().selectExpr("stock", "true AS known").distinct()
         first_affected = F.least(
             F.add_months(F.array_min("changed"), -self._config.horizon),
             F.when(F.col("is_new") | F.lit(new.first < old.first), new.first),
@@ -57,7 +57,7 @@ class FeatureStore:
         needed = F.add_months(first_affected, -self._config.features.lookback)
         return materialize(
             changes.unionByName(known, allowMissingColumns=True)
-            .unionByName(arriving.select("stock"), allowMissingColumns=True)
+            .unionByName(arriving.select("stock").distinct(), allowMissingColumns=True)
             .groupBy("stock")
             .agg((F.count("known") == 0).alias("is_new"), F.collect_list("date").alias("changed"))
             .where(first_affected <= new.last)
@@ -75,7 +75,7 @@ class FeatureStore:
         new = old | MonthSpan.of(arriving)
         work = self._work_per_stock(arriving, old, new)
 
-        starts = work.select("stock", "needed")
+        starts = broadcast_if_small(work.select("stock", "needed"))
         versions = self._reports.all_versions().unionByName(arriving).join(starts, "stock")
         history = current_versions(versions.where("date >= needed"), STOCK_MONTH).drop(VERSION)
         placeholders = starts.withColumn("date", F.add_months("needed", -1))
@@ -121,8 +121,7 @@ class _LatestRowStore:
     def apply(self, reports: DataFrame) -> None:
         """Renew the row of every stock that the delivery mentions."""
         arriving = materialize(current_reports(reports))
-        stocks = arriving.select("stock").distinct()
-        stored = self._table.read(lambda rows: rows.join(stocks, "stock", "left_semi"))
+        stored = self._table.read_keys(arriving)
         versions = stored.select("stock", F.inline("recent")).unionByName(arriving)
         history = Window.partitionBy("stock")
         first = F.add_months("latest", -self._spec.lookback)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearahead.functions.clock import utc_time
+from yearahead.functions.clock import utc_day
 from yearahead.functions.months import MonthSpan, month_of
 from yearahead.functions.numeric import finite
 from yearahead.operators import prices
@@ -15,7 +15,7 @@ from yearahead.operators.panel import STOCK_MONTH
 from yearahead.operators.prices import BAR_KEY, Universe
 from yearahead.operators.time_slices import TimeSlices
 from yearahead.operators.versions import VERSION_TYPE, version_of
-from yearahead.session import materialize
+from yearahead.session import broadcast_if_small, materialize, side_by_side
 from yearahead.sources.keyed_table import KeyedTable
 
 _BAR_SCHEMA = (
@@ -27,6 +27,11 @@ _CLOSE_SCHEMA = (
 )
 _RETURN_SCHEMA = "stock string, date date, ret double"
 
+_AFFECTED = "date >= since"
+
+# How far before the affected months a close to start from is looked for.
+_LOOKBACK_DAYS = 100
+
 
 class BarStore:
     """The current version of every bar, and when any version of it was first fetched."""
@@ -39,7 +44,7 @@ class BarStore:
 
     def apply(self, downloads: DataFrame) -> None:
         """Insert new bars and replace outdated ones. An older version never replaces a newer."""
-        stored = self._table.read(lambda rows: rows.join(downloads, BAR_KEY, "left_semi"))
+        stored = self._table.read_keys(downloads)
         arriving = downloads.withColumns(
             {"adj_close": finite("adj_close"), "first_fetched_at": F.col("fetched_at")}
         )
@@ -77,26 +82,31 @@ class _Closes:
         selected = prices.select_downloads(downloads, self._universe, self._start)
         written = self._table.upsert(prices.current_closes(selected))
         # Whatever zone a bar had before or has now, its local time is within a day of UTC.
-        since = month_of(F.date_sub(F.to_date(utc_time("ts")), 1))
-        return materialize(written.groupBy("stock").agg(F.min(since).alias("since")))
+        since = month_of(F.date_sub(utc_day("ts"), 1))
+        touched = written.groupBy("stock").agg(F.min(since).alias("since"))
+        return broadcast_if_small(materialize(touched))
+
+    def _bars(self, stocks: DataFrame, wanted: Column) -> DataFrame:
+        stored = self._table.read_part(lambda rows: rows.join(stocks, "stock").where(wanted))
+        return prices.from_local_date(stored, self._start)
 
     def returns_since(self, touched: DataFrame) -> DataFrame:
         """``(stock, date, ret)`` for the touched stocks' months with a bar, from ``since`` on.
 
-        All earlier bars of a stock are stood in for by the last one that has a close.
+        Nothing before a stock's last earlier close matters. Only a stock without such a close in
+        the last few months has its whole history read.
         """
-        stored = self._table.read(lambda rows: rows.join(touched, "stock"))
-        bars = prices.from_local_date(stored, self._start)
-        recent = F.to_date(utc_time("ts")) >= F.date_sub("since", 1)
-        stand_ins = (
-            bars.where(~recent & F.isnotnull("adj_close"))
-            .groupBy("stock", "since")
-            .agg(*[F.max_by(name, "ts").alias(name) for name in ("ts", "local_ts", "adj_close")])
+        just_before = F.datediff("since", utc_day("ts")).between(2, _LOOKBACK_DAYS)
+        closes = self._bars(touched, just_before).where("adj_close IS NOT NULL")
+        anchors = closes.groupBy("stock").agg(F.max("ts").alias("anchor"))
+        starts, slices = side_by_side(
+            touched.sparkSession,
+            lambda: broadcast_if_small(materialize(touched.join(anchors, "stock", "left"))),
+            lambda: TimeSlices.measure(self._table.all_versions()),
         )
-        slices = TimeSlices.measure(self._table.all_versions())
-        returns = prices.with_bar_returns(bars.where(recent).unionByName(stand_ins), slices)
-        affected = returns.where(F.to_date("local_ts") >= F.col("since"))
-        return prices.first_return_per_month(affected).drop("n_bars")
+        bars = self._bars(starts, F.expr("anchor IS NULL OR ts >= anchor"))
+        returns = prices.with_bar_returns(bars, slices).where("to_date(local_ts) >= since")
+        return prices.first_return_per_month(returns).drop("n_bars")
 
 
 class ReturnStore:
@@ -112,7 +122,7 @@ class ReturnStore:
     def apply(self, downloads: DataFrame) -> None:
         """Correct the month of every bar delivered, and the later months that depend on it."""
         touched = self._closes.merge(downloads)
-        stored = self._table.read(lambda rows: rows.join(touched, "stock").where("date >= since"))
+        stored = self._table.read_part(lambda rows: rows.join(touched, "stock").where(_AFFECTED))
         self._table.replace(stored, self._closes.returns_since(touched).where("ret IS NOT NULL"))
 
 
@@ -133,7 +143,7 @@ class PanelStore:
         touched = self._closes.merge(downloads)
         fresh = materialize(self._closes.returns_since(touched).withColumn("has_bar", F.lit(True)))
         stored = self._table.read().join(touched, "stock", "left")
-        is_stale = F.expr("(date >= since) IS TRUE")
+        is_stale = F.expr(f"({_AFFECTED}) IS TRUE")
         settled = F.when(F.col("has_bar") & ~is_stale, F.col("date"))
         bounds = stored.agg(F.min("date"), F.max("date"), F.min(settled), F.max(settled)).first()
         months = MonthSpan.around(*bounds[2:]) | MonthSpan.of(fresh)

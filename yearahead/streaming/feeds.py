@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from yearahead.session import task_count
 from yearahead.sources import filesystem
 from yearahead.sources.stages import Stages
 from yearahead.sources.tables import SCHEMAS, read_table, table_path
@@ -45,9 +46,10 @@ def replay_table(
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     n_files = len(table.inputFiles())
     if n_files < batches:
-        deliveries = table.repartitionByRange(batches, ARRIVAL_TIMES[name])
+        deliveries = table.repartitionByRange(batches * task_count(spark), ARRIVAL_TIMES[name])
         stages = Stages(spark, f"{run_dir}/replay", filesystem.describe(spark, folder))
-        folder, n_files = stages.once(name, deliveries.write.parquet), batches
+        folder = stages.once(name, deliveries.write.parquet)
+        n_files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     return open_feed(spark, folder, name, math.ceil(n_files / batches))
 
 
