@@ -48,6 +48,8 @@ def test_hyperparameters_complete_themselves_and_accept_common_names():
     assert Hyperparams.of({}) == Hyperparams()
     assert Hyperparams.of({"n_estimators": 9, "num_leaves": 31}) == Hyperparams(9, max_depth=5)
     assert Hyperparams.from_json(QUICK.to_json()) == QUICK
+    with pytest.warns(UserWarning, match="reg_alpha"):
+        assert Hyperparams.of({"log_max_bin": 6, "reg_alpha": 0.1}).max_bins == 63
     for unusable in ({"depth": 3}, {"n_trees": 0}, {"shrinkage": 2}):
         with pytest.raises(ValueError):
             Hyperparams.of(unusable)

@@ -15,6 +15,10 @@ _MAX_LAGGED_COLUMNS = 36
 # Skewness and kurtosis of a window whose variance is at most this would be floating-point noise.
 _NEGLIGIBLE_VARIANCE = 1e-14
 
+# Sums run over a return's distance from last month's. That avoids cancellation, and equal returns
+# have a variance of exactly zero.
+_MOVE = "({r} - _ret_1)"
+
 # Each aggregation and the shortest window that defines it.
 _SHORTEST_WINDOW = {
     "mean": 1,
@@ -46,8 +50,8 @@ def _finite(value: str) -> str:
 class PastWindow:
     """The ``length`` returns before each row, the row's own left out.
 
-    Its statistics need the columns of :meth:`returns`, :meth:`mean` and :meth:`scatter`, added in
-    that order. Windows of different lengths share the columns that they have in common.
+    Its statistics need the columns of :meth:`returns` and :meth:`moments`, added in that order.
+    Windows of different lengths share the columns that they have in common.
     """
 
     def __init__(self, length: int, keys: Sequence[str]) -> None:
@@ -76,8 +80,10 @@ class PastWindow:
         terms = f"zip_with({self._array}, {earlier}, (r, s) -> {term.format(r='r', s='s')})"
         return f"aggregate({terms}, 0D, (total, term) -> total + term)"
 
-    def _central(self, power: int) -> str:
-        return self._total(" * ".join([f"({{r}} - {self._mean})"] * power))
+    def _comoment(self, x: str, y: str, lag: int = 0) -> str:
+        """The summed products of two terms' deviations from their means."""
+        products, xs, ys = (self._total(term, lag) for term in (f"{x} * {y}", x, y))
+        return f"({products} - {xs} * {ys} / {self.length})"
 
     def returns(self, lags: Sequence[int]) -> dict[str, str]:
         """The columns that hold the window's returns, and those up to ``lags`` months earlier."""
@@ -88,13 +94,12 @@ class PastWindow:
             columns[self._array] = f"IF(size({known}) = {self.length}, {known}, NULL)"
         return columns
 
-    def mean(self) -> dict[str, str]:
-        """Measured from last month's return, so that equal returns deviate by exactly zero."""
-        return {self._mean: _finite(f"_ret_1 + {self._total('({r} - _ret_1)')} / {self.length}")}
-
-    def scatter(self) -> dict[str, str]:
-        """The sum of squared deviations from the mean."""
-        return {self._scatter: _finite(self._central(2))}
+    def moments(self) -> dict[str, str]:
+        """The columns that hold the mean and the sum of squared deviations from it."""
+        return {
+            self._mean: _finite(f"_ret_1 + {self._total(_MOVE)} / {self.length}"),
+            self._scatter: _finite(self._comoment(_MOVE, _MOVE)),
+        }
 
     def trend(self) -> str:
         """This month's return minus the one just before the window."""
@@ -102,13 +107,10 @@ class PastWindow:
 
     def autocorrelation(self, lag: int) -> str:
         """The correlation with the window ``lag`` months earlier; null if either is constant."""
-        # The earlier returns are measured from one of their own, which is as stable as centring.
         origin = f"_ret_{lag + 1}" if self._is_short else self._lag("_ret_1", lag)
-        move = f"({{s}} - {origin})"
-        products = self._total(f"({{r}} - {self._mean}) * {move}", lag)
-        total, squares = self._total(move, lag), self._total(f"{move} * {move}", lag)
-        scale = f"sqrt({self._scatter}) * sqrt({squares} - {total} * {total} / {self.length})"
-        return _finite(f"try_divide({products}, {scale})")
+        earlier = f"({{s}} - {origin})"
+        scale = f"sqrt({self._scatter}) * sqrt({self._comoment(earlier, earlier, lag)})"
+        return _finite(f"try_divide({self._comoment(_MOVE, earlier, lag)}, {scale})")
 
     def statistic(self, name: str) -> str:
         """One of ``AGGREGATION_NAMES``. Deviations and shapes are the unbiased sample ones.
@@ -148,7 +150,8 @@ class PastWindow:
                 return f"IF({started}, int(count(ret) {self._frame}), NULL)"
 
     def _if_complete(self, value: str) -> str:
-        return f"{_finite(value)} + 0 * {self._mean}"
+        """For functions that skip nulls: the mean is null if the window has a gap."""
+        return _finite(f"{value} + 0 * {self._mean}")
 
     def _extreme(self, name: str) -> str:
         if self._is_short and self.length > 1:
@@ -156,8 +159,10 @@ class PastWindow:
         return f"array_{name}({self._array})"
 
     def _standardised(self, power: int) -> str:
-        spread = f"nullif(pow({self._scatter} / {self.length}, {power / 2}D), 0)"
-        return f"{self._central(power)} / {self.length} / {spread}"
+        """The central moment of this power, in units of the population deviation."""
+        moment = self._total(" * ".join([f"({{r}} - {self._mean})"] * power))
+        unit = f"pow({self._scatter} / {self.length}, {power / 2}D)"
+        return f"try_divide({moment} / {self.length}, {unit})"
 
     def _shape(self, value: str, when_flat: int) -> str:
         """Null where the variance is too small to trust, but ``when_flat`` if there is none."""

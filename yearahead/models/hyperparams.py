@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import warnings
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields
 
@@ -21,6 +22,9 @@ _ALIASES = {
     "max_bin": "max_bins",
 }
 
+# Their penalties on leaf values, which Spark's trees do not have.
+_UNSUPPORTED = ("reg_alpha", "reg_lambda")
+
 
 @dataclass(frozen=True)
 class Hyperparams:
@@ -48,12 +52,17 @@ class Hyperparams:
 
     @classmethod
     def of(cls, settings: Hyperparams | Mapping) -> Hyperparams:
-        """Complete a mapping of settings with the defaults; ``num_leaves`` sets the depth."""
+        """Complete a mapping with the defaults. The names common to other libraries work too."""
         if isinstance(settings, cls):
             return settings
         values = {_ALIASES.get(name, name): value for name, value in settings.items()}
         if "num_leaves" in values:
             values.setdefault("max_depth", math.ceil(math.log2(values.pop("num_leaves"))))
+        if "log_max_bin" in values:
+            values.setdefault("max_bins", 2 ** values.pop("log_max_bin") - 1)
+        for name in _UNSUPPORTED:
+            if values.pop(name, 0):
+                warnings.warn(f"{name} has no effect; use shrinkage instead", stacklevel=2)
         unknown = values.keys() - {field.name for field in fields(cls)}
         if unknown:
             raise ValueError(f"unknown hyperparameters: {sorted(unknown)}")

@@ -148,28 +148,37 @@ def stability(train: DataFrame, names: Sequence[str], folds: Sequence[Fold]) ->
 
 
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and pair of columns, the moments of the rows in which both have a value."""
+    """Per pair of columns, the moments of a task's rows in which both have a value.
+
+    Entry (i, j) of each matrix describes column i within the rows that have column j as well.
+    """
+    centre, totals, least, greatest = None, 0.0, np.inf, -np.inf
     for batch in batches:
         values = batch.to_tensor(null_to_nan=True).to_numpy()
         known = ~np.isnan(values)
-        present = known.astype(float)
-        centre = np.nansum(values, axis=0) / np.maximum(known.sum(axis=0), 1)
-        centred = np.where(known, values - centre, 0.0)
-        n = present.T @ present
-        # Entry (i, j) describes column i within the rows that have column j as well.
-        offset = centred.T @ present / np.maximum(n, 1)
-        sides = {
-            "mean": centre[:, None] + offset,
-            "scatter": (centred**2).T @ present - n * offset**2,
-            "min": np.array([np.fmin.reduce(values[rows], initial=np.inf) for rows in known.T]).T,
-            "max": np.array([np.fmax.reduce(values[rows], initial=-np.inf) for rows in known.T]).T,
-        }
-        a, b = np.triu_indices(values.shape[1], 1)
-        moments = {"a": a, "b": b, "n": n[a, b].astype(np.int64)}
-        moments["scatter"] = (centred.T @ centred - n * offset * offset.T)[a, b]
-        for name, matrix in sides.items():
-            moments |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
-        yield pa.record_batch(moments)
+        if centre is None:
+            centre = np.nansum(values, axis=0) / np.maximum(known.sum(axis=0), 1)
+        ones, moves = known.astype(float), np.where(known, values - centre, 0.0)
+        totals += np.array([ones.T @ ones, moves.T @ ones, (moves**2).T @ ones, moves.T @ moves])
+        subsets = [values[rows] for rows in known.T]
+        least = np.fmin(least, [np.fmin.reduce(part, initial=np.inf) for part in subsets])
+        greatest = np.fmax(greatest, [np.fmax.reduce(part, initial=-np.inf) for part in subsets])
+    if centre is None:
+        return
+    n, sums, squares, products = totals
+    offset = sums / np.maximum(n, 1)
+    sides = {
+        "mean": centre[:, None] + offset,
+        "scatter": squares - sums * offset,
+        "min": least.T,
+        "max": greatest.T,
+    }
+    a, b = np.triu_indices(len(centre), 1)
+    moments = {"a": a, "b": b, "n": n[a, b].astype(np.int64)}
+    moments["scatter"] = (products - sums * offset.T)[a, b]
+    for name, matrix in sides.items():
+        moments |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
+    yield pa.record_batch(moments)
 
 
 def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:

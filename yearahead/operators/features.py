@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yearahead.config import Aggregation, FeatureSpec
 from yearahead.functions.clock import utc_day
 from yearahead.functions.custom import past_custom
-from yearahead.functions.months import MonthSpan, month_number, numbered_month
+from yearahead.functions.months import MonthSpan, month_number, numbered_month, shift_months
 from yearahead.functions.past_window import PastWindow
 from yearahead.functions.rolling import BY_STOCK
 from yearahead.operators.panel import Panel, fill_months, report_versions
@@ -27,8 +27,7 @@ def with_features(rows: DataFrame, spec: FeatureSpec, keys: Sequence[str] = BY_S
     """Replace ``ret`` in dense rows by the columns ``spec.names``."""
     windows = [PastWindow(length, keys) for length in spec.windows]
     prepared = _adding(rows, [past.returns(spec.lags_within(past.length)) for past in windows])
-    prepared = _adding(prepared, [past.mean() for past in windows])
-    prepared = _adding(prepared, [past.scatter() for past in windows])
+    prepared = _adding(prepared, [past.moments() for past in windows])
     values: list[str | Column] = ["ret"]
     for past in windows:
         values.append(past.trend())
@@ -68,23 +67,22 @@ def features_known_at_the_time(
     report is sent to the few rows that can see it, and each row resolves restatements on its own.
     """
     first, last = (month_number(F.lit(month)) for month in (months.first, months.last))
-    arrival_day = utc_day("reported_at")
-    visible_from = month_number(F.date_sub(arrival_day, cutoff_day - 1))
-    relevant = reports.where(months.padded(spec.lookback).covers("ret_date"))
-    placeholders = reports.select(
-        "stock", F.lit(months.padded(spec.lookback + 1).first).alias("date"), first.alias("_from")
-    )
-    audiences = report_versions(relevant, "reported_at").withColumns(
-        {
-            "_from": F.greatest(month_number("date"), visible_from, first),
-            "_to": F.least(month_number("date") + spec.lookback, last),
-        }
+    history = months.padded(spec.lookback)
+    visible_from = month_number(F.date_sub(utc_day("reported_at"), cutoff_day - 1))
+    audiences = report_versions(reports.where(history.covers("ret_date")), "reported_at").select(
+        "stock",
+        "date",
+        F.greatest(month_number("date"), visible_from, first).alias("_from"),
+        F.least(month_number("date") + spec.lookback, last).alias("_to"),
+        "ret",
+        VERSION,
     )
     # Of the reports that reach the same rows, only the latest can ever count.
-    rivals = current_versions(audiences.drop("reported_at"), ["stock", "date", "_from", "_to"])
-    known = rivals.unionByName(
-        placeholders.withColumn("_to", last).distinct(), allowMissingColumns=True
-    )
+    latest = current_versions(audiences, ["stock", "date", "_from", "_to"])
+    # A record from before the history gives every stock its rows, reports or not.
+    placeholder = {"date": F.lit(shift_months(history.first, -1)), "_from": first, "_to": last}
+    every_stock = reports.select("stock").distinct().withColumns(placeholder)
+    known = latest.unionByName(every_stock, allowMissingColumns=True)
     seen = (
         distribute(known.where("_from <= _to"), "stock")
         .withColumn("as_of", F.explode(F.sequence("_from", "_to")))

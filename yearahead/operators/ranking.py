@@ -24,7 +24,9 @@ def with_running_total(
     """
     ranged = rows.repartitionByRange(task_count(rows.sparkSession), *groups, *order)
     # Range bounds are sampled, so the assignment is fixed before it is read twice.
-    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_weight": weight}))
+    added = {"_range": F.spark_partition_id(), "_weight": weight, "_all": F.lit(True)}
+    ranged = materialize(ranged.withColumns(added))
+    groups = groups or ["_all"]
     keys = [*groups, "_range"]
 
     def weight_before(partition: Sequence[str], by: Sequence[str]) -> Column:

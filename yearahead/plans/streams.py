@@ -22,7 +22,7 @@ from yearahead.stores.features import ExpectedReturnStore, LatestFeatureStore
 from yearahead.stores.outcomes import ForecastErrorStore, LabelStore
 from yearahead.stores.prices import ReturnStore
 from yearahead.streaming import monitor
-from yearahead.streaming.feeds import follow, replay_table
+from yearahead.streaming.feeds import follow, replay_table, stateful_session
 
 BATCHES = 3
 
@@ -120,6 +120,6 @@ def stream_feed_monitor(
     """Watch the price feed per day: its volume, late and unusable bars, and stocks heard from."""
     run_dir = output_folder(spark, output_dir, "stream_feed_monitor")
     table = monitor.daily_table(spark, run_dir)
-    bars = replay_table(spark, data_dir, "price_bars", run_dir, batches)
+    bars = replay_table(stateful_session(spark), data_dir, "price_bars", run_dir, batches)
     follow(monitor.daily_totals(bars), table.upsert, run_dir).awaitTermination()
     return table.read()

@@ -14,7 +14,7 @@ from yearahead.operators import prices
 from yearahead.operators.panel import STOCK_MONTH
 from yearahead.operators.prices import BAR_KEY, Universe
 from yearahead.operators.time_slices import TimeSlices
-from yearahead.operators.versions import VERSION_TYPE, version_of
+from yearahead.operators.versions import VERSION_TYPE
 from yearahead.session import broadcast_if_small, materialize, side_by_side
 from yearahead.sources.keyed_table import KeyedTable
 
@@ -48,26 +48,20 @@ class BarStore:
         arriving = downloads.withColumns(
             {"adj_close": finite("adj_close"), "first_fetched_at": F.col("fetched_at")}
         )
-        version = version_of("fetched_at", "bar_id")
-
-        def standing(among: str) -> Column:
-            latest, first = (
-                F.when(F.expr(among), column) for column in (version, F.col("first_fetched_at"))
-            )
-            return F.struct(F.max(latest), F.min(first))
-
-        merged = (
-            stored.withColumn("is_stored", F.lit(True))
-            .unionByName(arriving, allowMissingColumns=True)
-            .groupBy(*BAR_KEY)
+        bar = F.struct("fetched_at", "bar_id", "tz", "adj_close", "volume")
+        candidates = stored.withColumn("before", F.struct(bar, "first_fetched_at")).unionByName(
+            arriving, allowMissingColumns=True
+        )
+        changes = (
+            candidates.groupBy(*BAR_KEY)
             .agg(
-                F.max(F.struct("fetched_at", "bar_id", "tz", "adj_close", "volume")).alias("bar"),
+                F.max(bar).alias("bar"),
                 F.min("first_fetched_at").alias("first_fetched_at"),
-                standing("true").eqNullSafe(standing("is_stored")).alias("unchanged"),
+                F.max("before").alias("before"),
             )
+            .where("NOT before <=> struct(bar, first_fetched_at)")
         )
-        changes = merged.where("NOT unchanged").select(*BAR_KEY, "bar.*", "first_fetched_at")
-        self._table.upsert(changes)
+        self._table.upsert(changes.select(*BAR_KEY, "bar.*", "first_fetched_at"))
 
 
 class _Closes:

@@ -24,6 +24,26 @@ ARRIVAL_TIMES = {
     "outside_forecasts": "submitted_at",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream whose state can outgrow memory.
+
+    Unless the caller chose otherwise, state is kept on disk by RocksDB, in a partition per task.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": task_count(spark),
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        **{key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)},
+    }
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
 
 def open_feed(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
