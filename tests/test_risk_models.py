@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import panel_of
-from tests.compare import assert_matches_tuples, expected_frame, wide_returns
+from tests.builders import panel_of, table
+from tests.compare import assert_matches_tuples, expected_frame, run_sql, wide_returns
 from yearahead.config import DEFAULTS
 from yearahead.plans import portfolios
 from yearahead.portfolio.factors import SingleIndexModel, principal_factors
+from yearahead.portfolio.shrinkage import MIN_SHRINKAGE, shrunk_tangents
 from yearahead.portfolio.similarity import similar_pairs
 from yearahead.session import small_table
 
@@ -100,3 +101,48 @@ def test_a_universe_that_is_expected_to_lose_has_no_tangent_portfolio(spark):
     gloomy = small_table(spark, [(s, -0.1) for s in "ABC"], "stock string, mu_forecast double")
     rows = SingleIndexModel(panel, DEFAULTS.train).tangent(gloomy).collect()
     assert [(row.weight, row.sharpe) for row in rows] == [(None, None)] * 3
+
+
+def shrunk_tangent(key: int, moves: pd.DataFrame, excess: pd.Series) -> list[tuple]:
+    """One portfolio's rows by the formulas of Ledoit and Wolf, with full matrices."""
+    x = moves.to_numpy()
+    if not x.any():
+        return [(key, stock, None, None) for stock in moves]
+    sample = x.T @ x / len(x)
+    target = np.eye(len(sample)) * sample.diagonal().mean()
+    distance = np.square(sample - target).sum()
+    noise = sum(np.square(np.outer(month, month) - sample).sum() for month in x) / len(x) ** 2
+    share = np.clip(noise / distance, MIN_SHRINKAGE, 1) if distance else 1.0
+    z = np.linalg.solve(share * target + (1 - share) * sample, excess[moves.columns])
+    weights = z / z.sum() if z.sum() > 0 else [None] * len(z)
+    return [(key, stock, share, weight) for stock, weight in zip(moves, weights)]
+
+
+def test_shrunk_tangent_portfolios(spark, data_dir):
+    moves, expected = centred(train_returns(data_dir)), []
+    mu = expected_frame("selected_expected_returns", data_dir).set_index("stock").mu_forecast
+    rates = run_sql("FROM portfolios WHERE isfinite(risk_free)", data_dir).to_pandas()
+    rates = dict(zip(rates.portfolio_id, rates.risk_free))
+    for key, members in expected_frame("holdings", data_dir).groupby("portfolio_id"):
+        assets = [stock for stock in members.stock if stock in moves and stock in mu]
+        expected += shrunk_tangent(key, moves[assets], mu - rates.get(key, 0))
+    actual = portfolios.shrunk_tangent_portfolio(spark, data_dir)
+    assert_matches_tuples(actual, expected, rtol=1e-7)
+
+
+def test_a_portfolio_with_more_assets_than_months_is_solved_block_by_block(spark):
+    chance = np.random.default_rng(0)
+    returns = pd.DataFrame(chance.normal(0, 0.05, (30, 200)) + chance.normal(0, 0.03, (30, 1)))
+    returns = returns.add_prefix("S")
+    mu = pd.Series(chance.uniform(0.05, 0.1, 200), returns.columns)
+    actual = shrunk_tangents(
+        table(spark, "portfolio_members", [(1, 0, stock) for stock in returns]),
+        panel_of(spark, dict(returns), TRAIN_START),
+        DEFAULTS.train,
+        small_table(spark, mu.items(), "stock string, mu_forecast double"),
+        table(spark, "portfolios", []),
+        assets_per_block=50,
+    )
+    expected = shrunk_tangent(1, centred(returns), mu)
+    assert sum(row[3] for row in expected) == pytest.approx(1)
+    assert_matches_tuples(actual, expected, rtol=1e-7)

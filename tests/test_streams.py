@@ -13,10 +13,10 @@ from yearahead.operators.features import count_missing
 from yearahead.plans import streams
 from yearahead.plans.inputs import train_set
 from yearahead.plans.sql import statement
-from yearahead.sources.tables import read_table
+from yearahead.sources.tables import read_table, table_path
 from yearahead.stores.outcomes import LabelStore
 from yearahead.streaming import monitor
-from yearahead.streaming.feeds import follow, open_feed, replay_table
+from yearahead.streaming.feeds import Backfill, follow, open_feed, stateful_session
 
 
 def failing_after_second_batch(apply):
@@ -48,8 +48,8 @@ def test_a_replayed_batch_is_not_counted_twice(spark, messy_dir, tmp_path):
     daily = monitor.daily_table(spark, run_dir)
 
     def catch_up(apply):
-        bars = replay_table(spark, messy_dir, "price_bars", run_dir, batches=3)
-        follow(monitor.daily_totals(bars), apply, run_dir).awaitTermination()
+        backfill = Backfill(stateful_session(spark), messy_dir, ["price_bars"], run_dir, batches=3)
+        backfill.run(apply, monitor.daily_totals)
 
     with pytest.raises(StreamingQueryException):
         catch_up(failing_after_second_batch(daily.upsert))
@@ -74,6 +74,32 @@ def test_a_live_folder_is_followed_across_restarts_in_any_order(spark, messy_dir
     assert_same_rows(store.read(), run_sql(statement("stream_matured_labels"), messy_dir))
 
 
+@pytest.mark.parametrize(
+    "job, ids",
+    [
+        (streams.stream_monthly_returns, {"price_bars": "bar_id"}),
+        (streams.stream_forecast_features, {"stock_returns": "report_id"}),
+        (
+            streams.stream_forecast_errors,
+            {"stock_returns": "report_id", "outside_forecasts": "forecast_id"},
+        ),
+    ],
+)
+def test_a_second_run_takes_up_files_with_late_and_repeated_records(
+    spark, messy_dir, tmp_path, job, ids
+):
+    data_dir, output_dir = str(tmp_path / "tables"), tmp_path / "out"
+    read_table(spark, messy_dir, "universe").write.parquet(table_path(data_dir, "universe"))
+    for withheld in (0, 1):
+        for name, record_id in ids.items():
+            share = F.pmod(F.hash(record_id), F.lit(3)) != withheld
+            delivery = read_table(spark, messy_dir, name).where(share).repartition(2)
+            delivery.write.mode("append").parquet(table_path(data_dir, name))
+        result = job(spark, data_dir, output_dir=str(output_dir), batches=1)
+    assert_same_rows(result, run_sql(statement(job.__name__), messy_dir))
+    assert {path.name for path in output_dir.rglob("commits/[0-9]")} == {"0", "1"}
+
+
 def test_streamed_forecasts_equal_those_of_a_batch_run(spark, messy_dir):
     hyperparams = Hyperparams(n_trees=2, max_depth=5)
     model = train_model(train_set(spark, messy_dir, DEFAULTS), DEFAULTS, hyperparams)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import panel_of
 from tests.compare import assert_same_rows, expected_frame
 from yearahead.config import DEFAULTS, FeatureSpec, RunConfig, TuningSpec
 from yearahead.models import forecast, resumable, tuning
@@ -80,6 +81,23 @@ def test_forecasts_from_returns_cover_the_test_and_forecast_rows(spark, small_di
     assert rows.prediction.corr(rows.target) > 0.3
 
 
+def test_a_signal_planted_in_the_features_is_learned_despite_gaps(spark):
+    chance, series = np.random.default_rng(0), {"EMPTY": [None], "RUINED": [-1.0, -1.5, 0.0]}
+    for n in range(30):
+        returns = [0.0]
+        for shock in chance.normal(0, 0.02, 125):
+            returns.append(-0.9 * returns[-1] + shock)
+        series[f"S{n}"] = [None if chance.random() < 0.05 else ret for ret in returns]
+    panel, config = panel_of(spark, series, date(2014, 1, 1)), RunConfig(horizon=1)
+    result = forecast.forecast_returns(panel, config, {"n_trees": 2, "shrinkage": 1})
+
+    rows = result.predictions.toPandas()
+    assert len(rows) == 13 * 32 and np.isfinite(rows.prediction).all()
+    assert mse(rows.prediction, rows.target) < 0.4 * rows.target.var()
+    ranking = permutation_importance(result.model, result.sets.test, seed=0)
+    assert ranking.first().feature == "target_today"
+
+
 def test_a_fit_explains_part_of_its_training_labels(spark, messy_dir):
     rows = forecasts.fit_return_model(spark, messy_dir, hyperparams={}).toPandas()
     labels = expected_frame("forward_returns", messy_dir)
@@ -186,8 +204,8 @@ def test_walking_forward_uses_only_matured_labels(spark, small_dir, train):
     assert rows.test_year.nunique() == 3 and rows.prediction.corr(rows.target) > 0.3
 
 
-def test_only_inputs_that_the_trees_use_have_importance(fitted):
-    rows = permutation_importance(fitted.model, fitted.sets.test, seed=1).toPandas()
+def test_only_inputs_that_the_trees_use_have_importance(spark, small_dir, fitted):
+    rows = forecasts.feature_importance(spark, small_dir, hyperparams=QUICK).toPandas()
     inputs = np.array([*DEFAULTS.features.names, "stock"])
     ignored = inputs[fitted.model.trees.featureImportances.toArray() == 0]
     assert list(rows.place) == list(range(1, 24)) and rows.importance.is_monotonic_decreasing

@@ -161,6 +161,11 @@ def reported_panel(reports: DataFrame) -> DataFrame:
     return fill_months(current.drop(VERSION), months.first, months.last).fillna({"n_reports": 0})
 
 
+def market_returns(returns: DataFrame) -> DataFrame:
+    """``(date, market)``: each month's plain mean of all stocks' returns."""
+    return returns.groupBy("date").agg(F.avg("ret").alias("market"))
+
+
 def in_month_order(value: str) -> Column:
     """Aggregate: one stock's values as an array ordered by month, nulls included."""
     return F.sort_array(F.collect_list(F.struct("date", value)))[value]

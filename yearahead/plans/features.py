@@ -11,6 +11,7 @@ from yearahead.functions.custom import drawdown, spread
 from yearahead.functions.rolling import lagged_return
 from yearahead.operators import diagnostics, run_configs
 from yearahead.operators.features import features, features_known_at_the_time, rolling_aggregates
+from yearahead.operators.market_features import relative_to_market
 from yearahead.operators.splits import expanding_folds, model_table, with_split
 from yearahead.plans.inputs import supplier_panel
 from yearahead.session import output_folder
@@ -64,6 +65,13 @@ def rolling_custom_aggregate(
     return rolling_aggregates(supplier_panel(spark, data_dir).rows(), windows, functions)
 
 
+def market_relative_features(
+    spark: SparkSession, data_dir: str, momentum_window: int = 12, beta_window: int = 36
+) -> DataFrame:
+    """Each stock's excess return, rolling beta and momentum relative to all other stocks."""
+    return relative_to_market(supplier_panel(spark, data_dir), momentum_window, beta_window)
+
+
 def configured_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

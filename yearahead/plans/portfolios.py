@@ -11,7 +11,7 @@ from yearahead.models import backtest
 from yearahead.models.hyperparams import Hyperparams
 from yearahead.operators.panel import Panel
 from yearahead.plans.inputs import supplier_panel
-from yearahead.portfolio import factors, similarity
+from yearahead.portfolio import factors, shrinkage, similarity
 from yearahead.portfolio.allocation import Allocation, allocate, rebalanced_backtest
 from yearahead.portfolio.covariance import PortfolioRisk, pairwise_covariances
 from yearahead.portfolio.members import PortfolioLabels, return_matrices
@@ -109,6 +109,16 @@ def long_only_frontier(
     return _allocation(spark, data_dir, config, rates=False).long_only_frontier()
 
 
+def shrunk_tangent_portfolio(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
+) -> DataFrame:
+    """Maximum-Sharpe weights from a shrunk covariance, also where the sample one is singular."""
+    members, panel = _members_and_panel(spark, data_dir)
+    expected = _winning_forecasts(spark, data_dir, panel, config)
+    portfolios = read_table(spark, data_dir, "portfolios")
+    return shrinkage.shrunk_tangents(members, panel, config.train, expected, portfolios)
+
+
 def rebalanced_portfolio_backtest(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, window: int = 60
 ) -> DataFrame:

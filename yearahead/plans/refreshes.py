@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yearahead.config import DEFAULTS, RunConfig
 from yearahead.operators.panel import current_reports
-from yearahead.session import output_folder
+from yearahead.session import job_folder, output_folder
 from yearahead.sources import sheets
 from yearahead.sources.tables import read_table, save_result
 from yearahead.stores.features import FeatureStore
@@ -34,7 +34,7 @@ def price_bars_upsert(
     loads: Sequence[Load] = YEARLY_LOADS,
 ) -> DataFrame:
     """Merge loads of downloads into a table of current bars; their order does not matter."""
-    store = BarStore(spark, output_folder(spark, output_dir, "price_bars_upsert"))
+    store = BarStore(spark, job_folder(spark, output_dir, "price_bars_upsert"))
     for start, end in loads:
         load = read_table(spark, data_dir, "price_bars")
         if start is not None:
@@ -54,7 +54,7 @@ def monthly_returns_refresh(
 ) -> DataFrame:
     """Store the panel as of ``first_build``, refresh it with later bars, and show what changed."""
     downloads, universe = (read_table(spark, data_dir, name) for name in ("price_bars", "universe"))
-    folder = output_folder(spark, output_dir, "monthly_returns_refresh")
+    folder = job_folder(spark, output_dir, "monthly_returns_refresh")
     store = PanelStore(spark, folder, universe, config.data_start)
     store.apply(downloads.where(F.col("fetched_at") < first_build))
     before = store.read()
@@ -71,7 +71,7 @@ def feature_table_refresh(
 ) -> DataFrame:
     """Store features and labels as of ``first_build``; return the rows later reports rewrite."""
     reports = read_table(spark, data_dir, "stock_returns")
-    store = FeatureStore(spark, output_folder(spark, output_dir, "feature_table_refresh"), config)
+    store = FeatureStore(spark, job_folder(spark, output_dir, "feature_table_refresh"), config)
     store.apply(reports.where(F.col("reported_at") < first_build))
     return store.apply(reports.where(F.col("reported_at") >= first_build))
 

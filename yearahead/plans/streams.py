@@ -15,14 +15,14 @@ from yearahead.models.forecast import train_model
 from yearahead.models.hyperparams import Hyperparams
 from yearahead.models.trees import ReturnModel
 from yearahead.plans.inputs import train_set
-from yearahead.session import output_folder, run_concurrently
-from yearahead.sources.stages import Stages
-from yearahead.sources.tables import read_table
+from yearahead.session import job_folder
+from yearahead.sources import filesystem
+from yearahead.sources.tables import read_table, table_path
 from yearahead.stores.features import ExpectedReturnStore, LatestFeatureStore
 from yearahead.stores.outcomes import ForecastErrorStore, LabelStore
 from yearahead.stores.prices import ReturnStore
 from yearahead.streaming import monitor
-from yearahead.streaming.feeds import follow, replay_table, stateful_session
+from yearahead.streaming.feeds import Backfill, stateful_session
 
 BATCHES = 3
 
@@ -35,10 +35,13 @@ def stream_monthly_returns(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Keep monthly returns current from price bars with repeats, revisions and latecomers."""
-    run_dir = output_folder(spark, output_dir, "stream_monthly_returns")
-    store = ReturnStore(spark, run_dir, read_table(spark, data_dir, "universe"), config.data_start)
-    bars = replay_table(spark, data_dir, "price_bars", run_dir, batches)
-    follow(bars, store.apply, run_dir).awaitTermination()
+    run_dir = job_folder(spark, output_dir, "stream_monthly_returns")
+    listed = filesystem.describe(spark, table_path(data_dir, "universe"))
+    settings = {"start": config.data_start, "universe": listed}
+    backfill = Backfill(spark, data_dir, ["price_bars"], run_dir, batches, settings)
+    universe = read_table(spark, data_dir, "universe")
+    store = ReturnStore(spark, backfill.folder, universe, config.data_start)
+    backfill.run(store.apply)
     return store.read()
 
 
@@ -50,10 +53,10 @@ def stream_forecast_features(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Keep each stock's latest feature row ready for scoring as return reports come in."""
-    run_dir = output_folder(spark, output_dir, "stream_forecast_features")
-    store = LatestFeatureStore(spark, run_dir, config.features)
-    reports = replay_table(spark, data_dir, "stock_returns", run_dir, batches)
-    follow(reports, store.apply, run_dir).awaitTermination()
+    run_dir = job_folder(spark, output_dir, "stream_forecast_features")
+    backfill = Backfill(spark, data_dir, ["stock_returns"], run_dir, batches, asdict(config))
+    store = LatestFeatureStore(spark, backfill.folder, config.features)
+    backfill.run(store.apply)
     return store.read()
 
 
@@ -65,10 +68,10 @@ def stream_matured_labels(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Publish each label once its last return arrives, and correct it on restatement."""
-    run_dir = output_folder(spark, output_dir, "stream_matured_labels")
-    store = LabelStore(spark, run_dir, config.horizon)
-    reports = replay_table(spark, data_dir, "stock_returns", run_dir, batches)
-    follow(reports, store.apply, run_dir).awaitTermination()
+    run_dir = job_folder(spark, output_dir, "stream_matured_labels")
+    backfill = Backfill(spark, data_dir, ["stock_returns"], run_dir, batches, asdict(config))
+    store = LabelStore(spark, backfill.folder, config.horizon)
+    backfill.run(store.apply)
     return store.read()
 
 
@@ -80,15 +83,11 @@ def stream_forecast_errors(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Match streaming forecasts with the returns that arrive up to a year later."""
-    run_dir = output_folder(spark, output_dir, "stream_forecast_errors")
-    store = ForecastErrorStore(spark, run_dir, config.horizon)
-    reports, submissions = run_concurrently(
-        spark,
-        lambda name: replay_table(spark, data_dir, name, run_dir, batches),
-        ["stock_returns", "outside_forecasts"],
-    )
-    records = reports.unionByName(submissions, allowMissingColumns=True)
-    follow(records, store.apply, run_dir).awaitTermination()
+    run_dir = job_folder(spark, output_dir, "stream_forecast_errors")
+    tables = ["stock_returns", "outside_forecasts"]
+    backfill = Backfill(spark, data_dir, tables, run_dir, batches, asdict(config))
+    store = ForecastErrorStore(spark, backfill.folder, config.horizon)
+    backfill.run(store.apply)
     return store.read()
 
 
@@ -101,16 +100,16 @@ def stream_expected_returns(
     hyperparams: Hyperparams = Hyperparams(),
 ) -> DataFrame:
     """Fit and save a model once, then renew a stock's forecast whenever its returns change."""
-    run_dir = output_folder(spark, output_dir, "stream_expected_returns")
+    run_dir = job_folder(spark, output_dir, "stream_expected_returns")
+    settings = {"config": asdict(config), "hyperparams": asdict(hyperparams)}
+    backfill = Backfill(spark, data_dir, ["stock_returns"], run_dir, batches, settings)
 
     def fit_and_save(path: str) -> None:
         train_model(train_set(spark, data_dir, config), config, hyperparams).save(path)
 
-    stages = Stages(spark, run_dir, {"config": asdict(config), "hyperparams": asdict(hyperparams)})
-    model = ReturnModel.load(spark, stages.once("model", fit_and_save))
-    store = ExpectedReturnStore(spark, run_dir, config.features, model)
-    reports = replay_table(spark, data_dir, "stock_returns", run_dir, batches)
-    follow(reports, store.apply, run_dir).awaitTermination()
+    model = ReturnModel.load(spark, backfill.stages.once("model", fit_and_save))
+    store = ExpectedReturnStore(spark, backfill.folder, config.features, model)
+    backfill.run(store.apply)
     return store.read()
 
 
@@ -118,8 +117,8 @@ def stream_feed_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Watch the price feed per day: its volume, late and unusable bars, and stocks heard from."""
-    run_dir = output_folder(spark, output_dir, "stream_feed_monitor")
-    table = monitor.daily_table(spark, run_dir)
-    bars = replay_table(stateful_session(spark), data_dir, "price_bars", run_dir, batches)
-    follow(monitor.daily_totals(bars), table.upsert, run_dir).awaitTermination()
+    run_dir = job_folder(spark, output_dir, "stream_feed_monitor")
+    backfill = Backfill(stateful_session(spark), data_dir, ["price_bars"], run_dir, batches)
+    table = monitor.daily_table(spark, backfill.folder)
+    backfill.run(table.upsert, monitor.daily_totals)
     return table.read()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from yearahead.config import MIN_HISTORY_MONTHS
 from yearahead.functions.months import MonthSpan
 from yearahead.functions.numeric import dot, varies
-from yearahead.operators.panel import Panel, as_series
+from yearahead.operators.panel import Panel, as_series, market_returns
 from yearahead.portfolio.covariance import MONTHS_PER_YEAR
 from yearahead.session import materialize, ship_with_tasks
 
@@ -37,7 +37,7 @@ class SingleIndexModel:
 
     def __init__(self, panel: Panel, months: MonthSpan) -> None:
         self._returns = panel.known(months)
-        self._market = self._returns.groupBy("date").agg(F.avg("ret").alias("market"))
+        self._market = market_returns(self._returns)
 
     def betas(self) -> DataFrame:
         """Per stock, the monthly regression of its return on the market's."""

@@ -62,6 +62,11 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """Like :func:`output_folder`, for a job whose state must not mix with that of other jobs."""
+    return f"{output_dir}/{job}" if output_dir else output_folder(spark, None, job)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

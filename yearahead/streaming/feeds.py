@@ -7,15 +7,16 @@ watermarks, and histories live in stored tables, where they can be as large as t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from yearahead.session import task_count
+from yearahead.session import run_concurrently, task_count
 from yearahead.sources import filesystem
 from yearahead.sources.stages import Stages
-from yearahead.sources.tables import SCHEMAS, read_table, table_path
+from yearahead.sources.tables import SCHEMAS, table_path
 
 # The column that tells when a record of each feed arrived.
 ARRIVAL_TIMES = {
@@ -55,24 +56,6 @@ def open_feed(
     return reader.parquet(folder)
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, run_dir: str, batches: int
-) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, for a backfill.
-
-    A table with enough files is read where it lies. One with fewer is cut into files by arrival
-    time first, once per ``run_dir``.
-    """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files < batches:
-        deliveries = table.repartitionByRange(batches * task_count(spark), ARRIVAL_TIMES[name])
-        stages = Stages(spark, f"{run_dir}/replay", filesystem.describe(spark, folder))
-        folder = stages.once(name, deliveries.write.parquet)
-        n_files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    return open_feed(spark, folder, name, math.ceil(n_files / batches))
-
-
 def follow(
     stream: DataFrame,
     apply: Callable[[DataFrame], object],
@@ -92,3 +75,54 @@ def follow(
         .trigger(**trigger)
         .start()
     )
+
+
+class Backfill:
+    """Stored tables replayed as one stream of about ``batches`` batches.
+
+    A table with enough files is read where it lies, and a later run picks up the files added
+    since. One with fewer is cut into files by arrival time first. ``folder`` is the place for the
+    stream's results; other ``settings`` or a replaced small table lead to another one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        tables: Sequence[str],
+        run_dir: str,
+        batches: int,
+        settings: Mapping | None = None,
+    ) -> None:
+        self._spark, self._batches = spark, batches
+        self._paths = {name: table_path(data_dir, name) for name in tables}
+        self._to_cut = {
+            name: filesystem.describe(spark, path)
+            for name, path in self._paths.items()
+            if len(self._read(name, path).inputFiles()) < max(batches, 2)
+        }
+        identity = {"sources": self._paths | self._to_cut, "settings": settings}
+        self.stages = Stages(spark, run_dir, identity)
+        self.folder = self.stages.folder
+
+    def _read(self, name: str, path: str) -> DataFrame:
+        return self._spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def _open(self, name: str) -> DataFrame:
+        path = self._paths[name]
+        if name in self._to_cut:
+            n_files = self._batches * task_count(self._spark)
+            deliveries = self._read(name, path).repartitionByRange(n_files, ARRIVAL_TIMES[name])
+            path = self.stages.once(name, deliveries.write.parquet)
+        files_per_batch = math.ceil(len(self._read(name, path).inputFiles()) / self._batches)
+        return open_feed(self._spark, path, name, files_per_batch)
+
+    def run(
+        self,
+        apply: Callable[[DataFrame], object],
+        transform: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+    ) -> None:
+        """Hand ``apply`` the batches of the tables' union by column name, until caught up."""
+        streams = run_concurrently(self._spark, self._open, self._paths)
+        union = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+        follow(transform(union), apply, self.folder).awaitTermination()
