@@ -18,6 +18,7 @@ from yearahead.models.per_portfolio import forecast_portfolios
 from yearahead.models.selection import permutation_importance
 from yearahead.models.trees import NoLabelsError, ReturnModel
 from yearahead.operators.panel import Panel
+from yearahead.operators.splits import expanding_folds
 from yearahead.plans import backtests, forecasts
 from yearahead.plans.inputs import supplier_panel
 from yearahead.sources.tables import read_table
@@ -137,7 +138,7 @@ def test_unseen_tickers_get_finite_forecasts_from_their_features_alone(spark, sm
     assert rows[~rows.seen & (rows.n_missing == 22)].mu_forecast.nunique() == 1
 
 
-def test_each_fold_learns_from_its_fit_rows_only(spark, small_dir, train):
+def test_each_fold_learns_from_its_fit_rows_only(spark, small_dir, train, fitted):
     rows = forecasts.cv_mse(spark, small_dir, hyperparams=QUICK).toPandas()
     folds = expected_frame("cv_folds", small_dir).query("gap == 0").set_index(["fold", "role"])
     for row in rows.itertuples():
@@ -148,6 +149,11 @@ def test_each_fold_learns_from_its_fit_rows_only(spark, small_dir, train):
     np.testing.assert_allclose(rows.cv_mse, rows.mse.mean())
     assert rows.mse.mean() < rows.baseline_mse.mean()
 
+    _, fit, validate = expanding_folds(DEFAULTS.train)[0]
+    alone = forecast.train_model(fitted.sets.train.where(fit.covers()), DEFAULTS, QUICK)
+    scored = alone.predict(fitted.sets.train.where(validate.covers())).toPandas()
+    assert rows.mse[0] == pytest.approx(mse(scored.prediction, scored.target))
+
 
 def test_two_trials_finish_without_any_budget_and_the_best_is_saved(spark, tiny_dir, tmp_path):
     config = RunConfig(tuning=TuningSpec(budget_seconds=0))
@@ -166,14 +172,15 @@ def test_the_search_walks_downhill_and_is_repeatable(monkeypatch):
             pass
 
         def evaluate(self, candidates):
-            errors = [1 + abs(np.log2(c.n_trees) - 5) + abs(c.shrinkage - 0.4) for c in candidates]
-            scores = [(tuning.FoldScore(1, 1, 1, 9, error),) for error in errors]
+            errors = [1 + abs(np.log2(candidate.n_trees) - 5) for candidate in candidates]
+            scores = [(tuning.FoldScore(1, 1, 1, error, 0.4, 1.0),) for error in errors]
             return list(map(tuning.Trial, candidates, scores))
 
     monkeypatch.setattr(tuning, "CrossValidation", Bowl)
     config = RunConfig(tuning=TuningSpec(budget_seconds=None, patience=40))
     trials = tuning.search(None, config)
-    assert tuning.best_trial(trials).cv_mse == 1
+    best = tuning.best_trial(trials).hyperparams
+    assert (best.n_trees, best.shrinkage) == (32, 0.4)
     assert len({trial.hyperparams for trial in trials}) == len(trials)
     assert tuning.search(None, config) == trials != tuning.search(None, replace(config, seed=1))
 

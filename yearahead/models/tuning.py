@@ -10,11 +10,11 @@ import random
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import combinations_with_replacement
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from yearahead.config import RunConfig
 from yearahead.functions.months import MonthSpan
@@ -31,22 +31,36 @@ SEARCH_SPACE = {
     "min_leaf_rows": (5, 20, 80, 320, 1280),
     "feature_fraction": (0.4, 0.6, 0.8, 1.0),
     "max_bins": (16, 32, 64, 128),
-    "shrinkage": (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.85, 1.0),
 }
 FIRST_TRIAL = Hyperparams(n_trees=4)
 
+# Shrinkage needs no new fit, so every trial of the search takes the best of these.
+SHRINKAGES = tuple(step / 20 for step in range(1, 21))
+
 # A trial is real progress if it lowers the best error by at least this share.
 _MIN_PROGRESS = 0.005
 
 
 class FoldScore(NamedTuple):
-    """A fold's validation error, next to that of always predicting its mean fit label."""
+    """Means over a fold's validation rows, with labels measured from the mean fit label.
+
+    Attributes:
+        baseline_mse: Of the squared label: the error of a constant forecast.
+        agreement: Of the label times the trees' output.
+        boldness: Of the trees' squared output.
+    """
 
     fold: int
     n_fit: int
     n_validate: int
     baseline_mse: float
-    mse: float
+    agreement: float
+    boldness: float
+
+    def mse(self, shrinkage: float) -> float:
+        """The validation error of the trees under this shrinkage."""
+        gain = shrinkage * (2 * self.agreement - shrinkage * self.boldness)
+        return max(self.baseline_mse - gain, 0.0)
 
 
 @dataclass(frozen=True)
@@ -56,9 +70,13 @@ class Trial:
     hyperparams: Hyperparams
     folds: tuple[FoldScore, ...]
 
+    @property
+    def errors(self) -> list[float]:
+        return [fold.mse(self.hyperparams.shrinkage) for fold in self.folds]
+
     @property
     def cv_mse(self) -> float:
-        return fmean(fold.mse for fold in self.folds)
+        return fmean(self.errors)
 
     @property
     def baseline_mse(self) -> float:
@@ -68,6 +86,9 @@ class Trial:
     def n_fit(self) -> int:
         return sum(fold.n_fit for fold in self.folds)
 
+    def with_shrinkage(self, shrinkage: float) -> Trial:
+        return replace(self, hyperparams=replace(self.hyperparams, shrinkage=shrinkage))
+
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
     """The trial with the lowest error; the earliest of equal ones."""
@@ -90,13 +111,13 @@ class CrossValidation:
 
     def _score(self, hyperparams: Hyperparams, fold: Fold, data: TrainingData) -> FoldScore:
         rows = self._train.where(fold.validate.covers()).where("target IS NOT NULL")
-        predicted = data.fit(hyperparams, self._config.seed).predict(rows)
-        forecasts = (F.lit(data.encoder.mean_target), F.col("prediction"))
-        errors = [F.avg((forecast - F.col("target")) ** 2) for forecast in forecasts]
-        n_validate, baseline_mse, mse = predicted.agg(F.count("*"), *errors).first()
+        model = data.fit(replace(hyperparams, shrinkage=1.0), self._config.seed)
+        label, output = (f"({x} - {data.encoder.mean_target}D)" for x in ("target", "prediction"))
+        products = [f"avg({a} * {b})" for a, b in combinations_with_replacement((label, output), 2)]
+        n_validate, *means = model.predict(rows).selectExpr("count(*)", *products).first()
         if not n_validate:
             raise NoLabelsError(f"fold {fold.number} has no labelled row to validate on")
-        return FoldScore(fold.number, data.encoder.n_rows, n_validate, baseline_mse, mse)
+        return FoldScore(fold.number, data.encoder.n_rows, n_validate, *means)
 
     def evaluate(self, candidates: Sequence[Hyperparams]) -> list[Trial]:
         """Fit and score every candidate in every fold, all side by side."""
@@ -136,12 +157,13 @@ def search(train: DataFrame, config: RunConfig) -> list[Trial]:
     tuning, chance = config.tuning, random.Random(config.seed)
     validation = CrossValidation(train, config)
     trials: list[Trial] = []
+    planned: list[Hyperparams] = []
     while True:
-        centre = best_trial(trials).hyperparams if trials else FIRST_TRIAL
-        planned = [trial.hyperparams for trial in trials]
+        centre = planned[trials.index(best_trial(trials))] if trials else FIRST_TRIAL
         for _ in range(tuning.parallel_trials):
             planned.append(_untried_neighbour(centre, planned, chance))
-        trials += validation.evaluate(planned[len(trials) :])
+        for trial in validation.evaluate(planned[len(trials) :]):
+            trials.append(best_trial([trial.with_shrinkage(share) for share in SHRINKAGES]))
         elapsed = time.monotonic() - started
         out_of_time = tuning.budget_seconds is not None and elapsed >= tuning.budget_seconds
         if out_of_time or _has_stalled(trials, tuning.patience):

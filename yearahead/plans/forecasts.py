@@ -31,8 +31,8 @@ from yearahead.sources.tables import read_table
 # The configurations that are compared on gapped folds, unless the caller lists others.
 GAPPED_CANDIDATES = (
     Hyperparams(n_trees=4, max_depth=2, shrinkage=0.4),
-    Hyperparams(n_trees=4, max_depth=3, shrinkage=0.6),
-    Hyperparams(n_trees=4, max_depth=3, shrinkage=0.85, min_leaf_rows=80),
+    Hyperparams(n_trees=4, max_depth=3, shrinkage=0.55),
+    Hyperparams(n_trees=3, max_depth=4, shrinkage=0.7, min_leaf_rows=80),
 )
 
 
@@ -110,7 +110,11 @@ def cv_mse(
     schema = (
         "fold int, n_fit bigint, n_validate bigint, baseline_mse double, mse double, cv_mse double"
     )
-    return small_table(spark, [(*fold, trial.cv_mse) for fold in trial.folds], schema)
+    rows = [
+        (fold.fold, fold.n_fit, fold.n_validate, fold.baseline_mse, error, trial.cv_mse)
+        for fold, error in zip(trial.folds, trial.errors)
+    ]
+    return small_table(spark, rows, schema)
 
 
 def tune_hyperparameters(
@@ -121,7 +125,7 @@ def tune_hyperparameters(
     best = tuning.best_trial(trials)
     best.hyperparams.save(spark, output_folder(spark, output_dir, "tuning"))
     rows = [
-        (n, t.hyperparams.to_json(), *[fold.mse for fold in t.folds], t.cv_mse, t is best)
+        (n, t.hyperparams.to_json(), *t.errors, t.cv_mse, t is best)
         for n, t in enumerate(trials, 1)
     ]
     errors = ", ".join(f"mse_{fold.fold} double" for fold in best.folds)
