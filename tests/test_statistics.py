@@ -68,6 +68,16 @@ def test_tiles_yield_every_pair_of_a_large_group_once(spark):
     assert tuples(pairs, "one", "other") == list(combinations(stocks, 2))
 
 
+def test_the_distance_between_distributions_is_exact_at_any_magnitude(spark):
+    chance = np.random.default_rng(4)
+    values = chance.normal(size=600) * 10.0 ** chance.integers(-6, 12, 600)
+    train, test = np.sort(values[:400]), np.sort(values[400:])
+    shares = [np.searchsorted(side, values, "right") / len(side) for side in (train, test)]
+    tagged = [("train", value) for value in train] + [("test", value) for value in test]
+    drift = diagnostics.drift(small_table(spark, tagged, "split string, x double"), ["x"])
+    assert np.isclose(drift.first().ks, np.abs(shares[0] - shares[1]).max())
+
+
 def test_constant_and_empty_features_have_no_statistics(spark):
     rows = spark.range(500).selectExpr(
         "IF(id < 400, 'train', 'test') AS split",

@@ -22,7 +22,7 @@ def is_positive(column: str) -> Column:
 def varies(value: str | Column) -> Column:
     """Aggregate: whether the values differ.
 
-    A variance cannot tell: merging partial variances of equal values leaves rounding noise.
+    A variance cannot tell: merging partial variances of equal values leaves arithmetic noise.
     """
     return F.min(value) < F.max(value)
 

@@ -22,9 +22,9 @@ def timeline(keys: Sequence[str] = BY_STOCK) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("date")
 
 
-def lagged_return(months: int, keys: Sequence[str] = BY_STOCK) -> Column:
+def lagged_return(months: int) -> Column:
     """The return ``months`` before each row."""
-    return F.lag("ret", months).over(timeline(keys))
+    return F.lag("ret", months).over(timeline())
 
 
 def over_complete(aggregate: Column, start: int, end: int) -> Column:

@@ -124,7 +124,7 @@ class ReturnModel:
 
 def _training_tasks(n_rows: int) -> int:
     """Every tree level is a Spark job, so few rows get few tasks; many get 2 million per task."""
-    return math.ceil(max(math.sqrt(n_rows / 10_000), n_rows / 2_000_000))
+    return math.ceil(max(2, math.sqrt(n_rows / 10_000), n_rows / 2_000_000))
 
 
 class TrainingData:

@@ -17,8 +17,10 @@ from yearahead.session import broadcast_if_small, materialize, ship_with_tasks,
 
 ship_with_tasks(__name__)
 
-# Distributions are compared at this many decimals, so that rounding noise cannot break a tie.
+# Distributions are compared at this many decimals, so that arithmetic noise cannot break a tie.
 _DRIFT_DECIMALS = 9
+
+# Finer bins make a larger histogram and leave fewer values to sort; results do not depend on it.
 _BINS_PER_UNIT = 4096
 
 
@@ -67,12 +69,12 @@ def _kolmogorov_smirnov(values: DataFrame) -> DataFrame:
 
     Sorting all values is avoided. A histogram gives the distance at every bin edge and bounds it
     inside each bin; only the few bins that could beat the best edge are then resolved value by
-    value. Bins are even on an asinh scale, which keeps their number bounded for any double.
+    value. Bins are even on a signed log scale, which keeps their number bounded for any double.
     """
     binned = (
         values.where("value IS NOT NULL")
         .withColumn("value", F.expr(f"rint(value * 1e{_DRIFT_DECIMALS}) / 1e{_DRIFT_DECIMALS}"))
-        .withColumn("bin", F.floor(F.asinh("value") * _BINS_PER_UNIT))
+        .withColumn("bin", F.expr(f"floor(sign(value) * log1p(abs(value)) * {_BINS_PER_UNIT})"))
     )
     counts = [F.expr(f"count_if(split = '{split}') AS {split}") for split in ("train", "test")]
     feature = Window.partitionBy("feature")

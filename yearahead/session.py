@@ -1,4 +1,4 @@
-"""The Spark session and the shared storage that jobs keep intermediate results in."""
+"""The Spark session, and how jobs use it: shared storage, parallelism and broadcasts."""
 
 from __future__ import annotations
 
@@ -35,6 +35,11 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITION_SETTINGS = (
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.shuffle.partitions",
+)
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session with the recommended settings. Any other session works as well."""
@@ -95,9 +100,15 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a wide stage: the shuffle partitions if they were configured, else the cores."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    """Tasks for a wide stage: as many as for any shuffle.
+
+    Only a local session that leaves Spark's default of 200 in place gets one per core instead.
+    """
+    context = spark.sparkContext
+    for setting in _PARTITION_SETTINGS:
+        if configured := spark.conf.get(setting, None):
+            return int(configured)
+    return max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)
 
 
 def distribute(rows: DataFrame, *keys: str | Column) -> DataFrame:

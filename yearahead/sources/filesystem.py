@@ -58,6 +58,11 @@ def describe(spark: SparkSession, path: str) -> dict:
     }
 
 
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """The number of files that a table consists of, its markers left out."""
+    return describe(spark, path)["files"] - len(find(spark, path, "_*"))
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Declare that everything in ``folder`` has been written."""
     write_text(spark, f"{folder}/{_FINISHED}", "")

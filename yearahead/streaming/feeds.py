@@ -99,22 +99,20 @@ class Backfill:
         self._to_cut = {
             name: filesystem.describe(spark, path)
             for name, path in self._paths.items()
-            if len(self._read(name, path).inputFiles()) < max(batches, 2)
+            if filesystem.count_data_files(spark, path) < max(batches, 2)
         }
         identity = {"sources": self._paths | self._to_cut, "settings": settings}
         self.stages = Stages(spark, run_dir, identity)
         self.folder = self.stages.folder
 
-    def _read(self, name: str, path: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(path)
-
     def _open(self, name: str) -> DataFrame:
         path = self._paths[name]
         if name in self._to_cut:
             n_files = self._batches * task_count(self._spark)
-            deliveries = self._read(name, path).repartitionByRange(n_files, ARRIVAL_TIMES[name])
+            table = self._spark.read.schema(SCHEMAS[name]).parquet(path)
+            deliveries = table.repartitionByRange(n_files, ARRIVAL_TIMES[name])
             path = self.stages.once(name, deliveries.write.parquet)
-        files_per_batch = math.ceil(len(self._read(name, path).inputFiles()) / self._batches)
+        files_per_batch = math.ceil(filesystem.count_data_files(self._spark, path) / self._batches)
         return open_feed(self._spark, path, name, files_per_batch)
 
     def run(
