@@ -87,6 +87,14 @@ def test_a_user_function_sees_only_complete_windows_oldest_first(spark):
     assert column(rows, "<lambda>_2") == [None] * 6
 
 
+def test_a_user_function_gets_long_windows_in_order_too(spark):
+    def oldest(window: pd.Series) -> float:
+        return window.iloc[0]
+
+    rows = features(panel_of(spark, {"A": range(52)}), FeatureSpec([50], [oldest], None))
+    assert column(rows, "oldest_50") == [None] * 50 + [0, 1]
+
+
 def test_drawdown_counts_the_starting_wealth_as_a_peak():
     windows = np.array([[-0.5, 0.5, 0.1], [1.0, -0.25, 0.0], [0.1, 0.0, 0.2]])
     assert drawdown(windows).tolist() == [0.5, 0.25, 0]

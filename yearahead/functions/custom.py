@@ -6,7 +6,7 @@ Marked with :func:`vectorized`, it takes many windows at once instead, which is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yearahead.functions.rolling import BY_STOCK, timeline
+from yearahead.functions.past_window import PastWindow
 from yearahead.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -40,22 +40,25 @@ def drawdown(windows: np.ndarray) -> np.ndarray:
     return (1 - wealth / peak).max(axis=1)
 
 
-def past_custom(function: Callable, window: int, keys: Sequence[str] = BY_STOCK) -> Column:
-    """``function`` of the ``window`` returns before each row.
+def past_custom(function: Callable, past: PastWindow) -> Column:
+    """``function`` of each row's window of past returns.
 
     Null, without a call, if the window is incomplete; null as well if the result is not finite.
     """
+    length = past.length
 
     @F.arrow_udf("double")
     def evaluate(returns: pa.Array) -> pa.Array:
-        complete = returns.value_lengths().to_numpy() == window
-        windows = np.array(returns.filter(complete).flatten()).reshape(-1, window)
-        results = np.full(len(returns), np.nan)
+        values = returns.fill_null([None] * length).flatten()
+        windows = values.to_numpy(zero_copy_only=False).reshape(-1, length)
+        # Column by column in memory, since NumPy is slow along many short rows.
+        by_month = np.ascontiguousarray(windows.T)
+        complete = ~np.isnan(by_month).any(axis=0)
+        windows, results = by_month.compress(complete, axis=1).T, np.full(len(returns), np.nan)
         if not getattr(function, "takes_many_windows", False):
-            results[complete] = [function(pd.Series(row)) for row in windows]
+            results[complete] = [function(pd.Series(window)) for window in windows]
         elif len(windows):
-            # Column by column in memory, since NumPy is slow along many short rows.
-            results[complete] = function(np.asfortranarray(windows))
+            results[complete] = function(windows)
         return pa.array(results, mask=~np.isfinite(results))
 
-    return evaluate(F.collect_list("ret").over(timeline(keys).rowsBetween(-window, -1)))
+    return evaluate(F.expr(past.array))

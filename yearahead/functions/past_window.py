@@ -68,16 +68,19 @@ class PastWindow:
         return [f"_ret_{back + lag}" for back in range(1, self.length + 1)]
 
     @property
-    def _array(self) -> str:
-        return f"array({', '.join(self._columns())})" if self._is_short else f"_rets_{self.length}"
+    def array(self) -> str:
+        """The returns, oldest first. With a gap, the array is null or holds a null."""
+        if self._is_short:
+            return f"array({', '.join(reversed(self._columns()))})"
+        return f"_rets_{self.length}"
 
     def _total(self, term: str, lag: int = 0) -> str:
         """The sum of ``term`` over each return ``{r}``; ``{s}`` is the one ``lag`` before it."""
         if self._is_short:
             pairs = zip(self._columns(), self._columns(lag))
             return f"({' + '.join(term.format(r=r, s=s) for r, s in pairs)})"
-        earlier = self._lag(self._array, lag) if lag else self._array
-        terms = f"zip_with({self._array}, {earlier}, (r, s) -> {term.format(r='r', s='s')})"
+        earlier = self._lag(self.array, lag) if lag else self.array
+        terms = f"zip_with({self.array}, {earlier}, (r, s) -> {term.format(r='r', s='s')})"
         return f"aggregate({terms}, 0D, (total, term) -> total + term)"
 
     def _comoment(self, x: str, y: str, lag: int = 0) -> str:
@@ -91,7 +94,7 @@ class PastWindow:
         columns = {f"_ret_{back}": self._lag("ret", back) for back in range(1, depth + 1)}
         if not self._is_short:
             known = f"collect_list(ret) {self._frame}"
-            columns[self._array] = f"IF(size({known}) = {self.length}, {known}, NULL)"
+            columns[self.array] = f"IF(size({known}) = {self.length}, {known}, NULL)"
         return columns
 
     def moments(self) -> dict[str, str]:
@@ -135,7 +138,7 @@ class PastWindow:
             case "min" | "max":
                 return self._if_complete(self._extreme(name))
             case "median":
-                low, high = (f"sort_array({self._array})[{int(p // 2)}]" for p in (n - 1, n))
+                low, high = (f"sort_array({self.array})[{int(p // 2)}]" for p in (n - 1, n))
                 return self._if_complete(f"({low} + {high}) / 2")
             case "rank":
                 return _finite(f"({self._total('sign(_ret_1 - {r})')} + {n + 1}D) / 2")
@@ -156,7 +159,7 @@ class PastWindow:
     def _extreme(self, name: str) -> str:
         if self._is_short and self.length > 1:
             return f"{'least' if name == 'min' else 'greatest'}({', '.join(self._columns())})"
-        return f"array_{name}({self._array})"
+        return f"array_{name}({self.array})"
 
     def _standardised(self, power: int) -> str:
         """The central moment of this power, in units of the population deviation."""

@@ -6,6 +6,7 @@ do expanding folds. Here every fit is a distributed job, and only its error come
 
 from __future__ import annotations
 
+import logging
 import random
 import time
 from collections.abc import Sequence
@@ -23,6 +24,8 @@ from yearahead.models.trees import NoLabelsError, TrainingData
 from yearahead.operators.splits import Fold, expanding_folds
 from yearahead.session import run_concurrently
 
+logger = logging.getLogger(__name__)
+
 # The values that the search steps through, and the cheap configuration that it starts from.
 SEARCH_SPACE = {
     "n_trees": (4, 8, 16, 32, 64, 128, 256),
@@ -165,6 +168,7 @@ def search(train: DataFrame, config: RunConfig) -> list[Trial]:
         for trial in validation.evaluate(planned[len(trials) :]):
             trials.append(best_trial([trial.with_shrinkage(share) for share in SHRINKAGES]))
         elapsed = time.monotonic() - started
+        logger.info("%d trials in %.0f s, best %g", len(trials), elapsed, best_trial(trials).cv_mse)
         out_of_time = tuning.budget_seconds is not None and elapsed >= tuning.budget_seconds
         if out_of_time or _has_stalled(trials, tuning.patience):
             return trials

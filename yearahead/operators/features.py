@@ -32,7 +32,7 @@ def with_features(rows: DataFrame, spec: FeatureSpec, keys: Sequence[str] = BY_S
     for past in windows:
         values.append(past.trend())
         values += [
-            past_custom(kind, past.length, keys) if callable(kind) else past.statistic(kind)
+            past_custom(kind, past) if callable(kind) else past.statistic(kind)
             for kind in spec.aggregations
         ]
         values += [past.autocorrelation(lag) for lag in spec.lags_within(past.length)]

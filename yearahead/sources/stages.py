@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearahead.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 
 def _describe(value: object) -> str:
     """A text for a setting that JSON cannot hold; a function is known by its name and code."""
@@ -37,7 +40,9 @@ class Stages:
     def once(self, name: str, save: Callable[[str], None]) -> str:
         """The path of a finished stage, calling ``save(path)`` only if there is none yet."""
         stage = f"{self.folder}/{name}"
-        if not filesystem.finished_folders(self._spark, stage):
+        if filesystem.finished_folders(self._spark, stage):
+            logger.info("reusing the finished stage %s", stage)
+        else:
             with filesystem.new_version(self._spark, stage) as path:
                 save(path)
         return filesystem.latest_version(self._spark, stage)

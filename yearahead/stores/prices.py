@@ -15,7 +15,7 @@ from yearahead.operators.panel import STOCK_MONTH
 from yearahead.operators.prices import BAR_KEY, Universe
 from yearahead.operators.time_slices import TimeSlices
 from yearahead.operators.versions import VERSION_TYPE
-from yearahead.session import broadcast_if_small, materialize, side_by_side
+from yearahead.session import broadcast_if_small, distribute, materialize, side_by_side
 from yearahead.sources.keyed_table import KeyedTable
 
 _BAR_SCHEMA = (
@@ -143,7 +143,8 @@ class PanelStore:
         months = MonthSpan.around(*bounds[2:]) | MonthSpan.of(fresh)
         in_scope = is_stale | ~(MonthSpan.around(*bounds[:2]) & months).covers()
         wanted = (
-            self._stocks.join(touched, "stock", "left")
+            distribute(self._stocks, "stock")
+            .join(touched, "stock", "left")
             .withColumn("date", F.explode(months.as_array()))
             .where(in_scope)
             .join(fresh, STOCK_MONTH, "left")
