@@ -16,7 +16,7 @@ from yearahead.plans.sql import statement
 from yearahead.sources.tables import read_table, table_path
 from yearahead.stores.outcomes import LabelStore
 from yearahead.streaming import monitor
-from yearahead.streaming.feeds import Backfill, follow, open_feed, stateful_session
+from yearahead.streaming.feeds import Backfill, follow, open_feed
 
 
 def failing_after_second_batch(apply):
@@ -48,13 +48,15 @@ def test_a_replayed_batch_is_not_counted_twice(spark, messy_dir, tmp_path):
     daily = monitor.daily_table(spark, run_dir)
 
     def catch_up(apply):
-        backfill = Backfill(stateful_session(spark), messy_dir, ["price_bars"], run_dir, batches=3)
+        backfill = Backfill(spark, messy_dir, ["price_bars"], run_dir, batches=3)
         backfill.run(apply, monitor.daily_totals)
 
     with pytest.raises(StreamingQueryException):
         catch_up(failing_after_second_batch(daily.upsert))
     catch_up(daily.upsert)
     assert_daily_totals(daily.read(), messy_dir)
+    assert "RocksDB" in next(tmp_path.rglob("offsets/0")).read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_live_folder_is_followed_across_restarts_in_any_order(spark, messy_dir, tmp_path):

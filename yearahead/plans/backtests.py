@@ -19,35 +19,55 @@ from yearahead.sources.tables import read_table
 def historical_average_forecast(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Benchmarks that expect each stock's trailing average return to continue."""
+    """Benchmarks that expect each stock's trailing average return to continue.
+
+    One row per ``split`` (test or forecast), ``stock`` and month (``date``), with a forecast
+    ``avg_<window>`` per length of history.
+    """
     return benchmarks.average_forecasts(supplier_panel(spark, data_dir), config).drop("target")
 
 
 def autoregressive_forecast(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, order: int = 3
 ) -> DataFrame:
-    """The compounded forecast of an autoregression fitted to each stock."""
+    """The compounded forecast of an autoregression fitted to each stock.
+
+    One row per ``split`` (test or forecast), ``stock`` and month (``date``), with ``n_obs`` and
+    ``prediction``.
+    """
     return autoregression.forecast(supplier_panel(spark, data_dir), config, order)
 
 
 def autoregressive_order_selection(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, max_order: int = 3
 ) -> DataFrame:
-    """Each stock's best ARIMA(p, d, 0) order by AIC."""
+    """Each stock's best ARIMA(p, d, 0) order by AIC.
+
+    One row per ``stock`` that has enough history, with ``p``, ``d``, ``n_obs``, ``resid_var`` and
+    ``aic``.
+    """
     return autoregression.select_orders(supplier_panel(spark, data_dir), config, max_order)
 
 
 def auto_arima_forecast(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, max_p: int = 2, max_q: int = 2
 ) -> DataFrame:
-    """The compounded forecast of a full ARIMA model whose orders are chosen for each stock."""
+    """The compounded forecast of a full ARIMA model whose orders are chosen for each stock.
+
+    One row per ``split`` (test or forecast), ``stock`` and month (``date``), with the orders ``p``,
+    ``d`` and ``q``, ``n_obs``, ``aicc`` and ``prediction``.
+    """
     return arima.forecast(supplier_panel(spark, data_dir), config, max_p, max_q)
 
 
 def ensemble_forecast(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Every outside forecast averaged with the 12-month benchmark."""
+    """Every outside forecast averaged with the 12-month benchmark.
+
+    One row per ``model_name``, ``stock`` and month (``date``), with ``predicted``, ``benchmark``
+    and ``ensemble``.
+    """
     submissions = read_table(spark, data_dir, "outside_forecasts")
     panel = supplier_panel(spark, data_dir)
     return benchmarks.with_benchmark_ensemble(submissions, panel, config.horizon)
@@ -59,21 +79,33 @@ def _outside_backtest(spark: SparkSession, data_dir: str, config: RunConfig) ->
 
 
 def backtest_models(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Score benchmarks, outside models and their ensembles, and choose the best."""
+    """Score benchmarks, outside models and their ensembles, and choose the best.
+
+    One row per ``model``, with the ``n_rows`` scored, their ``coverage`` of the test labels,
+    ``mse``, ``mae``, ``bias`` and ``chosen``.
+    """
     return _outside_backtest(spark, data_dir, config).scores()
 
 
 def selected_expected_returns(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """The latest forecasts of the model that wins :func:`backtest_models`."""
+    """The latest forecasts of the model that wins :func:`backtest_models`.
+
+    One row per ``stock`` that the ``model`` forecasts in the last month (``date``), with
+    ``mu_forecast``.
+    """
     return _outside_backtest(spark, data_dir, config).expected_returns()
 
 
 def best_model_per_stock(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """The model that forecast each stock's own test months best."""
+    """The model that forecast each stock's own test months best.
+
+    One row per ``stock``, with the winning ``model``, its ``mse`` over ``n_rows``, and
+    ``n_candidates``.
+    """
     return _outside_backtest(spark, data_dir, config).winner_per_stock()
 
 
@@ -85,6 +117,9 @@ def backtest_trees_against_benchmarks(
 ) -> DataFrame:
     """Score the tree model, simpler models and an ensemble on the same rows, and choose.
 
+    One row per ``model``, with ``n_rows``, ``mse``, ``chosen``, and ``benchmark_mse`` for the
+    models without trees.
+
     ``hyperparams=None`` tunes the trees first.
     """
     results, _ = backtest.against_trees(supplier_panel(spark, data_dir), config, hyperparams)
@@ -106,18 +141,30 @@ def _forecasts_and_labels(
 def monthly_rank_correlation(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """How well each outside model orders the stocks, month by month."""
+    """How well each outside model orders the stocks, month by month.
+
+    One row per ``model_name`` and month (``date``), with ``n_stocks``, Spearman's ``rank_corr`` and
+    the share of right signs, ``hit_rate``.
+    """
     return cross_section.rank_correlations(*_forecasts_and_labels(spark, data_dir, config))
 
 
 def forecast_decile_returns(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Promised and realised returns by decile of each outside model's monthly forecasts."""
+    """Promised and realised returns by decile of each outside model's monthly forecasts.
+
+    One row per ``model_name``, month (``date``) and ``decile``, with ``n_stocks``,
+    ``mean_predicted``, ``n_labelled`` and ``mean_target``.
+    """
     return cross_section.decile_returns(*_forecasts_and_labels(spark, data_dir, config))
 
 
 def top_expected_returns(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
-    """Each outside model's most promising stocks per month, with newcomers marked."""
+    """Each outside model's most promising stocks per month, with newcomers marked.
+
+    One row per ``model_name``, month (``date``) and ``place``, with ``stock``, ``predicted`` and
+    ``is_new``.
+    """
     submissions = read_table(spark, data_dir, "outside_forecasts")
     return cross_section.shortlist(benchmarks.current_forecasts(submissions), size)

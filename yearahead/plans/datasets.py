@@ -20,24 +20,38 @@ def train_test_forecast_sets(
 ) -> DataFrame:
     """Features and labels of the train, test and forecast rows, told apart by ``split``.
 
+    One row per ``split``, ``stock`` and month (``date``), with a column per feature and ``target``.
+
     :func:`yearahead.operators.splits.build_sets` delivers the same rows as three DataFrames.
     """
     return splits.tagged_sets(supplier_panel(spark, data_dir), config)
 
 
 def model_inputs(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """The three sets as feature arrays with a ticker code, for export to any learner."""
+    """The three sets as feature arrays with a ticker code, for export to any learner.
+
+    One row per ``split``, ``stock`` and month (``date``), with ``stock_code``, ``features``,
+    ``n_missing`` and ``target``.
+    """
     return splits.input_vectors(supplier_panel(spark, data_dir), config)
 
 
 def cv_folds(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """The expanding folds of the train months, without a gap and with one that prevents leaks."""
+    """The expanding folds of the train months, without a gap and with one that prevents leaks.
+
+    One row per ``gap``, ``fold`` and ``role`` (fit or validate), with ``first_date``,
+    ``last_date``, ``n_labelled`` and ``mean_target``.
+    """
     gaps = sorted({0, config.horizon - 1})
     return splits.describe_folds(supplier_panel(spark, data_dir), config, gaps)
 
 
 def config_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the submitted settings and derive each run's dates and number of features."""
+    """Validate the submitted settings and derive each run's dates and number of features.
+
+    One row per ``config_id``, with its ``verdict`` and, if that is ok, ``data_start``,
+    ``train_end``, ``test_end`` and ``n_features``.
+    """
     checked = run_configs.with_bounds(read_table(spark, data_dir, "run_configs"))
     return checked.select(
         "config_id", "verdict", "data_start", "train_end", "test_end", "n_features"
@@ -45,7 +59,10 @@ def config_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid configuration's zone for every month, with the returns and labels on offer."""
+    """Each valid configuration's zone for every month, with the returns and labels on offer.
+
+    One row per ``config_id`` and month (``date``), with ``zone``, ``n_returns`` and ``n_labelled``.
+    """
     configs = read_table(spark, data_dir, "run_configs")
     return run_configs.zones(configs, supplier_panel(spark, data_dir))
 
@@ -56,7 +73,11 @@ def split_leakage_audit(
     config: RunConfig = DEFAULTS,
     horizons: Sequence[int] = (6, 12, 24),
 ) -> DataFrame:
-    """Find train labels that overlap the test labels or use reports from after testing began."""
+    """Find train labels that overlap the test labels or use reports from after testing began.
+
+    One row per ``horizon`` and train month (``date``), with ``overlaps_test``, ``n_labelled`` and
+    ``n_hindsight``.
+    """
     cutoff = shift_months(config.test.first, 1).replace(day=REPORTING_CUTOFF_DAY)
     reports = read_table(spark, data_dir, "stock_returns")
     return labels.audit_leakage(reports, config, horizons, datetime.combine(cutoff, time(), UTC))

@@ -22,7 +22,10 @@ REPORTING_CUTOFF_DAY = 15
 
 
 def return_features(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """The features of ``config.features`` for every stock and month."""
+    """The features of ``config.features`` for every stock and month.
+
+    One row per ``stock`` and month (``date``), with a column per feature.
+    """
     return features(supplier_panel(spark, data_dir), config.features)
 
 
@@ -32,7 +35,10 @@ def point_in_time_features(
     config: RunConfig = DEFAULTS,
     cutoff_day: int = REPORTING_CUTOFF_DAY,
 ) -> DataFrame:
-    """The test months' features as they were known at the time, free of later restatements."""
+    """The test months' features as they were known at the time, free of later restatements.
+
+    One row per ``stock`` and test month (``date``), with a column per feature.
+    """
     reports = read_table(spark, data_dir, "stock_returns")
     return features_known_at_the_time(reports, config.features, config.test, cutoff_day)
 
@@ -43,14 +49,20 @@ def rolling_named_aggregates(
     names: Sequence[str] = ("sum", "var", "median", "sem", "count"),
     windows: Sequence[int] = (3, 6, 12),
 ) -> DataFrame:
-    """Rolling statistics chosen by name, over the months before each row."""
+    """Rolling statistics chosen by name, over the months before each row.
+
+    One row per ``stock`` and month (``date``), with columns ``<name>_<window>``.
+    """
     return rolling_aggregates(supplier_panel(spark, data_dir).rows(), windows, names)
 
 
 def rolling_shape_aggregates(
     spark: SparkSession, data_dir: str, windows: Sequence[int] = (6, 12)
 ) -> DataFrame:
-    """Last month's return, its rank among the months before, and their skewness and kurtosis."""
+    """Last month's return, its rank among the months before, and their skewness and kurtosis.
+
+    One row per ``stock`` and month (``date``), with ``lag_1`` and columns like ``skew_6``.
+    """
     rows = supplier_panel(spark, data_dir).rows().withColumn("lag_1", lagged_return(1))
     return rolling_aggregates(rows, windows, ("skew", "kurt", "rank"))
 
@@ -61,21 +73,31 @@ def rolling_custom_aggregate(
     functions: Sequence[Callable] = (spread, drawdown),
     windows: Sequence[int] = (3, 6, 12),
 ) -> DataFrame:
-    """A user's own functions applied to every complete window of past returns."""
+    """A user's own functions applied to every complete window of past returns.
+
+    One row per ``stock`` and month (``date``), with columns ``<function>_<window>``.
+    """
     return rolling_aggregates(supplier_panel(spark, data_dir).rows(), windows, functions)
 
 
 def market_relative_features(
     spark: SparkSession, data_dir: str, momentum_window: int = 12, beta_window: int = 36
 ) -> DataFrame:
-    """Each stock's excess return, rolling beta and momentum relative to all other stocks."""
+    """Each stock's excess return, rolling beta and momentum relative to all other stocks.
+
+    One row per ``stock`` and month (``date``), with ``excess_ret``, ``beta`` and ``momentum_z``.
+    """
     return relative_to_market(supplier_panel(spark, data_dir), momentum_window, beta_window)
 
 
 def configured_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a feature table for every valid row of ``run_configs`` and profile its columns."""
+    """Write a feature table for every valid row of ``run_configs`` and profile its columns.
+
+    One row per ``config_id`` and ``feature``, with ``n_values``, ``min_value``, ``max_value`` and
+    ``mean_value``.
+    """
     return run_configs.write_feature_tables(
         read_table(spark, data_dir, "run_configs"),
         supplier_panel(spark, data_dir),
@@ -84,7 +106,11 @@ def configured_features(
 
 
 def feature_drift(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """How far each feature's distribution moved from the train to the test months."""
+    """How far each feature's distribution moved from the train to the test months.
+
+    One row per ``feature``, with ``n_train``, ``n_test``, ``train_mean``, ``test_mean``, the
+    ``mean_shift`` in train deviations and the Kolmogorov-Smirnov distance ``ks``.
+    """
     rows = features(supplier_panel(spark, data_dir), config.features, config.train | config.test)
     tagged = with_split(rows, train=config.train, test=config.test)
     return diagnostics.drift(tagged, config.features.names)
@@ -93,7 +119,11 @@ def feature_drift(spark: SparkSession, data_dir: str, config: RunConfig = DEFAUL
 def feature_stability(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Whether each feature's correlation with the label keeps its sign over time."""
+    """Whether each feature's correlation with the label keeps its sign over time.
+
+    One row per ``feature``, with ``corr_all`` over its ``n_rows``, a ``corr_<fold>`` per validation
+    period, and ``stable``.
+    """
     panel = supplier_panel(spark, data_dir)
     folds = expanding_folds(panel.months & config.train, config.tuning.folds)
     train = model_table(panel, config, config.train)
@@ -103,7 +133,11 @@ def feature_stability(
 def feature_correlations(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """The correlation of every two features in the train months, to reveal redundant ones."""
+    """The correlation of every two features in the train months, to reveal redundant ones.
+
+    One row per ``feature_a`` and ``feature_b``, with their ``correlation`` over the ``n_rows`` that
+    have both.
+    """
     rows = features(supplier_panel(spark, data_dir), config.features, config.train)
     return diagnostics.pairwise_correlations(rows, config.features.names)
 
@@ -111,6 +145,10 @@ def feature_correlations(
 def feature_bin_edges(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, n_bins: int = 20
 ) -> DataFrame:
-    """Equal-frequency bins of every feature in the train months, as a baseline for drift."""
+    """Equal-frequency bins of every feature in the train months, as a baseline for drift.
+
+    One row per ``feature`` and ``edge_no``, with the feature's ``n_values`` and the approximate
+    ``edge``.
+    """
     rows = features(supplier_panel(spark, data_dir), config.features, config.train)
     return diagnostics.bin_edges(rows, config.features.names, n_bins)

@@ -47,6 +47,9 @@ def forecast_from_prices(
 ) -> DataFrame:
     """The main job: from price bars to test predictions and one expected return per stock.
 
+    One row per ``split`` (test or forecast), ``stock`` and month (``date``), with the
+    ``prediction`` and the realised ``target`` where it is known.
+
     Saves the monthly returns as CSV and the hyperparameters, which are tuned unless given.
     """
     folder = output_folder(spark, output_dir, "forecast_from_prices")
@@ -61,7 +64,10 @@ def forecast_from_prices(
 def forecast_from_returns(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Split, tune, fit and score on reported returns, and save the chosen hyperparameters."""
+    """Split, tune, fit and score on reported returns, and save the chosen hyperparameters.
+
+    The rows are those of :func:`forecast_from_prices`.
+    """
     forecast = forecast_returns(supplier_panel(spark, data_dir), config)
     folder = output_folder(spark, output_dir, "forecast_from_returns")
     forecast.model.hyperparams.save(spark, folder)
@@ -73,6 +79,9 @@ def resumable_forecast_run(
 ) -> DataFrame:
     """The main job in saved stages and two sittings: up to the tuning, then the rest.
 
+    One row per ``stock``, with the last month (``date``), its return ``target_today`` and
+    ``mu_forecast``.
+
     The second sitting knows only what the first saved, like any restart on ``output_dir``.
     """
     run_dir = output_folder(spark, output_dir, "resumable_forecast_run")
@@ -89,6 +98,8 @@ def fit_return_model(
 ) -> DataFrame:
     """Fit and save one model for all stocks; returns its fitted value for every training row.
 
+    One row per labelled ``stock`` and train month (``date``), with ``target`` and ``fitted``.
+
     ``hyperparams=None`` tunes them first.
     """
     train = train_set(spark, data_dir, config)
@@ -104,7 +115,11 @@ def cv_mse(
     config: RunConfig = DEFAULTS,
     hyperparams: Hyperparams = Hyperparams(),
 ) -> DataFrame:
-    """One configuration's error in each time-ordered fold, next to a constant forecast's."""
+    """One configuration's error in each time-ordered fold, next to a constant forecast's.
+
+    One row per ``fold``, with ``n_fit``, ``n_validate``, ``baseline_mse``, ``mse`` and its mean
+    over the folds, ``cv_mse``.
+    """
     validation = tuning.CrossValidation(train_set(spark, data_dir, config), config)
     (trial,) = validation.evaluate([hyperparams])
     schema = (
@@ -120,7 +135,11 @@ def cv_mse(
 def tune_hyperparameters(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Search with ``config.seed`` within ``config.tuning``; save the best trial and list all."""
+    """Search with ``config.seed`` within ``config.tuning``; save the best trial and list all.
+
+    One row per ``trial``, with its ``hyperparams`` as JSON, ``mse_<fold>``, their mean ``cv_mse``
+    and ``chosen``.
+    """
     trials = tuning.search(train_set(spark, data_dir, config), config)
     best = tuning.best_trial(trials)
     best.hyperparams.save(spark, output_folder(spark, output_dir, "tuning"))
@@ -142,6 +161,9 @@ def gapped_tuning(
 ) -> DataFrame:
     """Choose among ``candidates`` on folds whose labels cannot overlap, with no clock involved.
 
+    One row per ``trial`` and ``gap``, with ``hyperparams`` as JSON, ``n_fit``, ``baseline_mse``,
+    ``cv_mse`` and ``chosen``.
+
     The errors without a gap are listed too, to show how much the leak flatters them.
     """
     train = train_set(spark, data_dir, config)
@@ -173,7 +195,11 @@ def score_with_saved_model(
     hyperparams: Hyperparams = Hyperparams(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit on reported returns, save, load, and forecast both these stocks and the priced ones."""
+    """Fit on reported returns, save, load, and forecast both these stocks and the priced ones.
+
+    One row per ``source`` and ``stock``, with the last month (``date``), ``n_missing`` features,
+    whether training has ``seen`` the ticker, and ``mu_forecast``.
+    """
     path = f"{output_folder(spark, output_dir, 'score_with_saved_model')}/model"
 
     def fit_and_save() -> DataFrame:
@@ -200,7 +226,11 @@ def refit_on_train_and_test(
     config: RunConfig = DEFAULTS,
     hyperparams: Hyperparams = Hyperparams(),
 ) -> DataFrame:
-    """Forecast after also learning from the test rows, next to the train-only forecast."""
+    """Forecast after also learning from the test rows, next to the train-only forecast.
+
+    One row per ``stock``, with the last month (``date``), its labels in ``n_train`` and ``n_test``,
+    ``mu_train_only`` and ``mu_forecast``.
+    """
     sets = build_sets(supplier_panel(spark, data_dir), config)
     return compare_with_refit(sets, config, hyperparams)
 
@@ -212,7 +242,11 @@ def walk_forward_forecast(
     hyperparams: Hyperparams = Hyperparams(),
     years: Sequence[int] = (2021, 2022, 2023),
 ) -> DataFrame:
-    """Backtest the model over several years, refitting it each January."""
+    """Backtest the model over several years, refitting it each January.
+
+    One row per ``stock`` and month (``date``) of each ``test_year``, with the model's ``n_train``,
+    ``target`` and ``prediction``.
+    """
     return walk_forward(supplier_panel(spark, data_dir), config, hyperparams, years)
 
 
@@ -222,7 +256,11 @@ def feature_importance(
     config: RunConfig = DEFAULTS,
     hyperparams: Hyperparams = Hyperparams(),
 ) -> DataFrame:
-    """How much the model's error in the test months depends on each input."""
+    """How much the model's error in the test months depends on each input.
+
+    One row per ``feature``, the ticker included, with ``n_rows``, ``base_mse``, ``shuffled_mse``,
+    their difference ``importance`` and its ``place``.
+    """
     forecast = forecast_returns(supplier_panel(spark, data_dir), config, hyperparams)
     return selection.permutation_importance(forecast.model, forecast.sets.test, config.seed)
 
@@ -233,7 +271,10 @@ def stable_feature_forecast(
     config: RunConfig = DEFAULTS,
     hyperparams: Hyperparams = Hyperparams(),
 ) -> DataFrame:
-    """Forecast from the ticker and only the features whose link to the label is stable."""
+    """Forecast from the ticker and only the features whose link to the label is stable.
+
+    The rows are those of :func:`forecast_from_prices`, with the list ``features_used``.
+    """
     sets = build_sets(supplier_panel(spark, data_dir), config)
     names = selection.stable_features(sets.train, config)
     model = TrainingData(sets.train, names).fit(hyperparams, config.seed)
@@ -248,7 +289,11 @@ def per_portfolio_forecasts(
     config: RunConfig = DEFAULTS,
     hyperparams: Hyperparams = Hyperparams(min_leaf_rows=5),
 ) -> DataFrame:
-    """A model of its own for every portfolio, trained under the panel-wide label rule."""
+    """A model of its own for every portfolio, trained under the panel-wide label rule.
+
+    One row per ``portfolio_id`` and ``stock``, with ``mu_forecast`` and the model's ``n_train``,
+    ``target_var`` and ``train_mse``.
+    """
     members = read_table(spark, data_dir, "portfolio_members")
     panel = supplier_panel(spark, data_dir)
     return per_portfolio.forecast_portfolios(members, panel, config, hyperparams)

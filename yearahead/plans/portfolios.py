@@ -24,19 +24,30 @@ def _members_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, P
 
 
 def portfolio_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every portfolio's own wide return panel, its members side by side in list order."""
+    """Every portfolio's own wide return panel, its members side by side in list order.
+
+    One row per ``portfolio_id`` and month (``date``), with the arrays ``stocks`` and ``rets``.
+    """
     return return_matrices(*_members_and_panel(spark, data_dir))
 
 
 def portfolio_complete_labels(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Each portfolio's labels in the months in which all of its members have one."""
+    """Each portfolio's labels in the months in which all of its members have one.
+
+    One row per ``portfolio_id``, ``stock`` and such month (``date``), with ``target``.
+    """
     return PortfolioLabels.of(*_members_and_panel(spark, data_dir), config.horizon).complete()
 
 
 def label_blockers(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Which members cost a portfolio its labelled months, and what dropping each would win."""
+    """Which members cost a portfolio its labelled months, and what dropping each would win.
+
+    One row per ``portfolio_id`` and ``stock``, counting the months in which all members are
+    labelled (``n_complete``), this one is not (``n_unlabelled``) and only this one is not
+    (``n_sole``).
+    """
     labels = PortfolioLabels.of(*_members_and_panel(spark, data_dir), config.horizon)
     return labels.blockers(config.horizon)
 
@@ -44,21 +55,33 @@ def label_blockers(spark: SparkSession, data_dir: str, config: RunConfig = DEFAU
 def pairwise_covariance(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Covariance and correlation in the train months of every two stocks held together."""
+    """Covariance and correlation in the train months of every two stocks held together.
+
+    One row per ``stock_a`` and ``stock_b``, with ``n_portfolios``, their common ``n_months``, the
+    monthly ``covariance`` and ``correlation``.
+    """
     return pairwise_covariances(*_members_and_panel(spark, data_dir), config.train)
 
 
 def portfolio_covariance(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Each portfolio's yearly covariance matrix from the train months."""
+    """Each portfolio's yearly covariance matrix from the train months.
+
+    One row per ``portfolio_id``, ``stock_a`` and ``stock_b`` in the upper triangle, with the
+    portfolio's common ``n_months`` and the ``covariance``.
+    """
     return PortfolioRisk(*_members_and_panel(spark, data_dir), config.train).covariances()
 
 
 def minimum_variance_portfolio(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Each portfolio's weights of least variance, which need no forecast."""
+    """Each portfolio's weights of least variance, which need no forecast.
+
+    One row per ``portfolio_id`` and ``stock``, with a ``status`` of ok or singular, ``weight``,
+    ``volatility`` and ``equal_weight_volatility``.
+    """
     risk = PortfolioRisk(*_members_and_panel(spark, data_dir), config.train)
     return Allocation(risk).minimum_variance()
 
@@ -84,35 +107,55 @@ def _allocation(spark: SparkSession, data_dir: str, config: RunConfig, rates: bo
 def tangent_portfolio(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Each portfolio's maximum-Sharpe weights, short sales allowed."""
+    """Each portfolio's maximum-Sharpe weights, short sales allowed.
+
+    One row per ``portfolio_id`` and ``stock`` that has a forecast, with a ``status`` of ok,
+    singular or no_tangent, ``weight``, and the portfolio's ``expected_return``, ``volatility`` and
+    ``sharpe``.
+    """
     return _allocation(spark, data_dir, config, rates=True).tangent()
 
 
 def efficient_frontier(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Eleven points on each portfolio's efficient frontier, short sales allowed."""
+    """Eleven points on each portfolio's efficient frontier, short sales allowed.
+
+    One row per ``portfolio_id``, ``point`` and ``stock``, with ``target_return``, ``volatility``
+    and ``weight``.
+    """
     return _allocation(spark, data_dir, config, rates=False).frontier()
 
 
 def long_only_tangent_portfolio(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Each portfolio's maximum-Sharpe weights without short sales."""
+    """Each portfolio's maximum-Sharpe weights without short sales.
+
+    One row per solvable ``portfolio_id`` and ``stock``, with ``weight`` and ``sharpe``.
+    """
     return _allocation(spark, data_dir, config, rates=True).long_only_tangent()
 
 
 def long_only_frontier(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Eleven points on each portfolio's efficient frontier without short sales."""
+    """Eleven points on each portfolio's efficient frontier without short sales.
+
+    One row per ``portfolio_id``, ``point`` and ``stock``, with ``weight``, ``expected_return`` and
+    ``volatility``.
+    """
     return _allocation(spark, data_dir, config, rates=False).long_only_frontier()
 
 
 def shrunk_tangent_portfolio(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Maximum-Sharpe weights from a shrunk covariance, also where the sample one is singular."""
+    """Maximum-Sharpe weights from a shrunk covariance, also where the sample one is singular.
+
+    One row per ``portfolio_id`` and ``stock`` that has a forecast, with the portfolio's
+    ``shrinkage`` and ``weight``.
+    """
     members, panel = _members_and_panel(spark, data_dir)
     expected = _winning_forecasts(spark, data_dir, panel, config)
     portfolios = read_table(spark, data_dir, "portfolios")
@@ -122,7 +165,11 @@ def shrunk_tangent_portfolio(
 def rebalanced_portfolio_backtest(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, window: int = 60
 ) -> DataFrame:
-    """Tangent portfolios rebalanced through the test months, against equal weights."""
+    """Tangent portfolios rebalanced through the test months, against equal weights.
+
+    One row per ``portfolio_id`` and month (``date``) that has weights, with ``n_assets``, next
+    month's ``tangent_ret`` and ``equal_ret``, and ``turnover``.
+    """
     members, panel = _members_and_panel(spark, data_dir)
     risk = PortfolioRisk(members, panel, config.train)
     portfolios = read_table(spark, data_dir, "portfolios")
@@ -138,6 +185,9 @@ def forecast_to_allocation(
 ) -> DataFrame:
     """From returns to weights: train the models, backtest them, and invest by the winner.
 
+    One row per ``portfolio_id`` and ``stock``, with the winning ``model``, ``mu_forecast``,
+    ``variance``, ``status`` and ``weight``.
+
     Saves the backtest's scores and the hyperparameters, which are tuned unless given.
     """
     members, panel = _members_and_panel(spark, data_dir)
@@ -154,14 +204,22 @@ def forecast_to_allocation(
 
 
 def market_betas(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Every stock's market exposure and own risk in the train months."""
+    """Every stock's market exposure and own risk in the train months.
+
+    One row per ``stock`` that has enough history, with ``n_months`` and the monthly ``alpha``,
+    ``beta`` and ``resid_var``.
+    """
     return factors.SingleIndexModel(supplier_panel(spark, data_dir), config.train).betas()
 
 
 def universe_tangent_portfolio(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """One maximum-Sharpe portfolio over all stocks, under the single-index risk model."""
+    """One maximum-Sharpe portfolio over all stocks, under the single-index risk model.
+
+    One row per ``stock`` that has a forecast and risk of its own, with ``mu_forecast``, ``weight``
+    and ``sharpe``.
+    """
     panel = supplier_panel(spark, data_dir)
     expected = _winning_forecasts(spark, data_dir, panel, config)
     return factors.SingleIndexModel(panel, config.train).tangent(expected)
@@ -170,13 +228,20 @@ def universe_tangent_portfolio(
 def principal_risk_factors(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, count: int = 3
 ) -> DataFrame:
-    """The leading statistical risk factors of all stocks, with each stock's loadings."""
+    """The leading statistical risk factors of all stocks, with each stock's loadings.
+
+    One row per ``factor`` and ``stock``, with the factor's ``eigenvalue``, the share of variance
+    ``explained``, and the ``loading``.
+    """
     return factors.principal_factors(supplier_panel(spark, data_dir), config.train, count)
 
 
 def highly_correlated_pairs(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, threshold: float = 0.95
 ) -> DataFrame:
-    """Stocks that move so alike that holding both makes a covariance matrix nearly singular."""
+    """Stocks that move so alike that holding both makes a covariance matrix nearly singular.
+
+    One row per ``stock_a`` and ``stock_b``, with their ``similarity``.
+    """
     panel = supplier_panel(spark, data_dir)
     return similarity.similar_pairs(panel, config.train, threshold, config.seed)

@@ -19,13 +19,20 @@ WATCHLIST = ("QVORAX", "ZELUNT", "KYMBRO", "OSTVEL", "DRAVUN.XA")
 
 
 def price_scan(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """The universe's current adjusted closes from the data start on, with exchange-local times."""
+    """The universe's current adjusted closes from the data start on, with exchange-local times.
+
+    One row per ``stock`` and ``ts``, with ``local_ts`` and ``adj_close``, which is null unless
+    finite.
+    """
     downloads, universe = (read_table(spark, data_dir, name) for name in ("price_bars", "universe"))
     return prices.scan_bars(downloads, universe, config.data_start)
 
 
 def bar_returns(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Every bar's return since the previous one, with missing closes carried forward."""
+    """Every bar's return since the previous one, with missing closes carried forward.
+
+    One row per ``stock`` and ``ts``, with ``filled_close``, ``was_filled`` and ``ret``.
+    """
     returns = price_history(spark, data_dir, config).bar_returns
     return returns.select("stock", "ts", "filled_close", "was_filled", "ret")
 
@@ -38,7 +45,11 @@ def monthly_returns(
     output_dir: str | None = None,
     save: bool = True,
 ) -> DataFrame:
-    """The universe's dense panel of monthly total returns, saved as CSV unless ``save`` is off."""
+    """The universe's dense panel of monthly total returns, saved as CSV unless ``save`` is off.
+
+    One row per ``stock`` and month (``date``), even for a stock without bars. ``ret`` is the
+    month's first known bar return.
+    """
     rows = price_history(spark, data_dir, config, universe).monthly_panel().rows()
     if save:
         csv_files.write_long_returns(rows, output_folder(spark, output_dir, "monthly_returns"))
@@ -54,7 +65,8 @@ def monthly_returns_wide_csv(
 ) -> DataFrame:
     """Export a short list of tickers as one CSV file with a column each, sorted by date.
 
-    Returns what the file holds, with the tickers turned into plain lower-case column names.
+    One row per month (``date``), read back from the file, with the tickers turned into plain
+    column names: by default ``qvorax``, ``zelunt``, ``kymbro``, ``ostvel`` and ``dravun_xa``.
     """
     tickers = list(dict.fromkeys(universe))
     rows = price_history(spark, data_dir, config, tickers).monthly_panel().rows()
@@ -66,20 +78,32 @@ def monthly_returns_wide_csv(
 def monthly_returns_utc(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Returns aligned on UTC months, marking those that thereby leave their exchange's month."""
+    """Returns aligned on UTC months, marking those that thereby leave their exchange's month.
+
+    One row per ``stock`` and month (``date``), with ``ret`` and ``shifted``.
+    """
     return price_history(spark, data_dir, config).utc_months()
 
 
 def universe_coverage(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
 ) -> DataFrame:
-    """Check every requested ticker before a run: unknown, late, delisted or with holes."""
+    """Check every requested ticker before a run: unknown, late, delisted or with holes.
+
+    One row per ``stock``: its ``n_entries`` in the universe, its ``n_bars`` and ``n_returns``, the
+    ``first_date`` and ``last_date`` with a return, the ``n_holes`` between them, and ``trainable``
+    if every train month has a label.
+    """
     downloads, universe = (read_table(spark, data_dir, name) for name in ("price_bars", "universe"))
     return prices.coverage(downloads, universe, config)
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Unchanged prices that last long enough to fake zero volatility in a feature window."""
+    """Unchanged prices that last long enough to fake zero volatility in a feature window.
+
+    One row per run of a ``stock`` from ``first_ts`` to ``last_ts``, with its ``n_bars``, how many
+    were carried forward (``n_filled``) and the ``stale_close``.
+    """
     return price_history(spark, data_dir, config).stale_runs(min(config.features.windows))
 
 
@@ -91,16 +115,27 @@ def _adjusted_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjusted_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily closes adjusted backwards for dividends and splits."""
+    """Daily closes adjusted backwards for dividends and splits.
+
+    One row per ``stock`` and ``trade_date`` with a usable ``raw_close``. ``adj_close`` is that
+    times ``factor``.
+    """
     adjusted = _adjusted_quotes(spark, data_dir)
     return adjusted.select("stock", "trade_date", "raw_close", "factor", "adj_close")
 
 
 def monthly_bars_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjusted monthly open, high, low and close bars from daily quotes."""
+    """Adjusted monthly open, high, low and close bars from daily quotes.
+
+    One row per ``stock`` and quoted month (``date``), with ``adj_open``, ``adj_high``, ``adj_low``,
+    ``adj_close``, the unadjusted ``volume`` and ``n_days``.
+    """
     return adjustments.monthly_bars(_adjusted_quotes(spark, data_dir))
 
 
 def total_returns_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly return panel from daily quotes, with dividends and without."""
+    """A monthly return panel from daily quotes, with dividends and without.
+
+    One row per ``stock`` and month (``date``), with ``total_ret`` and ``price_ret``.
+    """
     return adjustments.month_end_returns(_adjusted_quotes(spark, data_dir))

@@ -33,7 +33,11 @@ def price_bars_upsert(
     output_dir: str | None = None,
     loads: Sequence[Load] = YEARLY_LOADS,
 ) -> DataFrame:
-    """Merge loads of downloads into a table of current bars; their order does not matter."""
+    """Merge loads of downloads into a table of current bars; their order does not matter.
+
+    One row per ``stock`` and ``ts``, with the current ``bar_id``, ``tz``, ``adj_close``, ``volume``
+    and ``fetched_at``, and ``first_fetched_at``.
+    """
     store = BarStore(spark, job_folder(spark, output_dir, "price_bars_upsert"))
     for start, end in loads:
         load = read_table(spark, data_dir, "price_bars")
@@ -52,7 +56,11 @@ def monthly_returns_refresh(
     output_dir: str | None = None,
     first_build: datetime = FIRST_BUILD,
 ) -> DataFrame:
-    """Store the panel as of ``first_build``, refresh it with later bars, and show what changed."""
+    """Store the panel as of ``first_build``, refresh it with later bars, and show what changed.
+
+    One row per ``stock`` and month (``date``), with ``ret``, ``old_ret`` and a ``change`` of
+    inserted, updated or unchanged.
+    """
     downloads, universe = (read_table(spark, data_dir, name) for name in ("price_bars", "universe"))
     folder = job_folder(spark, output_dir, "monthly_returns_refresh")
     store = PanelStore(spark, folder, universe, config.data_start)
@@ -69,7 +77,11 @@ def feature_table_refresh(
     output_dir: str | None = None,
     first_build: datetime = FIRST_BUILD,
 ) -> DataFrame:
-    """Store features and labels as of ``first_build``; return the rows later reports rewrite."""
+    """Store features and labels as of ``first_build``; return the rows later reports rewrite.
+
+    One row per rewritten ``stock`` and month (``date``), with a ``change`` of inserted or
+    recomputed, the features and ``target``.
+    """
     reports = read_table(spark, data_dir, "stock_returns")
     store = FeatureStore(spark, job_folder(spark, output_dir, "feature_table_refresh"), config)
     store.apply(reports.where(F.col("reported_at") < first_build))
@@ -79,7 +91,11 @@ def feature_table_refresh(
 def merge_sheets_into_returns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill the supplier's holes from other desks' sheets, flag disagreements, and save it all."""
+    """Fill the supplier's holes from other desks' sheets, flag disagreements, and save it all.
+
+    One row per ``stock`` and month (``date``) that either side knows, with ``ret``, its ``source``,
+    ``sheet_ret`` and ``disputed``.
+    """
     supplied = current_reports(read_table(spark, data_dir, "stock_returns"))
     cells = sheets.stack_cells(sheets.classify_lines(read_table(spark, data_dir, "return_sheets")))
     folder = output_folder(spark, output_dir, "merge_sheets_into_returns")

@@ -21,48 +21,77 @@ OUTLIER_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0
 
 
 def return_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported returns on one dense monthly calendar, with restatements resolved."""
+    """Reported returns on one dense monthly calendar, with restatements resolved.
+
+    One row per ``stock`` and month (``date``), with ``ret`` and the number of distinct reports,
+    ``n_reports``.
+    """
     return panel.reported_panel(read_table(spark, data_dir, "stock_returns"))
 
 
 def return_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stretch of missing months, telling holes from late listings and delistings."""
+    """Every stretch of missing months, telling holes from late listings and delistings.
+
+    One row per stretch of a ``stock`` from ``first_date`` to ``last_date``, with ``n_months`` and a
+    ``kind`` of leading, inner, trailing or all.
+    """
     return panel.missing_stretches(supplier_panel(spark, data_dir))
 
 
 def monthly_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's spread of returns across all stocks, as a basis for outlier limits."""
+    """Each month's spread of returns across all stocks, as a basis for outlier limits.
+
+    One row per month (``date``), with ``n_returns`` and the approximate quantiles ``p01`` to
+    ``p99``.
+    """
     return panel.monthly_quantiles(supplier_panel(spark, data_dir), OUTLIER_QUANTILES)
 
 
 def trailing_growth(
     spark: SparkSession, data_dir: str, windows: Sequence[int] = (3, 6, 12)
 ) -> DataFrame:
-    """What one unit grew to over each window of months that ends with the row's own."""
+    """What one unit grew to over each window of months that ends with the row's own.
+
+    One row per ``stock`` and month (``date``), with ``growth_<window>``, null if a return is
+    missing.
+    """
     columns = [growth(1 - window, 0).alias(f"growth_{window}") for window in windows]
     return supplier_panel(spark, data_dir).rows().select("stock", "date", *columns)
 
 
 def forward_returns(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """The labels: compounded returns over ``config.horizon``, under ``config.label_scope``."""
+    """The labels: compounded returns over ``config.horizon``, under ``config.label_scope``.
+
+    One row per ``stock`` and month (``date``) that has a label, ``target``.
+    """
     return labels.labels(supplier_panel(spark, data_dir), config.horizon, config.label_scope)
 
 
 def complete_dates(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """Which months the panel-wide label rule would keep, and how close the others come."""
+    """Which months the panel-wide label rule would keep, and how close the others come.
+
+    One row per month (``date``), with ``n_stocks``, ``n_labelled`` and ``complete``.
+    """
     rows = supplier_panel(spark, data_dir).rows()
     return labels.label_coverage(labels.with_target(rows, config.horizon))
 
 
 def unlabelled_rows(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS) -> DataFrame:
-    """The rows that have no label and why, with each stock's forecast row marked."""
+    """The rows that have no label and why, with each stock's forecast row marked.
+
+    One row per such ``stock`` and month (``date``), with its return ``target_today``, a ``reason``
+    of future or gap, the ``n_known`` returns within the horizon, and ``is_forecast_row``.
+    """
     return labels.rows_without_label(supplier_panel(spark, data_dir), config.horizon)
 
 
 def multi_horizon_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Labels for every horizon in ``run_configs``; unusable ones are reported in a table."""
+    """Labels for every horizon in ``run_configs``; unusable ones are reported in a table.
+
+    One row per ``horizon``, ``stock`` and month (``date``) that has a label, ``target``.
+    """
     configs = read_table(spark, data_dir, "run_configs")
     folder = output_folder(spark, output_dir, "multi_horizon_labels")
     rejected = save_result(run_configs.with_bad_horizon(configs), folder, "bad_horizons")
@@ -73,14 +102,22 @@ def multi_horizon_labels(
 
 
 def stack_return_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide return sheets, each with its own tickers, as one long table."""
+    """Wide return sheets, each with its own tickers, as one long table.
+
+    One row per cell of a readable line, found by ``sheet_id``, ``line_no`` and ``slot``, with its
+    ``stock``, month (``date``) and ``ret``.
+    """
     return sheets.stack_cells(sheets.classify_lines(read_table(spark, data_dir, "return_sheets")))
 
 
 def return_sheet_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the sheets' unreadable lines, and count lines and junk cells per sheet."""
+    """Quarantine the sheets' unreadable lines, and count lines and junk cells per sheet.
+
+    One row per ``sheet_id`` and ``verdict``, with ``n_lines``, the ``first_line``, and the cells
+    counted in ``n_empty`` and ``n_junk``.
+    """
     lines = sheets.classify_lines(read_table(spark, data_dir, "return_sheets"))
     folder = output_folder(spark, output_dir, "return_sheet_audit")
     save_result(sheets.unreadable_lines(lines), folder, "quarantined_lines")

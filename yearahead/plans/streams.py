@@ -22,7 +22,7 @@ from yearahead.stores.features import ExpectedReturnStore, LatestFeatureStore
 from yearahead.stores.outcomes import ForecastErrorStore, LabelStore
 from yearahead.stores.prices import ReturnStore
 from yearahead.streaming import monitor
-from yearahead.streaming.feeds import Backfill, stateful_session
+from yearahead.streaming.feeds import Backfill
 
 BATCHES = 3
 
@@ -34,7 +34,10 @@ def stream_monthly_returns(
     output_dir: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Keep monthly returns current from price bars with repeats, revisions and latecomers."""
+    """Keep monthly returns current from price bars with repeats, revisions and latecomers.
+
+    One row per ``stock`` and month (``date``) that has a return, ``ret``.
+    """
     run_dir = job_folder(spark, output_dir, "stream_monthly_returns")
     listed = filesystem.describe(spark, table_path(data_dir, "universe"))
     settings = {"start": config.data_start, "universe": listed}
@@ -52,7 +55,10 @@ def stream_forecast_features(
     output_dir: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Keep each stock's latest feature row ready for scoring as return reports come in."""
+    """Keep each stock's latest feature row ready for scoring as return reports come in.
+
+    One row per ``stock``, with its latest reported month (``date``) and a column per feature.
+    """
     run_dir = job_folder(spark, output_dir, "stream_forecast_features")
     backfill = Backfill(spark, data_dir, ["stock_returns"], run_dir, batches, asdict(config))
     store = LatestFeatureStore(spark, backfill.folder, config.features)
@@ -67,7 +73,10 @@ def stream_matured_labels(
     output_dir: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Publish each label once its last return arrives, and correct it on restatement."""
+    """Publish each label once its last return arrives, and correct it on restatement.
+
+    One row per ``stock`` and labelled month (``date``), with ``target`` and ``known_at``.
+    """
     run_dir = job_folder(spark, output_dir, "stream_matured_labels")
     backfill = Backfill(spark, data_dir, ["stock_returns"], run_dir, batches, asdict(config))
     store = LabelStore(spark, backfill.folder, config.horizon)
@@ -82,7 +91,11 @@ def stream_forecast_errors(
     output_dir: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Match streaming forecasts with the returns that arrive up to a year later."""
+    """Match streaming forecasts with the returns that arrive up to a year later.
+
+    One row per ``model_name`` and month (``date``), with ``n_forecasts``, the ``n_scored`` so far,
+    ``mse`` and ``bias``.
+    """
     run_dir = job_folder(spark, output_dir, "stream_forecast_errors")
     tables = ["stock_returns", "outside_forecasts"]
     backfill = Backfill(spark, data_dir, tables, run_dir, batches, asdict(config))
@@ -99,7 +112,11 @@ def stream_expected_returns(
     batches: int = BATCHES,
     hyperparams: Hyperparams = Hyperparams(),
 ) -> DataFrame:
-    """Fit and save a model once, then renew a stock's forecast whenever its returns change."""
+    """Fit and save a model once, then renew a stock's forecast whenever its returns change.
+
+    One row per ``stock``, with its latest reported month (``date``), ``n_missing`` features and
+    ``mu_forecast``.
+    """
     run_dir = job_folder(spark, output_dir, "stream_expected_returns")
     settings = {"config": asdict(config), "hyperparams": asdict(hyperparams)}
     backfill = Backfill(spark, data_dir, ["stock_returns"], run_dir, batches, settings)
@@ -116,9 +133,13 @@ def stream_expected_returns(
 def stream_feed_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Watch the price feed per day: its volume, late and unusable bars, and stocks heard from."""
+    """Watch the price feed per day: its volume, late and unusable bars, and stocks heard from.
+
+    One row per ``fetch_day``, with ``n_rows``, the distinct ``n_bars``, ``n_late``, ``n_bad_close``
+    and ``approx_stocks``.
+    """
     run_dir = job_folder(spark, output_dir, "stream_feed_monitor")
-    backfill = Backfill(stateful_session(spark), data_dir, ["price_bars"], run_dir, batches)
+    backfill = Backfill(spark, data_dir, ["price_bars"], run_dir, batches)
     table = monitor.daily_table(spark, backfill.folder)
     backfill.run(table.upsert, monitor.daily_totals)
     return table.read()

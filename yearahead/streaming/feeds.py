@@ -7,7 +7,9 @@ watermarks, and histories live in stored tables, where they can be as large as t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,22 +30,29 @@ ARRIVAL_TIMES = {
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
 
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session for a stream whose state can outgrow memory.
 
-    Unless the caller chose otherwise, state is kept on disk by RocksDB, in a partition per task.
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a query that starts meanwhile keep any state in RocksDB, in a partition per task.
+
+    A query copies the settings as it starts. Those that the caller has chosen are left alone.
     """
-    settings = {
-        "spark.sql.shuffle.partitions": task_count(spark),
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        **{key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)},
-    }
-    session = spark.newSession()
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
+    with _starting:
+        defaults = {
+            "spark.sql.shuffle.partitions": task_count(spark),
+            f"{_STATE_STORE}.providerClass": _ROCKSDB,
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def open_feed(
@@ -68,13 +77,14 @@ def follow(
     has caught up. A batch that was cut short is handed over again, so ``apply`` must be idempotent.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: apply(batch))
         .option("checkpointLocation", f"{run_dir}/progress")
         .trigger(**trigger)
-        .start()
     )
+    with _state_on_disk(stream.sparkSession):
+        return writer.start()
 
 
 class Backfill:
