@@ -185,6 +185,13 @@ def test_the_search_walks_downhill_and_is_repeatable(monkeypatch):
     assert tuning.search(None, config) == trials != tuning.search(None, replace(config, seed=1))
 
 
+def test_a_trial_that_wins_by_a_hair_does_not_change_the_forecast():
+    errors = [1.0, 0.9, 0.95, 0.8999]
+    trials = [tuning.Trial(QUICK, (tuning.FoldScore(1, 1, 1, error, 0, 0),)) for error in errors]
+    assert tuning.best_trial(trials) is trials[3]
+    assert tuning.settled_trial(trials) is tuning.settled_trial(trials[:2]) is trials[1]
+
+
 def test_gapped_tuning_chooses_on_the_gapped_folds(spark, tiny_dir):
     candidates = [Hyperparams(n_trees=1, max_depth=depth) for depth in (1, 2)]
     rows = forecasts.gapped_tuning(spark, tiny_dir, candidates=candidates).toPandas()

@@ -14,7 +14,7 @@ from yearahead.config import DEFAULTS, RunConfig
 from yearahead.functions.months import MonthSpan, shift_months
 from yearahead.models.hyperparams import Hyperparams
 from yearahead.models.trees import ReturnModel, TrainingData
-from yearahead.models.tuning import best_trial, search
+from yearahead.models.tuning import search, settled_trial
 from yearahead.operators.panel import Panel
 from yearahead.operators.splits import Sets, build_sets, model_table
 from yearahead.session import materialize, run_concurrently, side_by_side
@@ -32,7 +32,7 @@ def train_model(
     if hyperparams is not None:
         return prepare().fit(hyperparams, config.seed)
     data, trials = side_by_side(train.sparkSession, prepare, partial(search, train, config))
-    return data.fit(best_trial(trials).hyperparams, config.seed)
+    return data.fit(settled_trial(trials).hyperparams, config.seed)
 
 
 @dataclass(frozen=True)

@@ -98,6 +98,19 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return min(trials, key=lambda trial: trial.cv_mse)
 
 
+def settled_trial(trials: Sequence[Trial]) -> Trial:
+    """The last trial that was real progress, which is the one to forecast with.
+
+    A later one that wins by a hair would make forecasts depend on how many trials the clock let
+    finish.
+    """
+    settled = trials[0]
+    for trial in trials:
+        if trial.cv_mse < settled.cv_mse * (1 - _MIN_PROGRESS):
+            settled = trial
+    return settled
+
+
 class CrossValidation:
     """The folds of a materialized train set. Each learns its encoding from its own fit rows."""
 
@@ -143,13 +156,6 @@ def _untried_neighbour(
     return candidate
 
 
-def _has_stalled(trials: Sequence[Trial], patience: int) -> bool:
-    earlier, recent = trials[:-patience], trials[-patience:]
-    if not earlier:
-        return False
-    return best_trial(recent).cv_mse >= best_trial(earlier).cv_mse * (1 - _MIN_PROGRESS)
-
-
 def search(train: DataFrame, config: RunConfig) -> list[Trial]:
     """Look for the lowest cross-validated error within ``config.tuning``; return all trials.
 
@@ -170,5 +176,5 @@ def search(train: DataFrame, config: RunConfig) -> list[Trial]:
         elapsed = time.monotonic() - started
         logger.info("%d trials in %.0f s, best %g", len(trials), elapsed, best_trial(trials).cv_mse)
         out_of_time = tuning.budget_seconds is not None and elapsed >= tuning.budget_seconds
-        if out_of_time or _has_stalled(trials, tuning.patience):
+        if out_of_time or settled_trial(trials) not in trials[-tuning.patience :]:
             return trials
