@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -54,11 +56,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, whose executors share one disk, falls back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if current is None or posixpath.normpath(urlsplit(named).path or "/") not in current:
+            context.setCheckpointDir(named)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="yearahead-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="yearahead-"))
     return context.getCheckpointDir()
 
 
