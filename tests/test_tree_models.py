@@ -273,6 +273,12 @@ def test_every_portfolio_gets_a_model_of_its_own_whatever_its_size(spark, messy_
     assert own.query("n_train >= 100").eval("train_mse < target_var").all()
 
 
+def test_portfolio_models_learn_which_members_do_better(spark, small_dir, train):
+    rows = forecasts.per_portfolio_forecasts(spark, small_dir).toPandas().query("n_train >= 100")
+    assert (rows.train_mse < rows.target_var).all()
+    assert rows.mu_forecast.corr(rows.stock.map(train.groupby("stock").target.mean())) > 0.5
+
+
 def files_in(folder: Path) -> dict:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
