@@ -17,18 +17,36 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, creating its folder."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder."""
     storage, location = _locate(spark, path)
     with closing(storage.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file."""
+def read_bytes(spark: SparkSession, path: str, start: int = 0, size: int | None = None) -> bytes:
+    """Read a small file, or ``size`` bytes from anywhere in a large one."""
     storage, location = _locate(spark, path)
     with closing(storage.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        stream.seek(start)
+        return bytes(stream.readAllBytes() if size is None else stream.readNBytes(size))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, creating its folder."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    return read_bytes(spark, path).decode()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name on the same storage."""
+    storage, location = _locate(spark, source)
+    if not storage.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
