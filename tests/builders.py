@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from yearahead.functions.months import shift_months
 from yearahead.operators.panel import Panel
 from yearahead.session import small_table
-from yearahead.sources.tables import SCHEMAS
+from yearahead.sources.tables import SCHEMAS, table_path
 
 START = date(2020, 1, 1)
 
@@ -27,6 +27,22 @@ def table(spark, name: str, rows):
     return small_table(spark, rows, SCHEMAS[name])
 
 
+def tables_in(folder, spark, **rows_by_table) -> str:
+    """A folder of input tables with these rows."""
+    for name, rows in rows_by_table.items():
+        table(spark, name, rows).coalesce(1).write.parquet(table_path(str(folder), name))
+    return str(folder)
+
+
+def reports_of(series: dict, start: date = START) -> list[tuple]:
+    """Each stock's returns in consecutive months, reported on the first of the month after."""
+    cells = [(stock, n, ret) for stock, returns in series.items() for n, ret in enumerate(returns)]
+    return [
+        (report_id, stock, month(n, start), ret, midnight(month(n + 1, start)))
+        for report_id, (stock, n, ret) in enumerate(cells)
+    ]
+
+
 def panel_of(spark, series: dict, start: date = START) -> Panel:
     """A panel from each stock's returns in consecutive months."""
     rows = [

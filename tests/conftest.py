@@ -8,6 +8,12 @@ from tests.messy_tables import write_messy_tables
 from yearahead.session import build_session
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -31,19 +37,19 @@ def messy_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def tiny_dir():
     """Tables with about 20 stocks."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """Tables with about 200 stocks."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Tables with about 2,000 stocks."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session", params=["messy_dir", "small_dir"])

@@ -36,6 +36,11 @@ def test_runs_without_an_output_folder_get_their_own_in_the_shared_one(spark):
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_the_output_folder_is_logged(spark, caplog):
+    with caplog.at_level("INFO", "yearahead"):
+        assert output_folder(spark, None, "job") in caplog.text
+
+
 @pytest.mark.parametrize("n_rows", [MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1])
 def test_only_few_rows_are_marked_for_broadcast(spark, n_rows):
     plan = plan_of(broadcast_if_small(spark.range(n_rows)), "extended")

@@ -1,5 +1,6 @@
 """Ready-made jobs over a folder of input tables.
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that also save something take
-an ``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.
+an ``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir`` and log it.
+Replacing an earlier output and resuming an earlier run need the same ``output_dir``.
 """

@@ -48,7 +48,7 @@ def monthly_returns(
     """The universe's dense panel of monthly total returns, saved as CSV unless ``save`` is off.
 
     One row per ``stock`` and month (``date``), even for a stock without bars. ``ret`` is the
-    month's first known bar return.
+    month's first known bar return. A second run on the same ``output_dir`` replaces the files.
     """
     rows = price_history(spark, data_dir, config, universe).monthly_panel().rows()
     if save:
@@ -67,6 +67,8 @@ def monthly_returns_wide_csv(
 
     One row per month (``date``), read back from the file, with the tickers turned into plain
     column names: by default ``qvorax``, ``zelunt``, ``kymbro``, ``ostvel`` and ``dravun_xa``.
+
+    A second run replaces the file if it is given the same ``output_dir``.
     """
     tickers = list(dict.fromkeys(universe))
     rows = price_history(spark, data_dir, config, tickers).monthly_panel().rows()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import sys
 import tempfile
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -68,13 +71,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """``output_dir`` if given, else a path in the shared folder that no other run uses."""
-    return output_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    """``output_dir`` if given, else a path in the shared folder that no other run uses.
+
+    Only a job with an ``output_dir`` can therefore resume or replace an earlier run.
+    """
+    folder = output_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    logger.info("%s writes to %s", job, folder)
+    return folder
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Like :func:`output_folder`, for a job whose state must not mix with that of other jobs."""
-    return f"{output_dir}/{job}" if output_dir else output_folder(spark, None, job)
+    return output_folder(spark, output_dir and f"{output_dir}/{job}", job)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

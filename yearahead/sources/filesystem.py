@@ -49,10 +49,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def literal_glob(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, in name order."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    storage, location = _locate(spark, f"{literal_folder}/{pattern}")
+    storage, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in storage.globStatus(location) or [])
 
 
@@ -86,9 +90,9 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/{_FINISHED}", "")
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The folders in ``parent`` that were written to the end, in name order."""
-    return [marker.rpartition("/")[0] for marker in find(spark, parent, f"*/{_FINISHED}")]
+def finished_folders(spark: SparkSession, parent: str, depth: int = 1) -> list[str]:
+    """The folders ``depth`` levels below ``parent`` that were written to the end, in name order."""
+    return [marker.rpartition("/")[0] for marker in find(spark, parent, "*/" * depth + _FINISHED)]
 
 
 @contextmanager
