@@ -11,7 +11,7 @@ from tests.builders import START, bar, column, instant, month, monthly_bars, tab
 from tests.compare import assert_same_rows
 from yearahead.operators.adjustments import adjust_quotes
 from yearahead.operators.prices import PriceHistory, scan_bars
-from yearahead.operators.time_slices import TimeSlices
+from yearahead.operators.time_slices import with_slices
 
 
 def history(spark, bars, universe=("A",)):
@@ -83,18 +83,21 @@ def bursty_bars(spark):
 
 
 def test_a_busy_stock_is_cut_into_even_slices(bursty_bars):
-    slices = TimeSlices.measure(bursty_bars, rows_per_slice=100)
-    sizes = slices.partition(bursty_bars).groupBy("stock", "slice").count()
-    assert slices.busy == ("HOT",)
+    sizes = with_slices(bursty_bars, 10).groupBy("stock", "slice").count()
     assert sizes.agg(F.max("count")).first()[0] <= 120
 
 
+def test_no_busy_stock_stays_whole_however_many_there_are(spark):
+    bars = spark.range(6000).selectExpr("string(id % 30) AS stock", "timestamp_seconds(id) AS ts")
+    sizes = with_slices(bars, 120).groupBy("stock", "slice").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 60
+
+
 def test_slicing_changes_neither_returns_nor_stale_runs(bursty_bars):
     whole, sliced = (
-        PriceHistory(bursty_bars, ["HOT", "CALM"], START, slices)
-        for slices in (TimeSlices(), TimeSlices.measure(bursty_bars, rows_per_slice=100))
+        PriceHistory(bursty_bars, ["HOT", "CALM"], START, n_slices) for n_slices in (1, 10)
     )
-    assert_same_rows(sliced.bar_returns.drop("slice"), whole.bar_returns)
+    assert_same_rows(sliced.bar_returns.drop("slice"), whole.bar_returns.drop("slice"))
     assert_same_rows(sliced.stale_runs(3), whole.stale_runs(3))
     assert sliced.stale_runs(3).agg(F.max("n_bars")).first()[0] >= 400
 

@@ -15,7 +15,7 @@ from yearahead.sources import filesystem
 from yearahead.sources.keyed_table import KeyedTable
 from yearahead.sources.tables import read_table
 from yearahead.stores.features import FeatureStore
-from yearahead.stores.outcomes import LabelStore
+from yearahead.stores.outcomes import ForecastErrorStore, LabelStore
 from yearahead.stores.prices import BarStore, PanelStore, ReturnStore
 
 SCHEMA = "key int, value string"
@@ -67,8 +67,8 @@ def test_a_stopped_merge_leaves_the_table_as_it_was_and_can_run_again(spark, tmp
         store.apply(load)
     merged = store.read().where(F.col("first_fetched_at") == early)
     assert tuples(merged, "bar_id", "adj_close") == [(1, None)]
-    written = spark.read.parquet(*filesystem.finished_folders(spark, f"{tmp_path}/bars"))
-    assert written.count() == 2
+    writes = filesystem.finished_folders(spark, f"{tmp_path}/bars", depth=2)
+    assert spark.read.parquet(*writes, recursiveFileLookup=True).count() == 2
 
 
 def test_a_revision_corrects_later_months_and_can_take_a_return_away(spark, tmp_path):
@@ -126,3 +126,70 @@ def test_a_label_matures_is_corrected_and_is_withdrawn(spark, tmp_path):
         (month(-1), 0.5, 2032)
     ]
     assert labels_after(report(5, "A", 1, float("nan"), 2033)) == []
+
+
+def test_only_busy_partitions_are_compacted_and_their_old_folders_can_expire(spark, tmp_path):
+    schema = "date date, value int"
+    stored = KeyedTable(spark, str(tmp_path), schema, ["date"], compact_after=2)
+    stored.upsert(small_table(spark, [(month(0), 0), (month(12), 0)], schema))
+    for value in (1, 2):
+        stored.upsert(small_table(spark, [(month(12), value)], schema), note={"last": value})
+    replaced = stored.replaced_folders()
+    assert [folder.rpartition("/")[2] for folder in replaced] == ["part=2021_0"] * 2
+
+    reopened = KeyedTable(spark, str(tmp_path), schema, ["date"])
+    assert tuples(reopened.read(), "date", "value") == [(month(0), 0), (month(12), 2)]
+    assert reopened.note == {"last": 2}
+    in_use = " ".join(reopened.read().inputFiles())
+    assert not any(folder.removeprefix("file:") in in_use for folder in replaced)
+
+
+def bars_of(spark, offsets, stocks):
+    fetched = instant(2030, 1, 1 if len(stocks) > 1 else 2)
+    close = len(stocks)
+    rows = [bar(n, s, midnight(month(n)), close, "UTC", fetched) for s in stocks for n in offsets]
+    return table(spark, "price_bars", rows)
+
+
+def records_of(spark, offsets, stocks):
+    rows = [report(n, s, n, 1 / len(stocks), 2040 - len(stocks)) for s in stocks for n in offsets]
+    forecasts = [(n, "m", s, month(n), 0.1, instant(2030, 1, 1)) for s in stocks for n in offsets]
+    both = (table(spark, "stock_returns", rows), table(spark, "outside_forecasts", forecasts))
+    return both[0].unionByName(both[1], allowMissingColumns=True)
+
+
+@pytest.mark.parametrize(
+    "kind, settings",
+    [
+        (BarStore, ()),
+        (ReturnStore, (list("ABCDEFGH"), START)),
+        (PanelStore, (list("ABCDEFGH"), START)),
+        (LabelStore, (12,)),
+        (ForecastErrorStore, (12,)),
+        (FeatureStore, (RunConfig(horizon=6, features=FeatureSpec([6], ["mean"], [])),)),
+    ],
+)
+def test_a_delivery_of_one_stock_and_month_reads_only_nearby_partitions(
+    spark, tmp_path, monkeypatch, kind, settings
+):
+    def deliver(offsets, stocks):
+        if kind in (BarStore, ReturnStore, PanelStore):
+            store.apply(bars_of(spark, offsets, stocks))
+        elif kind is ForecastErrorStore:
+            store.apply(records_of(spark, offsets, stocks))
+        else:
+            store.apply(records_of(spark, offsets, stocks).dropna(subset="report_id"))
+
+    def recording(*arguments):
+        read.extend(found := folders(*arguments))
+        return found
+
+    store, folders, read = kind(spark, str(tmp_path), *settings), KeyedTable._folders, []
+    deliver(range(114), "ABCDEFGH")
+    monkeypatch.setattr(KeyedTable, "_folders", recording)
+    deliver([113], "A")
+    parts = {folder: folder.rpartition("=")[2].split("_") for folder in read}
+    years = {year for folder, (year, _) in parts.items() if "/stocks/" not in folder}
+    assert "2029" in years and years <= {"2028", "2029"}
+    assert len({bucket for _, bucket in parts.values()}) == 1
+    assert len({path.name for path in tmp_path.rglob("part=2029*")}) == 2

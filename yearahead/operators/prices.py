@@ -16,8 +16,9 @@ from yearahead.config import RunConfig
 from yearahead.functions.clock import local_time, utc_day
 from yearahead.functions.months import MonthSpan, month_number, month_of
 from yearahead.functions.numeric import finite
+from yearahead.operators.joins import join_evenly
 from yearahead.operators.panel import Panel, align
-from yearahead.operators.time_slices import TimeSlices
+from yearahead.operators.time_slices import with_previous, with_slices
 from yearahead.operators.versions import VERSION, current_versions, version_of
 from yearahead.session import materialize, single_row
 
@@ -40,7 +41,8 @@ def select_downloads(downloads: DataFrame, universe: Universe, start: date) -> D
     earliest = datetime.combine(start, time(), UTC) - timedelta(days=1)
     recent = downloads.where(F.col("ts") >= earliest)
     if isinstance(universe, DataFrame):
-        return recent.join(universe.select("stock"), "stock", "left_semi")
+        stocks = universe_stocks(downloads.sparkSession, universe)
+        return join_evenly(recent, stocks, "stock", spread="bar_id")
     return recent.where(F.col("stock").isin(list(universe)))
 
 
@@ -65,12 +67,12 @@ def scan_bars(downloads: DataFrame, universe: Universe, start: date) -> DataFram
     return from_local_date(current_closes(select_downloads(downloads, universe, start)), start)
 
 
-def with_bar_returns(bars: DataFrame, slices: TimeSlices) -> DataFrame:
+def with_bar_returns(bars: DataFrame, n_slices: int | None = None) -> DataFrame:
     """Add ``filled_close``, ``was_filled`` and the simple return ``ret`` since the previous bar.
 
     A missing close takes the last known one. There is no return after a close of zero.
     """
-    rows = slices.with_previous(slices.partition(bars), "previous_close", F.col("adj_close"))
+    rows = with_previous(with_slices(bars, n_slices), "previous_close", F.col("adj_close"))
     filled_close = F.coalesce("adj_close", "previous_close")
     return rows.withColumns(
         {
@@ -96,15 +98,10 @@ class PriceHistory:
     """A universe's price bars from ``start`` on, and the returns that follow from them."""
 
     def __init__(
-        self,
-        downloads: DataFrame,
-        universe: Universe,
-        start: date,
-        slices: TimeSlices | None = None,
+        self, downloads: DataFrame, universe: Universe, start: date, n_slices: int | None = None
     ) -> None:
         self.stocks = universe_stocks(downloads.sparkSession, universe)
-        self._slices = slices or TimeSlices.measure(downloads)
-        self.bar_returns = with_bar_returns(scan_bars(downloads, universe, start), self._slices)
+        self.bar_returns = with_bar_returns(scan_bars(downloads, universe, start), n_slices)
 
     def monthly_panel(self) -> Panel:
         """Monthly total returns, with every bar counted in its own exchange's month."""
@@ -126,7 +123,7 @@ class PriceHistory:
         """Each longest stretch of at least ``min_bars`` bars with a return of exactly zero."""
         moved_at = F.expr("IF(ret <=> 0, NULL, ts)")
         return (
-            self._slices.with_previous(self.bar_returns, "last_move", moved_at)
+            with_previous(self.bar_returns, "last_move", moved_at)
             .where("ret = 0")
             .groupBy("stock", "last_move")
             .agg(

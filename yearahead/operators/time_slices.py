@@ -1,22 +1,17 @@
-"""Looking back along a stock's bars without sending a busy stock to a single task."""
+"""Looking back along a stock's bars without sending a busy stock to a single task.
 
-from __future__ import annotations
+All bars are cut into equally full ranges of stock and time. Most stocks lie within one such slice,
+and a busy one spans as many as its share of the bars, even if they come in bursts.
+"""
 
-import math
-from dataclasses import dataclass
+from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearahead.session import distribute
+from yearahead.session import distribute, materialize, task_count
 
-ROWS_PER_SLICE = 20_000
-
-# Bounds on what is measured. They never affect results: a stock that is not among the busiest
-# holds under a thousandth of the table and is simply processed in one piece.
-_MAX_BUSY_STOCKS = 1000
-_MAX_SLICES = 4096
+_PIECE = ["stock", "slice"]
 
 
 def _latest_before(value: Column, keys: list[str], order: str) -> Column:
@@ -24,61 +19,29 @@ def _latest_before(value: Column, keys: list[str], order: str) -> Column:
     return F.last(value, ignorenulls=True).over(earlier)
 
 
-@dataclass(frozen=True)
-class TimeSlices:
-    """Where to cut the histories of stocks with very many bars.
-
-    Attributes:
-        busy: The tickers to cut. All others stay whole.
-        cuts: Instants in microseconds, at quantiles of the busy stocks' bars, so that slices are
-            equally full even if the bars come in bursts.
-    """
-
-    busy: tuple[str, ...] = ()
-    cuts: tuple[float, ...] = ()
+def with_slices(bars: DataFrame, n_slices: int | None = None) -> DataFrame:
+    """Add each bar's ``slice``; by default there is one per task."""
+    ranged = bars.repartitionByRange(n_slices or task_count(bars.sparkSession), "stock", "ts")
+    # Range bounds are sampled, so the assignment is fixed before it is read twice.
+    return distribute(materialize(ranged.withColumn("slice", F.spark_partition_id())), *_PIECE)
 
-    @classmethod
-    def measure(cls, bars: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> TimeSlices:
-        """Find the busy stocks and their cuts, reading only the columns ``stock`` and ``ts``."""
-        counts = bars.groupBy("stock").count().where(F.col("count") > rows_per_slice)
-        busy = dict(counts.orderBy(F.desc("count")).take(_MAX_BUSY_STOCKS))
-        if not busy:
-            return cls()
-        n_slices = min(math.ceil(sum(busy.values()) / rows_per_slice), _MAX_SLICES)
-        instants = bars.where(F.col("stock").isin(*busy)).select(F.unix_micros("ts").alias("at"))
-        levels = [place / n_slices for place in range(1, n_slices)]
-        cuts = instants.approxQuantile("at", levels, 0.1 / n_slices)
-        return cls(tuple(busy), tuple(sorted(set(cuts))))
 
-    def partition(self, bars: DataFrame) -> DataFrame:
-        """Spread ``bars`` over the tasks by stock and, if any stock is busy, a new ``slice``."""
-        if not self.busy:
-            return distribute(bars, "stock")
-        instant = F.when(F.col("stock").isin(*self.busy), F.unix_micros("ts")).otherwise(0)
-        slicer = Bucketizer(
-            splits=[-math.inf, *self.cuts, math.inf], inputCol="_instant", outputCol="slice"
-        )
-        sliced = slicer.transform(bars.withColumn("_instant", instant)).drop("_instant")
-        return distribute(sliced.withColumn("slice", F.col("slice").cast("int")), "stock", "slice")
+def with_previous(bars: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the latest non-null ``value`` among a stock's earlier bars, however old.
 
-    def with_previous(self, bars: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the latest non-null ``value`` among a stock's earlier bars, however old.
-
-        ``bars`` must come from :meth:`partition`. Each slice looks back on its own, and a table
-        with one row per slice hands the last value on to the following slices.
-        """
-        if not self.busy:
-            return bars.withColumn(name, _latest_before(value, ["stock"], "ts"))
-        keys = ["stock", "slice"]
-        handed_on = (
-            bars.where(F.col("stock").isin(*self.busy))
-            .groupBy(*keys)
-            .agg(F.max_by(value, F.when(value.isNotNull(), F.col("ts"))).alias("_final"))
-            .select(*keys, _latest_before(F.col("_final"), ["stock"], "slice").alias("_handed"))
-        )
-        return (
-            bars.withColumn(name, _latest_before(value, keys, "ts"))
-            .join(handed_on, keys, "left")
-            .withColumn(name, F.coalesce(name, "_handed"))
-            .drop("_handed")
-        )
+    ``bars`` must come from :func:`with_slices`. Each slice looks back on its own, and a small
+    table hands a stock's last value on to its following slices.
+    """
+    handed_on = (
+        bars.groupBy(*_PIECE)
+        .agg(F.max_by(value, F.when(value.isNotNull(), F.col("ts"))).alias("_final"))
+        .select(*_PIECE, _latest_before(F.col("_final"), ["stock"], "slice").alias("_handed"))
+        .dropna(subset="_handed")
+    )
+    # Only a slice's first stock can have begun in an earlier one: slices bound this broadcast.
+    return (
+        bars.withColumn(name, _latest_before(value, _PIECE, "ts"))
+        .join(F.broadcast(handed_on), _PIECE, "left")
+        .withColumn(name, F.coalesce(name, "_handed"))
+        .drop("_handed")
+    )

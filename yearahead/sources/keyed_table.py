@@ -2,32 +2,79 @@
 
 from __future__ import annotations
 
+import json
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yearahead.functions.clock import utc_day
+from yearahead.functions.months import MonthSpan, month_number
 from yearahead.operators.versions import VERSION, current_versions
-from yearahead.session import broadcast_if_small, materialize, small_table
+from yearahead.session import broadcast_if_small, materialize, small_table, task_count
 from yearahead.sources import filesystem
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# Tickers are hashed into this many cells, and a table's buckets are groups of cells.
+N_CELLS = 4096
 
+_TASKS_PER_BUCKET = 4
+_UNDATED = date(1970, 1, 1)
+_STATE_FILE = "_state.json"
 
-def _parse(folder: str) -> tuple[int, str]:
-    number, kind, _ = folder.rpartition("/")[2].split("-")
-    return int(number), kind
+
+def stock_cell() -> Column:
+    """The cell of a row's ``stock``."""
+    return F.pmod(F.xxhash64("stock"), F.lit(N_CELLS)).cast("int")
+
+
+@dataclass(frozen=True)
+class Extent:
+    """Where some rows lie: per cell of stocks, their first and last month as a month number."""
+
+    months: dict[int, tuple[float, float]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, day: str | Column = "date", cell: Column | None = None) -> Extent:
+        """The extent of rows with a ``stock``. A null ``day`` stands for all time."""
+        month = month_number(day).cast("double")
+        bounds = (F.min(F.nvl(month, F.lit(-math.inf))), F.max(F.nvl(month, F.lit(math.inf))))
+        cells = rows.groupBy(stock_cell() if cell is None else cell).agg(*bounds).collect()
+        return cls({number: (first, last) for number, first, last in cells})
+
+    @classmethod
+    def everywhere(cls, span: MonthSpan) -> Extent:
+        """These months of all stocks."""
+        bounds = tuple(12 * (day.year - 1970) + day.month - 1 for day in (span.first, span.last))
+        return cls(dict.fromkeys(range(N_CELLS) if span else (), bounds))
+
+    def padded(self, before: float = 0, after: float = 0) -> Extent:
+        """With further months on either side, possibly infinitely many."""
+        return Extent(
+            {n: (first - before, last + after) for n, (first, last) in self.months.items()}
+        )
+
+    def covers(self, cell: Column) -> Column:
+        """Whether a row's ``date`` lies in the months of its cell."""
+        spans = json.dumps([self.months.get(number, (1, 0)) for number in range(N_CELLS)])
+        span = F.from_json(F.lit(spans), "array<array<double>>")[cell]
+        return month_number("date").between(span[0], span[1])
 
 
 class KeyedTable:
-    """Every write adds a folder with only the rows that changed, and counts once it is marked.
+    """Rows by key, partitioned by year and by bucket of stocks so that a refresh reads only a few.
 
-    A write that stops halfway is therefore never seen, and a DataFrame read earlier stays valid.
-    The latest write of a key is current, unless ``schema`` has a ``version`` column: then the
-    greatest version is, whenever it was written. After ``compact_after`` writes the current rows
-    are saved as a snapshot; the folders before it are no longer read and may be expired.
+    The year is that of the key ``date`` or ``ts``, and the bucket follows from the key ``stock`` or
+    ``cell``. The number of buckets is set by the size of the cluster that first writes the table.
+
+    Every write adds a folder with only the rows that changed, and counts once it is marked. A write
+    that stops halfway is therefore never seen, and a DataFrame read earlier stays valid. The latest
+    write of a key is current, unless ``schema`` has a ``version`` column: then the greatest version
+    is, whenever it was written. A partition is compacted once ``compact_after`` writes touched it.
 
     There must be only one writer at a time.
     """
@@ -44,23 +91,75 @@ class KeyedTable:
         self._stored_schema = f"{schema}, _write int, _deleted boolean"
         self._keys = list(keys)
         self._columns = StructType.fromDDL(schema).names
-
-    def _live_folders(self) -> list[str]:
-        folders = filesystem.finished_folders(self._spark, self._path)
-        starts = [place for place, folder in enumerate(folders) if _parse(folder)[1] == _SNAPSHOT]
-        return folders[max(starts, default=0) :]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return small_table(self._spark, [], self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        number = max((_parse(folder)[0] for folder in self._live_folders()), default=0) + 1
-        folder = f"{self._path}/{number:09d}-{kind}-{uuid.uuid4().hex}"
-        rows.withColumn("_write", F.lit(number)).write.parquet(folder)
+        days = {"date": F.col("date"), "ts": utc_day("ts")}
+        cells = {"stock": stock_cell(), "cell": F.col("cell")}
+        self._day = next((days[key] for key in keys if key in days), F.lit(_UNDATED))
+        self._cell = next((cells[key] for key in keys if key in cells), F.lit(0)).alias("cell")
+        n_buckets = min(math.ceil(task_count(spark) / _TASKS_PER_BUCKET), N_CELLS)
+        self._known = {"number": 0, "n_buckets": n_buckets, "writes": {}, "note": None}
+
+    def _state(self) -> dict:
+        """What the last write left: above all, the ``writes`` that make up each partition."""
+        following = f"{self._path}/{self._known['number'] + 1:09d}"
+        if filesystem.finished_folders(self._spark, following):
+            latest = filesystem.finished_folders(self._spark, self._path, depth=2)[-1]
+            self._known = json.loads(filesystem.read_text(self._spark, f"{latest}/{_STATE_FILE}"))
+        return self._known
+
+    @property
+    def note(self):
+        """What a writer last stored along with its rows, such as a calendar; else ``None``."""
+        return self._state()["note"]
+
+    def _partitions(self, extent: Extent | None) -> dict[str, list[str]]:
+        state = self._state()
+        if extent is None:
+            return state["writes"]
+        spans: dict[int, set] = {}
+        for cell, span in extent.months.items():
+            spans.setdefault(cell % state["n_buckets"], set()).add(span)
+
+        def overlaps(year: int, bucket: int) -> bool:
+            january = 12 * (year - 1970)
+            return any(
+                first < january + 12 and last >= january for first, last in spans.get(bucket, ())
+            )
+
+        return {
+            part: writes
+            for part, writes in state["writes"].items()
+            if overlaps(*map(int, part.split("_")))
+        }
+
+    def _folders(self, partitions: Iterable[tuple[str, list[str]]]) -> list[str]:
+        return [
+            f"{self._path}/{write}/part={part}" for part, writes in partitions for write in writes
+        ]
+
+    def _scan(self, partitions: Iterable[tuple[str, list[str]]]) -> DataFrame:
+        if folders := self._folders(partitions):
+            return self._spark.read.schema(self._stored_schema).parquet(*folders)
+        return small_table(self._spark, [], self._stored_schema)
+
+    def _write(self, rows: DataFrame, replacing: Iterable[str] = (), note=None) -> DataFrame:
+        state = self._state()
+        number = state["number"] + 1
+        write = f"{number:09d}/{uuid.uuid4().hex[:12]}"
+        folder = f"{self._path}/{write}"
+        part = F.concat_ws("_", F.year(self._day), self._cell % state["n_buckets"])
+        placed = rows.withColumns({"_write": F.lit(number), "part": part})
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+
+        writes = {part: held for part, held in state["writes"].items() if part not in replacing}
+        for written in filesystem.find(self._spark, folder, "part=*"):
+            name = written.rpartition("=")[2]
+            writes[name] = [*writes.get(name, ()), write]
+        note = state["note"] if note is None else note
+        state = state | {"number": number, "writes": writes, "note": note}
+        filesystem.write_text(self._spark, f"{folder}/{_STATE_FILE}", json.dumps(state))
         filesystem.mark_finished(self._spark, folder)
-        return self._spark.read.schema(rows.schema).parquet(folder)
+        self._known = state
+        return self._spark.read.schema(rows.schema).parquet(folder).drop("part")
 
     def _resolve(self, rows: DataFrame, n_writes: int) -> DataFrame:
         if VERSION in self._columns:
@@ -70,39 +169,48 @@ class KeyedTable:
             rows = current_versions(rows.withColumnRenamed("_write", VERSION), self._keys)
         return rows.where("_deleted IS NOT TRUE").drop("_write", "_deleted", VERSION)
 
-    def all_versions(self) -> DataFrame:
+    def all_versions(self, extent: Extent | None = None) -> DataFrame:
         """The stored rows, outdated ones included. This never needs a shuffle."""
-        return self._scan(self._live_folders()).drop("_write", "_deleted")
+        return self._scan(self._partitions(extent).items()).drop("_write", "_deleted")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self._live_folders()
-        if VERSION in self._columns or len(folders) < 2:
-            return self._resolve(self._scan(folders), len(folders))
-        # Only the changes are resolved. While they are few, the snapshot passes without a shuffle.
-        changes = self._scan(folders[1:])
-        unchanged = self._resolve(self._scan(folders[:1]), 1).join(changes, self._keys, "left_anti")
-        return unchanged.unionByName(self._resolve(changes, len(folders) - 1))
-
-    def read_part(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows that ``narrow`` picks by their keys, before anything is resolved."""
-        folders = self._live_folders()
-        return self._resolve(narrow(self._scan(folders)), len(folders))
+        partitions = self._partitions(None).items()
+        n_writes = max((len(writes) for _, writes in partitions), default=0)
+        if VERSION in self._columns or n_writes < 2:
+            return self._resolve(self._scan(partitions), n_writes)
+        # Only the changes are resolved. While they are few, the other rows pass without a shuffle.
+        oldest = self._resolve(self._scan((part, writes[:1]) for part, writes in partitions), 1)
+        changes = self._scan((part, writes[1:]) for part, writes in partitions)
+        unchanged = oldest.join(changes, self._keys, "left_anti")
+        return unchanged.unionByName(self._resolve(changes, n_writes - 1))
+
+    def read_part(self, extent: Extent, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``narrow`` picks, by their keys, from the extent's partitions."""
+        partitions = self._partitions(extent)
+        n_writes = max(map(len, partitions.values()), default=0)
+        return self._resolve(narrow(self._scan(partitions.items())), n_writes)
 
     def read_keys(self, rows: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``rows``."""
-        if not self._live_folders():
+        if not self._partitions(None):
             return self.read()
-        keys = broadcast_if_small(materialize(rows.select(*self._keys).distinct()))
-        return self.read_part(lambda stored: stored.join(keys, self._keys, "left_semi"))
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows``, whose keys must be unique, and return them as written."""
-        if len(self._live_folders()) >= self._compact_after:
-            self._write(self.read(), _SNAPSHOT)
-        return self._write(rows, _CHANGES)
-
-    def replace(self, stored: DataFrame, wanted: DataFrame) -> None:
+        keys = materialize(rows.select(*self._keys).distinct())
+        extent, keys = Extent.of(keys, self._day, self._cell), broadcast_if_small(keys)
+        return self.read_part(extent, lambda stored: stored.join(keys, self._keys, "left_semi"))
+
+    def upsert(self, rows: DataFrame, note=None) -> DataFrame:
+        """Insert or replace ``rows``, whose keys must be unique, and return them as written.
+
+        A ``note``, which JSON must be able to hold, is stored in the same step.
+        """
+        partitions = self._partitions(None).items()
+        if full := {part: held for part, held in partitions if len(held) >= self._compact_after}:
+            current = self._resolve(self._scan(full.items()), self._compact_after)
+            self._write(current, replacing=full)
+        return self._write(rows, note=note)
+
+    def replace(self, stored: DataFrame, wanted: DataFrame, note=None) -> None:
         """Turn the part ``stored`` of this table into ``wanted``, writing only the difference."""
         values = [name for name in self._columns if name not in self._keys]
         old, new = (
@@ -110,4 +218,17 @@ class KeyedTable:
             for rows, name in ((stored, "old"), (wanted, "new"))
         )
         changed = old.join(new, self._keys, "full").where("NOT old <=> new")
-        self.upsert(changed.selectExpr(*self._keys, "new.*", "new IS NULL AS _deleted"))
+        self.upsert(changed.selectExpr(*self._keys, "new.*", "new IS NULL AS _deleted"), note)
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that compaction has replaced, to expire once no running job reads them."""
+        state = self._state()
+        live = {
+            (write, f"part={part}") for part, writes in state["writes"].items() for write in writes
+        }
+
+        def is_replaced(folder: str) -> bool:
+            *_, number, attempt, part = folder.split("/")
+            return int(number) <= state["number"] and (f"{number}/{attempt}", part) not in live
+
+        return list(filter(is_replaced, filesystem.find(self._spark, self._path, "*/*/part=*")))

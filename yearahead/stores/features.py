@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from yearahead.operators.labels import with_target
 from yearahead.operators.panel import STOCK_MONTH, current_reports, fill_months
 from yearahead.operators.versions import VERSION, VERSION_TYPE, current_versions
 from yearahead.session import broadcast_if_small, distribute, materialize
-from yearahead.sources.keyed_table import KeyedTable
+from yearahead.sources.keyed_table import Extent, KeyedTable
+from yearahead.stores.base import Store
 
 _REPORT_FIELDS = f"date date, ret double, version {VERSION_TYPE}"
 
@@ -24,7 +27,7 @@ def _feature_fields(spec: FeatureSpec) -> str:
     )
 
 
-class FeatureStore:
+class FeatureStore(Store):
     """Features and label for every stock and month, always equal to a full rebuild."""
 
     def __init__(self, spark: SparkSession, folder: str, config: RunConfig) -> None:
@@ -36,32 +39,45 @@ class FeatureStore:
         )
         schema = f"stock string, date date, {_feature_fields(config.features)}, target double"
         self._table = KeyedTable(spark, f"{folder}/features", schema, STOCK_MONTH)
+        # The tickers seen so far, with the calendar's first and last month as its note.
+        self._stocks = KeyedTable(spark, f"{folder}/stocks", "stock string", ["stock"])
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _calendar(self) -> MonthSpan:
+        if bounds := self._stocks.note:
+            return MonthSpan(*map(date.fromisoformat, bounds))
+        return MonthSpan.around(None, None)
+
     def _work_per_stock(self, arriving: DataFrame, old: MonthSpan, new: MonthSpan) -> DataFrame:
-        """For stocks with rows to write: ``is_new``, ``changed`` months, first month ``needed``."""
+        """For stocks with rows to write: ``is_new``, ``changed`` months, and the months needed."""
         stored = self._reports.read_keys(arriving)
         changes = (
             arriving.join(stored.toDF(*STOCK_MONTH, "old_ret", "old_version"), STOCK_MONTH, "left")
             .where("(version <= old_version) IS NOT TRUE AND NOT ret <=> old_ret")
             .select(*STOCK_MONTH)
         )
-        known = self._reports.all_versions().selectExpr("stock", "true AS known").distinct()
+        known = self._stocks.read_keys(arriving) if new == old else self._stocks.read()
         first_affected = F.least(
             F.add_months(F.array_min("changed"), -self._config.horizon),
             F.when(F.col("is_new") | F.lit(new.first < old.first), new.first),
             F.lit(shift_months(old.last, 1)),
         )
-        needed = F.add_months(first_affected, -self._config.features.lookback)
+        lookback = self._config.features.lookback
+        last_reached = F.add_months(F.array_max("changed"), lookback + self._config.horizon)
+        only_revised = ~F.col("is_new") & F.lit(new == old)
+        needed = {
+            "since": F.greatest(F.add_months(first_affected, -lookback), F.lit(new.first)),
+            "until": F.least(F.when(only_revised, last_reached), F.lit(new.last)),
+        }
         return materialize(
-            changes.unionByName(known, allowMissingColumns=True)
+            changes.unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
             .unionByName(arriving.select("stock").distinct(), allowMissingColumns=True)
             .groupBy("stock")
             .agg((F.count("known") == 0).alias("is_new"), F.collect_list("date").alias("changed"))
             .where(first_affected <= new.last)
-            .withColumn("needed", F.greatest(needed, F.lit(new.first)))
+            .withColumns(needed)
         )
 
     def apply(self, reports: DataFrame) -> DataFrame:
@@ -71,16 +87,17 @@ class FeatureStore:
         """
         spec, horizon = self._config.features, self._config.horizon
         arriving = materialize(current_reports(reports))
-        old = MonthSpan.of(self._reports.all_versions())
+        old = self._calendar()
         new = old | MonthSpan.of(arriving)
         work = self._work_per_stock(arriving, old, new)
 
-        starts = broadcast_if_small(work.select("stock", "needed"))
-        versions = self._reports.all_versions().unionByName(arriving).join(starts, "stock")
-        history = current_versions(versions.where("date >= needed"), STOCK_MONTH).drop(VERSION)
-        placeholders = starts.withColumn("date", F.add_months("needed", -1))
-        known = history.unionByName(placeholders, allowMissingColumns=True)
-        dense = fill_months(known, F.col("needed"), new.last).drop("needed")
+        spans = broadcast_if_small(work.select("stock", "since", "until"))
+        extent = Extent.of(work.selectExpr("stock", "explode(array(since, until)) AS date"))
+        versions = self._reports.all_versions(extent).unionByName(arriving).join(spans, "stock")
+        history = current_versions(versions.where("date BETWEEN since AND until"), STOCK_MONTH)
+        placeholders = spans.withColumn("date", F.add_months("since", -1))
+        known = history.drop(VERSION).unionByName(placeholders, allowMissingColumns=True)
+        dense = fill_months(known, F.col("since"), F.col("until")).drop("since", "until")
         reached = F.expr(
             f"exists(changed, month -> month BETWEEN add_months(date, -{spec.lookback})"
             f" AND add_months(date, {horizon}))"
@@ -97,10 +114,11 @@ class FeatureStore:
         )
         # Reports are stored last: after a stop in between, a rerun finds the same changes again.
         self._reports.upsert(arriving)
+        self._stocks.upsert(work.where("is_new").select("stock"), [str(new.first), str(new.last)])
         return written
 
 
-class _LatestRowStore:
+class _LatestRowStore(Store):
     """One row per stock, derived from its features at its own latest reported month.
 
     That month only ever moves forward, so a row carries the few reports that can still matter to

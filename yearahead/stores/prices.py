@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from datetime import date
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearahead.functions.clock import utc_day
-from yearahead.functions.months import MonthSpan, month_of
+from yearahead.functions.months import MonthSpan, month_of, shift_months
 from yearahead.functions.numeric import finite
 from yearahead.operators import prices
+from yearahead.operators.joins import join_evenly
 from yearahead.operators.panel import STOCK_MONTH
 from yearahead.operators.prices import BAR_KEY, Universe
-from yearahead.operators.time_slices import TimeSlices
 from yearahead.operators.versions import VERSION_TYPE
-from yearahead.session import broadcast_if_small, distribute, materialize, side_by_side
-from yearahead.sources.keyed_table import KeyedTable
+from yearahead.session import broadcast_if_small, distribute, materialize
+from yearahead.sources.keyed_table import Extent, KeyedTable
+from yearahead.stores.base import Store
 
 _BAR_SCHEMA = (
     "stock string, ts timestamp, bar_id bigint, tz string, adj_close double, volume bigint,"
@@ -30,10 +34,10 @@ _RETURN_SCHEMA = "stock string, date date, ret double"
 _AFFECTED = "date >= since"
 
 # How far before the affected months a close to start from is looked for.
-_LOOKBACK_DAYS = 100
+_LOOKBACK_MONTHS = 3
 
 
-class BarStore:
+class BarStore(Store):
     """The current version of every bar, and when any version of it was first fetched."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -64,46 +68,54 @@ class BarStore:
         self._table.upsert(changes.select(*BAR_KEY, "bar.*", "first_fetched_at"))
 
 
-class _Closes:
+class _Closes(Store):
     """A universe's stored closes, which can tell the monthly returns that a delivery affects."""
 
     def __init__(self, spark: SparkSession, folder: str, universe: Universe, start: date) -> None:
         self._universe, self._start = universe, start
         self._table = KeyedTable(spark, f"{folder}/closes", _CLOSE_SCHEMA, BAR_KEY)
 
-    def merge(self, downloads: DataFrame) -> DataFrame:
+    def merge(self, downloads: DataFrame) -> tuple[DataFrame, Extent]:
         """Store a delivery; return per touched stock the month ``since`` which it can matter."""
         selected = prices.select_downloads(downloads, self._universe, self._start)
         written = self._table.upsert(prices.current_closes(selected))
         # Whatever zone a bar had before or has now, its local time is within a day of UTC.
         since = month_of(F.date_sub(utc_day("ts"), 1))
-        touched = written.groupBy("stock").agg(F.min(since).alias("since"))
-        return broadcast_if_small(materialize(touched))
+        touched = materialize(written.groupBy("stock").agg(F.min(since).alias("since")))
+        return broadcast_if_small(touched), Extent.of(touched, "since")
 
-    def _bars(self, stocks: DataFrame, wanted: Column) -> DataFrame:
-        stored = self._table.read_part(lambda rows: rows.join(stocks, "stock").where(wanted))
+    def _bars(self, stocks: DataFrame, extent: Extent, wanted: Column) -> DataFrame:
+        stored = self._table.read_part(
+            extent, lambda rows: join_evenly(rows, stocks, "stock", spread="ts").where(wanted)
+        )
         return prices.from_local_date(stored, self._start)
 
-    def returns_since(self, touched: DataFrame) -> DataFrame:
+    def returns_since(self, touched: DataFrame, extent: Extent) -> DataFrame:
         """``(stock, date, ret)`` for the touched stocks' months with a bar, from ``since`` on.
 
         Nothing before a stock's last earlier close matters. Only a stock without such a close in
         the last few months has its whole history read.
         """
-        just_before = F.datediff("since", utc_day("ts")).between(2, _LOOKBACK_DAYS)
-        closes = self._bars(touched, just_before).where("adj_close IS NOT NULL")
+        recently = (F.add_months("since", -_LOOKBACK_MONTHS), F.date_sub("since", 2))
+        just_before = utc_day("ts").between(*recently)
+        closes = self._bars(touched, extent.padded(_LOOKBACK_MONTHS), just_before)
+        closes = closes.where("adj_close IS NOT NULL")
         anchors = closes.groupBy("stock").agg(F.max("ts").alias("anchor"))
-        starts, slices = side_by_side(
-            touched.sparkSession,
-            lambda: broadcast_if_small(materialize(touched.join(anchors, "stock", "left"))),
-            lambda: TimeSlices.measure(self._table.all_versions()),
-        )
-        bars = self._bars(starts, F.expr("anchor IS NULL OR ts >= anchor"))
-        returns = prices.with_bar_returns(bars, slices).where("to_date(local_ts) >= since")
+        starts = materialize(touched.join(anchors, "stock", "left"))
+        onwards = Extent.of(starts, utc_day("anchor")).padded(after=math.inf)
+        from_anchor = F.expr("anchor IS NULL OR ts >= anchor")
+        bars = self._bars(starts, onwards, from_anchor)
+        returns = prices.with_bar_returns(bars).where("to_date(local_ts) >= since")
         return prices.first_return_per_month(returns).drop("n_bars")
 
 
-class ReturnStore:
+def _affected(table: KeyedTable, touched: DataFrame, extent: Extent) -> DataFrame:
+    """The stored months of the touched stocks from ``since`` on."""
+    onwards = extent.padded(after=math.inf)
+    return table.read_part(onwards, lambda rows: rows.join(touched, "stock").where(_AFFECTED))
+
+
+class ReturnStore(Store):
     """The monthly returns that exist for a fixed universe; a month without one has no row."""
 
     def __init__(self, spark: SparkSession, folder: str, universe: Universe, start: date) -> None:
@@ -116,11 +128,20 @@ class ReturnStore:
     def apply(self, downloads: DataFrame) -> None:
         """Correct the month of every bar delivered, and the later months that depend on it."""
         touched = self._closes.merge(downloads)
-        stored = self._table.read_part(lambda rows: rows.join(touched, "stock").where(_AFFECTED))
-        self._table.replace(stored, self._closes.returns_since(touched).where("ret IS NOT NULL"))
+        returns = self._closes.returns_since(*touched).where("ret IS NOT NULL")
+        self._table.replace(_affected(self._table, *touched), returns)
+
+
+def _stocks_per_month(rows: DataFrame) -> Counter:
+    return Counter(dict(rows.groupBy(F.col("date").cast("string")).count().collect()))
 
 
-class PanelStore:
+def _calendar(stocks_per_month: Counter) -> MonthSpan:
+    months = [date.fromisoformat(month) for month in stocks_per_month]
+    return MonthSpan.around(min(months, default=None), max(months, default=None))
+
+
+class PanelStore(Store):
     """The dense monthly panel of a fixed universe."""
 
     def __init__(self, spark: SparkSession, folder: str, universe: Universe, start: date) -> None:
@@ -133,23 +154,30 @@ class PanelStore:
         return self._table.read().drop("has_bar")
 
     def apply(self, downloads: DataFrame) -> None:
-        """Correct the affected returns, and add or remove months where the calendar moves."""
-        touched = self._closes.merge(downloads)
-        fresh = materialize(self._closes.returns_since(touched).withColumn("has_bar", F.lit(True)))
-        stored = self._table.read().join(touched, "stock", "left")
-        is_stale = F.expr(f"({_AFFECTED}) IS TRUE")
-        settled = F.when(F.col("has_bar") & ~is_stale, F.col("date"))
-        bounds = stored.agg(F.min("date"), F.max("date"), F.min(settled), F.max(settled)).first()
-        months = MonthSpan.around(*bounds[2:]) | MonthSpan.of(fresh)
-        in_scope = is_stale | ~(MonthSpan.around(*bounds[:2]) & months).covers()
-        wanted = (
-            distribute(self._stocks, "stock")
-            .join(touched, "stock", "left")
-            .withColumn("date", F.explode(months.as_array()))
-            .where(in_scope)
-            .join(fresh, STOCK_MONTH, "left")
-        )
-        self._table.replace(stored.where(in_scope), wanted)
+        """Correct the affected returns, and add or remove months where the calendar moves.
+
+        The table's note counts the stocks with a bar in each month, which gives the calendar.
+        """
+        touched, extent = self._closes.merge(downloads)
+        fresh = self._closes.returns_since(touched, extent).withColumn("has_bar", F.lit(True))
+        fresh, stale = materialize(fresh), _affected(self._table, touched, extent).drop("since")
+        before = Counter(self._table.note)
+        after = before + _stocks_per_month(fresh) - _stocks_per_month(stale.where("has_bar"))
+        old, new = _calendar(before), _calendar(after)
+
+        stored = stale.where(new.covers())
+        leading = MonthSpan(old.first, shift_months(new.first, -1)) & old
+        trailing = MonthSpan(shift_months(new.last, 1), old.last) & old
+        for lost in filter(None, (leading, trailing)):
+            in_lost = methodcaller("where", lost.covers())
+            stored = stored.unionByName(self._table.read_part(Extent.everywhere(lost), in_lost))
+
+        corrected = touched.withColumn("date", F.explode((old & new).as_array())).where(_AFFECTED)
+        wanted = corrected.drop("since")
+        if gained := [month for month in new if month not in old]:
+            added = distribute(self._stocks, "stock").withColumn("date", F.explode(F.lit(gained)))
+            wanted = wanted.unionByName(added)
+        self._table.replace(stored, wanted.join(fresh, STOCK_MONTH, "left"), note=after)
 
 
 def compare_panels(before: DataFrame, after: DataFrame, tolerance: float = 1e-12) -> DataFrame:
