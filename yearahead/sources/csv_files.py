@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
-from yearahead.operators.panel import pivot_stocks
-from yearahead.session import output_folder
-from yearahead.sources import filesystem
+from yearahead.functions.months import month_of
+from yearahead.operators.panel import Panel, pivot_stocks
+from yearahead.session import materialize, output_folder
+from yearahead.sources import filesystem, sheets
 
 LONG_RETURNS_FOLDER = "monthly_returns"
 WIDE_RETURNS_FILE = "monthly_returns_div.csv"
@@ -63,3 +65,24 @@ def read_wide_returns(spark: SparkSession, path: str, tickers: Sequence[str]) ->
     fields = [StructField(ticker, DoubleType()) for ticker in tickers]
     schema = StructType([StructField("date", DateType()), *fields])
     return read_csv(spark, path, schema, enforceSchema=False)
+
+
+def read_wide_panel(spark: SparkSession, path: str) -> Panel:
+    """The panel of a file whose header names a date column and then any tickers.
+
+    Cells are read as in return sheets: a time after a date is ignored, junk is a missing return,
+    and of several values for a stock and month the one furthest down and right counts.
+    """
+    n_columns = spark.read.text(path).first().value.count(",") + 1
+    options = LOSSLESS_CSV | {"header": False, "maxColumns": max(2 * n_columns, 20_480)}
+    lines = spark.read.options(**options).csv(path).select(F.array("*").alias("cells"))
+    tickers = F.lit(lines.first().cells).cast("array<string>")
+    cells = lines.withColumn("line_no", F.monotonically_increasing_id()).select(
+        "line_no",
+        F.lit(0).alias("sheet_id"),
+        month_of(sheets.leading_date(F.trim(F.col("cells")[0]))).alias("date"),
+        F.posexplode("cells").alias("slot", "cell"),
+    )
+    values = {"stock": tickers[F.col("slot")], "ret": sheets.cell_number(F.trim("cell"))}
+    cells = cells.where("slot > 0 AND date IS NOT NULL").withColumns(values)
+    return Panel.from_returns(materialize(sheets.sheet_returns(cells)))

@@ -1,7 +1,7 @@
 """Wide CSV sheets of monthly returns, each with ticker columns of its own.
 
-Sheets arrive as ``(sheet_id, line_no, line_text)``. Each line is joined to its sheet's header, so
-no sheet is ever assembled in one place and a very long one is parsed by many tasks.
+Sheets arrive as ``(sheet_id, line_no, line_text)``. Each block of lines gets a copy of its sheet's
+header, so no sheet is ever assembled in one place and a very long one is parsed by many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from yearahead.functions.months import month_of
 from yearahead.functions.numeric import finite
 
+_LINES_PER_BLOCK = 256
 _PADDING = " \r"
 _LEADING_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # Stricter than a cast, which would also take "nan", "0.02d" or hexadecimal numbers.
@@ -22,7 +23,13 @@ def _strip(text: Column) -> Column:
     return F.btrim(text, F.lit(_PADDING))
 
 
-def _number(cell: Column) -> Column:
+def leading_date(cell: Column) -> Column:
+    """The date that a cell starts with, whatever time or zone follows; else null."""
+    return F.regexp_extract(cell, _LEADING_DATE, 0).try_cast("date")
+
+
+def cell_number(cell: Column) -> Column:
+    """A cell's value if that is a finite decimal number; else null."""
     return F.when(cell.rlike(_DECIMAL_NUMBER), finite(cell.try_cast("double")))
 
 
@@ -39,8 +46,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     (not as many cells as the header), ``bad_date`` and ``good``.
     """
     headers = lines.where("line_no = 1").selectExpr("sheet_id", "line_text AS header").distinct()
-    first_cell = _strip(F.substring_index("line_text", ",", 1))
-    day = F.regexp_extract(first_cell, _LEADING_DATE, 0).try_cast("date")
+    day = leading_date(_strip(F.substring_index("line_text", ",", 1)))
     width, header_width = (F.size(F.split(text, ",", -1)) for text in ("line_text", "header"))
     verdict = (
         F.when(F.isnull("header"), "no_header")
@@ -50,9 +56,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("date"), "bad_date")
         .otherwise("good")
     )
+    lines = lines.withColumn("block", F.expr(f"line_no div {_LINES_PER_BLOCK}"))
+    block_headers = lines.select("sheet_id", "block").distinct().join(headers, "sheet_id")
     return (
         lines.distinct()
-        .join(headers, "sheet_id", "left")
+        .join(block_headers, ["sheet_id", "block"], "left")
+        .drop("block")
         .withColumn("date", month_of(day))
         .withColumn("verdict", verdict)
     )
@@ -71,7 +80,7 @@ def stack_cells(classified: DataFrame) -> DataFrame:
             F.expr("place + 1 AS slot"),
             "cell.stock",
             "date",
-            _number(F.col("cell.text")).alias("ret"),
+            cell_number(F.col("cell.text")).alias("ret"),
         )
     )
 
@@ -87,7 +96,7 @@ def summarise_lines(classified: DataFrame) -> DataFrame:
     cells = F.when(F.col("verdict") == "good", _value_cells("line_text")).otherwise(F.array())
     n_empty = F.size(F.filter("unusable", lambda cell: cell == ""))
     return (
-        classified.withColumn("unusable", F.filter(cells, lambda cell: _number(cell).isNull()))
+        classified.withColumn("unusable", F.filter(cells, lambda cell: cell_number(cell).isNull()))
         .groupBy("sheet_id", "verdict")
         .agg(
             F.count("*").alias("n_lines"),
@@ -98,17 +107,22 @@ def summarise_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def sheet_returns(cells: DataFrame) -> DataFrame:
+    """One ``(stock, date, ret)`` for each named stock and month that the sheets mention.
+
+    Of several values, the one furthest down and right in the newest sheet counts.
+    """
+    place = F.when(F.isnotnull("ret"), F.struct("sheet_id", "line_no", "slot"))
+    named = cells.where("stock != ''")
+    return named.groupBy("stock", "date").agg(F.max_by("ret", place).alias("ret"))
+
+
 def fill_from_sheets(supplied: DataFrame, cells: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """The supplier's returns with their holes filled from the sheets, never overwritten.
+    """The supplier's returns with their holes filled by :func:`sheet_returns`, never overwritten.
 
-    Of several offers for a stock and month, the one furthest down and right in the newest sheet
-    counts. ``disputed`` marks an offer that is more than ``tolerance`` off the supplier's value.
+    ``disputed`` marks an offer that is more than ``tolerance`` off the supplier's value.
     """
-    offers = (
-        cells.where("ret IS NOT NULL AND stock != ''")
-        .groupBy("stock", "date")
-        .agg(F.max_by("ret", F.struct("sheet_id", "line_no", "slot")).alias("sheet_ret"))
-    )
+    offers = sheet_returns(cells).dropna().withColumnRenamed("ret", "sheet_ret")
     return (
         supplied.where("ret IS NOT NULL")
         .join(offers, ["stock", "date"], "full")
