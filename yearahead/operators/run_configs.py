@@ -2,34 +2,35 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearahead.config import FeatureSpec
+from yearahead.config import FeatureSpec, RunConfig
 from yearahead.functions.past_window import AGGREGATION_NAMES
 from yearahead.operators.diagnostics import profile
 from yearahead.operators.features import with_features
 from yearahead.operators.labels import longest_horizon
 from yearahead.operators.panel import Panel
-from yearahead.session import distribute, materialize, run_concurrently, small_table
+from yearahead.session import MAX_CONCURRENT_JOBS, distribute, materialize, run_concurrently
+from yearahead.sources import filesystem
 from yearahead.sources.tables import save_result
 
-# Every configuration becomes a table of its own, so far more than this is a mistake in the input.
-MAX_FEATURE_TABLES = 10_000
-
 _PROFILE_SCHEMA = (
-    "config_id bigint, feature string, n_values bigint, min_value double, max_value double,"
-    " mean_value double"
+    "feature string, n_values bigint, min_value double, max_value double, mean_value double"
 )
 
-_BAD_HORIZON = "horizon IS NULL OR horizon < 1"
 
-# Longer than any calendar, yet short enough for date arithmetic not to overflow.
-_MAX_MONTHS = 1_200_000
+def _months_before(day: str, months: str) -> str:
+    """SQL for a date so many months earlier, which is null if that is before the year 1."""
+    exists = f"{months} < 12 * (year({day}) - 1) + month({day})"
+    return f"IF({exists}, add_months({day}, -{months}), NULL)"
+
 
-_TRAIN_END = f"add_months(test_start, -least(horizon, {_MAX_MONTHS}))"
+_BAD_HORIZON = "horizon IS NULL OR horizon < 1"
+_TRAIN_END = _months_before("test_start", "horizon")
 _TEST_END = "add_months(forecast_date, -1)"
 
 _VERDICT = f"""
@@ -41,13 +42,13 @@ _VERDICT = f"""
         WHEN exists(lags, k -> k IS NULL OR k < 1) THEN 'bad_lags'
         WHEN exists(aggregations, a -> a IS NULL OR a NOT IN {AGGREGATION_NAMES})
             THEN 'bad_aggregation'
-        WHEN {_TRAIN_END} < train_start THEN 'empty_train'
+        WHEN ({_TRAIN_END} >= train_start) IS NOT TRUE THEN 'empty_train'
         WHEN {_TEST_END} < test_start THEN 'empty_test'
         ELSE 'ok'
     END"""
 
 _DERIVED = {
-    "data_start": f"add_months(train_start, -least(array_max(feature_windows), {_MAX_MONTHS}))",
+    "data_start": _months_before("train_start", "array_max(feature_windows)"),
     "train_end": _TRAIN_END,
     "test_end": _TEST_END,
     "n_features": """
@@ -90,28 +91,40 @@ def requested_horizons(configs: DataFrame, panel: Panel) -> list[int]:
     return sorted(row.horizon for row in usable.distinct().collect())
 
 
-def feature_specs(configs: DataFrame) -> dict[int, FeatureSpec]:
-    """The feature settings of each valid configuration, by its id."""
-    settings = valid_configs(configs).select("config_id", "feature_windows", "aggregations", "lags")
-    rows = settings.take(MAX_FEATURE_TABLES + 1)
-    if len(rows) > MAX_FEATURE_TABLES:
-        raise ValueError(f"refusing to write more than {MAX_FEATURE_TABLES} feature tables at once")
-    return {config_id: FeatureSpec(*lists) for config_id, *lists in rows}
+def for_each_config(
+    configs: DataFrame, job: Callable[[int, RunConfig], DataFrame], folder: str, schema: str
+) -> DataFrame:
+    """Run ``job`` for every valid configuration, and return all its rows with their ``config_id``.
+
+    Configurations are fetched a few at a time, and each one's rows are saved as a partition of one
+    new version in ``folder``, so their number burdens neither memory nor the query plan.
+    """
+    spark = configs.sparkSession
+    waiting = valid_configs(configs).select(*configs.columns).toLocalIterator()
+    with filesystem.new_version(spark, folder) as path:
+
+        def run(row) -> None:
+            features = FeatureSpec(row.feature_windows, row.aggregations, row.lags)
+            dates = (row.train_start, row.test_start, row.forecast_date)
+            config = RunConfig(*dates, row.horizon, features)
+            job(row.config_id, config).write.parquet(f"{path}/config_id={row.config_id}")
+
+        while rows := list(islice(waiting, 4 * MAX_CONCURRENT_JOBS)):
+            run_concurrently(spark, run, rows)
+    saved = spark.read.schema(f"{schema}, config_id bigint").parquet(path)
+    return saved.select("config_id", *saved.columns[:-1])
 
 
 def write_feature_tables(configs: DataFrame, panel: Panel, output_dir: str) -> DataFrame:
     """Write ``features_<config_id>`` for each valid configuration; return their profiles."""
-    spark = configs.sparkSession
-    specs = feature_specs(configs)
     rows = distribute(materialize(panel.rows()), "stock")
 
-    def build(config_id: int) -> DataFrame:
-        spec = specs[config_id]
+    def build(config_id: int, config: RunConfig) -> DataFrame:
+        spec = config.features
         table = save_result(with_features(rows, spec), output_dir, f"features_{config_id}")
-        return profile(table, spec.names).withColumn("config_id", F.lit(config_id))
+        return profile(table, spec.names)
 
-    nothing = small_table(spark, [], _PROFILE_SCHEMA)
-    return reduce(DataFrame.unionByName, run_concurrently(spark, build, specs), nothing)
+    return for_each_config(configs, build, f"{output_dir}/feature_profiles", _PROFILE_SCHEMA)
 
 
 def zones(configs: DataFrame, panel: Panel) -> DataFrame:

@@ -49,7 +49,9 @@ class Sets(NamedTuple):
 
 def model_table(panel: Panel, config: RunConfig, months: MonthSpan) -> DataFrame:
     """``(stock, date, <features>, target)`` for ``months``, from one shuffle by stock."""
-    rows = panel.rows(months.padded(config.features.lookback, config.horizon))
+    reach = (min(n, len(panel.months)) for n in (config.features.lookback, config.horizon))
+    months &= panel.months
+    rows = panel.rows(months.padded(*reach))
     table = with_features(with_target(rows, config.horizon, config.label_scope), config.features)
     return table.where(months.covers()).select("stock", "date", *config.features.names, "target")
 
@@ -66,8 +68,9 @@ def tagged_sets(panel: Panel, config: RunConfig) -> DataFrame:
     A stock's forecast row is its latest unlabelled one. No label can exist for the panel's last
     month, so that is the month for every stock, even a delisted one.
     """
-    table = model_table(panel, config, config.train | config.test | panel.last_month)
-    return with_split(table, train=config.train, test=config.test, forecast=panel.last_month)
+    train, test = config.train & panel.months, config.test & panel.months
+    table = model_table(panel, config, train | test | panel.last_month)
+    return with_split(table, train=train, test=test, forecast=panel.last_month)
 
 
 def build_sets(panel: Panel, config: RunConfig) -> Sets:
