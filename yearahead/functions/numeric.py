@@ -27,6 +27,11 @@ def varies(value: str | Column) -> Column:
     return F.min(value) < F.max(value)
 
 
+def apart(least: Column, greatest: Column) -> Column:
+    """Whether two means really differ. Their last bits depend on the order they were summed in."""
+    return greatest - least > 1e-13 * F.greatest(F.abs(least), F.abs(greatest))
+
+
 def correlation(x: str | Column, y: str | Column) -> Column:
     """Aggregate: Pearson correlation, null if a side is constant.
 

@@ -17,7 +17,7 @@ from yearahead.functions.months import MonthSpan, month_number, month_of, shift_
 from yearahead.functions.numeric import finite
 from yearahead.functions.rolling import BY_STOCK, timeline
 from yearahead.operators.versions import VERSION, current_versions, version_of
-from yearahead.session import distribute, single_row
+from yearahead.session import distribute, materialize, single_row
 
 STOCK_MONTH = ["stock", "date"]
 
@@ -106,6 +106,11 @@ class Panel:
             )
         )
 
+    @classmethod
+    def resolved(cls, reports: DataFrame) -> Panel:
+        """Like :meth:`from_reports`, but the feed is read once, however often the panel is."""
+        return cls._spanning(materialize(current_reports(reports).drop(VERSION)))
+
     @classmethod
     def from_returns(cls, returns: DataFrame) -> Panel:
         """The panel of ``(stock, date, ret)`` rows, at most one per stock and month."""

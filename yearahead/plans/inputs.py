@@ -17,9 +17,14 @@ def supplier_panel(spark: SparkSession, data_dir: str) -> Panel:
     return Panel.from_reports(read_table(spark, data_dir, "stock_returns"))
 
 
+def resolved_panel(spark: SparkSession, data_dir: str) -> Panel:
+    """The same panel for a job that goes over it several times."""
+    return Panel.resolved(read_table(spark, data_dir, "stock_returns"))
+
+
 def train_set(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Features and labels of that panel's train months, materialized for repeated fits."""
-    return materialize(model_table(supplier_panel(spark, data_dir), config, config.train))
+    return materialize(model_table(resolved_panel(spark, data_dir), config, config.train))
 
 
 def price_history(

@@ -10,9 +10,9 @@ from yearahead.config import DEFAULTS, RunConfig
 from yearahead.models import backtest
 from yearahead.models.hyperparams import Hyperparams
 from yearahead.operators.panel import Panel
-from yearahead.plans.inputs import supplier_panel
+from yearahead.plans.inputs import resolved_panel, supplier_panel
 from yearahead.portfolio import factors, shrinkage, similarity
-from yearahead.portfolio.allocation import Allocation, allocate, rebalanced_backtest
+from yearahead.portfolio.allocation import Allocation, allocate, realised_risk, rebalanced_backtest
 from yearahead.portfolio.covariance import PortfolioRisk, pairwise_covariances
 from yearahead.portfolio.members import PortfolioLabels, return_matrices
 from yearahead.session import output_folder, side_by_side
@@ -20,7 +20,7 @@ from yearahead.sources.tables import read_table, save_result
 
 
 def _members_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Panel]:
-    return read_table(spark, data_dir, "portfolio_members"), supplier_panel(spark, data_dir)
+    return read_table(spark, data_dir, "portfolio_members"), resolved_panel(spark, data_dir)
 
 
 def portfolio_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,19 @@ def minimum_variance_portfolio(
     return Allocation(risk).minimum_variance()
 
 
+def covariance_backtest(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS
+) -> DataFrame:
+    """The volatility that the train months promised each portfolio, against what came after them.
+
+    One row per solvable ``portfolio_id`` and ``strategy`` (minimum_variance or equal), with the
+    later ``n_months``, the ``n_missing`` returns that count as 0, ``promised_volatility``,
+    ``realised_volatility`` and their ``risk_ratio``.
+    """
+    members, panel = _members_and_panel(spark, data_dir)
+    return realised_risk(PortfolioRisk(members, panel, config.train), panel, config.train.last)
+
+
 def _winning_forecasts(
     spark: SparkSession, data_dir: str, panel: Panel, config: RunConfig
 ) -> DataFrame:
@@ -220,7 +233,7 @@ def universe_tangent_portfolio(
     One row per ``stock`` that has a forecast and risk of its own, with ``mu_forecast``, ``weight``
     and ``sharpe``.
     """
-    panel = supplier_panel(spark, data_dir)
+    panel = resolved_panel(spark, data_dir)
     expected = _winning_forecasts(spark, data_dir, panel, config)
     return factors.SingleIndexModel(panel, config.train).tangent(expected)
 

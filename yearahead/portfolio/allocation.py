@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -14,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearahead.config import RunConfig
-from yearahead.functions.numeric import finite
+from yearahead.functions.months import MonthSpan, shift_months
+from yearahead.functions.numeric import finite, varies
 from yearahead.functions.rolling import timeline
 from yearahead.models.benchmarks import trailing_average
 from yearahead.operators.panel import STOCK_MONTH, Panel
 from yearahead.portfolio import solvers
 from yearahead.portfolio.covariance import MONTHS_PER_YEAR, PortfolioRisk
-from yearahead.portfolio.members import HOLDING
+from yearahead.portfolio.members import HOLDING, stored_series
 from yearahead.portfolio.solvers import Market
 from yearahead.session import distribute, materialize, ship_with_tasks
 
@@ -145,6 +147,43 @@ def allocate(
     )
 
 
+def realised_risk(risk: PortfolioRisk, panel: Panel, last_known: date) -> DataFrame:
+    """Promised and realised volatility of least-variance and of equal weights, held constant.
+
+    They are held in all months after ``last_known``, where a missing return counts as 0.
+    """
+    later = MonthSpan(shift_months(last_known, 1), panel.months.last)
+    weights = materialize(Allocation(risk).minimum_variance().where("status = 'ok'"))
+    monthly = (
+        weights.join(stored_series(panel.rows(later), "ret"), "stock", "left")
+        .select("*", F.posexplode_outer("series").alias("place", "ret"))
+        .groupBy("portfolio_id", "volatility", "equal_weight_volatility", "place")
+        .agg(
+            F.expr("count(place) - count(ret) AS n_missing"),
+            F.expr("sum(weight * zeroifnull(ret)) AS minimum_variance"),
+            F.expr("avg(zeroifnull(ret)) AS equal"),
+        )
+    )
+
+    def outcome(strategy: str, promised: str) -> Column:
+        deviation = F.when(varies(strategy), F.stddev_samp(strategy)).otherwise(0.0)
+        realised = F.when(F.count("place") > 1, MONTHS_PER_YEAR**0.5 * deviation)
+        return F.struct(
+            F.lit(strategy).alias("strategy"),
+            F.count("place").cast("int").alias("n_months"),
+            F.sum("n_missing").alias("n_missing"),
+            F.col(promised).alias("promised_volatility"),
+            realised.alias("realised_volatility"),
+            F.try_divide(realised, promised).alias("risk_ratio"),
+        )
+
+    both = F.array(
+        outcome("minimum_variance", "volatility"), outcome("equal", "equal_weight_volatility")
+    )
+    portfolios = monthly.groupBy("portfolio_id", "volatility", "equal_weight_volatility")
+    return portfolios.agg(both.alias("both")).select("portfolio_id", F.inline("both"))
+
+
 def _month_before(column: str, keys: Sequence[str]) -> Column:
     follows = F.lag("date").over(timeline(keys)) == F.add_months("date", -1)
     return F.when(follows, F.lag(column).over(timeline(keys)))

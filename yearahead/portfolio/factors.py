@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from yearahead.config import MIN_HISTORY_MONTHS
 from yearahead.functions.months import MonthSpan
-from yearahead.functions.numeric import dot, varies
+from yearahead.functions.numeric import apart, dot, varies
 from yearahead.operators.panel import Panel, as_series, market_returns
 from yearahead.portfolio.covariance import MONTHS_PER_YEAR
 from yearahead.session import materialize, ship_with_tasks
@@ -41,8 +41,7 @@ class SingleIndexModel:
 
     def betas(self) -> DataFrame:
         """Per stock, the monthly regression of its return on the market's."""
-        # Means of equal returns can differ in their last bits, by the order they were summed in.
-        market_moves = F.expr("max(market) - min(market) > 1e-13 * max(abs(market))")
+        market_moves = apart(F.min("market"), F.max("market"))
         slope = F.when(varies("ret"), F.regr_slope("ret", "market")).otherwise(0.0)
         beta = F.when(market_moves, slope)
         unexplained = F.regr_syy("ret", "market") - beta * F.regr_sxy("ret", "market")

@@ -19,6 +19,9 @@ FRONTIER_STEPS = 10
 # Expected returns that differ by no more than this count as equal.
 _SAME_RETURN = 1e-6
 
+# Volatilities that should be ordered may be the wrong way round by this share of their size.
+_NOISE = 1e-7
+
 
 class Market(NamedTuple):
     """What a portfolio can choose from, in yearly figures."""
@@ -34,6 +37,13 @@ class Market(NamedTuple):
         return (weights @ self.mu - self.risk_free) / self.volatility(weights)
 
 
+def _in_order(lower: float, upper: float) -> tuple[float, float]:
+    """Two volatilities of which the first cannot be the greater, but for arithmetic noise."""
+    if lower > upper * (1 + _NOISE):
+        raise ArithmeticError(f"a volatility of {lower} is not optimal, as {upper} can be had")
+    return min(lower, upper), max(lower, upper)
+
+
 def _least_variance(covariance: np.ndarray, rules: np.ndarray, goals: np.ndarray) -> np.ndarray:
     """The weights of least variance with ``rules @ weights == goals``, of any sign."""
     directions = np.linalg.solve(covariance, rules.T)
@@ -97,7 +107,7 @@ def minimum_variance(market: Market) -> Iterator[dict]:
     yield {
         "status": "ok",
         "weight": weights,
-        "volatility": min(market.volatility(weights), equal_weight_volatility),
+        "volatility": _in_order(market.volatility(weights), equal_weight_volatility)[0],
         "equal_weight_volatility": equal_weight_volatility,
     }
 
@@ -153,7 +163,7 @@ def long_only_frontier(market: Market) -> Iterator[dict]:
             rules = np.stack([np.ones(len(mu)), shortfall / (start @ shortfall)])
             weights = _least_variance_long_only(covariance, rules, start)
         weights = weights / weights.sum()
-        volatility = max(volatility, market.volatility(weights))
+        _, volatility = _in_order(volatility, market.volatility(weights))
         yield {
             "point": point,
             "weight": weights,
