@@ -48,7 +48,7 @@ def test_a_replayed_batch_is_not_counted_twice(spark, messy_dir, tmp_path):
     daily = monitor.daily_table(spark, run_dir)
 
     def catch_up(apply):
-        backfill = Backfill(spark, messy_dir, ["price_bars"], run_dir, batches=3)
+        backfill = Backfill(spark, messy_dir, ["price_bars"], run_dir, batches=3, replay=True)
         backfill.run(apply, monitor.daily_totals)
 
     with pytest.raises(StreamingQueryException):
@@ -95,13 +95,21 @@ def test_a_second_run_takes_up_files_with_late_and_repeated_records(
     for withheld in (0, 1):
         for name, record_id in ids.items():
             share = F.pmod(F.hash(record_id), F.lit(3)) != withheld
-            delivery = read_table(spark, messy_dir, name).where(share).repartition(2)
+            delivery = read_table(spark, messy_dir, name).where(share).repartition(1 + withheld)
             delivery.write.mode("append").parquet(table_path(data_dir, name))
-        result = job(spark, data_dir, output_dir=str(output_dir), batches=1)
+        result = job(spark, data_dir, output_dir=str(output_dir), batches=1, replay=False)
     assert_same_rows(result, run_sql(statement(job.__name__), messy_dir))
     assert {path.name for path in output_dir.rglob("commits/[0-9]")} == {"0", "1"}
 
 
+@pytest.mark.parametrize("replay, n_batches", [(True, 2), (False, 1)])
+def test_only_a_replay_copies_the_table(spark, tiny_dir, tmp_path, replay, n_batches):
+    labels = streams.stream_matured_labels(spark, tiny_dir, DEFAULTS, str(tmp_path), 2, replay)
+    assert_same_rows(labels, run_sql(statement("stream_matured_labels"), tiny_dir))
+    assert len(list(tmp_path.rglob("commits/[0-9]"))) == n_batches
+    assert any(tmp_path.rglob("stock_returns")) == replay
+
+
 def test_streamed_forecasts_equal_those_of_a_batch_run(spark, messy_dir):
     hyperparams = Hyperparams(n_trees=2, max_depth=5)
     model = train_model(train_set(spark, messy_dir, DEFAULTS), DEFAULTS, hyperparams)

@@ -4,26 +4,28 @@ import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import panel_of
-from tests.compare import assert_same_rows, expected_frame
+from tests.builders import panel_of, reports_of, table, tables_in
+from tests.compare import assert_matches_tuples, assert_same_rows, expected_frame
 from yearahead.config import DEFAULTS, FeatureSpec, RunConfig, TuningSpec
 from yearahead.models import forecast, resumable, tuning
-from yearahead.models.hyperparams import Hyperparams
+from yearahead.models.hyperparams import SMALL_MODEL, Hyperparams
 from yearahead.models.per_portfolio import forecast_portfolios
 from yearahead.models.selection import permutation_importance
 from yearahead.models.trees import NoLabelsError, ReturnModel
+from yearahead.operators import joins
 from yearahead.operators.panel import Panel
 from yearahead.operators.splits import expanding_folds
-from yearahead.plans import backtests, forecasts
+from yearahead.plans import backtests, forecasts, portfolios
 from yearahead.plans.inputs import supplier_panel
 from yearahead.sources.tables import read_table
 
-QUICK = Hyperparams(n_trees=2)
+QUICK = replace(SMALL_MODEL, n_trees=2)
 ONE_TRIAL = RunConfig(tuning=TuningSpec(budget_seconds=0, parallel_trials=1, folds=1))
 
 
@@ -47,7 +49,7 @@ def train(sets):
 
 
 def test_hyperparameters_complete_themselves_and_accept_common_names():
-    assert Hyperparams.of({}) == Hyperparams()
+    assert Hyperparams.of({}) == Hyperparams(100, 5, 0.1, 20, feature_fraction=1, shrinkage=1)
     assert Hyperparams.of({"n_estimators": 9, "num_leaves": 31}) == Hyperparams(9, max_depth=5)
     assert Hyperparams.from_json(QUICK.to_json()) == QUICK
     with pytest.warns(UserWarning, match="reg_alpha"):
@@ -100,7 +102,7 @@ def test_a_signal_planted_in_the_features_is_learned_despite_gaps(spark):
 
 
 def test_a_fit_explains_part_of_its_training_labels(spark, messy_dir):
-    rows = forecasts.fit_return_model(spark, messy_dir, hyperparams={}).toPandas()
+    rows = forecasts.fit_return_model(spark, messy_dir).toPandas()
     labels = expected_frame("forward_returns", messy_dir)
     assert len(rows) == sum(month in DEFAULTS.train for month in labels.date)
     assert mse(rows.fitted, rows.target) < rows.target.var(ddof=0)
@@ -122,6 +124,17 @@ def test_fitting_without_labels_fails_clearly(fitted):
         tuning.CrossValidation(recent, DEFAULTS)
 
 
+def test_forecasts_skip_folds_without_labels_and_fall_back_on_the_defaults(fitted):
+    def labelled_from(year: int):
+        return fitted.sets.train.withColumn(
+            "target", F.when(F.year("date") >= year, F.col("target"))
+        )
+
+    validation = tuning.CrossValidation(labelled_from(2018), DEFAULTS, skip_empty=True)
+    assert [fold.number for fold in validation.folds] == [2, 3]
+    assert tuning.tuned_hyperparams(labelled_from(2022), DEFAULTS) == Hyperparams()
+
+
 def test_a_loaded_model_is_the_last_saved_and_predicts_the_same(spark, fitted, tmp_path):
     with pytest.raises(FileNotFoundError):
         ReturnModel.load(spark, str(tmp_path))
@@ -164,32 +177,64 @@ def test_two_trials_finish_without_any_budget_and_the_best_is_saved(spark, tiny_
     assert Hyperparams.load(spark, str(tmp_path)).to_json() == rows[rows.chosen].hyperparams.item()
 
 
-def test_the_search_walks_downhill_and_is_repeatable(monkeypatch):
-    class Bowl:
-        """Stands in for the fits, with its lowest error at 32 trees and a shrinkage of 0.4."""
+class Bowl:
+    """Stands in for the fits, with its lowest error at 32 trees and a shrinkage of 0.4.
 
-        def __init__(self, train, config):
-            pass
+    The errors differ by a hair, and every round of trials takes one second of its ``clock``.
+    """
 
-        def evaluate(self, candidates):
-            errors = [1 + abs(np.log2(candidate.n_trees) - 5) for candidate in candidates]
-            scores = [(tuning.FoldScore(1, 1, 1, error, 0.4, 1.0),) for error in errors]
-            return list(map(tuning.Trial, candidates, scores))
+    folds = [1]
 
-    monkeypatch.setattr(tuning, "CrossValidation", Bowl)
-    config = RunConfig(tuning=TuningSpec(budget_seconds=None, patience=40))
-    trials = tuning.search(None, config)
-    best = tuning.best_trial(trials).hyperparams
-    assert (best.n_trees, best.shrinkage) == (32, 0.4)
-    assert len({trial.hyperparams for trial in trials}) == len(trials)
-    assert tuning.search(None, config) == trials != tuning.search(None, replace(config, seed=1))
+    def __init__(self, *_, **__):
+        self.clock = 0
 
+    def evaluate(self, candidates):
+        self.clock += 1
+        errors = [1 + 1e-6 * abs(np.log2(candidate.n_trees) - 5) for candidate in candidates]
+        scores = [(tuning.FoldScore(1, 1, 1, error, 0.4, 1.0),) for error in errors]
+        return list(map(tuning.Trial, candidates, scores))
 
-def test_a_trial_that_wins_by_a_hair_does_not_change_the_forecast():
-    errors = [1.0, 0.9, 0.95, 0.8999]
-    trials = [tuning.Trial(QUICK, (tuning.FoldScore(1, 1, 1, error, 0, 0),)) for error in errors]
-    assert tuning.best_trial(trials) is trials[3]
-    assert tuning.settled_trial(trials) is tuning.settled_trial(trials[:2]) is trials[1]
+
+def test_the_search_walks_downhill_and_is_repeatable():
+    config = RunConfig(tuning=TuningSpec(budget_seconds=None, max_trials=61))
+    trials = tuning.search(Bowl(), config)
+    best = tuning.best_trial(trials).hyperparams
+    assert (best.n_trees, best.shrinkage) == (32, 0.4)
+    assert len({trial.hyperparams for trial in trials}) == len(trials) == 61
+    assert tuning.search(Bowl(), config) == trials != tuning.search(Bowl(), replace(config, seed=1))
+
+
+@pytest.mark.parametrize("budget", [1, 10, 300])
+def test_the_search_spends_its_whole_budget(monkeypatch, budget):
+    bowl = Bowl()
+    monkeypatch.setattr(tuning, "time", SimpleNamespace(monotonic=lambda: bowl.clock))
+    assert len(tuning.search(bowl, RunConfig(tuning=TuningSpec(budget)))) == 2 * budget
+
+
+def test_a_search_needs_some_limit():
+    with pytest.raises(ValueError, match="max_trials"):
+        TuningSpec(budget_seconds=None)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        forecasts.forecast_from_prices,
+        forecasts.forecast_from_returns,
+        forecasts.resumable_forecast_run,
+        portfolios.forecast_to_allocation,
+    ],
+)
+def test_a_trial_that_wins_by_a_hair_is_the_one_saved(spark, tiny_dir, tmp_path, monkeypatch, job):
+    trials = [
+        tuning.Trial(Hyperparams(1, depth), (tuning.FoldScore(1, 1, 1, error, 0, 0),))
+        for depth, error in ((1, 0.9), (2, 0.8999), (3, 0.8999), (4, 0.95))
+    ]
+    monkeypatch.setattr(tuning, "CrossValidation", Bowl)
+    monkeypatch.setattr(tuning, "search", lambda *_: trials)
+    job(spark, tiny_dir, output_dir=str(tmp_path))
+    saved = {path.read_text() for path in tmp_path.rglob("hyperparams.*")}
+    assert saved == {Hyperparams(1, 2).to_json()}
 
 
 def test_gapped_tuning_chooses_on_the_gapped_folds(spark, tiny_dir):
@@ -258,8 +303,9 @@ def test_every_portfolio_gets_a_model_of_its_own_whatever_its_size(spark, messy_
     labels = expected_frame("portfolio_complete_labels", messy_dir)
     labels = labels[[month in DEFAULTS.train for month in labels.date]]
     targets = labels.groupby("portfolio_id").target
-    panel, all_but_largest = supplier_panel(spark, messy_dir), int(targets.size().max()) - 1
-    rows = forecast_portfolios(members.union(twins), panel, DEFAULTS, QUICK, all_but_largest)
+    rows = forecast_portfolios(
+        members.union(twins), supplier_panel(spark, messy_dir), DEFAULTS, QUICK
+    )
     rows = rows.toPandas().sort_values(["portfolio_id", "stock"])
 
     own, copied = rows[rows.portfolio_id < 1000], rows[rows.portfolio_id >= 1000]
@@ -273,12 +319,104 @@ def test_every_portfolio_gets_a_model_of_its_own_whatever_its_size(spark, messy_
     assert own.query("n_train >= 100").eval("train_mse < target_var").all()
 
 
+def test_a_dominant_portfolio_learns_like_the_others_and_leaves_them_alone(spark, monkeypatch):
+    chance, stump = np.random.default_rng(0), Hyperparams(n_trees=1, max_depth=1)
+    drifts = {f"S{n}": 0.05 * (-1) ** n for n in range(300)}
+    series = {stock: chance.normal(drift, 0.001, 40).tolist() for stock, drift in drifts.items()}
+    panel = panel_of(spark, series, date(2015, 1, 1))
+    config = RunConfig(horizon=1, features=FeatureSpec([2], [], []))
+    pairs = [(n, slot, f"S{2 * n + slot}") for n in range(1, 20) for slot in (0, 1)]
+    alone = forecast_portfolios(table(spark, "portfolio_members", pairs), panel, config, stump)
+
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 1)
+    members = table(spark, "portfolio_members", pairs + [(0, 1, stock) for stock in drifts])
+    together = forecast_portfolios(members, panel, config, stump)
+    assert_same_rows(together.where("portfolio_id > 0"), alone)
+    rows = together.toPandas()
+    np.testing.assert_allclose(rows.mu_forecast, rows.stock.map(drifts), atol=0.001)
+    assert set(rows.n_train) == {2 * 39, 300 * 39} and (rows.train_mse < 2e-6).all()
+
+
 def test_portfolio_models_learn_which_members_do_better(spark, small_dir, train):
     rows = forecasts.per_portfolio_forecasts(spark, small_dir).toPandas().query("n_train >= 100")
     assert (rows.train_mse < rows.target_var).all()
     assert rows.mu_forecast.corr(rows.stock.map(train.groupby("stock").target.mean())) > 0.5
 
 
+def test_forecasting_from_the_export_equals_forecasting_from_prices(spark, small_dir, tmp_path):
+    tickers = ["QVORAX", "ZELUNT", "DRAVUN.XA", "zelunt"]
+    direct = forecasts.forecast_from_prices(
+        spark, small_dir, DEFAULTS, tickers, str(tmp_path), QUICK
+    )
+    export = f"{tmp_path}/monthly_returns_div.csv"
+    from_file = forecasts.forecast_from_wide_csv(spark, "", hyperparams=QUICK, csv_path=export)
+    assert_same_rows(from_file.select(*direct.columns), direct)
+
+
+def test_forecasts_from_sheets_use_the_newest_value_of_every_named_stock(spark, small_dir):
+    rows = forecasts.forecast_from_wide_csv(spark, small_dir, ONE_TRIAL).toPandas()
+    cells = expected_frame("stack_return_sheets", small_dir).query("stock != ''")
+    in_order = cells.sort_values(["sheet_id", "line_no", "slot"])
+    newest = in_order.groupby(["stock", "date"]).ret.last()
+    assert len(rows) == 13 * cells.stock.nunique()
+    np.testing.assert_allclose(rows.target_today, newest.reindex(zip(rows.stock, rows.date)))
+    assert rows.prediction.corr(rows.target) > 0.1
+
+
+def test_a_ticker_lists_forecast_is_reproduced_from_its_files(spark, small_dir):
+    rows = forecasts.ticker_list_forecast(spark, small_dir, ONE_TRIAL).toPandas()
+    exported = expected_frame("monthly_returns_wide_csv", small_dir)
+    growth = 1 + exported.set_index("date").sort_index()
+    labels = (growth.rolling(12).apply(np.prod).shift(-12) - 1).dropna()
+    train = rows[rows.split == "train"].dropna(subset="target")
+    assert len(rows) == 5 * (85 + 12 + 1)
+    assert set(train.date) == {month for month in labels.index if month in DEFAULTS.train}
+    np.testing.assert_allclose(rows.file_prediction, rows.prediction, 0, 1e-9, equal_nan=False)
+    assert mse(train.prediction, train.target) < train.target.var(ddof=0)
+
+
+def test_one_ticker_without_bars_leaves_a_list_without_labels_or_model(spark, tiny_dir):
+    rows = forecasts.ticker_list_forecast(spark, tiny_dir, universe=["ZELUNT", "NONE"]).toPandas()
+    assert len(rows) == 2 * 98 and rows.target_today.notna().any()
+    assert rows[["target", "prediction", "file_prediction"]].isna().all(axis=None)
+
+
+def test_every_valid_configuration_gets_its_own_forecast(spark, tmp_path):
+    returns = {"UP": [0.1] * 12, "DOWN": [-0.1] * 12}
+    dates = (date(2020, 1, 1), date(2020, 10, 1), date(2020, 11, 1))
+    configs = [
+        (1, *dates, 1, [2], ["mean"], None),
+        (-2, *dates, 2, [11], None, None),
+        (3, date(1990, 1, 1), date(2000, 1, 1), date(2020, 2, 15), 1, [1], None, None),
+        (4, *dates, 0, [2], None, None),
+    ]
+    data_dir = tables_in(tmp_path, spark, stock_returns=reports_of(returns), run_configs=configs)
+    rows = forecasts.configured_forecasts(spark, data_dir, Hyperparams(1, 1, min_leaf_rows=1))
+    expected = [
+        (1, "test", "UP", date(2020, 10, 1), 18, 0, 0.1, 0.1),
+        (1, "forecast", "UP", date(2020, 12, 1), 18, 0, None, 0.1),
+        (-2, "test", "UP", date(2020, 10, 1), 16, 1, 0.21, 0.21),
+        (-2, "forecast", "UP", date(2020, 12, 1), 16, 1, None, 0.21),
+        (3, "test", "UP", date(2020, 1, 1), 0, 1, 0.1, None),
+        (3, "forecast", "UP", date(2020, 12, 1), 0, 0, None, None),
+    ]
+    assert_matches_tuples(rows.where("stock = 'UP'"), expected)
+
+
+def test_the_learning_curve_ends_at_the_fitted_models_errors(spark, small_dir, fitted, train):
+    curve = forecasts.default_model_learning_curve(spark, small_dir, hyperparams=QUICK).toPandas()
+    tested = fitted.predictions.toPandas().dropna()
+    learnt = fitted.model.predict(fitted.sets.train).toPandas()
+    assert list(curve.n_trees) == [1, 2] and curve.n_leaves.between(2, 8).all()
+    assert (curve.n_train[0], curve.n_test[0]) == (len(train), len(tested))
+    assert curve.target_var[0] == pytest.approx(train.target.var(ddof=0))
+    assert curve.baseline_mse[0] == pytest.approx(mse(train.target.mean(), tested.target))
+    assert curve.train_mse[1] == pytest.approx(mse(learnt.prediction, learnt.target))
+    assert curve.test_mse[1] == pytest.approx(mse(tested.prediction, tested.target))
+    assert curve.train_mse[1] < curve.train_mse[0] < curve.target_var[0]
+    assert list(curve.index[curve.best]) == [curve.test_mse.idxmin()]
+
+
 def files_in(folder: Path) -> dict:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
@@ -294,7 +432,7 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(
         raise InterruptedError
 
     start().run(until="hyperparams")
-    monkeypatch.setattr(resumable, "search", lambda *_: pytest.fail("tuned again"))
+    monkeypatch.setattr(tuning, "search", lambda *_: pytest.fail("tuned again"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ReturnModel, "save", save_and_die)
         start().run()

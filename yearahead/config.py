@@ -84,23 +84,25 @@ class TuningSpec:
     """How to search for hyperparameters.
 
     Attributes:
-        budget_seconds: No further trials start after this time. ``None`` removes the clock, which
-            makes the search reproducible.
+        budget_seconds: No further trials start after this time, counted from the first one.
+        max_trials: Nor after this many. Without a clock, that makes the search reproducible.
         parallel_trials: Trials that run side by side. The first so many finish whatever the budget.
-        patience: The search ends early after this many trials in a row without real progress.
         gap: Months left out between each fold's fit and validation rows. ``horizon - 1`` keeps
             their labels from sharing a return.
     """
 
     budget_seconds: float | None = 10
+    max_trials: int | None = None
     parallel_trials: int = 2
-    patience: int = 3
     folds: int = 3
     gap: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.parallel_trials, self.patience, self.folds) < 1 or self.gap < 0:
-            raise ValueError("trials, patience and folds must be positive, the gap not negative")
+        if self.budget_seconds is None and self.max_trials is None:
+            raise ValueError("a search without a time budget needs max_trials")
+        counts = (self.max_trials, self.parallel_trials, self.folds)
+        if any(count is not None and count < 1 for count in counts) or self.gap < 0:
+            raise ValueError("trials and folds must be positive, the gap not negative")
 
 
 @dataclass(frozen=True)

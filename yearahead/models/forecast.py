@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from yearahead.config import DEFAULTS, RunConfig
 from yearahead.functions.months import MonthSpan, shift_months
 from yearahead.models.hyperparams import Hyperparams
-from yearahead.models.trees import ReturnModel, TrainingData
-from yearahead.models.tuning import search, settled_trial
+from yearahead.models.trees import NoLabelsError, ReturnModel, TrainingData
+from yearahead.models.tuning import tuned_hyperparams
 from yearahead.operators.panel import Panel
 from yearahead.operators.splits import Sets, build_sets, model_table
-from yearahead.session import materialize, run_concurrently, side_by_side
+from yearahead.session import materialize, run_concurrently, side_by_side, small_table
+
+logger = logging.getLogger(__name__)
 
 
 def train_model(
@@ -31,8 +34,27 @@ def train_model(
     prepare = partial(TrainingData, train, config.features.names)
     if hyperparams is not None:
         return prepare().fit(hyperparams, config.seed)
-    data, trials = side_by_side(train.sparkSession, prepare, partial(search, train, config))
-    return data.fit(settled_trial(trials).hyperparams, config.seed)
+    tune = partial(tuned_hyperparams, train, config)
+    data, tuned = side_by_side(train.sparkSession, prepare, tune)
+    return data.fit(tuned, config.seed)
+
+
+def train_if_labelled(
+    train: DataFrame, config: RunConfig, hyperparams: Hyperparams | Mapping | None
+) -> ReturnModel | None:
+    """Like :func:`train_model`, but there is no model instead of an error without labels."""
+    try:
+        return train_model(train, config, hyperparams)
+    except NoLabelsError as error:
+        logger.warning("no model is fitted: %s", error)
+        return None
+
+
+def with_prediction(rows: DataFrame, model: ReturnModel | None) -> DataFrame:
+    """Add the model's ``prediction``, which is null if there is no model."""
+    if model is None:
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
+    return model.predict(rows)
 
 
 @dataclass(frozen=True)
@@ -59,6 +81,30 @@ class Forecast:
         predicted = self.model.predict(self.sets.forecast, "mu_forecast")
         return predicted.select("stock", "date", "mu_forecast")
 
+    @property
+    def learning_curve(self) -> DataFrame:
+        """Per number of trees, the train and test error, next to those of the mean train label."""
+        trees, spark = self.model.trees.trees, self.sets.train.sparkSession
+
+        def errors(rows: DataFrame) -> tuple:
+            labelled = rows.where("target IS NOT NULL")
+            squared = (F.col("target") - self.model.encoder.mean_target) ** 2
+            n_rows, constant = labelled.agg(F.count("*"), F.avg(squared)).first()
+            by_tree = self.model.errors_by_tree(labelled) if n_rows else [None] * len(trees)
+            return n_rows, constant, by_tree
+
+        counts, constant, by_tree = zip(*run_concurrently(spark, errors, self.sets[:2]))
+        best = by_tree[1].index(min(by_tree[1])) if counts[1] else None
+        rows = [
+            (place + 1, (tree.numNodes + 1) // 2, *counts, *constant, *mse, place == best)
+            for place, (tree, *mse) in enumerate(zip(trees, *by_tree))
+        ]
+        schema = (
+            "n_trees int, n_leaves int, n_train bigint, n_test bigint, target_var double,"
+            " baseline_mse double, train_mse double, test_mse double, best boolean"
+        )
+        return small_table(spark, rows, schema)
+
 
 def forecast_returns(
     panel: Panel, config: RunConfig = DEFAULTS, hyperparams: Hyperparams | Mapping | None = None

@@ -28,7 +28,7 @@ _UNSUPPORTED = ("reg_alpha", "reg_lambda")
 
 @dataclass(frozen=True)
 class Hyperparams:
-    """The defaults are few, shallow trees: a year's return is mostly noise.
+    """The defaults are the customary full-size model: 100 trees of up to 32 leaves, undamped.
 
     Attributes:
         feature_fraction: The share of the inputs that each split may choose from.
@@ -36,13 +36,13 @@ class Hyperparams:
             The learning rate alone cannot do this, as the first tree always has full weight.
     """
 
-    n_trees: int = 6
-    max_depth: int = 3
+    n_trees: int = 100
+    max_depth: int = 5
     learning_rate: float = 0.1
     min_leaf_rows: int = 20
     feature_fraction: float = 1.0
     max_bins: int = 32
-    shrinkage: float = 0.7
+    shrinkage: float = 1.0
 
     def __post_init__(self) -> None:
         if min(self.n_trees, self.max_depth, self.min_leaf_rows, self.max_bins - 1) < 1:
@@ -83,3 +83,8 @@ class Hyperparams:
     def load(cls, spark: SparkSession, folder: str) -> Hyperparams:
         """Read what :meth:`save` wrote."""
         return cls.from_json(filesystem.read_text(spark, f"{folder}/{HYPERPARAMS_FILE}"))
+
+
+# What jobs fit when they neither tune nor are given settings. A year's return is mostly noise, so
+# a few damped trees forecast as well as the full-size model.
+SMALL_MODEL = Hyperparams(n_trees=6, max_depth=3, learning_rate=0.2, shrinkage=0.7)

@@ -32,6 +32,9 @@ TICKER_PRIOR_ROWS = 12
 # Means are cut to this many decimals, so that the order of summing cannot change a model.
 _MEAN_DECIMALS = 10
 
+# Every tree level is a Spark job, so a task needs this many rows to be worth starting.
+_ROWS_PER_TASK = 40_000
+
 _TICKER_SCHEMA = "stock string, ticker_effect double"
 
 
@@ -39,6 +42,12 @@ class NoLabelsError(ValueError):
     """There is no labelled row to learn from or to validate on."""
 
 
+def ticker_totals(rows: DataFrame, *by: str) -> DataFrame:
+    """The number ``n`` and the ``total`` of each stock's labels, materialized."""
+    stocks = rows.where("target IS NOT NULL").groupBy(*by, "stock")
+    return materialize(stocks.agg(F.count("*").alias("n"), F.sum("target").alias("total")))
+
+
 @dataclass(frozen=True)
 class InputEncoder:
     """Turns a ticker and its features into the vector that the trees take.
@@ -54,10 +63,8 @@ class InputEncoder:
     ticker_effects: DataFrame
 
     @classmethod
-    def fit(cls, labelled: DataFrame, features: Sequence[str]) -> InputEncoder:
-        totals = materialize(
-            labelled.groupBy("stock").agg(F.count("*").alias("n"), F.sum("target").alias("total"))
-        )
+    def fit(cls, totals: DataFrame, features: Sequence[str]) -> InputEncoder:
+        """Learn from the :func:`ticker_totals` of the training rows."""
         n_tickers, n_rows, total = totals.agg(F.count("*"), F.sum("n"), F.sum("total")).first()
         if not n_rows:
             raise NoLabelsError("no labelled row to fit on: check the train months and label scope")
@@ -92,6 +99,13 @@ class ReturnModel:
         expected = F.col("_deviation") * self.hyperparams.shrinkage + self.encoder.mean_target
         return self.trees.transform(encoded).withColumn(name, expected).drop("inputs", "_deviation")
 
+    def errors_by_tree(self, rows: DataFrame) -> list[float]:
+        """The mean squared error on labelled ``rows`` of the first one, two, three ... trees."""
+        shrinkage = self.hyperparams.shrinkage
+        label = (F.col("target") - self.encoder.mean_target) / shrinkage
+        examples = self.encoder.encode(rows).select("inputs", label.alias("label"))
+        return [shrinkage**2 * mse for mse in self.trees.evaluateEachIteration(examples, "squared")]
+
     def save(self, folder: str) -> None:
         """Write the trees, ticker encoding, feature order and hyperparameters below ``folder``.
 
@@ -122,11 +136,6 @@ class ReturnModel:
         )
 
 
-def _training_tasks(n_rows: int) -> int:
-    """Every tree level is a Spark job, so few rows get few tasks; many get 2 million per task."""
-    return math.ceil(max(2, math.sqrt(n_rows / 10_000), n_rows / 2_000_000))
-
-
 class TrainingData:
     """The labelled ones of ``rows``, encoded once for any number of fits.
 
@@ -134,13 +143,15 @@ class TrainingData:
     alone, which makes a fit the same whatever the input's order or the cluster's size.
     """
 
-    def __init__(self, rows: DataFrame, features: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, features: Sequence[str], totals: DataFrame | None = None
+    ) -> None:
         labelled = rows.where("target IS NOT NULL")
-        self.encoder = InputEncoder.fit(labelled, features)
+        self.encoder = InputEncoder.fit(ticker_totals(rows) if totals is None else totals, features)
         label = (F.col("target") - self.encoder.mean_target).alias("label")
         self._examples = materialize(
             self.encoder.encode(labelled)
-            .repartition(_training_tasks(self.encoder.n_rows), "stock", "date")
+            .repartition(math.ceil(self.encoder.n_rows / _ROWS_PER_TASK), "stock", "date")
             .sortWithinPartitions("stock", "date")
             .select("inputs", label)
         )
@@ -154,7 +165,8 @@ class TrainingData:
             lossType="squared",
             maxIter=hyperparams.n_trees,
             maxDepth=hyperparams.max_depth,
-            stepSize=hyperparams.learning_rate,
+            # Spark fits twice the residual, so half the step moves by the learning rate.
+            stepSize=hyperparams.learning_rate / 2,
             minInstancesPerNode=hyperparams.min_leaf_rows,
             featureSubsetStrategy=str(float(hyperparams.feature_fraction)),
             maxBins=hyperparams.max_bins,

@@ -7,6 +7,7 @@ do expanding folds. Here every fit is a distributed job, and only its error come
 from __future__ import annotations
 
 import logging
+import math
 import random
 import time
 from collections.abc import Sequence
@@ -16,11 +17,12 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yearahead.config import RunConfig
 from yearahead.functions.months import MonthSpan
 from yearahead.models.hyperparams import Hyperparams
-from yearahead.models.trees import NoLabelsError, TrainingData
+from yearahead.models.trees import NoLabelsError, TrainingData, ticker_totals
 from yearahead.operators.splits import Fold, expanding_folds
 from yearahead.session import run_concurrently
 
@@ -30,19 +32,16 @@ logger = logging.getLogger(__name__)
 SEARCH_SPACE = {
     "n_trees": (4, 8, 16, 32, 64, 128, 256),
     "max_depth": (2, 3, 4, 5, 6, 8),
-    "learning_rate": (0.025, 0.05, 0.1, 0.2, 0.4),
+    "learning_rate": (0.05, 0.1, 0.2, 0.4, 0.8),
     "min_leaf_rows": (5, 20, 80, 320, 1280),
     "feature_fraction": (0.4, 0.6, 0.8, 1.0),
     "max_bins": (16, 32, 64, 128),
 }
-FIRST_TRIAL = Hyperparams(n_trees=4)
+FIRST_TRIAL = Hyperparams(n_trees=4, max_depth=3, learning_rate=0.2)
 
 # Shrinkage needs no new fit, so every trial of the search takes the best of these.
 SHRINKAGES = tuple(step / 20 for step in range(1, 21))
 
-# A trial is real progress if it lowers the best error by at least this share.
-_MIN_PROGRESS = 0.005
-
 
 class FoldScore(NamedTuple):
     """Means over a fold's validation rows, with labels measured from the mean fit label.
@@ -98,32 +97,33 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return min(trials, key=lambda trial: trial.cv_mse)
 
 
-def settled_trial(trials: Sequence[Trial]) -> Trial:
-    """The last trial that was real progress, which is the one to forecast with.
+class CrossValidation:
+    """The folds of a materialized train set. Each learns its encoding from its own fit rows.
 
-    A later one that wins by a hair would make forecasts depend on how many trials the clock let
-    finish.
+    A fold without labelled fit or validation rows is an error, unless ``skip_empty`` is set.
     """
-    settled = trials[0]
-    for trial in trials:
-        if trial.cv_mse < settled.cv_mse * (1 - _MIN_PROGRESS):
-            settled = trial
-    return settled
 
+    def __init__(self, train: DataFrame, config: RunConfig, skip_empty: bool = False) -> None:
+        self._train, self._config, self.folds = train, config, []
+        n_labels = dict(train.groupBy("date").agg(F.count("target")).collect())
+        months = MonthSpan.around(min(n_labels, default=None), max(n_labels, default=None))
+        for fold in expanding_folds(months, config.tuning.folds, config.tuning.gap):
+            if any(map(n_labels.get, fold.fit)) and any(map(n_labels.get, fold.validate)):
+                self.folds.append(fold)
+            elif not skip_empty:
+                raise NoLabelsError(f"fold {fold.number} has no labelled row to fit or validate on")
+        self._fit_data = self._prepare() if self.folds else []
 
-class CrossValidation:
-    """The folds of a materialized train set. Each learns its encoding from its own fit rows."""
+    def _prepare(self) -> list[TrainingData]:
+        fitted_in = F.array(*(F.when(fold.fit.covers(), fold.number) for fold in self.folds))
+        by_fold = self._train.withColumn("fold", F.explode(F.array_compact(fitted_in)))
+        totals, names = ticker_totals(by_fold, "fold"), self._config.features.names
 
-    def __init__(self, train: DataFrame, config: RunConfig) -> None:
-        self._train, self._config = train, config
-        self._folds = expanding_folds(MonthSpan.of(train), config.tuning.folds, config.tuning.gap)
-        self._fit_data = run_concurrently(train.sparkSession, self._prepare, self._folds)
+        def encode(fold: Fold) -> TrainingData:
+            own_totals = totals.where(F.col("fold") == fold.number)
+            return TrainingData(self._train.where(fold.fit.covers()), names, own_totals)
 
-    def _prepare(self, fold: Fold) -> TrainingData:
-        try:
-            return TrainingData(self._train.where(fold.fit.covers()), self._config.features.names)
-        except NoLabelsError as error:
-            raise NoLabelsError(f"fold {fold.number} has no labelled row to fit on") from error
+        return run_concurrently(self._train.sparkSession, encode, self.folds)
 
     def _score(self, hyperparams: Hyperparams, fold: Fold, data: TrainingData) -> FoldScore:
         rows = self._train.where(fold.validate.covers()).where("target IS NOT NULL")
@@ -131,13 +131,11 @@ class CrossValidation:
         label, output = (f"({x} - {data.encoder.mean_target}D)" for x in ("target", "prediction"))
         products = [f"avg({a} * {b})" for a, b in combinations_with_replacement((label, output), 2)]
         n_validate, *means = model.predict(rows).selectExpr("count(*)", *products).first()
-        if not n_validate:
-            raise NoLabelsError(f"fold {fold.number} has no labelled row to validate on")
         return FoldScore(fold.number, data.encoder.n_rows, n_validate, *means)
 
     def evaluate(self, candidates: Sequence[Hyperparams]) -> list[Trial]:
         """Fit and score every candidate in every fold, all side by side."""
-        folds = list(zip(self._folds, self._fit_data))
+        folds = list(zip(self.folds, self._fit_data))
         fits = [(candidate, *fold) for candidate in candidates for fold in folds]
         scores = iter(run_concurrently(self._train.sparkSession, lambda f: self._score(*f), fits))
         return [Trial(candidate, tuple(next(scores) for _ in folds)) for candidate in candidates]
@@ -156,25 +154,31 @@ def _untried_neighbour(
     return candidate
 
 
-def search(train: DataFrame, config: RunConfig) -> list[Trial]:
-    """Look for the lowest cross-validated error within ``config.tuning``; return all trials.
+def search(validation: CrossValidation, config: RunConfig) -> list[Trial]:
+    """Look for the lowest error until ``config.tuning``'s budget is spent; return all trials.
 
     A seeded local search: it starts cheap and only ever tries neighbours of the best configuration
     so far, so models grow expensive only while that pays.
     """
     started = time.monotonic()
     tuning, chance = config.tuning, random.Random(config.seed)
-    validation = CrossValidation(train, config)
+    max_trials = min(tuning.max_trials or math.inf, math.prod(map(len, SEARCH_SPACE.values())))
     trials: list[Trial] = []
     planned: list[Hyperparams] = []
     while True:
         centre = planned[trials.index(best_trial(trials))] if trials else FIRST_TRIAL
-        for _ in range(tuning.parallel_trials):
+        for _ in range(min(tuning.parallel_trials, max_trials - len(trials))):
             planned.append(_untried_neighbour(centre, planned, chance))
         for trial in validation.evaluate(planned[len(trials) :]):
             trials.append(best_trial([trial.with_shrinkage(share) for share in SHRINKAGES]))
         elapsed = time.monotonic() - started
         logger.info("%d trials in %.0f s, best %g", len(trials), elapsed, best_trial(trials).cv_mse)
         out_of_time = tuning.budget_seconds is not None and elapsed >= tuning.budget_seconds
-        if out_of_time or settled_trial(trials) not in trials[-tuning.patience :]:
+        if out_of_time or len(trials) == max_trials:
             return trials
+
+
+def tuned_hyperparams(train: DataFrame, config: RunConfig) -> Hyperparams:
+    """The best trial's settings on the folds with labels; the defaults if no fold has any."""
+    validation = CrossValidation(train, config, skip_empty=True)
+    return best_trial(search(validation, config)).hyperparams if validation.folds else Hyperparams()

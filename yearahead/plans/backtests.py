@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from yearahead.config import DEFAULTS, RunConfig
 from yearahead.functions.months import MonthSpan
 from yearahead.models import arima, autoregression, backtest, benchmarks, cross_section
-from yearahead.models.hyperparams import Hyperparams
+from yearahead.models.hyperparams import SMALL_MODEL, Hyperparams
 from yearahead.operators.labels import labels
-from yearahead.plans.inputs import supplier_panel
+from yearahead.plans.inputs import resolved_panel, supplier_panel
 from yearahead.sources.tables import read_table
 
 
@@ -113,7 +113,7 @@ def backtest_trees_against_benchmarks(
     spark: SparkSession,
     data_dir: str,
     config: RunConfig = DEFAULTS,
-    hyperparams: Hyperparams | Mapping | None = Hyperparams(),
+    hyperparams: Hyperparams | Mapping | None = SMALL_MODEL,
 ) -> DataFrame:
     """Score the tree model, simpler models and an ensemble on the same rows, and choose.
 
@@ -122,7 +122,7 @@ def backtest_trees_against_benchmarks(
 
     ``hyperparams=None`` tunes the trees first.
     """
-    results, _ = backtest.against_trees(supplier_panel(spark, data_dir), config, hyperparams)
+    results, _ = backtest.against_trees(resolved_panel(spark, data_dir), config, hyperparams)
     without_trees = F.when(~F.col("model").isin("trees", "ensemble"), F.col("mse"))
     return results.scores().select(
         "model", "n_rows", without_trees.alias("benchmark_mse"), "mse", "chosen"

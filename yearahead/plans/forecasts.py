@@ -14,18 +14,29 @@ from yearahead.models.forecast import (
     Forecast,
     compare_with_refit,
     forecast_returns,
+    train_if_labelled,
     train_model,
     walk_forward,
+    with_prediction,
 )
-from yearahead.models.hyperparams import Hyperparams
+from yearahead.models.hyperparams import SMALL_MODEL, Hyperparams
 from yearahead.models.resumable import ResumableRun
 from yearahead.models.trees import ReturnModel, TrainingData
 from yearahead.operators.features import count_missing, features
+from yearahead.operators.panel import Panel
 from yearahead.operators.prices import Universe
-from yearahead.operators.splits import build_sets
-from yearahead.plans.inputs import price_history, supplier_panel, train_set
-from yearahead.session import output_folder, run_concurrently, side_by_side, small_table
-from yearahead.sources import csv_files
+from yearahead.operators.run_configs import for_each_config
+from yearahead.operators.splits import Sets, build_sets, tagged_sets
+from yearahead.plans.inputs import price_history, resolved_panel, train_set
+from yearahead.plans.prices import WATCHLIST
+from yearahead.session import (
+    materialize,
+    output_folder,
+    run_concurrently,
+    side_by_side,
+    small_table,
+)
+from yearahead.sources import csv_files, sheets
 from yearahead.sources.tables import read_table
 
 # The configurations that are compared on gapped folds, unless the caller lists others.
@@ -50,12 +61,15 @@ def forecast_from_prices(
     One row per ``split`` (test or forecast), ``stock`` and month (``date``), with the
     ``prediction`` and the realised ``target`` where it is known.
 
-    Saves the monthly returns as CSV and the hyperparameters, which are tuned unless given.
+    Saves the hyperparameters, which are tuned unless given, and the monthly returns as CSV; for a
+    list of tickers also with a column each. A second run on the same ``output_dir`` replaces them.
     """
     folder = output_folder(spark, output_dir, "forecast_from_prices")
     panel = price_history(spark, data_dir, config, universe).monthly_panel()
     if save_returns:
         csv_files.write_long_returns(panel.rows(), folder)
+    if save_returns and isinstance(universe, Sequence):
+        csv_files.write_wide_returns(panel.rows(), list(dict.fromkeys(universe)), folder)
     forecast = forecast_returns(panel, config, hyperparams)
     forecast.model.hyperparams.save(spark, folder)
     return forecast.predictions
@@ -68,12 +82,106 @@ def forecast_from_returns(
 
     The rows are those of :func:`forecast_from_prices`.
     """
-    forecast = forecast_returns(supplier_panel(spark, data_dir), config)
+    forecast = forecast_returns(resolved_panel(spark, data_dir), config)
     folder = output_folder(spark, output_dir, "forecast_from_returns")
     forecast.model.hyperparams.save(spark, folder)
     return forecast.predictions
 
 
+def forecast_from_wide_csv(
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    hyperparams: Hyperparams | Mapping | None = None,
+    csv_path: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Forecast from returns with a column per ticker: all return sheets, or the file ``csv_path``.
+
+    The rows are those of :func:`forecast_from_prices`, with the month's return ``target_today`` and
+    ``n_missing`` features. Saves the hyperparameters, which are tuned unless given.
+    """
+    if csv_path is None:
+        lines = sheets.classify_lines(read_table(spark, data_dir, "return_sheets"))
+        panel = Panel.from_returns(materialize(sheets.sheet_returns(sheets.stack_cells(lines))))
+    else:
+        panel = csv_files.read_wide_panel(spark, csv_path)
+    forecast = forecast_returns(panel, config, hyperparams)
+    folder = output_folder(spark, output_dir, "forecast_from_wide_csv")
+    forecast.model.hyperparams.save(spark, folder)
+    n_missing = count_missing(config.features.names).alias("n_missing")
+    scored = forecast.model.predict(forecast.sets.held_out())
+    return scored.select(
+        "split", "stock", "date", "target_today", n_missing, "target", "prediction"
+    )
+
+
+def ticker_list_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    universe: Sequence[str] = WATCHLIST,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Export and forecast a short list of tickers, then reproduce the forecast from the export.
+
+    One row per ``split`` (train, test or forecast), ``stock`` and month (``date``), with
+    ``target_today``, the ``target`` under the panel-wide label rule, the tuned model's
+    ``prediction``, and the ``file_prediction`` of a second fit that knows only the saved files.
+    Both are null without labelled train rows. A second run on ``output_dir`` replaces the files.
+    """
+    tickers, config = list(dict.fromkeys(universe)), replace(config, label_scope="panel")
+    folder = output_folder(spark, output_dir, "ticker_list_forecast")
+    panel = price_history(spark, data_dir, config, tickers).monthly_panel()
+    path = csv_files.write_wide_returns(panel.rows(), tickers, folder)
+
+    def fit(returns: Panel, hyperparams: Hyperparams | None) -> tuple[DataFrame, Hyperparams]:
+        rows = materialize(tagged_sets(returns, config))
+        model = train_if_labelled(Sets.from_tagged(rows).train, config, hyperparams)
+        return with_prediction(rows, model), model.hyperparams if model else Hyperparams()
+
+    direct, chosen = fit(panel, None)
+    chosen.save(spark, folder)
+    from_file, _ = fit(csv_files.read_wide_panel(spark, path), Hyperparams.load(spark, folder))
+    key = ["split", "stock", "date"]
+    both = from_file.selectExpr(*key, "target_today", "prediction AS file_prediction").join(
+        direct.select(*key, "target", "prediction"), key
+    )
+    return both.select(*key, "target_today", "target", "prediction", "file_prediction")
+
+
+def configured_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    hyperparams: Hyperparams = SMALL_MODEL,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run and save a forecast for every valid row of ``run_configs``, each with its own model.
+
+    One row per ``config_id``, ``split`` (test or forecast), ``stock`` and month (``date``), with
+    the model's ``n_train``, the row's ``n_missing`` features, ``target`` and ``prediction``, which
+    is null for a configuration without labelled train rows.
+    """
+    folder = output_folder(spark, output_dir, "configured_forecasts")
+    panel = resolved_panel(spark, data_dir)
+
+    def forecast(config_id: int, config: RunConfig) -> DataFrame:
+        sets = build_sets(panel, config)
+        model = train_if_labelled(sets.train, config, hyperparams)
+        hyperparams.save(spark, f"{folder}/hyperparams_{config_id}")
+        n_train = F.lit(model.encoder.n_rows if model else 0).cast("bigint").alias("n_train")
+        n_missing = count_missing(config.features.names).alias("n_missing")
+        scored = with_prediction(sets.held_out(), model)
+        return scored.select("split", "stock", "date", n_train, n_missing, "target", "prediction")
+
+    schema = (
+        "split string, stock string, date date, n_train bigint, n_missing int, target double,"
+        " prediction double"
+    )
+    configs = read_table(spark, data_dir, "run_configs")
+    return for_each_config(configs, forecast, f"{folder}/forecasts", schema)
+
+
 def resumable_forecast_run(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -93,14 +201,14 @@ def fit_return_model(
     spark: SparkSession,
     data_dir: str,
     config: RunConfig = DEFAULTS,
-    hyperparams: Hyperparams | Mapping | None = Hyperparams(),
+    hyperparams: Hyperparams | Mapping | None = SMALL_MODEL,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fit and save one model for all stocks; returns its fitted value for every training row.
 
     One row per labelled ``stock`` and train month (``date``), with ``target`` and ``fitted``.
 
-    ``hyperparams=None`` tunes them first.
+    ``hyperparams=None`` tunes them first, and an empty mapping means the full-size defaults.
     """
     train = train_set(spark, data_dir, config)
     model = train_model(train, config, hyperparams)
@@ -109,11 +217,29 @@ def fit_return_model(
     return fitted.select("stock", "date", "target", "fitted")
 
 
+def default_model_learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULTS,
+    hyperparams: Hyperparams | Mapping = Hyperparams(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Fit and save the full-size model, and trace its errors to show how many trees pay off.
+
+    One row per ``n_trees``, with the last one's ``n_leaves``, ``n_train`` and ``n_test`` labels,
+    the mean label's errors ``target_var`` and ``baseline_mse``, ``train_mse``, ``test_mse``, and
+    ``best`` where that is lowest.
+    """
+    forecast = forecast_returns(resolved_panel(spark, data_dir), config, hyperparams)
+    forecast.model.save(f"{output_folder(spark, output_dir, 'learning_curve')}/model")
+    return forecast.learning_curve
+
+
 def cv_mse(
     spark: SparkSession,
     data_dir: str,
     config: RunConfig = DEFAULTS,
-    hyperparams: Hyperparams = Hyperparams(),
+    hyperparams: Hyperparams = SMALL_MODEL,
 ) -> DataFrame:
     """One configuration's error in each time-ordered fold, next to a constant forecast's.
 
@@ -140,7 +266,8 @@ def tune_hyperparameters(
     One row per ``trial``, with its ``hyperparams`` as JSON, ``mse_<fold>``, their mean ``cv_mse``
     and ``chosen``.
     """
-    trials = tuning.search(train_set(spark, data_dir, config), config)
+    validation = tuning.CrossValidation(train_set(spark, data_dir, config), config)
+    trials = tuning.search(validation, config)
     best = tuning.best_trial(trials)
     best.hyperparams.save(spark, output_folder(spark, output_dir, "tuning"))
     rows = [
@@ -192,7 +319,7 @@ def score_with_saved_model(
     spark: SparkSession,
     data_dir: str,
     config: RunConfig = DEFAULTS,
-    hyperparams: Hyperparams = Hyperparams(),
+    hyperparams: Hyperparams = SMALL_MODEL,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fit on reported returns, save, load, and forecast both these stocks and the priced ones.
@@ -203,7 +330,7 @@ def score_with_saved_model(
     path = f"{output_folder(spark, output_dir, 'score_with_saved_model')}/model"
 
     def fit_and_save() -> DataFrame:
-        sets = build_sets(supplier_panel(spark, data_dir), config)
+        sets = build_sets(resolved_panel(spark, data_dir), config)
         train_model(sets.train, config, hyperparams).save(path)
         return sets.forecast.withColumn("source", F.lit("returns"))
 
@@ -224,14 +351,14 @@ def refit_on_train_and_test(
     spark: SparkSession,
     data_dir: str,
     config: RunConfig = DEFAULTS,
-    hyperparams: Hyperparams = Hyperparams(),
+    hyperparams: Hyperparams = SMALL_MODEL,
 ) -> DataFrame:
     """Forecast after also learning from the test rows, next to the train-only forecast.
 
     One row per ``stock``, with the last month (``date``), its labels in ``n_train`` and ``n_test``,
     ``mu_train_only`` and ``mu_forecast``.
     """
-    sets = build_sets(supplier_panel(spark, data_dir), config)
+    sets = build_sets(resolved_panel(spark, data_dir), config)
     return compare_with_refit(sets, config, hyperparams)
 
 
@@ -239,7 +366,7 @@ def walk_forward_forecast(
     spark: SparkSession,
     data_dir: str,
     config: RunConfig = DEFAULTS,
-    hyperparams: Hyperparams = Hyperparams(),
+    hyperparams: Hyperparams = SMALL_MODEL,
     years: Sequence[int] = (2021, 2022, 2023),
 ) -> DataFrame:
     """Backtest the model over several years, refitting it each January.
@@ -247,21 +374,21 @@ def walk_forward_forecast(
     One row per ``stock`` and month (``date``) of each ``test_year``, with the model's ``n_train``,
     ``target`` and ``prediction``.
     """
-    return walk_forward(supplier_panel(spark, data_dir), config, hyperparams, years)
+    return walk_forward(resolved_panel(spark, data_dir), config, hyperparams, years)
 
 
 def feature_importance(
     spark: SparkSession,
     data_dir: str,
     config: RunConfig = DEFAULTS,
-    hyperparams: Hyperparams = Hyperparams(),
+    hyperparams: Hyperparams = SMALL_MODEL,
 ) -> DataFrame:
     """How much the model's error in the test months depends on each input.
 
     One row per ``feature``, the ticker included, with ``n_rows``, ``base_mse``, ``shuffled_mse``,
     their difference ``importance`` and its ``place``.
     """
-    forecast = forecast_returns(supplier_panel(spark, data_dir), config, hyperparams)
+    forecast = forecast_returns(resolved_panel(spark, data_dir), config, hyperparams)
     return selection.permutation_importance(forecast.model, forecast.sets.test, config.seed)
 
 
@@ -269,13 +396,13 @@ def stable_feature_forecast(
     spark: SparkSession,
     data_dir: str,
     config: RunConfig = DEFAULTS,
-    hyperparams: Hyperparams = Hyperparams(),
+    hyperparams: Hyperparams = SMALL_MODEL,
 ) -> DataFrame:
     """Forecast from the ticker and only the features whose link to the label is stable.
 
     The rows are those of :func:`forecast_from_prices`, with the list ``features_used``.
     """
-    sets = build_sets(supplier_panel(spark, data_dir), config)
+    sets = build_sets(resolved_panel(spark, data_dir), config)
     names = selection.stable_features(sets.train, config)
     model = TrainingData(sets.train, names).fit(hyperparams, config.seed)
     used = F.lit(",".join(names)).alias("features_used")
@@ -287,7 +414,7 @@ def per_portfolio_forecasts(
     spark: SparkSession,
     data_dir: str,
     config: RunConfig = DEFAULTS,
-    hyperparams: Hyperparams = Hyperparams(min_leaf_rows=5),
+    hyperparams: Hyperparams = replace(SMALL_MODEL, n_trees=4, max_depth=2, min_leaf_rows=5),
 ) -> DataFrame:
     """A model of its own for every portfolio, trained under the panel-wide label rule.
 
@@ -295,5 +422,5 @@ def per_portfolio_forecasts(
     ``target_var`` and ``train_mse``.
     """
     members = read_table(spark, data_dir, "portfolio_members")
-    panel = supplier_panel(spark, data_dir)
+    panel = resolved_panel(spark, data_dir)
     return per_portfolio.forecast_portfolios(members, panel, config, hyperparams)

@@ -1,7 +1,9 @@
 """Streaming jobs that catch up with the input tables and return the table they maintain.
 
-Called again with the same ``output_dir``, a job resumes from its checkpoint. To follow a live
-folder instead, combine ``open_feed`` and ``follow`` from :mod:`yearahead.streaming.feeds`.
+By default they ``replay`` a copy of the tables in order of arrival; with that off, they read the
+tables' files in place. Called again with the same ``output_dir``, and only then, a job resumes
+from its checkpoint. To follow a live folder indefinitely, combine ``open_feed`` and ``follow``
+from :mod:`yearahead.streaming.feeds`.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearahead.config import DEFAULTS, RunConfig
 from yearahead.models.forecast import train_model
-from yearahead.models.hyperparams import Hyperparams
+from yearahead.models.hyperparams import SMALL_MODEL, Hyperparams
 from yearahead.models.trees import ReturnModel
 from yearahead.plans.inputs import train_set
 from yearahead.session import job_folder
@@ -33,6 +35,7 @@ def stream_monthly_returns(
     config: RunConfig = DEFAULTS,
     output_dir: str | None = None,
     batches: int = BATCHES,
+    replay: bool = True,
 ) -> DataFrame:
     """Keep monthly returns current from price bars with repeats, revisions and latecomers.
 
@@ -41,7 +44,7 @@ def stream_monthly_returns(
     run_dir = job_folder(spark, output_dir, "stream_monthly_returns")
     listed = filesystem.describe(spark, table_path(data_dir, "universe"))
     settings = {"start": config.data_start, "universe": listed}
-    backfill = Backfill(spark, data_dir, ["price_bars"], run_dir, batches, settings)
+    backfill = Backfill(spark, data_dir, ["price_bars"], run_dir, batches, replay, settings)
     universe = read_table(spark, data_dir, "universe")
     store = ReturnStore(spark, backfill.folder, universe, config.data_start)
     backfill.run(store.apply)
@@ -54,13 +57,16 @@ def stream_forecast_features(
     config: RunConfig = DEFAULTS,
     output_dir: str | None = None,
     batches: int = BATCHES,
+    replay: bool = True,
 ) -> DataFrame:
     """Keep each stock's latest feature row ready for scoring as return reports come in.
 
     One row per ``stock``, with its latest reported month (``date``) and a column per feature.
     """
     run_dir = job_folder(spark, output_dir, "stream_forecast_features")
-    backfill = Backfill(spark, data_dir, ["stock_returns"], run_dir, batches, asdict(config))
+    backfill = Backfill(
+        spark, data_dir, ["stock_returns"], run_dir, batches, replay, asdict(config)
+    )
     store = LatestFeatureStore(spark, backfill.folder, config.features)
     backfill.run(store.apply)
     return store.read()
@@ -72,13 +78,16 @@ def stream_matured_labels(
     config: RunConfig = DEFAULTS,
     output_dir: str | None = None,
     batches: int = BATCHES,
+    replay: bool = True,
 ) -> DataFrame:
     """Publish each label once its last return arrives, and correct it on restatement.
 
     One row per ``stock`` and labelled month (``date``), with ``target`` and ``known_at``.
     """
     run_dir = job_folder(spark, output_dir, "stream_matured_labels")
-    backfill = Backfill(spark, data_dir, ["stock_returns"], run_dir, batches, asdict(config))
+    backfill = Backfill(
+        spark, data_dir, ["stock_returns"], run_dir, batches, replay, asdict(config)
+    )
     store = LabelStore(spark, backfill.folder, config.horizon)
     backfill.run(store.apply)
     return store.read()
@@ -90,6 +99,7 @@ def stream_forecast_errors(
     config: RunConfig = DEFAULTS,
     output_dir: str | None = None,
     batches: int = BATCHES,
+    replay: bool = True,
 ) -> DataFrame:
     """Match streaming forecasts with the returns that arrive up to a year later.
 
@@ -98,7 +108,7 @@ def stream_forecast_errors(
     """
     run_dir = job_folder(spark, output_dir, "stream_forecast_errors")
     tables = ["stock_returns", "outside_forecasts"]
-    backfill = Backfill(spark, data_dir, tables, run_dir, batches, asdict(config))
+    backfill = Backfill(spark, data_dir, tables, run_dir, batches, replay, asdict(config))
     store = ForecastErrorStore(spark, backfill.folder, config.horizon)
     backfill.run(store.apply)
     return store.read()
@@ -110,7 +120,8 @@ def stream_expected_returns(
     config: RunConfig = DEFAULTS,
     output_dir: str | None = None,
     batches: int = BATCHES,
-    hyperparams: Hyperparams = Hyperparams(),
+    replay: bool = True,
+    hyperparams: Hyperparams = SMALL_MODEL,
 ) -> DataFrame:
     """Fit and save a model once, then renew a stock's forecast whenever its returns change.
 
@@ -119,7 +130,7 @@ def stream_expected_returns(
     """
     run_dir = job_folder(spark, output_dir, "stream_expected_returns")
     settings = {"config": asdict(config), "hyperparams": asdict(hyperparams)}
-    backfill = Backfill(spark, data_dir, ["stock_returns"], run_dir, batches, settings)
+    backfill = Backfill(spark, data_dir, ["stock_returns"], run_dir, batches, replay, settings)
 
     def fit_and_save(path: str) -> None:
         train_model(train_set(spark, data_dir, config), config, hyperparams).save(path)
@@ -131,7 +142,11 @@ def stream_expected_returns(
 
 
 def stream_feed_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    replay: bool = True,
 ) -> DataFrame:
     """Watch the price feed per day: its volume, late and unusable bars, and stocks heard from.
 
@@ -139,7 +154,7 @@ def stream_feed_monitor(
     and ``approx_stocks``.
     """
     run_dir = job_folder(spark, output_dir, "stream_feed_monitor")
-    backfill = Backfill(spark, data_dir, ["price_bars"], run_dir, batches)
+    backfill = Backfill(spark, data_dir, ["price_bars"], run_dir, batches, replay)
     table = monitor.daily_table(spark, backfill.folder)
     backfill.run(table.upsert, monitor.daily_totals)
     return table.read()

@@ -104,11 +104,6 @@ class PortfolioLabels:
             .select(*HOLDING, _month_at_place(self._months), F.expr("series[place] AS target"))
         )
 
-    def sizes(self) -> DataFrame:
-        """``(portfolio_id, n_labels)``: how many rows each portfolio has in :meth:`complete`."""
-        n_labels = F.col("n_members") * (len(self._months) - F.size("blocked"))
-        return self._shared_gaps.select("portfolio_id", n_labels.alias("n_labels"))
-
     def blockers(self, horizon: int) -> DataFrame:
         """Per member, how many months it leaves unlabelled, and in how many it alone does.
 

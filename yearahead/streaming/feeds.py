@@ -88,11 +88,12 @@ def follow(
 
 
 class Backfill:
-    """Stored tables replayed as one stream of about ``batches`` batches.
+    """Stored tables as one stream of about ``batches`` batches.
 
-    A table with enough files is read where it lies, and a later run picks up the files added
-    since. One with fewer is cut into files by arrival time first. ``folder`` is the place for the
-    stream's results; other ``settings`` or a replaced small table lead to another one.
+    With ``replay``, a copy of each table is cut into files by arrival time, so the stream sees the
+    records as they once came in; a changed table is replayed from the start. Without, the table's
+    own files are read where they lie, and a later run picks up those added since. ``folder`` is the
+    place for the stream's results; other ``settings`` lead to another one.
     """
 
     def __init__(
@@ -102,28 +103,28 @@ class Backfill:
         tables: Sequence[str],
         run_dir: str,
         batches: int,
+        replay: bool,
         settings: Mapping | None = None,
     ) -> None:
-        self._spark, self._batches = spark, batches
+        self._spark, self._batches, self._replay = spark, batches, replay
         self._paths = {name: table_path(data_dir, name) for name in tables}
-        self._to_cut = {
-            name: filesystem.describe(spark, path)
-            for name, path in self._paths.items()
-            if filesystem.count_data_files(spark, path) < max(batches, 2)
-        }
-        identity = {"sources": self._paths | self._to_cut, "settings": settings}
-        self.stages = Stages(spark, run_dir, identity)
+        sources = [
+            filesystem.describe(spark, path) if replay else path for path in self._paths.values()
+        ]
+        self.stages = Stages(spark, run_dir, {"sources": sources, "settings": settings})
         self.folder = self.stages.folder
 
     def _open(self, name: str) -> DataFrame:
         path = self._paths[name]
-        if name in self._to_cut:
+        if self._replay:
             n_files = self._batches * task_count(self._spark)
             table = self._spark.read.schema(SCHEMAS[name]).parquet(path)
             deliveries = table.repartitionByRange(n_files, ARRIVAL_TIMES[name])
             path = self.stages.once(name, deliveries.write.parquet)
         files_per_batch = math.ceil(filesystem.count_data_files(self._spark, path) / self._batches)
-        return open_feed(self._spark, path, name, files_per_batch)
+        # As a pattern, the path may also name a single file.
+        pattern = f"{filesystem.literal_glob(path[:-1])}[{path[-1]}]"
+        return open_feed(self._spark, pattern, name, max(files_per_batch, 1))
 
     def run(
         self,
