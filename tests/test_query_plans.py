@@ -6,13 +6,14 @@ import re
 
 import pytest
 
+from yearahead import session as sessions
 from yearahead.config import DEFAULTS
+from yearahead.operators import joins
 from yearahead.operators.features import with_features
 from yearahead.operators.labels import with_target
-from yearahead.operators.prices import select_downloads
-from yearahead.plans import backtests, features, portfolios, prices
+from yearahead.plans import backtests, features, portfolios, prices, refreshes, returns
 from yearahead.portfolio.members import holdings, stored_series
-from yearahead.sources.sheets import classify_lines
+from yearahead.sources.tables import table_path
 
 
 def plan_of(rows, mode: str = "simple") -> str:
@@ -56,9 +57,35 @@ def large_scale(spark):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     return session
 
 
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """The DataFrames that jobs materialize on their way."""
+    frame, seen = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: seen.append(rows) or checkpoint(rows))
+    return seen
+
+
+def scans_of(table: str, frames) -> list[str]:
+    final = (plan_of(rows, "formatted").split("\n\n") for rows in frames)
+    return [node for nodes in final for node in nodes if "ReadSchema" in node and table in node]
+
+
+def test_every_scan_of_the_wide_export_carries_its_ticker_filter(spark, tiny_dir, steps):
+    prices.monthly_returns_wide_csv(spark, tiny_dir)
+    scans = scans_of("adj_close", steps)
+    assert scans and all("In(stock, [" in scan for scan in scans)
+
+
+def test_a_portfolio_job_reads_the_reports_once(spark, tiny_dir, steps):
+    result = portfolios.tangent_portfolio(spark, tiny_dir)
+    assert sum(bool(scans_of("reported_at", [rows])) for rows in [*steps, result]) == 1
+
+
 def skewed_rows(session):
     """Rows of which nine in ten share one ``key``."""
     return session.range(20_000, numPartitions=8).selectExpr("id", "IF(id % 10 > 0, 0, id) AS key")
@@ -76,14 +103,62 @@ def test_a_stock_that_most_portfolios_hold_is_split_across_tasks(large_scale):
     assert_hot_key_is_split(holdings(members, stored_series(returns, "ret")))
 
 
-def test_a_stock_with_most_bars_is_split_across_tasks(large_scale):
-    rows = skewed_rows(large_scale)
-    bars = rows.selectExpr("string(key) AS stock", "timestamp_seconds(1.6e9 + id) AS ts")
-    universe = rows.selectExpr("string(id) AS stock")
-    assert_hot_key_is_split(select_downloads(bars, universe, DEFAULTS.data_start))
+def shuffle_sizes(node) -> list[list[int]]:
+    """The bytes per task of each shuffle below a node of an executed plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffle_sizes(node.executedPlan())
+    if not node.nodeName().endswith("QueryStage"):
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return [sizes for child in children for sizes in shuffle_sizes(child)]
+    ran = node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined()
+    own = [list(node.mapStats().get().bytesByPartitionId())] if ran else []
+    return own + shuffle_sizes(node.plan())
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory):
+    """Tables in which nine in ten bars are of one stock, and nine in ten lines of one sheet."""
+    folder, rows = str(tmp_path_factory.mktemp("skewed")), skewed_rows(spark)
+    tables = {
+        "price_bars": """id AS bar_id; string(key % 500) AS stock; 'UTC' AS tz;
+            sin(id) AS adj_close;
+            timestamp_seconds(1600000000 + id) AS ts; timestamp_seconds(id) AS fetched_at""",
+        "universe": "string(key % 500) AS stock",
+        "return_sheets": """key % 500 AS sheet_id; int(id) AS line_no;
+            '2020-01-01,' || sin(id) AS line_text""",
+    }
+    for name, columns in tables.items():
+        rows.selectExpr(*columns.split(";")).write.parquet(table_path(folder, name))
+    return folder
 
 
-def test_a_sheet_with_most_lines_is_split_across_tasks(large_scale):
-    rows = skewed_rows(large_scale)
-    lines = rows.selectExpr("key AS sheet_id", "int(id) AS line_no", "string(id) AS line_text")
-    assert_hot_key_is_split(classify_lines(lines))
+@pytest.mark.parametrize(
+    "job",
+    [
+        prices.price_scan,
+        prices.bar_returns,
+        prices.monthly_returns,
+        refreshes.monthly_returns_refresh,
+        returns.return_sheet_audit,
+    ],
+)
+def test_no_shuffle_of_a_job_gathers_the_hot_key(large_scale, skewed_dir, steps, monkeypatch, job):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 1)
+    monkeypatch.setattr(sessions, "MAX_BROADCAST_ROWS", 0)
+    result = job(large_scale, skewed_dir)
+    result.collect()
+    plans = (rows._jdf.queryExecution().executedPlan() for rows in [*steps, result])
+    large = [sizes for plan in plans for sizes in shuffle_sizes(plan) if sum(sizes) > 100_000]
+    assert large and all(max(sizes) < 0.55 * sum(sizes) for sizes in large)
+
+
+@pytest.mark.parametrize("n_broadcast", [1, 10_000])
+def test_a_lookup_equals_a_left_join_and_stays_even(large_scale, monkeypatch, n_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", n_broadcast)
+    rows = skewed_rows(large_scale).selectExpr("id", "nullif(key, 10) AS key")
+    counts = rows.groupBy("key").count().where("key IS NULL OR key != 20")
+    found = joins.lookup(rows, counts, "key", weight="count", spread="id")
+    known = dict(counts.collect())
+    assert sorted(found.collect()) == [(*row, known.get(row.key)) for row in rows.collect()]
+    sizes = shuffle_sizes(found._jdf.queryExecution().executedPlan())
+    assert all(max(task_bytes) < 0.2 * sum(task_bytes) for task_bytes in sizes)
