@@ -12,13 +12,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearahead.llm.frames import bounded_sample, let, lookup, unwrap, wrap
+from yearahead.llm.frames import bounded_sample, let, unwrap, wrap
+from yearahead.operators.joins import lookup
 from yearahead.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
-# A suffix's block rate starts from the overall one, weighted as this many URLs.
+# A suffix's block rate starts from the overall one, weighted as this many URLs. A suffix with
+# fewer counts as unseen, or its rate would give the training URLs' own labels away.
 _PRIOR_URLS = 20
 _TRAINING_ROWS_PER_TASK = 25_000
 
@@ -46,7 +48,7 @@ def path_of(url: Column) -> Column:
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """``name`` and ``verdict`` of the longest rule that fits, the earliest among equals, or null."""
+    """``name`` and ``verdict`` of the longest rule that fits, the first of equals; else null."""
     cases = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
@@ -154,6 +156,7 @@ def train_url_model(
         .unpivot("blocked", list(keys), "kind", "key")
         .groupBy("kind", "key")
         .agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked"))
+        .where(F.col("n_urls") >= _PRIOR_URLS)
     )
     model = UrlModel(suffixes, block_rate)
     if block_rate in (0.0, 1.0):
@@ -168,7 +171,7 @@ def train_url_model(
 
 
 def with_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``host``, ``path``, and the ``rule`` that fits with its ``verdict``, both null if none."""
+    """Add ``host``, ``path``, and the ``rule`` that fits with its ``verdict``, or two nulls."""
     url = F.col("url").cast("string")
     rows = wrap(pages, host=host_of(url), path=path_of(url))
     rows = rows.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
@@ -186,4 +189,5 @@ def judge_urls(
     Other columns pass through, except those named like the added.
     """
     learnt = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
-    return with_rules(model.score(pages), rules).withColumn("verdict", F.coalesce("verdict", learnt))
+    ruled = with_rules(model.score(pages), rules)
+    return ruled.withColumn("verdict", F.coalesce("verdict", learnt))
