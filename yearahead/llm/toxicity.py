@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,44 +36,58 @@ from yearahead.session import materialize
 THRESHOLD = 0.7
 
 _STEM_LENGTHS = (4, 5, 7)
+_MAX_TERM_LENGTH = 64
+
+# A text is described by its length, its strongest words, and how many words a page reach each of
+# these levels of precision. Words below the noise level are passed over.
 _N_STRONGEST = 3
+_WORDS_PER_PAGE = 200
+_NOISE_LEVEL = 0.1
 _PRECISION_LEVELS = (0.35, 0.6, 0.8, 0.95)
 _N_FEATURES = 1 + _N_STRONGEST + len(_PRECISION_LEVELS)
-# A term's precision starts from the overall share of toxic examples, weighted as this many.
-_PRIOR_EXAMPLES = 3.0
+
+# A term's precision starts from the overall share of toxic examples, weighted as this many uses.
+_PRIOR_USES = 5.0
 _RIDGE = 0.1
 
 
-def _terms(points: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> tuple:
-    """Per word in the texts, its text and its number; per kind of term, that of each number."""
-    words, word_offsets = runs(points, offsets, symbols.take(points, mode="clip") != BOUNDARY)
-    words = words.dictionary_encode()
-    spelt = as_texts(*flatten(words.dictionary, np.uint32))
-    stems = (pc.utf8_slice_codeunits(spelt, 0, length) for length in _STEM_LENGTHS)
-    marked = [
-        pc.if_else(pc.equal(stem, spelt), None, pc.binary_join_element_wise(stem, "", "*"))
-        for stem in stems
-    ]
-    return owners(word_offsets), words.indices.to_numpy(), [spelt, *marked]
+class _Uses(NamedTuple):
+    """Which ``text`` uses which ``word`` how many ``times``, and each word's ``terms`` by kind."""
+
+    text: np.ndarray
+    word: np.ndarray
+    times: np.ndarray
+    terms: list[pa.Array]
+
+    @classmethod
+    def of(cls, points: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> _Uses:
+        words, word_offsets = runs(points, offsets, symbols.take(points, mode="clip") != BOUNDARY)
+        words = words.dictionary_encode()
+        terms = [as_texts(*flatten(words.dictionary, np.uint32))]
+        for length in _STEM_LENGTHS:
+            stems = pc.utf8_slice_codeunits(terms[0], 0, length)
+            marked = pc.binary_join_element_wise(stems, "", "*")
+            terms.append(pc.if_else(pc.equal(stems, terms[0]), None, marked))
+        pairs = owners(word_offsets) << 32 | words.indices.to_numpy()
+        pairs, times = np.unique(pairs, return_counts=True)
+        return cls(pairs >> 32, pairs & 2**32 - 1, times, terms)
 
 
 def _count_terms(examples: DataFrame) -> DataFrame:
-    """In how many toxic and clean examples each term occurs."""
+    """Each term's uses in toxic and in clean examples. An example counts each of its words once."""
     symbols = symbol_table()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(batch["restored"], PORTION_BYTES):
-                text, word, kinds = _terms(*code_points(batch["restored"][rows]), symbols)
-                toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)
-                for terms in (kind.dictionary_encode("encode") for kind in kinds):
-                    n_terms = len(terms.dictionary)
-                    uses = np.sort(text * n_terms + terms.indices.to_numpy()[word])
-                    user, term = np.divmod(uses[np.diff(uses, prepend=-1) != 0], max(n_terms, 1))
-                    n_toxic = np.bincount(term[toxic[user]], minlength=n_terms)
-                    n_clean = np.bincount(term[~toxic[user]], minlength=n_terms)
-                    counts = {"term": terms.dictionary, "n_toxic": n_toxic, "n_clean": n_clean}
-                    yield pa.record_batch(counts).drop_null()
+                uses = _Uses.of(*code_points(batch["restored"][rows]), symbols)
+                toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[uses.text]
+                counts = {
+                    name: np.bincount(uses.word[chosen], minlength=len(uses.terms[0]))
+                    for name, chosen in (("n_toxic", toxic), ("n_clean", ~toxic))
+                }
+                for terms in uses.terms:
+                    yield pa.record_batch({"term": terms} | counts).drop_null()
 
     partial = examples.mapInArrow(count, "term string, n_toxic long, n_clean long")
     return partial.groupBy("term").agg(*(F.sum(n).alias(n) for n in ("n_toxic", "n_clean")))
@@ -80,11 +95,28 @@ def _count_terms(examples: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``terms`` with their ``n_toxic`` and ``n_clean`` examples; a stem ends in ``*``."""
+    """``terms`` with their ``n_toxic`` and ``n_clean`` uses; a stem ends in ``*``."""
 
     terms: pa.Table
     toxic_share: float
 
+    def _precision(self, uses: _Uses, toxic: np.ndarray | None) -> np.ndarray:
+        """Per use, how far the word's most telling term is from chance towards certainty."""
+        best = np.full(len(uses.word), self.toxic_share)
+        for terms in uses.terms:
+            entry = pc.index_in(terms, self.terms["term"]).fill_null(-1).to_numpy()[uses.word]
+            hit = np.flatnonzero(entry >= 0)
+            text, entry = uses.text[hit], entry[hit]
+            n_toxic = self.terms["n_toxic"].to_numpy()[entry]
+            n_uses = self.terms["n_clean"].to_numpy()[entry] + n_toxic
+            if toxic is not None:
+                pairs = text << 32 | entry
+                _, pair, own = np.unique(pairs, return_inverse=True, return_counts=True)
+                n_toxic, n_uses = n_toxic - own[pair] * toxic[text], n_uses - own[pair]
+            share = (n_toxic + _PRIOR_USES * self.toxic_share) / (n_uses + _PRIOR_USES)
+            best[hit] = np.maximum(best[hit], share)
+        return (best - self.toxic_share) / max(1 - self.toxic_share, 1e-9)
+
     def features(
         self,
         points: np.ndarray,
@@ -93,35 +125,21 @@ class Lexicon:
         toxic: np.ndarray | None = None,
     ) -> np.ndarray:
         """A row per text. Given their labels, the texts' own part in the counts is taken out."""
-        text, word, kinds = _terms(points, offsets, symbols)
-        n_texts, precision = len(offsets) - 1, np.zeros(len(word))
-        for kind in kinds:
-            entry = pc.index_in(kind, self.terms["term"]).fill_null(-1).to_numpy()[word]
-            hit = np.flatnonzero(entry >= 0)
-            n_toxic, n_clean = (self.terms[n].to_numpy()[entry[hit]] for n in ("n_toxic", "n_clean"))
-            if toxic is not None:
-                n_toxic, n_clean = n_toxic - toxic[text[hit]], n_clean - ~toxic[text[hit]]
-            share = (n_toxic + _PRIOR_EXAMPLES * self.toxic_share) / (
-                n_toxic + n_clean + _PRIOR_EXAMPLES
-            )
-            above_chance = (share - self.toxic_share) / max(1 - self.toxic_share, 1e-9)
-            precision[hit] = np.maximum(precision[hit], above_chance)
-
-        hit = np.flatnonzero(precision > 0.1)
-        hit = hit[np.lexsort((word[hit], -precision[hit], text[hit]))]
-        first_use = (np.diff(word[hit], prepend=-1) != 0) | (np.diff(text[hit], prepend=-1) != 0)
-        distinct = hit[first_use]
-        rank = np.arange(len(distinct)) - np.searchsorted(text[distinct], text[distinct])
-        strongest = np.zeros((n_texts, _N_STRONGEST))
-        top = rank < _N_STRONGEST
-        strongest[text[distinct[top]], rank[top]] = -np.log1p(-precision[distinct[top]])
-
-        n_words = np.bincount(text, minlength=n_texts) + 20
+        uses, n_texts = _Uses.of(points, offsets, symbols), len(offsets) - 1
+        precision = self._precision(uses, toxic)
+        hit = np.flatnonzero(precision > _NOISE_LEVEL)
+        hit = hit[np.lexsort((-precision[hit], uses.text[hit]))]
+        text, times, precision = uses.text[hit], uses.times[hit], precision[hit]
+
+        rank = np.arange(len(text)) - np.searchsorted(text, text)
+        strongest, top = np.zeros((n_texts, _N_STRONGEST)), rank < _N_STRONGEST
+        strongest[text[top], rank[top]] = -np.log1p(-precision[top])
+        pages = 0.1 + np.bincount(uses.text, uses.times, n_texts) / _WORDS_PER_PAGE
         densities = [
-            np.log1p(200 * np.bincount(text[hit], precision[hit] >= level, n_texts) / n_words)
+            np.log1p(np.bincount(text, times * (precision >= level), n_texts) / pages)
             for level in _PRECISION_LEVELS
         ]
-        return np.column_stack([np.log(n_words / 300), strongest, *densities])
+        return np.column_stack([np.log(pages), strongest, *densities])
 
 
 def _probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -167,7 +185,7 @@ def _examples(docs: DataFrame, labels: DataFrame, spelling: CharacterModel, n: i
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 100_000
 ) -> ToxicityModel:
-    """Learn spelling from all ``(doc_id, text)`` rows, and toxicity from ``(doc_id, toxic)`` labels.
+    """Learn spelling from all ``(doc_id, text)`` rows, and toxicity from ``(doc_id, toxic)``.
 
     The classifier is fitted on at most ``max_examples`` labelled documents, and its lexicon has at
     most ``max_terms`` entries. Labels that are null or lack a document are ignored, and a document
@@ -176,9 +194,10 @@ def train_toxicity_model(
     spelling, symbols = train_character_model(docs), symbol_table()
     examples = _examples(docs, labels, spelling, max_examples)
     share = examples.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    n_toxic, n_examples = F.col("n_toxic"), F.col("n_toxic") + F.col("n_clean")
-    lift = (n_toxic - share * n_examples) / (n_examples + _PRIOR_EXAMPLES)
-    telling = _count_terms(examples).where((lift > 0.05) & (F.length("term") <= 64))
+    n_toxic, n_uses = F.col("n_toxic"), F.col("n_toxic") + F.col("n_clean")
+    lift = (n_toxic - share * n_uses) / (n_uses + _PRIOR_USES)
+    words = _count_terms(examples).where(F.length("term") <= _MAX_TERM_LENGTH)
+    telling = words.where(lift > (1 - share) * _NOISE_LEVEL / 2)
     terms = telling.orderBy(lift.desc(), "term").limit(max_terms).toArrow().combine_chunks()
     lexicon = per_worker(docs.sparkSession, Lexicon, terms, share)
 
