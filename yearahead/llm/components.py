@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearahead.llm.arrays import scramble
-from yearahead.llm.frames import lookup
+from yearahead.operators.joins import lookup
 from yearahead.session import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -62,7 +62,7 @@ def _roots(links: DataFrame, links_per_task: int, level: int = 0) -> DataFrame:
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """``id`` and ``component``, the smallest id reachable, of all ends of ``(left, right)`` links."""
+    """``id`` and ``component``, the smallest id reachable, of the ends of ``left, right`` links."""
     roots = _roots(links.select("left", "right"), links_per_task)
     smallest = roots.groupBy("root").agg(F.min("id").alias("component"), F.count("*").alias("n"))
     return lookup(roots, smallest, "root", weight="n", spread="id").select("id", "component")

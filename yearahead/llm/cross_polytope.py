@@ -56,7 +56,8 @@ class CrossPolytopes:
                 best = sums.argmax(axis=1, keepdims=True)
             else:
                 best = np.argsort(-sums, axis=1, kind="stable")[:, :n_probes]
-            codes = np.take_along_axis(codes, best // n_vertices, 1) * n_vertices + best % n_vertices
+            earlier, vertex = np.divmod(best, n_vertices)
+            codes = np.take_along_axis(codes, earlier, 1) * n_vertices + vertex
             scores = np.take_along_axis(sums, best, 1)
         return codes * self.n_tables + table
 

@@ -48,7 +48,7 @@ LEET = {
 # Of those, the ones that are ordinary punctuation unless a letter or digit follows.
 PUNCTUATION = "+!|"
 # What is put between the letters of a word to hide it, invisible characters included.
-SPACERS = " .-_*,~/­​‌‍"
+SPACERS = " .-_*,~/\xad\u200b\u200c\u200d"
 
 # The channel: minus the log probability of each reading.
 _AS_LETTER, _AS_SIGN = 1.0, 4.0
@@ -131,7 +131,7 @@ class Decoder:
         return self._is_leet.take(points, mode="clip") | inner | repeated
 
     def _lattice(self, points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per character four readings (itself, two letters, nothing) and their costs, or infinity."""
+        """Per character four readings (itself, two letters, nothing), with a cost if possible."""
         chunk, known = owners(bounds), np.minimum(points, 0xFFFF)
         continues = np.append(False, chunk[1:] == chunk[:-1])
 

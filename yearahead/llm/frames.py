@@ -8,11 +8,8 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearahead.session import materialize
-
 Built = TypeVar("Built")
 
-BROADCAST_KEYS = 20_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -46,35 +43,6 @@ def bounded_sample(rows: DataFrame, max_rows: int, *keys: str | Column) -> DataF
     return rows.where(draw < share).orderBy(draw).limit(max_rows)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str) -> DataFrame:
-    """Left-join a table of fixed-width rows, one per ``key``, however uneven the keys of ``rows``.
-
-    The ``BROADCAST_KEYS`` keys of greatest ``weight`` are broadcast. If there are more, the others
-    are joined by a shuffle, in which rows that are already served go wherever their ``spread``
-    column hashes to. A null key matches a null key.
-    """
-    table = materialize(table)
-    values = [name for name in table.columns if name != key]
-
-    def entries(source: DataFrame, name: str) -> DataFrame:
-        return source.select(F.col(key).alias("_key"), F.struct(*values).alias(name))
-
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
-    if table.count() <= BROADCAST_KEYS:
-        found = rows.join(F.broadcast(entries(table, "_found")), same_key, "left")
-        return found.select(*rows.columns, "_found.*")
-
-    heavy = entries(table.orderBy(F.desc(weight), key).limit(BROADCAST_KEYS), "_heavy")
-    route = F.when(F.col("_heavy").isNull(), F.xxhash64(key)).otherwise(F.xxhash64(spread))
-    return (
-        rows.join(F.broadcast(heavy), same_key, "left")
-        .drop("_key")
-        .join(entries(table, "_light"), same_key & (route == F.xxhash64("_key")), "left")
-        .withColumn("_found", F.coalesce("_heavy", "_light"))
-        .select(*rows.columns, "_found.*")
-    )
-
-
 def per_worker(spark: SparkSession, build: Callable[..., Built], *inputs) -> Callable[[], Built]:
     """A getter for tasks: each Python worker calls ``build`` once, on broadcast plain data."""
     shared = spark.sparkContext.broadcast({"inputs": inputs})

@@ -66,7 +66,8 @@ def shard_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_shards: int = 24
 ) -> DataFrame:
     """Shuffle the documents into shards of equal row counts, and list what the files hold."""
-    sharded = sharding.shuffle_into_shards(read_corpus_table(spark, data_dir, "documents"), n_shards)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sharded = sharding.shuffle_into_shards(docs, n_shards)
     return sharding.write_shards(sharded, job_folder(spark, output_dir, "shards")).select(
         "doc_id",
         sharding.record_bytes().alias("size"),
@@ -97,15 +98,15 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, keeping a third of the labels back for evaluation."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(spark, model).alias("score"))
+    score = toxicity(spark, train_toxicity_model(docs, labels.where(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
-    """Group the documents whose five-word shingles overlap this much, and keep one of each group."""
+    """Group the documents whose five-word shingles overlap this much; keep one of each group."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return near_duplicate_groups(docs, Similarity(threshold))
 

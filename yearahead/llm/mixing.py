@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearahead.llm.frames import WORD, lookup, uniform, unwrap, wrap
+from yearahead.llm.frames import WORD, uniform, unwrap, wrap
+from yearahead.operators.joins import lookup
 from yearahead.operators.ranking import with_position
 from yearahead.session import materialize
 

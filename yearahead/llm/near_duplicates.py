@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from yearahead.llm.arrays import as_binary, as_lists, flatten, offsets_of, portions, ranges
 from yearahead.llm.components import connected_components
-from yearahead.llm.frames import lookup, unwrap, wrap
+from yearahead.llm.frames import unwrap, wrap
 from yearahead.llm.shingles import (
     PORTION_BYTES,
     band_keys,
@@ -36,6 +36,7 @@ from yearahead.llm.shingles import (
     shingle_sets,
     super_minhash,
 )
+from yearahead.operators.joins import lookup
 from yearahead.session import broadcast_if_small, materialize
 
 # What a document weighs in a cell besides its shingles, so that cells of short ones stay small.

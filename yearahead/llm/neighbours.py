@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from yearahead.llm.arrays import as_lists
 from yearahead.llm.cross_polytope import CrossPolytopes
-from yearahead.llm.frames import bounded_sample, lookup
+from yearahead.llm.frames import bounded_sample
+from yearahead.operators.joins import lookup
 from yearahead.session import materialize
 
 logger = logging.getLogger(__name__)
@@ -40,7 +41,9 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(-1, dimension)
 
 
-def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimension: int, k: int) -> pa.Table:
+def _nearest(
+    queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimension: int, k: int
+) -> pa.Table:
     """Each query's ``k`` nearest of the rows. A matrix product shortlists, differences decide."""
     query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
     asked, vectors = _matrix(queries, dimension), _matrix(rows, dimension)
@@ -62,7 +65,7 @@ def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimension: int,
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best distinct matches of each query. Every task drops the others before shuffling."""
+    """The ``k`` best distinct matches of each query. Tasks drop the others before shuffling."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()

@@ -102,13 +102,14 @@ def shuffle_into_shards(
     orders = in_tasks(with_running_total(counts, [], ["bucket"], F.col("count")))
     orders = orders.withColumn("places", fisher_yates(F.col("count"), swap_with))
     arrival = F.row_number().over(Window.partitionBy("task", "bucket").orderBy("draw")) - 1
+    shard_start = F.expr(f"(shard * {n_rows}L + {n_shards - 1}) div {n_shards}")
     placed = (
         in_tasks(rows.withColumn("bucket", bucket))
         .withColumn("arrival", arrival)
         .join(orders.hint("merge"), ["task", "bucket"])
         .withColumn("position", F.expr("before + places[arrival]"))
         .withColumn("shard", F.expr(f"int(position * {n_shards} div {max(n_rows, 1)})"))
-        .withColumn("slot", F.expr(f"position - (shard * {n_rows}L + {n_shards - 1}) div {n_shards}"))
+        .withColumn("slot", F.col("position") - shard_start)
     )
     return unwrap(placed, "shard", "slot")
 

@@ -87,8 +87,8 @@ def _data_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _write_manifest(spark: SparkSession, folder: str) -> None:
     header = F.substring("content", SKIPPABLE_HEADER_BYTES + 1, _HEADER_BYTES).cast("string")
-    files = _data_files(spark, folder).select("file", F.from_json(header, _MANIFEST).alias("header"))
-    files = materialize(files).select("file", "header.*")
+    files = _data_files(spark, folder).withColumn("header", F.from_json(header, _MANIFEST))
+    files = materialize(files.select("file", "header.*"))
     manifest = with_running_total(files, [], ["task", "number"], F.col("n_tokens"))
     manifest.withColumnRenamed("before", "start").write.parquet(f"{folder}/manifest")
 

@@ -71,7 +71,8 @@ def compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
 
 def decompressor(dictionary: bytes = b"") -> zstandard.ZstdDecompressor:
     """Reads the frames of :func:`compressor`."""
-    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+    shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+    return zstandard.ZstdDecompressor(shared)
 
 
 def write_files(files: DataFrame, folder: str, extension: str) -> None:
