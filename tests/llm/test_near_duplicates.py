@@ -10,23 +10,28 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     DOCS,
     ODD_TEXTS,
     docs_of,
     groups_by_brute_force,
     prose,
+    run_corpus_sql,
     shingles,
     smallest_reachable,
     texts_by_id,
     words,
 )
+from yearahead import session
 from yearahead.llm import near_duplicates
 from yearahead.llm.arrays import offsets_of, scramble
 from yearahead.llm.components import connected_components
-from yearahead.llm.jobs import find_near_duplicates
+from yearahead.llm.jobs import find_near_duplicates, read_corpus_table
 from yearahead.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from yearahead.llm.shingles import SIGNATURE_SIZE, shingle_sets, super_minhash
+from yearahead.llm.sql import NEAR_DUPLICATE_GROUPS_SQL
+from yearahead.operators import joins
 from yearahead.session import small_table
 
 
@@ -84,10 +89,14 @@ def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
 def test_the_sample_corpus(spark, small_dir):
     rows = find_near_duplicates(spark, small_dir)
     assert_equals_brute_force(rows, texts_by_id(spark, small_dir), 85)
+    documents = read_corpus_table(spark, small_dir, "documents")
+    assert_same_rows(rows, run_corpus_sql(NEAR_DUPLICATE_GROUPS_SQL, documents=documents))
 
 
-@pytest.mark.parametrize("block_shingles", [2000, 1 << 18])
-def test_chains_crowds_boilerplate_and_odd_texts(spark, block_shingles):
+@pytest.mark.parametrize("block_shingles, n_broadcast", [(2000, 0), (1 << 18, 10_000)])
+def test_chains_crowds_boilerplate_and_odd_texts(spark, monkeypatch, block_shingles, n_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", n_broadcast)
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", n_broadcast)
     chain, base, long = words(400, 1), words(150, 2), words(40_000, 3)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b C", "a\tB  c", "É", "é", "la " * 9, "la " * 90]
     texts += [" ".join(chain[start : start + 100]) for start in range(300, 0, -6)]

@@ -11,10 +11,13 @@ import zstandard
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, prose
+from tests.compare import assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, prose, run_corpus_sql
 from yearahead.llm.jobs import archive_pages, read_corpus_table
+from yearahead.llm.sql import ARCHIVED_RECORDS_SQL
 from yearahead.llm.warc import read_archives, write_archives
 from yearahead.llm.warc_records import parse_record
+from yearahead.operators import joins
 from yearahead.session import small_table
 
 PAGES = "page_id long, url string, html string"
@@ -76,6 +79,15 @@ def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path):
     assert by_id[9].payload is None and by_id[9].payload_digest == f"sha1:{digest('same')}"
 
 
+def test_more_repeated_payloads_than_are_broadcast_match_their_sql(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 1)
+    html = "IF(id % 3 = 0, NULL, 'é' || id % 700) AS html"
+    pages = spark.range(2000).selectExpr("-id AS page_id", "'u' AS url", html)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    expected = run_corpus_sql(ARCHIVED_RECORDS_SQL, pages=pages)
+    assert_same_rows(archive_pages(spark, str(tmp_path)), expected)
+
+
 def test_small_payloads_can_be_stored_every_time(spark, tmp_path):
     pages = [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")]
     rows = round_trip(spark, pages, tmp_path, min_revisit_bytes=4)

@@ -1,4 +1,4 @@
-"""The exact parts of the corpus jobs' results, as plain DuckDB SQL that the tests compare with."""
+"""The corpus jobs' results, or their exact parts, as DuckDB SQL that the tests compare with."""
 
 # The level of the water-filling is the greatest that any set of the first-filled sources implies.
 SOURCE_TARGETS_SQL = r"""
@@ -45,6 +45,63 @@ FROM parts LEFT JOIN rules
 GROUP BY ALL
 """
 
+# Five hexadecimal digits of a digest make four letters of base 32.
+ARCHIVED_RECORDS_SQL = """
+WITH records AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS digits,
+           nullif(min(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(digits, 1 + n // 4 * 5, 5))::INT >> (15 - n % 4 * 5) & 31)
+           ]
+           FOR n IN range(32)
+       ], '') AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type,
+       refers_to
+FROM records
+"""
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM split
+),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 0 OR place + 5 <= n_words
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT one.doc_id, other.doc_id AS other_id
+    FROM sized AS one JOIN sized AS other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.n_shingles, other.n_shingles
+    HAVING 100 * count(*) >= 85 * (one.n_shingles + other.n_shingles - count(*))
+),
+reachable(doc_id, reached_id) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT other_id, reached_id FROM reachable JOIN links USING (doc_id)
+)
+SELECT doc_id, n_shingles, min(reached_id) AS component_id, doc_id = min(reached_id) AS kept
+FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
 EXACT_NEIGHBOURS_SQL = """
 WITH scored AS (
     SELECT asked.vec_id AS query_id, other.vec_id,
