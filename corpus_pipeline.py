@@ -6,13 +6,15 @@ input tables. Its result is written as Parquet, and the next stage reads it from
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yearahead.llm.jobs import mixing_rates, packing_report, read_corpus_table
 from yearahead.llm.mixing import mix, word_count
 from yearahead.llm.near_duplicates import drop_near_duplicates
 from yearahead.llm.toxicity import drop_toxic, train_toxicity_model
-from yearahead.session import job_folder
+from yearahead.session import build_session, job_folder
 from yearahead.sources.tables import save_result
 
 
@@ -51,3 +53,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = save_result(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder of the documents and labels")
+    parser.add_argument("--output-dir", required=True, help="folder for the stages' results")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir).show()
