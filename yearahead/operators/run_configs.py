@@ -14,7 +14,13 @@ from yearahead.operators.diagnostics import profile
 from yearahead.operators.features import with_features
 from yearahead.operators.labels import longest_horizon
 from yearahead.operators.panel import Panel
-from yearahead.session import MAX_CONCURRENT_JOBS, distribute, materialize, run_concurrently
+from yearahead.session import (
+    MAX_CONCURRENT_JOBS,
+    distribute,
+    materialize,
+    output_folder,
+    run_concurrently,
+)
 from yearahead.sources import filesystem
 from yearahead.sources.tables import save_result
 
@@ -124,7 +130,8 @@ def write_feature_tables(configs: DataFrame, panel: Panel, output_dir: str) -> D
         table = save_result(with_features(rows, spec), output_dir, f"features_{config_id}")
         return profile(table, spec.names)
 
-    return for_each_config(configs, build, f"{output_dir}/feature_profiles", _PROFILE_SCHEMA)
+    staging = output_folder(configs.sparkSession, None, "feature_profiles")
+    return for_each_config(configs, build, staging, _PROFILE_SCHEMA)
 
 
 def zones(configs: DataFrame, panel: Panel) -> DataFrame:
