@@ -146,7 +146,7 @@ class KeyedTable:
         number = state["number"] + 1
         write = f"{number:09d}/{uuid.uuid4().hex[:12]}"
         folder = f"{self._path}/{write}"
-        part = F.concat_ws("_", F.year(self._day), self._cell % state["n_buckets"])
+        part = F.concat_ws("_", F.zeroifnull(F.year(self._day)), self._cell % state["n_buckets"])
         placed = rows.withColumns({"_write": F.lit(number), "part": part})
         placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
 
