@@ -162,3 +162,12 @@ def test_a_lookup_equals_a_left_join_and_stays_even(large_scale, monkeypatch, n_
     assert sorted(found.collect()) == [(*row, known.get(row.key)) for row in rows.collect()]
     sizes = shuffle_sizes(found._jdf.queryExecution().executedPlan())
     assert all(max(task_bytes) < 0.2 * sum(task_bytes) for task_bytes in sizes)
+
+
+def test_a_salted_join_equals_an_inner_join_and_stays_even(large_scale):
+    rows = skewed_rows(large_scale)
+    table = large_scale.range(5000).selectExpr("id AS key", "-id AS value")
+    found = joins.salted_join(rows, table, "key", spread="id")
+    assert sorted(found.collect()) == sorted(table.join(rows, "key").collect())
+    sizes = shuffle_sizes(found._jdf.queryExecution().executedPlan())
+    assert all(max(task_bytes) < 0.4 * sum(task_bytes) for task_bytes in sizes)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearahead.session import materialize, task_count
+from yearahead.session import broadcast_if_small, materialize, task_count
 
 BROADCAST_KEYS = 20_000
+ROWS_PER_KEY = 10_000
+
+# Salts are hashed to tasks, so it takes several per task to fill them evenly.
+_SALTS_PER_TASK = 8
 
 
 def _n_broadcast(rows: DataFrame) -> int:
@@ -50,3 +54,19 @@ def join_evenly(rows: DataFrame, table: DataFrame, key: str, spread: str) -> Dat
         return rows.join(F.broadcast(table), key)
     weighted = table.join(rows.groupBy(key).agg(F.count("*").alias("_n_rows")), key)
     return lookup(rows, weighted, key, "_n_rows", spread).dropna(subset="_n_rows").drop("_n_rows")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """Inner-join narrow, materialized ``rows`` with a table whose rows are too wide to broadcast.
+
+    A key with more than ``ROWS_PER_KEY`` rows has its entry copied to every task.
+    """
+    hot = materialize(rows.groupBy(key).count().where(F.col("count") > ROWS_PER_KEY).select(key))
+    if not (n_hot := hot.count()):
+        return table.join(broadcast_if_small(rows), key)
+    hot = broadcast_if_small(hot, n_hot)
+    n_salts = F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession)).cast("long")
+    copies = table.join(hot, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted = rows.join(hot, key).withColumn("_salt", F.pmod(F.xxhash64(spread), n_salts))
+    calm = table.join(rows.join(hot, key, "left_anti"), key)
+    return calm.unionByName(copies.join(salted, [key, "_salt"]).drop("_salt"))
