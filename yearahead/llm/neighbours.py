@@ -13,14 +13,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from yearahead.llm.arrays import as_lists
 from yearahead.llm.cross_polytope import CrossPolytopes
 from yearahead.llm.frames import bounded_sample
 from yearahead.operators.joins import lookup
-from yearahead.session import materialize
+from yearahead.session import MAX_BROADCAST_ROWS, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ class NeighbourIndex:
         self,
         rows: DataFrame,
         k: int = 10,
-        target_recall: float = 0.97,
+        target_recall: float = 0.98,
         n_tables: int = 8,
         n_trials: int = 256,
         bucket_rows: int = 256,
@@ -183,15 +183,20 @@ class NeighbourIndex:
         sizes = materialize(
             rows.groupBy("bucket")
             .agg(F.count("*").alias("n_rows"))
-            .join(asked.groupBy("bucket").agg(F.count("*").alias("n_asked")), "bucket")
+            .join(asked.groupBy("bucket").agg(F.count("*").alias("n_asked")), "bucket", "full")
         )
+        if (probed := sizes.dropna()).count() <= MAX_BROADCAST_ROWS:
+            rows = rows.join(F.broadcast(probed), "bucket", "left_semi")
+        crowded = sizes.where(F.greatest("n_rows", "n_asked") > self._cell_rows)
 
-        def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
+        def in_cells(side: DataFrame, own: str, other: str) -> GroupedData:
             """Each row goes to one slice of its own side, and meets every slice of the other."""
-            n_own, n_other = (F.ceil(F.col(name) / self._cell_rows) for name in (own, other))
-            sized = lookup(side, sizes, "bucket", weight=own, spread="id").dropna(subset=own)
-            sliced = sized.withColumn(own, F.pmod(F.xxhash64("id"), n_own))
-            sliced = sliced.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+            n_own, n_other = (F.ceil(F.nvl(n, F.lit(1)) / self._cell_rows) for n in (own, other))
+            sliced = (
+                lookup(side, crowded, "bucket", weight=own, spread="id")
+                .withColumn(own, F.pmod(F.xxhash64("id"), n_own))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+            )
             cell = F.xxhash64("bucket", "n_rows", "n_asked").alias("cell")
             return sliced.select(cell, "id", "vector").groupBy("cell")
 
