@@ -50,6 +50,13 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[is_new[:-1]], offsets_of(is_new[:-1])[offsets]
 
 
+def _deal(shingles: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per shingle, the place in its deck that gets this rank, and the rank with its fraction."""
+    draw = scramble(shingles + np.uint64((rank + 1) * _GOLDEN_RATIO % 2**64))
+    further = (draw & np.uint64(2**32 - 1)) * np.uint64(SIGNATURE_SIZE - rank) >> np.uint64(32)
+    return rank + further.view(np.int64), np.uint64(rank << 55) | draw >> np.uint64(9)
+
+
 def super_minhash(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A row of ``SIGNATURE_SIZE`` values per set; two agree in the share that their sets overlap.
 
@@ -57,30 +64,29 @@ def super_minhash(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     shuffle, each with a random fraction, and a slot keeps the least. All shingles deal one rank at
     a time, and a set stops as soon as its slots are full, as no later rank could win one.
     """
-    size, n_sets = SIGNATURE_SIZE, len(offsets) - 1
-    signatures = np.full((n_sets, size), _EMPTY)
+    size, counts = SIGNATURE_SIZE, np.diff(offsets)
+    signatures = np.full((len(counts), size), _EMPTY)
     first_slot = owners(offsets) * size
+    # The first rank needs no deck, and finishes the large sets that would need the most.
+    swap, value = _deal(shingles, 0)
+    np.minimum.at(signatures.ravel(), first_slot + swap, value)
+    unfinished = (signatures.max(axis=1) == _EMPTY) & (counts > 0)
+    keep, going_on = np.repeat(unfinished, counts), np.flatnonzero(unfinished)
+    shingles, first_slot, deck = shingles[keep], first_slot[keep], np.arange(keep.sum()) * size
     decks = np.tile(np.arange(size, dtype=np.uint8), len(shingles))
-    deck = np.arange(len(shingles)) * size
-    counts = np.diff(offsets)
-    going_on = np.flatnonzero(counts)
-    for rank in range(size):
+    decks[deck + swap[keep]] = 0
+
+    for rank in range(1, size):
         if not len(going_on):
             break
-        draw = scramble(shingles + np.uint64((rank + 1) * _GOLDEN_RATIO % 2**64))
-        swap = (draw & np.uint64(2**32 - 1)) * np.uint64(size - rank) >> np.uint64(32)
-        top = deck + rank
-        other = top + swap.view(np.int64)
-        slot = decks[other]
-        decks[other] = decks[top]
-        value = np.uint64(rank << 55) | draw >> np.uint64(9)
-        np.minimum.at(signatures.ravel(), first_slot + slot, value)
-
+        swap, value = _deal(shingles, rank)
+        other = deck + swap
+        np.minimum.at(signatures.ravel(), first_slot + decks[other], value)
+        decks[other] = decks[deck + rank]
         unfinished = signatures[going_on].max(axis=1) == _EMPTY
         if not unfinished.all():
-            keep = np.repeat(unfinished, counts[going_on])
+            keep, going_on = np.repeat(unfinished, counts[going_on]), going_on[unfinished]
             shingles, first_slot, deck = shingles[keep], first_slot[keep], deck[keep]
-            going_on = going_on[unfinished]
     return signatures
 
 
