@@ -36,7 +36,7 @@ from yearahead.llm.shingles import (
     shingle_sets,
     super_minhash,
 )
-from yearahead.operators.joins import lookup
+from yearahead.operators.joins import lookup, salted_join
 from yearahead.session import broadcast_if_small, materialize
 
 # What a document weighs in a cell besides its shingles, so that cells of short ones stay small.
@@ -128,7 +128,7 @@ def _verify(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
         left, right = np.concatenate(links).T
         return pa.table({"left": left, "right": right})
 
-    filled = sets.join(broadcast_if_small(materialize(cells)), "id")
+    filled = salted_join(materialize(cells), sets, "id", spread="cell")
     return materialize(filled.groupBy("cell").applyInArrow(link, "left long, right long"))
 
 
@@ -143,19 +143,23 @@ def _n_blocks(weight: Column, similarity: Similarity) -> Column:
     return F.ceil(weight / similarity.block_shingles)
 
 
-def _pivot_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cells in which each document meets the pivot that it shares the most buckets with."""
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Add the bucket's ``pivot``: the member whose buckets, all together, reach the most others."""
     reach = F.sum("n_members").over(Window.partitionBy("id"))
     pivots = (
         members.withColumn("pivot", F.struct(reach.alias("reach"), "id", "size"))
         .groupBy("bucket")
         .agg(F.max("pivot").alias("pivot"), F.count("*").alias("n_members"))
     )
+    return _in_buckets(members, pivots)
+
+
+def _pivot_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cells in which each document meets the pivot that it shares the most buckets with."""
     size, pivot_size = F.col("size"), F.col("pivot.size")
     n_cells = _n_blocks(F.col("pivot.reach") * (pivot_size + _DOCUMENT_WEIGHT), similarity)
     followers = materialize(
-        _in_buckets(members, pivots)
-        .where("id != pivot.id")
+        members.where("id != pivot.id")
         .where(similarity.reached(F.least(size, pivot_size), size + pivot_size))
         .groupBy("id", "pivot")
         .count()
@@ -201,7 +205,11 @@ def _within_reach(members: DataFrame, sets: DataFrame, similarity: Similarity) -
 
 
 def _exhaustive_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cells in which all members of a bucket meet, but for two of its heaviest component."""
+    """Cells in which all members of a bucket meet, but for two of its heaviest component.
+
+    The buckets of one pivot have mostly the same members, and are taken as one.
+    """
+    members = members.selectExpr("pivot.id AS bucket", "id", "size", "component").distinct()
     weight = F.sum(F.col("size") + _DOCUMENT_WEIGHT).alias("weight")
     buckets = (
         members.groupBy("bucket", "component")
@@ -237,7 +245,7 @@ def _components(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -
     """``id`` and ``component`` of those distinct sets that are linked to another."""
     members = distinct.select("id", "size", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1")
-    members = materialize(_in_buckets(members, crowded))
+    members = _with_pivots(materialize(_in_buckets(members, crowded)))
     candidates = distinct.join(members.select("id").distinct(), "id").select("id", "digest")
     sets = materialize(_full_sets(texts, candidates, similarity))
 
