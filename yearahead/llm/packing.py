@@ -13,10 +13,11 @@ from yearahead.llm.arrays import as_binary, offsets_of, owners, portions
 from yearahead.llm.frames import per_worker, unwrap, wrap
 from yearahead.llm.packing_plan import Layout, plan_layouts
 from yearahead.llm.tokenizer import PORTION_BYTES, Encoder, read_tokenizer
+from yearahead.operators.ranking import with_running_total
 from yearahead.session import broadcast_if_small, materialize, small_table
 
-# The pieces of one length are numbered in this many independent parts.
-_PARTS_PER_LENGTH = 1024
+# The pieces of one length are numbered in parts of about this many, however common the length is.
+_PIECES_PER_PART = 256
 
 
 def cut_into_pieces(
@@ -88,14 +89,16 @@ def pack(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id", "pie
     schema = "length long, first long, end long, sequence long, n_sequences long, offset long"
     slots = broadcast_if_small(small_table(pieces.sparkSession, slots, schema), len(slots))
 
-    pieces = pieces.withColumn("part", F.pmod("draw", F.lit(_PARTS_PER_LENGTH)))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    parts = pieces.groupBy("length", "part").count().withColumn("earlier", earlier)
+    n_parts = [1 + counts.get(length, 0) // _PIECES_PER_PART for length in range(capacity + 1)]
+    own_parts = F.from_json(F.lit(str(n_parts)), "array<long>")[F.col("length").cast("int")]
+    pieces = pieces.withColumn("part", F.pmod("draw", own_parts))
+    parts = pieces.groupBy("length", "part").count()
+    parts = with_running_total(parts, ["length"], ["part"], F.col("count"))
     within_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("draw")) - 1
     placed = (
         pieces.withColumn("within_part", within_part)
         .join(parts, ["length", "part"])
-        .withColumn("number", F.expr("earlier + within_part"))
+        .withColumn("number", F.expr("before + within_part"))
         .join(slots, "length")
         .where("number >= first AND number < end")
         .selectExpr(
