@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where values of these lengths start when laid end to end, and where the last one ends."""
@@ -60,11 +63,19 @@ def runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[pa.
     return as_binary(kept, cuts), np.searchsorted(np.flatnonzero(begins), offsets)
 
 
-def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Consecutive rows that exceed ``max_bytes`` by one text at most, to bound working memory."""
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+def portions(batches: Iterable[Rows], max_bytes: int, column: str | None = None) -> Iterator[Rows]:
+    """A task's rows in parts whose texts exceed ``max_bytes`` by one at most.
+
+    The batches are the texts, or hold them in ``column``. Spare memory is handed back on the way,
+    as the allocators would keep their peak for as long as the worker lives, even while it is idle.
+    """
+    for batch in batches:
+        sizes = pc.binary_length(batch[column] if column else batch).fill_null(0).to_numpy()
+        cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes, prepend=-1)).tolist()
+        for start, end in pairwise([*cuts, len(batch)]):
+            yield batch[start:end]
+            pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

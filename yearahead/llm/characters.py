@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearahead.llm.arrays import as_binary, offsets_of, owners, portions
+from yearahead.llm.frames import use_small_batches
 
-PORTION_BYTES = 3 << 20
+PORTION_BYTES = 2 << 20
 
 # The model's alphabet: the word boundary, a-z with accents removed, and any other letter.
 BOUNDARY, N_SYMBOLS = 0, 28
@@ -100,12 +101,12 @@ class CharacterModel(NamedTuple):
 
 def train_character_model(docs: DataFrame) -> CharacterModel:
     """Learn spelling from every ``text``. Without any words, all spellings are equally likely."""
+    use_small_batches(docs.sparkSession)
     symbols = symbol_table()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in portions(batch["text"], 3 * PORTION_BYTES):
-                yield from _word_ngrams(batch["text"][rows], symbols).to_batches()
+        for batch in portions(batches, 2 * PORTION_BYTES, "text"):
+            yield from _word_ngrams(batch["text"], symbols).to_batches()
 
     partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "gram int, n_sum long")
     totals = partial.groupBy("gram").agg(F.sum("n_sum").alias("n")).toArrow().sort_by("gram")

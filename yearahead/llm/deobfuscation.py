@@ -24,7 +24,7 @@ from yearahead.llm.characters import (
     code_points,
     symbol_table,
 )
-from yearahead.llm.frames import per_worker
+from yearahead.llm.frames import per_worker, use_small_batches
 
 # Signs of leetspeak, and the letters that each may stand for.
 LEET = {
@@ -199,12 +199,12 @@ def with_restored_text(docs: DataFrame, model: CharacterModel) -> DataFrame:
     Numbers stay numbers. A stretch of over 256 characters without white space is decoded in parts
     of that length. All rows stay, and all columns but an earlier ``restored``.
     """
+    use_small_batches(docs.sparkSession)
     decoder = per_worker(docs.sparkSession, Decoder, *model)
 
     @F.arrow_udf("string")
     def restore(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in portions(texts, PORTION_BYTES):
-                yield as_texts(*decoder().restore(texts[rows]))
+        for texts in portions(batches, PORTION_BYTES):
+            yield as_texts(*decoder().restore(texts))
 
     return docs.withColumn("restored", restore(F.col("text").cast("string")))

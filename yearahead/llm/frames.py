@@ -12,6 +12,18 @@ Built = TypeVar("Built")
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session says otherwise.
+
+    Its default suits narrow rows. With documents, it holds hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def wrap(rows: DataFrame, **columns: Column) -> DataFrame:
     """Working columns next to the struct ``row``, which keeps the caller's names out of the way."""

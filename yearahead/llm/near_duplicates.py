@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from yearahead.llm.arrays import as_binary, as_lists, flatten, offsets_of, portions, ranges
 from yearahead.llm.components import connected_components
-from yearahead.llm.frames import unwrap, wrap
+from yearahead.llm.frames import unwrap, use_small_batches, wrap
 from yearahead.llm.shingles import (
     PORTION_BYTES,
     band_keys,
@@ -64,11 +64,10 @@ class Similarity:
 
 def _shingled(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[tuple]:
     """Per portion of documents: their ids and set digests, and their sets with offsets."""
-    for batch in batches:
-        for rows in portions(batch["text"], PORTION_BYTES):
-            shingles, offsets = shingle_sets(batch["text"][rows], n_words)
-            digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())]
-            yield {"id": batch["id"][rows], "digest": digests}, shingles, offsets
+    for batch in portions(batches, PORTION_BYTES, "text"):
+        shingles, offsets = shingle_sets(batch["text"], n_words)
+        digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())]
+        yield {"id": batch["id"], "digest": digests}, shingles, offsets
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -265,6 +264,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     without id has no component and is kept. A repeated row is reported each time, and different
     texts under one id may count as one document. No rows give no rows. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     sketches = materialize(_sketches(texts, similarity))
     distinct = materialize(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearahead.llm.arrays import as_binary, offsets_of, owners, portions
-from yearahead.llm.frames import per_worker, unwrap, wrap
+from yearahead.llm.frames import per_worker, unwrap, use_small_batches, wrap
 from yearahead.llm.packing_plan import Layout, plan_layouts
 from yearahead.llm.tokenizer import PORTION_BYTES, Encoder, read_tokenizer
 from yearahead.operators.ranking import with_running_total
@@ -32,27 +32,27 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
+    use_small_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, Encoder, read_tokenizer(tokenizer_path), end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in portions(batch["text"], PORTION_BYTES):
-                ids, offsets = encoder().encode(batch["text"][rows])
-                n_tokens = np.diff(offsets)
-                first_piece = offsets_of(-(-n_tokens // capacity))
-                doc = owners(first_piece)
-                piece = np.arange(len(doc)) - first_piece[doc]
-                start = np.maximum(piece * capacity - (-n_tokens % capacity)[doc], 0)
-                bounds = np.append(offsets[doc] + start, len(ids))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows].take(doc),
-                        "piece": piece.astype(np.int32),
-                        "start": start,
-                        "length": np.diff(bounds),
-                        "ids": as_binary(ids.astype("<u4", copy=False), bounds),
-                    }
-                )
+        for batch in portions(batches, PORTION_BYTES, "text"):
+            ids, offsets = encoder().encode(batch["text"])
+            n_tokens = np.diff(offsets)
+            first_piece = offsets_of(-(-n_tokens // capacity))
+            doc = owners(first_piece)
+            piece = np.arange(len(doc)) - first_piece[doc]
+            start = np.maximum(piece * capacity - (-n_tokens % capacity)[doc], 0)
+            bounds = np.append(offsets[doc] + start, len(ids))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(doc),
+                    "piece": piece.astype(np.int32),
+                    "start": start,
+                    "length": np.diff(bounds),
+                    "ids": as_binary(ids.astype("<u4", copy=False), bounds),
+                }
+            )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

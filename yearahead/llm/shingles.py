@@ -112,10 +112,9 @@ def least_shingle(text: str | Column, n_words: int = 5) -> Column:
 
     @F.arrow_udf("long")
     def least(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in portions(texts, PORTION_BYTES):
-                shingles, offsets = shingle_sets(texts[rows], n_words)
-                firsts = np.append(shingles.view(np.int64), 0)[offsets[:-1]]
-                yield pa.array(firsts * (np.diff(offsets) > 0))
+        for texts in portions(batches, PORTION_BYTES):
+            shingles, offsets = shingle_sets(texts, n_words)
+            firsts = np.append(shingles.view(np.int64), 0)[offsets[:-1]]
+            yield pa.array(firsts * (np.diff(offsets) > 0))
 
     return least(text)

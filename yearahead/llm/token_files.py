@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearahead.llm.arrays import as_binary, offsets_of, portions
-from yearahead.llm.frames import bounded_sample, per_worker
+from yearahead.llm.frames import bounded_sample, per_worker, use_small_batches
 from yearahead.llm.tokenizer import PORTION_BYTES, Encoder, read_tokenizer
 from yearahead.llm.zstd_files import (
     FILE_BYTES,
@@ -115,6 +115,7 @@ def write_token_files(
     sample = [row.text for row in bounded_sample(beginnings, dictionary_docs, "doc_id").collect()]
     arrays = _serialized(Encoder(definition, end_id), pa.array(sample, pa.string()))
     dictionary = train_dictionary(ids.tobytes() for ids in arrays)
+    use_small_batches(spark)
     encoder = per_worker(spark, Encoder, definition, end_id)
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,16 +126,15 @@ def write_token_files(
             "task": TaskContext.get().partitionId(),
             "number": 0,
         }
-        for batch in batches:
-            for rows in portions(batch["text"], PORTION_BYTES):
-                doc_ids = batch["doc_id"][rows].to_pylist()
-                for doc_id, ids in zip(doc_ids, _serialized(encoder(), batch["text"][rows])):
-                    documents.append((doc_id, len(ids), frame := packer.compress(ids)))
-                    n_bytes += len(frame) + _ENTRY.itemsize
-                    if n_bytes >= file_bytes:
-                        yield _file(documents, header)
-                        documents, n_bytes = [], 0
-                        header["number"] += 1
+        for batch in portions(batches, PORTION_BYTES, "text"):
+            doc_ids = batch["doc_id"].to_pylist()
+            for doc_id, ids in zip(doc_ids, _serialized(encoder(), batch["text"])):
+                documents.append((doc_id, len(ids), frame := packer.compress(ids)))
+                n_bytes += len(frame) + _ENTRY.itemsize
+                if n_bytes >= file_bytes:
+                    yield _file(documents, header)
+                    documents, n_bytes = [], 0
+                    header["number"] += 1
         if documents:
             yield _file(documents, header)
 

@@ -73,7 +73,6 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids, each text's closed by the end id, and their offsets."""
         ids, offsets = self._word_by_word(texts) if self._by_word else self._whole(texts)
-        pa.default_memory_pool().release_unused()
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _library_ids(self, inputs: list, split: bool) -> list[np.ndarray]:

@@ -29,7 +29,7 @@ from yearahead.llm.characters import (
     train_character_model,
 )
 from yearahead.llm.deobfuscation import Decoder, with_restored_text
-from yearahead.llm.frames import bounded_sample, per_worker
+from yearahead.llm.frames import bounded_sample, per_worker, use_small_batches
 from yearahead.llm.shingles import least_shingle
 from yearahead.session import materialize
 
@@ -78,16 +78,15 @@ def _count_terms(examples: DataFrame) -> DataFrame:
     symbols = symbol_table()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in portions(batch["restored"], PORTION_BYTES):
-                uses = _Uses.of(*code_points(batch["restored"][rows]), symbols)
-                toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[uses.text]
-                counts = {
-                    name: np.bincount(uses.word[chosen], minlength=len(uses.terms[0]))
-                    for name, chosen in (("n_toxic", toxic), ("n_clean", ~toxic))
-                }
-                for terms in uses.terms:
-                    yield pa.record_batch({"term": terms} | counts).drop_null()
+        for batch in portions(batches, PORTION_BYTES, "restored"):
+            uses = _Uses.of(*code_points(batch["restored"]), symbols)
+            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[uses.text]
+            counts = {
+                name: np.bincount(uses.word[chosen], minlength=len(uses.terms[0]))
+                for name, chosen in (("n_toxic", toxic), ("n_clean", ~toxic))
+            }
+            for terms in uses.terms:
+                yield pa.record_batch({"term": terms} | counts).drop_null()
 
     partial = examples.mapInArrow(count, "term string, n_toxic long, n_clean long")
     return partial.groupBy("term").agg(*(F.sum(n).alias(n) for n in ("n_toxic", "n_clean")))
@@ -202,11 +201,10 @@ def train_toxicity_model(
     lexicon = per_worker(docs.sparkSession, Lexicon, terms, share)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in portions(batch["restored"], PORTION_BYTES):
-                toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)
-                found = lexicon().features(*code_points(batch["restored"][rows]), symbols, toxic)
-                yield batch[rows].set_column(0, "features", as_lists(found))
+        for batch in portions(batches, PORTION_BYTES, "restored"):
+            toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+            found = lexicon().features(*code_points(batch["restored"]), symbols, toxic)
+            yield batch.set_column(0, "features", as_lists(found))
 
     described = examples.mapInArrow(describe, "features array<double>, toxic boolean, family long")
     described = described.orderBy("family", "toxic").limit(max_examples).toArrow()
@@ -220,15 +218,15 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> C
 
     Only the text counts, so equal texts score alike, and a null scores like an empty one.
     """
+    use_small_batches(spark)
     decoder, weights = per_worker(spark, Decoder, *model.spelling), model.weights
     lexicon = per_worker(spark, Lexicon, model.lexicon.terms, model.lexicon.toxic_share)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in portions(texts, PORTION_BYTES):
-                features = lexicon().features(*decoder().restore(texts[rows]), decoder().symbols)
-                yield pa.array(_probability(features, weights))
+        for texts in portions(batches, PORTION_BYTES):
+            features = lexicon().features(*decoder().restore(texts), decoder().symbols)
+            yield pa.array(_probability(features, weights))
 
     return score(F.col(text).cast("string"))
 
