@@ -180,7 +180,7 @@ def test_two_trials_finish_without_any_budget_and_the_best_is_saved(spark, tiny_
 class Bowl:
     """Stands in for the fits, with its lowest error at 32 trees and a shrinkage of 0.4.
 
-    The errors differ by a hair, and every round of trials takes one second of its ``clock``.
+    The errors differ by a hair, and every batch of trials takes one second of its ``clock``.
     """
 
     folds = [1]
