@@ -18,7 +18,7 @@ from tests.llm.corpus import DOCS, ODD_TEXTS, docs_of, prose, words
 from yearahead.llm.characters import BOUNDARY, N_CONTEXTS, N_SYMBOLS, as_texts, code_points
 from yearahead.llm.deobfuscation import Decoder, with_restored_text
 from yearahead.llm.jobs import read_corpus_table, score_toxicity
-from yearahead.llm.toxicity import drop_toxic, toxicity, train_toxicity_model
+from yearahead.llm.toxicity import ToxicityModel, drop_toxic, toxicity, train_toxicity_model
 from yearahead.session import small_table
 
 LABELS = "doc_id long, toxic int"
@@ -36,6 +36,10 @@ DISGUISES = {
     "s t u p 1 d c l 0 w n": "stupid clown",
     "id\u200biot": "idiot",
     "$tuuup!d": "stupid",
+    "st*p*d f**l": "stupid fool",
+    "l#s3r, i*d*i*o*t": "loser, idiot",
+    "\N{CYRILLIC SMALL LETTER ES}l\N{GREEK SMALL LETTER OMICRON}wn": "clown",
+    "ＩＤＩＯＴ": "idiot",
 }
 
 
@@ -79,6 +83,11 @@ def test_ordinary_text_is_left_alone(decoder):
     assert restored(decoder, texts) == texts
 
 
+def test_other_scripts_emphasis_and_sums_are_left_alone(decoder):
+    texts = ["сорок сорок, και το", "a *good* **class** in c# or #room", "2*3 = 6", "* good"]
+    assert restored(decoder, texts) == texts
+
+
 def test_every_row_of_the_character_model_is_a_distribution(model):
     rows, costs = model.spelling
     inside_words = np.setdiff1d(rows, rows[BOUNDARY])
@@ -86,7 +95,7 @@ def test_every_row_of_the_character_model_is_a_distribution(model):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.text("ldo10$.!", min_size=1, max_size=6))
+@given(st.text("ldo10$.!*", min_size=1, max_size=6))
 def test_viterbi_finds_the_cheapest_of_all_paths(model, decoder, text):
     points, bounds = code_points(pa.array([text]))
     readings, costs = decoder._lattice(points, bounds)
@@ -107,7 +116,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, decoder, text):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.text("aio1 .!\né") | st.none(), max_size=6))
+@given(st.lists(st.text("aio1 .!*\néα") | st.none(), max_size=6))
 def test_a_text_is_restored_alike_whatever_its_neighbours(decoder, texts):
     assert restored(decoder, texts) == [restored(decoder, [text])[0] for text in texts]
 
@@ -135,8 +144,16 @@ def test_filtering_keeps_clean_rows_as_they_are(spark, model):
     assert drop_toxic(docs, model).collect() == docs.collect()[:3]
 
 
-def test_training_needs_neither_documents_nor_both_labels(spark):
+def test_a_saved_model_scores_like_the_trained_one(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded, texts = ToxicityModel.load(spark, str(tmp_path)), [*DISGUISES, *ODD_TEXTS]
+    assert scores(spark, loaded, texts) == scores(spark, model, texts)
+
+
+def test_training_needs_neither_documents_nor_both_labels(spark, tmp_path):
     untrained = train_toxicity_model(docs_of(spark, []), small_table(spark, [], LABELS))
+    untrained.save(spark, str(tmp_path))
+    assert scores(spark, ToxicityModel.load(spark, str(tmp_path)), ["1d10t"]) == [0.5]
     assert scores(spark, untrained, [None, "1d10t"]) == [0.5, 0.5]
     assert scores(spark, untrained, []) == []
     docs = docs_of(spark, [None, "", prose(9)])

@@ -1,12 +1,14 @@
-"""Undoing leetspeak, spacing and repetition with a noisy-channel model.
+"""Undoing leetspeak, look-alike letters, masks, spacing and repetition with a noisy-channel model.
 
-Each character of a text may stand for itself, for a letter that it resembles, or for nothing.
-These readings form a lattice, whose likeliest path under the character model is the restored text.
+Each character of a text may stand for itself, for a letter that it resembles or hides, or for
+nothing. These readings form a lattice, whose likeliest path under the character model is the
+restored text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +51,15 @@ LEET = {
 PUNCTUATION = "+!|"
 # What is put between the letters of a word to hide it, invisible characters included.
 SPACERS = " .-_*,~/\xad\u200b\u200c\u200d"
+# Cyrillic and Greek letters that pass for Latin ones, small or as capitals, and those Latin ones.
+LOOK_ALIKES = dict(zip("авекмнорстухѕіјαβεικνορτυχ", "abekmhopctyxsijabeikvoptux", strict=True))
+# Full-width letters, which Unicode places at a fixed distance from the plain ones.
+FULL_WIDTH = {chr(ord(letter) + 0xFEE0): letter for letter in ascii_lowercase}
+# What is put in place of one or two vowels within a word, and the letters that it may hide.
+MASKS = {"*": "aeiou", "#": "aeiou"}
 
 # The channel: minus the log probability of each reading.
-_AS_LETTER, _AS_SIGN = 1.0, 4.0
+_AS_LETTER, _AS_HIDDEN_LETTER, _AS_SIGN = 1.0, 2.0, 4.0
 _DROP_IN_PATTERN, _DROP_ALONE = 0.7, 7.0
 
 _DROPPED = np.uint32(0xFFFFFFFF)
@@ -80,10 +88,14 @@ class Decoder:
         self._rows, self._costs = rows, costs
         self.symbols = symbol_table()
         self._is_leet, self._is_spacer = _one_of("".join(LEET)), _one_of(SPACERS)
-        self._is_punctuation = _one_of(PUNCTUATION)
+        self._is_punctuation, self._is_mask = _one_of(PUNCTUATION), _one_of("".join(MASKS))
+        self._is_latin = _one_of(ascii_lowercase + "".join(FULL_WIDTH))
+        self._is_look_alike = _one_of("".join(LOOK_ALIKES | FULL_WIDTH))
+        self._is_stand_in = self._is_leet | self._is_mask | self._is_look_alike
         self._in_word = (self.symbols != BOUNDARY) | self._is_leet
-        self._letters = np.zeros((1 << 16, 2), np.uint32)
-        for sign, letters in LEET.items():
+        stand_ins = LEET | MASKS | LOOK_ALIKES | FULL_WIDTH
+        self._letters = np.zeros((1 << 16, max(map(len, stand_ins.values()))), np.uint32)
+        for sign, letters in stand_ins.items():
             self._letters[ord(sign), : len(letters)] = [*map(ord, letters)]
 
     def restore(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -128,10 +140,10 @@ class Decoder:
         spacer = self._is_spacer.take(points, mode="clip") & _before(in_word) & _after(in_word)
         inner = spacer & ((points != ord(" ")) | (_after(points, 2) == ord(" ")))
         repeated = in_word & (points == _before(points))
-        return self._is_leet.take(points, mode="clip") | inner | repeated
+        return self._is_stand_in.take(points, mode="clip") | inner | repeated
 
     def _lattice(self, points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per character four readings (itself, two letters, nothing), with a cost if possible."""
+        """Per character its readings (itself, other letters, nothing), with a cost if possible."""
         chunk, known = owners(bounds), np.minimum(points, 0xFFFF)
         continues = np.append(False, chunk[1:] == chunk[:-1])
 
@@ -152,13 +164,20 @@ class Decoder:
         single = in_word & ~before(in_word) & ~after(in_word)
         stretched = repeated & (before(repeated) | after(repeated))
         in_pattern = stretched | spacer & before(single) & after(single)
+        # A word without any Latin letter is taken to be what it seems: one of another script.
+        among_latin = (np.bincount(chunk, self._is_latin[known]) > 0)[chunk]
+        borrowed = self._is_look_alike[known] & among_latin
+        is_mask = self._is_mask[known]
+        masked = is_mask & before(in_word | is_mask & before(in_word))
+        masked &= after(in_word | is_mask & after(in_word))
 
         readings = np.column_stack([points, self._letters[known], np.full(len(points), _DROPPED)])
         costs = np.full(readings.shape, np.inf, np.float32)
-        costs[:, 0] = _AS_SIGN * is_leet
-        costs[:, 1:3][is_leet[:, None] & (readings[:, 1:3] > 0)] = _AS_LETTER
-        costs[repeated | spacer, 3] = _DROP_ALONE
-        costs[in_pattern, 3] = _DROP_IN_PATTERN
+        costs[:, 0] = _AS_SIGN * (is_leet | borrowed | masked)
+        for stands_in, cost in ((is_leet | borrowed, _AS_LETTER), (masked, _AS_HIDDEN_LETTER)):
+            costs[stands_in, 1:-1] = np.where(readings[stands_in, 1:-1] > 0, cost, np.inf)
+        costs[repeated | spacer, -1] = _DROP_ALONE
+        costs[in_pattern, -1] = _DROP_IN_PATTERN
         return readings, costs
 
     def _viterbi(self, readings: np.ndarray, costs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -196,8 +215,9 @@ class Decoder:
 def with_restored_text(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """Add ``restored``: the whole ``text`` in lower case, undisguised; empty for a null.
 
-    Numbers stay numbers. A stretch of over 256 characters without white space is decoded in parts
-    of that length. All rows stay, and all columns but an earlier ``restored``.
+    Numbers stay numbers, and Greek or Cyrillic words keep their script. A stretch of over 256
+    characters without white space is decoded in parts of that length. All rows stay, and all
+    columns but an earlier ``restored``.
     """
     use_small_batches(docs.sparkSession)
     decoder = per_worker(docs.sparkSession, Decoder, *model)

@@ -8,6 +8,7 @@ counts, so that it sees them as it will see new texts.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -32,9 +33,11 @@ from yearahead.llm.deobfuscation import Decoder, with_restored_text
 from yearahead.llm.frames import bounded_sample, per_worker, use_small_batches
 from yearahead.llm.shingles import least_shingle
 from yearahead.session import materialize
+from yearahead.sources import filesystem
 
 THRESHOLD = 0.7
 
+_MODEL_FILE = "model.npz"
 _STEM_LENGTHS = (4, 5, 7)
 _MAX_TERM_LENGTH = 64
 
@@ -167,6 +170,30 @@ class ToxicityModel:
     lexicon: Lexicon
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model as the next version in ``folder``, to score later corpora with."""
+        terms, content = self.lexicon.terms, io.BytesIO()
+        np.savez_compressed(
+            content,
+            **self.spelling._asdict(),
+            term=np.array(terms["term"].to_pylist(), str),
+            n_toxic=terms["n_toxic"].to_numpy(),
+            n_clean=terms["n_clean"].to_numpy(),
+            toxic_share=self.lexicon.toxic_share,
+            weights=self.weights,
+        )
+        with filesystem.new_version(spark, folder) as version:
+            filesystem.write_bytes(spark, f"{version}/{_MODEL_FILE}", content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that was last saved in ``folder``."""
+        path = f"{filesystem.latest_version(spark, folder)}/{_MODEL_FILE}"
+        saved = np.load(io.BytesIO(filesystem.read_bytes(spark, path)))
+        terms = pa.table({name: saved[name] for name in ("term", "n_toxic", "n_clean")})
+        spelling = CharacterModel(saved["rows"], saved["costs"])
+        return cls(spelling, Lexicon(terms, float(saved["toxic_share"])), saved["weights"])
+
 
 def _examples(docs: DataFrame, labels: DataFrame, spelling: CharacterModel, n: int) -> DataFrame:
     """At most ``n`` labelled and restored texts, with few copies of any one among them."""
