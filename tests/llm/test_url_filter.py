@@ -9,7 +9,13 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import run_corpus_sql, words
 from yearahead.llm.jobs import URL_RULES, filter_urls, read_corpus_table
 from yearahead.llm.sql import URL_RULE_MATCHES_SQL
-from yearahead.llm.url_filter import judge_urls, lexical_features, train_url_model, with_rules
+from yearahead.llm.url_filter import (
+    UrlModel,
+    judge_urls,
+    lexical_features,
+    train_url_model,
+    with_rules,
+)
 from yearahead.session import small_table
 
 LABELLED = "url string, blocked boolean"
@@ -76,6 +82,14 @@ def test_unseen_urls_are_judged_rightly(spark, model):
     assert judged.where("blocked = (verdict = 'block')").count() >= 490
 
 
+def test_the_model_saved_last_judges_as_it_did_before(spark, model, tmp_path):
+    pages = small_table(spark, labelled_urls(50, seed=9), LABELLED)
+    for saved in (model, UrlModel(model.suffixes.limit(0), block_rate=1.0)):
+        saved.save(spark, str(tmp_path))
+        loaded = UrlModel.load(spark, str(tmp_path))
+        assert_same_rows(judge_urls(pages, loaded), judge_urls(pages, saved))
+
+
 def test_odd_long_and_repeated_urls_all_get_a_verdict(spark, model):
     urls = [case[:1] for case in RULE_CASES] * 2 + [("http://a.example/" + "é7/" * 50_000,)]
     clashing = ["row", "features", "probability", "key", "fit", "Verdict"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -9,12 +10,13 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearahead.llm.frames import bounded_sample, let, unwrap, wrap
 from yearahead.operators.joins import lookup
 from yearahead.session import materialize
+from yearahead.sources import filesystem
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -138,6 +140,23 @@ class UrlModel:
         score = vector_to_array("probability")[1]
         return unwrap(scored.withColumn("block_score", score), "block_score")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model as the next version in ``folder``, to judge later crawls with."""
+        summary = {"block_rate": self.block_rate, "has_trees": self.trees is not None}
+        with filesystem.new_version(spark, folder) as version:
+            filesystem.write_text(spark, f"{version}/model.json", json.dumps(summary))
+            self.suffixes.write.parquet(f"{version}/suffixes")
+            if self.trees is not None:
+                self.trees.save(f"{version}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> UrlModel:
+        """The model that was last saved in ``folder``."""
+        version = filesystem.latest_version(spark, folder)
+        summary = json.loads(filesystem.read_text(spark, f"{version}/model.json"))
+        trees = GBTClassificationModel.load(f"{version}/trees") if summary["has_trees"] else None
+        return cls(spark.read.parquet(f"{version}/suffixes"), summary["block_rate"], trees)
+
 
 def train_url_model(
     labelled: DataFrame, max_rows: int = 200_000, n_trees: int = 20, depth: int = 4, seed: int = 0
