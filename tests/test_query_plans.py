@@ -6,13 +6,14 @@ import re
 
 import pytest
 
+from tests.compare import assert_same_rows
 from yearahead import session as sessions
 from yearahead.config import DEFAULTS
 from yearahead.operators import joins
 from yearahead.operators.features import with_features
 from yearahead.operators.labels import with_target
 from yearahead.plans import backtests, features, portfolios, prices, refreshes, returns
-from yearahead.portfolio.members import holdings, stored_series
+from yearahead.portfolio.members import Holdings, stored_series
 from yearahead.sources.tables import table_path
 
 
@@ -91,18 +92,6 @@ def skewed_rows(session):
     return session.range(20_000, numPartitions=8).selectExpr("id", "IF(id % 10 > 0, 0, id) AS key")
 
 
-def assert_hot_key_is_split(rows) -> None:
-    rows.collect()
-    assert "skew=true" in plan_of(rows)
-
-
-def test_a_stock_that_most_portfolios_hold_is_split_across_tasks(large_scale):
-    rows = skewed_rows(large_scale)
-    members = rows.selectExpr("id AS portfolio_id", "1 AS slot", "string(key) AS stock")
-    returns = rows.selectExpr("string(id) AS stock", "DATE'2020-01-01' AS date", "0.1D AS ret")
-    assert_hot_key_is_split(holdings(members, stored_series(returns, "ret")))
-
-
 def shuffle_sizes(node) -> list[list[int]]:
     """The bytes per task of each shuffle below a node of an executed plan."""
     if node.nodeName() == "AdaptiveSparkPlan":
@@ -171,3 +160,32 @@ def test_a_salted_join_equals_an_inner_join_and_stays_even(large_scale):
     assert sorted(found.collect()) == sorted(table.join(rows, "key").collect())
     sizes = shuffle_sizes(found._jdf.queryExecution().executedPlan())
     assert all(max(task_bytes) < 0.4 * sum(task_bytes) for task_bytes in sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_stock_that_most_portfolios_hold_is_split_in_every_join(large_scale, how):
+    large_scale.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    members = skewed_rows(large_scale).selectExpr("string(key) stock", "id portfolio_id", "1 slot")
+    stocks = large_scale.range(20_000).selectExpr("string(id) stock", "sin(id) ret")
+    series = stored_series(stocks.selectExpr("*", "DATE'2020-01-01' date"), "ret")
+    holdings, expected = Holdings(members), stocks.where("ret >= 0")
+    found = holdings.attach(holdings.known_to(series), expected, how=how)
+    plain = members.join(series, "stock").join(expected, "stock", how)
+    assert sorted(found.collect()) == sorted(plain.collect())
+    sizes = shuffle_sizes(found._jdf.queryExecution().executedPlan())
+    assert sizes and all(max(task_bytes) < 0.3 * sum(task_bytes) for task_bytes in sizes)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        portfolios.pairwise_covariance,
+        portfolios.label_blockers,
+        portfolios.covariance_backtest,
+        portfolios.rebalanced_portfolio_backtest,
+    ],
+)
+def test_splitting_widely_held_stocks_changes_no_result(spark, tiny_dir, monkeypatch, job):
+    whole = job(spark, tiny_dir)
+    monkeypatch.setattr(joins, "ROWS_PER_KEY", 2)
+    assert_same_rows(job(spark, tiny_dir), whole)

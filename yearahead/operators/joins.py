@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearahead.session import broadcast_if_small, materialize, task_count
@@ -56,6 +58,35 @@ def join_evenly(rows: DataFrame, table: DataFrame, key: str, spread: str) -> Dat
     return lookup(rows, weighted, key, "_n_rows", spread).dropna(subset="_n_rows").drop("_n_rows")
 
 
+class HotKeys:
+    """The values of ``key`` with over ``ROWS_PER_KEY`` rows, found once to serve many joins."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        counts = rows.groupBy(F.col(key).alias("_hot")).count()
+        self._keys = materialize(counts.where(F.col("count") > ROWS_PER_KEY).select("_hot"))
+        self._n_keys = self._keys.count()
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, on: Sequence[str], spread: str, how: str = "inner"
+    ) -> DataFrame:
+        """An inner or left join, in which the first column of ``on`` holds the keys.
+
+        The entries of a hot key are copied to every task, and its rows are dealt by ``spread``.
+        """
+        if not self._n_keys:
+            return rows.join(table, list(on), how)
+        hot = broadcast_if_small(self._keys, self._n_keys)
+        n_salts = F.nvl2("_hot", F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession)), F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(hot, F.col(on[0]) == F.col("_hot"), "left")
+            return marked.withColumn("_salt", salt).drop("_hot")
+
+        dealt = salted(rows, F.pmod(F.hash(spread), n_salts))
+        copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
     """Inner-join narrow, materialized ``rows`` with a table whose rows are too wide to broadcast.
 

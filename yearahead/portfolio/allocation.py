@@ -67,7 +67,7 @@ class Allocation:
             self._assets = risk.assets.withColumn("mu", F.lit(0.0))
         else:
             mu = expected.selectExpr("stock", *by, "mu_forecast AS mu").where("mu IS NOT NULL")
-            self._assets = risk.assets.join(materialize(mu), "stock")
+            self._assets = risk.holdings.attach(risk.assets, materialize(mu))
         problems = risk.problems(self._assets, self._keys)
         if portfolios is None:
             self._problems = problems.withColumn("risk_free", F.lit(0.0))
@@ -137,8 +137,7 @@ def allocate(
     expected = expected.select("stock", "mu_forecast")
     weights = Allocation(risk, expected, portfolios).tangent()
     return (
-        risk.variances()
-        .join(expected, "stock", "left")
+        risk.holdings.attach(risk.variances(), expected, how="left")
         .join(weights, HOLDING, "left")
         .fillna({"status": "no_forecast"})
         .withColumn("model", F.lit(model).cast("string"))
@@ -155,7 +154,7 @@ def realised_risk(risk: PortfolioRisk, panel: Panel, last_known: date) -> DataFr
     later = MonthSpan(shift_months(last_known, 1), panel.months.last)
     weights = materialize(Allocation(risk).minimum_variance().where("status = 'ok'"))
     monthly = (
-        weights.join(stored_series(panel.rows(later), "ret"), "stock", "left")
+        risk.holdings.attach(weights, stored_series(panel.rows(later), "ret"), how="left")
         .select("*", F.posexplode_outer("series").alias("place", "ret"))
         .groupBy("portfolio_id", "volatility", "equal_weight_volatility", "place")
         .agg(
@@ -210,7 +209,7 @@ def rebalanced_backtest(
     # Assets that were sold off have no row this month. So all of last month's weights are first
     # counted as sold, and those of the assets that stayed are then taken back.
     return (
-        weights.join(monthly.drop("mu_forecast"), STOCK_MONTH)
+        risk.holdings.attach(weights, monthly.drop("mu_forecast"), STOCK_MONTH)
         .withColumn("earlier", F.zeroifnull(_month_before("weight", HOLDING)))
         .groupBy("portfolio_id", "date")
         .agg(

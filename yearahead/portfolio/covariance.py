@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from yearahead.config import MIN_HISTORY_MONTHS
 from yearahead.functions.months import MonthSpan
 from yearahead.functions.numeric import correlation, dot, varies
+from yearahead.operators.joins import HotKeys
 from yearahead.operators.pairs import tiled_pairs, with_group_size
 from yearahead.operators.panel import Panel
-from yearahead.portfolio.members import HOLDING, holdings, places_except, shared_gaps, stored_series
+from yearahead.portfolio.members import HOLDING, Holdings, places_except, shared_gaps, stored_series
 from yearahead.session import distribute, materialize
 
 MONTHS_PER_YEAR = 12
@@ -24,18 +25,20 @@ def pairwise_covariances(members: DataFrame, panel: Panel, months: MonthSpan) ->
     A pair is estimated once, however many portfolios hold it.
     """
     series = stored_series(panel.rows(months), "ret").drop("gaps")
-    held = holdings(members, materialize(panel.stocks)).select(*HOLDING)
-    pairs = (
+    held = Holdings(members).known_to(materialize(panel.stocks)).select(*HOLDING)
+    pairs = materialize(
         tiled_pairs(with_group_size(held, "portfolio_id", at_least=2), "portfolio_id")
         .groupBy(F.col("a.stock").alias("stock_a"), F.col("b.stock").alias("stock_b"))
         .agg(F.count("*").alias("n_portfolios"))
     )
+    well_connected = HotKeys(pairs.selectExpr("explode(array(stock_a, stock_b)) AS stock"), "stock")
+    both = distribute(pairs, "stock_a", "stock_b")
+    for own, other in ("ab", "ba"):
+        side = series.toDF(f"stock_{own}", own)
+        both = well_connected.join(both, side, [f"stock_{own}"], f"stock_{other}", "left")
     covariance = F.when(varies("x") & varies("y"), F.covar_samp("x", "y")).otherwise(0.0)
     return (
-        distribute(pairs, "stock_a", "stock_b")
-        .join(series.toDF("stock_a", "a"), "stock_a", "left")
-        .join(series.toDF("stock_b", "b"), "stock_b", "left")
-        .select(*pairs.columns, F.inline_outer(F.arrays_zip("a", "b")))
+        both.select(*pairs.columns, F.inline_outer(F.arrays_zip("a", "b")))
         .selectExpr(*pairs.columns, "IF(b IS NULL, NULL, a) AS x", "IF(a IS NULL, NULL, b) AS y")
         .groupBy(*pairs.columns)
         .agg(
@@ -61,7 +64,8 @@ class PortfolioRisk:
         self._n_months = len(panel.months & months)
         series = stored_series(panel.rows(months), "ret")
         seasoned = series.where(F.size("series") - F.size("gaps") >= MIN_HISTORY_MONTHS)
-        self.assets = holdings(members, seasoned)
+        self.holdings = Holdings(members)
+        self.assets = self.holdings.known_to(seasoned)
 
     def _moves(self) -> DataFrame:
         """Per asset, its returns in the common months less their mean; zeros if they are equal."""

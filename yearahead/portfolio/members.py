@@ -1,17 +1,19 @@
 """Many small universes at once: the panel and the labels of each portfolio's members.
 
-Members are joined to one row per stock that holds its whole series, not to a row per month. That
-row is materialized first, which lets adaptive execution split a stock that many portfolios hold.
+Members are joined to one row per stock that holds its whole series, not to a row per month. A stock
+that many portfolios hold is spread over all tasks, whatever the session's settings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearahead.functions.months import MonthSpan
+from yearahead.operators.joins import HotKeys
 from yearahead.operators.labels import with_target
 from yearahead.operators.panel import Panel, as_series
 from yearahead.session import distribute, materialize
@@ -19,9 +21,22 @@ from yearahead.session import distribute, materialize
 HOLDING = ["portfolio_id", "stock"]
 
 
-def holdings(members: DataFrame, per_stock: DataFrame) -> DataFrame:
-    """Each portfolio's distinct members that ``per_stock`` knows, with their first ``slot``."""
-    return members.groupBy(*HOLDING).agg(F.min("slot").alias("slot")).join(per_stock, "stock")
+class Holdings:
+    """Which portfolio holds which stock, and joins that stay even under widely held stocks."""
+
+    def __init__(self, members: DataFrame) -> None:
+        self._rows = members.groupBy(*HOLDING).agg(F.min("slot").alias("slot"))
+        self._widely_held = HotKeys(members, "stock")
+
+    def known_to(self, per_stock: DataFrame) -> DataFrame:
+        """Each portfolio's distinct members that ``per_stock`` knows, with their first ``slot``."""
+        return self.attach(self._rows, per_stock)
+
+    def attach(
+        self, held: DataFrame, table: DataFrame, on: Sequence[str] = ("stock",), how: str = "inner"
+    ) -> DataFrame:
+        """Join rows about holdings to a table about stocks; ``on`` starts with the stock."""
+        return self._widely_held.join(held, table, on, "portfolio_id", how)
 
 
 def stored_series(rows: DataFrame, value: str) -> DataFrame:
@@ -59,7 +74,7 @@ def return_matrices(members: DataFrame, panel: Panel) -> DataFrame:
         "stock", "series", F.array_min(known).alias("first"), F.array_max(known).alias("last")
     )
     return (
-        distribute(holdings(members, series), *HOLDING)
+        distribute(Holdings(members).known_to(series), *HOLDING)
         .select("*", F.posexplode("series").alias("place", "ret"))
         .groupBy("portfolio_id", "place")
         .agg(
@@ -84,8 +99,8 @@ class PortfolioLabels:
     """
 
     def __init__(self, members: DataFrame, labelled: DataFrame, months: MonthSpan) -> None:
-        self._months = months
-        self._held = holdings(members, stored_series(labelled, "target"))
+        self._months, self.holdings = months, Holdings(members)
+        self._held = self.holdings.known_to(stored_series(labelled, "target"))
 
     @classmethod
     def of(cls, members: DataFrame, panel: Panel, horizon: int) -> PortfolioLabels:
