@@ -3,6 +3,7 @@
 import csv
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.builders import tuples
 from tests.compare import assert_same_rows, expected_frame
@@ -21,6 +22,15 @@ def test_the_saved_panel_reads_back_and_a_second_run_replaces_it(spark, messy_di
     assert_same_rows(csv_files.read_long_returns(spark, f"{folder}/monthly_returns"), panel, 0, 0)
 
 
+def test_a_failed_save_leaves_the_earlier_panel_in_place(spark, tmp_path):
+    rows = spark.range(3).selectExpr("string(id) stock", "DATE'2020-01-01' date", "0.1D ret")
+    path = csv_files.write_long_returns(rows, str(tmp_path))
+    broken = rows.selectExpr("stock", "date", "double(raise_error('lost')) ret")
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        csv_files.write_long_returns(broken, str(tmp_path))
+    assert_same_rows(csv_files.read_long_returns(spark, path), rows, 0, 0)
+
+
 def test_saving_can_be_switched_off(spark, messy_dir, tmp_path):
     prices.monthly_returns(spark, messy_dir, output_dir=str(tmp_path), save=False)
     assert not list(tmp_path.iterdir())
@@ -72,9 +82,9 @@ def test_every_loaded_line_ends_up_in_the_table_or_the_quarantine(spark, price_f
         "no_zone": 1,
         "malformed": 1,
     }
-    clean = spark.read.parquet(f"{tmp_path}/loaded_bars")
+    clean = read_result(spark, str(tmp_path), "loaded_bars")
     assert tuples(clean, "bar_id", "adj_close") == [(2, 10.5)]
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantined_bars")
+    quarantine = read_result(spark, str(tmp_path), "quarantined_bars")
     assert tuples(quarantine.dropna(subset="raw_line"), "raw_line") == [("not,a,bar",)]
 
 

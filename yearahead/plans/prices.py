@@ -48,7 +48,7 @@ def monthly_returns(
     """The universe's dense panel of monthly total returns, saved as CSV unless ``save`` is off.
 
     One row per ``stock`` and month (``date``), even for a stock without bars. ``ret`` is the
-    month's first known bar return. A second run on the same ``output_dir`` replaces the files.
+    month's first known bar return. A second run on the same ``output_dir`` replaces the panel.
     """
     rows = price_history(spark, data_dir, config, universe).monthly_panel().rows()
     if save:

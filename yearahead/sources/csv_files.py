@@ -34,15 +34,20 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType, **options
 
 
 def write_long_returns(rows: DataFrame, output_dir: str) -> str:
-    """Save ``(stock, date, ret)`` as CSV files written in parallel, replacing an earlier save."""
+    """Save ``(stock, date, ret)`` as CSV files, written in parallel.
+
+    They replace an earlier save only once they are complete, as the folder's next version.
+    """
     path = f"{output_dir}/{LONG_RETURNS_FOLDER}"
-    rows.write.mode("overwrite").options(**LOSSLESS_CSV).csv(path)
+    with filesystem.new_version(rows.sparkSession, path) as version:
+        rows.write.options(**LOSSLESS_CSV).csv(version)
     return path
 
 
 def read_long_returns(spark: SparkSession, path: str) -> DataFrame:
-    """Read what :func:`write_long_returns` saved."""
-    return read_csv(spark, path, "stock string, date date, ret double")
+    """Read what :func:`write_long_returns` saved last."""
+    version = filesystem.latest_version(spark, path)
+    return read_csv(spark, version, "stock string, date date, ret double")
 
 
 def write_wide_returns(rows: DataFrame, tickers: Sequence[str], output_dir: str) -> str:

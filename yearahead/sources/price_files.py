@@ -11,7 +11,7 @@ from yearahead.operators.prices import BAR_KEY
 from yearahead.operators.versions import version_of
 from yearahead.session import materialize, run_concurrently
 from yearahead.sources.csv_files import read_csv
-from yearahead.sources.tables import SCHEMAS
+from yearahead.sources.tables import SCHEMAS, save_result
 
 CLEAN_FOLDER = "loaded_bars"
 QUARANTINE_FOLDER = "quarantined_bars"
@@ -67,8 +67,8 @@ def with_verdicts(loaded: DataFrame) -> DataFrame:
 def load_price_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     """Write the good bars in the files at ``path`` to a table and all others to a quarantine.
 
-    Both replace those of an earlier load. Returns, per stock and verdict, how many rows were
-    written and the times they span.
+    Both replace those of an earlier load, as the next version of their result. Returns, per stock
+    and verdict, how many rows were written and the times they span.
     """
     judged = with_verdicts(read_price_files(spark, path))
     outputs = {
@@ -77,9 +77,7 @@ def load_price_files(spark: SparkSession, path: str, output_dir: str) -> DataFra
     }
 
     def save(name: str) -> DataFrame:
-        rows, target = outputs[name], f"{output_dir}/{name}"
-        rows.write.mode("overwrite").parquet(target)
-        return spark.read.schema(rows.schema).parquet(target)
+        return save_result(outputs[name], output_dir, name)
 
     clean, quarantined = run_concurrently(spark, save, outputs)
     written = clean.withColumn("verdict", F.lit("ok"))
