@@ -171,7 +171,9 @@ class Decoder:
         masked = is_mask & before(in_word | is_mask & before(in_word))
         masked &= after(in_word | is_mask & after(in_word))
 
-        readings = np.column_stack([points, self._letters[known], np.full(len(points), _DROPPED)])
+        n_letters = self._letters[known[is_leet | borrowed | masked]].any(axis=0).sum()
+        letters = self._letters[known, :n_letters]
+        readings = np.column_stack([points, letters, np.full(len(points), _DROPPED)])
         costs = np.full(readings.shape, np.inf, np.float32)
         costs[:, 0] = _AS_SIGN * (is_leet | borrowed | masked)
         for stands_in, cost in ((is_leet | borrowed, _AS_LETTER), (masked, _AS_HIDDEN_LETTER)):
