@@ -1,6 +1,7 @@
 """The boosted-tree model: accuracy out of time, freedom from leaks, saving and resuming."""
 
 import json
+import time
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import panel_of, reports_of, table, tables_in
 from tests.compare import assert_matches_tuples, assert_same_rows, expected_frame
 from yearahead.config import DEFAULTS, FeatureSpec, RunConfig, TuningSpec
-from yearahead.models import forecast, resumable, tuning
+from yearahead.models import forecast, resumable, trees, tuning
 from yearahead.models.hyperparams import SMALL_MODEL, Hyperparams
 from yearahead.models.per_portfolio import forecast_portfolios
 from yearahead.models.selection import permutation_importance
@@ -23,6 +24,7 @@ from yearahead.operators.panel import Panel
 from yearahead.operators.splits import expanding_folds
 from yearahead.plans import backtests, forecasts, portfolios
 from yearahead.plans.inputs import supplier_panel
+from yearahead.session import run_concurrently
 from yearahead.sources.tables import read_table
 
 QUICK = replace(SMALL_MODEL, n_trees=2)
@@ -445,3 +447,23 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(
     assert files_in(tmp_path) == saved
     other = start(replace(ONE_TRIAL, features=FeatureSpec([3])))
     assert "mean_6" not in other.sets.train.columns
+
+
+def test_large_fits_take_turns_and_small_ones_overlap(spark, monkeypatch):
+    rows = spark.range(9).selectExpr("string(id) stock", "current_date() date", "1D x", "1D target")
+    data, running = trees.TrainingData(rows, ["x"]), []
+
+    def count_running(learner, examples):
+        running.append(learner)
+        time.sleep(0.5)
+        n_running = len(running)
+        running.remove(learner)
+        return n_running
+
+    def most_at_once() -> int:
+        return max(run_concurrently(spark, lambda seed: data.fit(QUICK, seed).trees, range(3)))
+
+    monkeypatch.setattr(trees.GBTRegressor, "fit", count_running)
+    assert most_at_once() > 1
+    monkeypatch.setattr(trees, "LARGE_FIT_ROWS", 8)
+    assert most_at_once() == 1
