@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import panel_of, reports_of, table, tables_in
 from tests.compare import assert_matches_tuples, assert_same_rows, expected_frame
 from yearahead.config import DEFAULTS, FeatureSpec, RunConfig, TuningSpec
-from yearahead.models import forecast, resumable, trees, tuning
+from yearahead.models import forecast, per_portfolio, resumable, trees, tuning
 from yearahead.models.hyperparams import SMALL_MODEL, Hyperparams
 from yearahead.models.per_portfolio import forecast_portfolios
 from yearahead.models.selection import permutation_importance
@@ -467,3 +467,21 @@ def test_large_fits_take_turns_and_small_ones_overlap(spark, monkeypatch):
     assert most_at_once() > 1
     monkeypatch.setattr(trees, "LARGE_FIT_ROWS", 8)
     assert most_at_once() == 1
+
+
+def test_a_portfolio_gets_the_same_trees_in_one_task_as_across_many(spark, monkeypatch):
+    chance = np.random.default_rng(2)
+    series = {f"S{n}": chance.normal(0.002 * n, 0.05, 48).tolist() for n in range(7)}
+    series["S1"][20], series["S6"] = None, [0.1]
+    panel = panel_of(spark, series, date(2014, 10, 1))
+    held = {1: "01234", 2: "12", 3: "5", 4: "06", None: "23"}
+    rows = [(key, 1, f"S{n}") for key, stocks in held.items() for n in stocks]
+    members = table(spark, "portfolio_members", rows)
+    config = RunConfig(horizon=2, features=FeatureSpec([3], ["std"], []))
+    params = Hyperparams(n_trees=2, max_depth=2, min_leaf_rows=5, feature_fraction=0.7)
+
+    with monkeypatch.context() as patch:
+        patch.delattr(per_portfolio, "_add_tree")
+        in_tasks = forecast_portfolios(members, panel, config, params)
+    monkeypatch.setattr(per_portfolio, "MAX_ROWS_IN_TASK", 50)
+    assert_same_rows(forecast_portfolios(members, panel, config, params), in_tasks)

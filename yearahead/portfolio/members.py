@@ -111,6 +111,24 @@ class PortfolioLabels:
     def _shared_gaps(self) -> DataFrame:
         return materialize(shared_gaps(self._held))
 
+    def most_members(self) -> int:
+        """The size of the largest portfolio."""
+        return self._shared_gaps.agg(F.max("n_members")).first()[0] or 0
+
+    def by_member(self, per_stock: DataFrame) -> DataFrame:
+        """A row per member with its columns of ``per_stock`` and its labels as a ``series``.
+
+        ``complete`` lists the places at which all of the portfolio's ``n_members`` have a label.
+        """
+        held = self.holdings.attach(self._held, per_stock)
+        gaps = self._shared_gaps.withColumnRenamed("portfolio_id", "_id")
+        complete = F.when(F.isnotnull("portfolio_id"), places_except("blocked"))
+        return (
+            held.join(gaps, F.expr("portfolio_id <=> _id"))
+            .withColumn("complete", complete)
+            .drop("_id", "slot", "gaps", "blocked")
+        )
+
     def complete(self) -> DataFrame:
         """``(portfolio_id, stock, date, target)`` for the months in which every member has one."""
         return (
