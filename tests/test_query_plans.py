@@ -4,8 +4,10 @@ import contextlib
 import io
 import re
 
+import numpy as np
 import pytest
 
+from tests import builders
 from tests.compare import assert_same_rows
 from yearahead import session as sessions
 from yearahead.config import DEFAULTS
@@ -13,6 +15,7 @@ from yearahead.operators import joins
 from yearahead.operators.features import with_features
 from yearahead.operators.labels import with_target
 from yearahead.plans import backtests, features, portfolios, prices, refreshes, returns
+from yearahead.portfolio.covariance import PortfolioRisk
 from yearahead.portfolio.members import Holdings, stored_series
 from yearahead.sources.tables import table_path
 
@@ -189,3 +192,21 @@ def test_splitting_widely_held_stocks_changes_no_result(spark, tiny_dir, monkeyp
     whole = job(spark, tiny_dir)
     monkeypatch.setattr(joins, "ROWS_PER_KEY", 2)
     assert_same_rows(job(spark, tiny_dir), whole)
+
+
+def shuffled_bytes(rows) -> int:
+    rows.collect()
+    return sum(map(sum, shuffle_sizes(rows._jdf.queryExecution().executedPlan())))
+
+
+def test_returns_are_shuffled_once_however_often_a_portfolio_is_optimised(spark):
+    chance = np.random.default_rng(0)
+    panel = builders.panel_of(spark, {str(n): chance.normal(size=80) for n in range(100)})
+    members = spark.range(100).selectExpr("id % 20 AS portfolio_id", "1 slot", "string(id) stock")
+    risk = PortfolioRisk(members, panel, panel.months)
+
+    def problems(n_cases: int):
+        assets = risk.assets.selectExpr("*", "0D mu", f"explode(sequence(1, {n_cases})) AS number")
+        return risk.problems(assets, ["portfolio_id", "number"])
+
+    assert shuffled_bytes(problems(12)) < 2 * shuffled_bytes(problems(1))

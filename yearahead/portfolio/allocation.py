@@ -24,7 +24,7 @@ from yearahead.portfolio import solvers
 from yearahead.portfolio.covariance import MONTHS_PER_YEAR, PortfolioRisk
 from yearahead.portfolio.members import HOLDING, stored_series
 from yearahead.portfolio.solvers import Market
-from yearahead.session import distribute, materialize, ship_with_tasks
+from yearahead.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -92,7 +92,7 @@ class Allocation:
                     yield pd.DataFrame({name: np.concatenate(v) for name, v in columns.items()})
 
         schema = ", ".join([*[f"{key} {types[key]}" for key in keys], "stock string", results])
-        return distribute(self._problems, *keys).mapInPandas(solve_batches, schema)
+        return self._problems.mapInPandas(solve_batches, schema)
 
     def _with_status(self, solver: Callable[[Market], Iterator[dict]], *figures: str) -> DataFrame:
         results = ", ".join(["status string", *[f"{name} double" for name in figures]])

@@ -66,6 +66,7 @@ class PortfolioRisk:
         seasoned = series.where(F.size("series") - F.size("gaps") >= MIN_HISTORY_MONTHS)
         self.holdings = Holdings(members)
         self.assets = self.holdings.known_to(seasoned)
+        self._series = seasoned.drop("gaps")
 
     def _moves(self) -> DataFrame:
         """Per asset, its returns in the common months less their mean; zeros if they are equal."""
@@ -101,12 +102,22 @@ class PortfolioRisk:
         has a lower rank than it has months, so with as many assets it is singular whatever their
         returns. Counting that far settles it, which bounds every group by the calendar; a problem
         that is returned always has all of its assets.
+
+        An asset's returns are shuffled once, however many problems its portfolio has. The problems
+        come out spread over all tasks.
         """
         counted = F.row_number().over(Window.partitionBy(*keys).orderBy("stock"))
         in_order = F.sort_array(F.collect_list(F.struct("stock", "mu", "series")))
-        return (
+        case = F.struct(*[key for key in keys if key not in HOLDING], "mu")
+        needed = (
             assets.withColumn("counted", counted)
             .where(F.col("counted") <= self._n_months)
+            .groupBy(*HOLDING)
+            .agg(F.collect_list(case).alias("cases"))
+        )
+        return (
+            distribute(self.holdings.attach(needed, self._series), "portfolio_id")
+            .select(*HOLDING, "series", F.inline("cases"))
             .groupBy(*keys)
             .agg(in_order.alias("assets"))
             .join(shared_gaps(self.assets), "portfolio_id")
