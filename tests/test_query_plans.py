@@ -210,3 +210,12 @@ def test_returns_are_shuffled_once_however_often_a_portfolio_is_optimised(spark)
         return risk.problems(assets, ["portfolio_id", "number"])
 
     assert shuffled_bytes(problems(12)) < 2 * shuffled_bytes(problems(1))
+
+
+def test_a_long_list_filters_rows_without_shuffling_them(large_scale, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 1)
+    rows = large_scale.range(20_000).selectExpr("nullif(id % 50, 7) AS key", "id")
+    listed = large_scale.range(3, 90).toDF("key")
+    kept = joins.keep_listed(rows, listed, "key", spread="id")
+    assert shuffled_bytes(kept) == 0
+    assert sorted(kept.collect()) == sorted(rows.join(listed, "key").collect())

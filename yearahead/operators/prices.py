@@ -16,7 +16,7 @@ from yearahead.config import RunConfig
 from yearahead.functions.clock import local_time, utc_day
 from yearahead.functions.months import MonthSpan, month_number, month_of
 from yearahead.functions.numeric import finite
-from yearahead.operators.joins import join_evenly
+from yearahead.operators.joins import keep_listed
 from yearahead.operators.panel import Panel, align
 from yearahead.operators.time_slices import with_previous, with_slices
 from yearahead.operators.versions import VERSION, current_versions, version_of
@@ -42,7 +42,7 @@ def select_downloads(downloads: DataFrame, universe: Universe, start: date) -> D
     recent = downloads.where(F.col("ts") >= earliest)
     if isinstance(universe, DataFrame):
         stocks = universe_stocks(downloads.sparkSession, universe)
-        return join_evenly(recent, stocks, "stock", spread="bar_id")
+        return keep_listed(recent, stocks, "stock", spread="bar_id")
     return recent.where(F.col("stock").isin(list(universe)))
 
 

@@ -19,7 +19,7 @@ from yearahead.operators.panel import STOCK_MONTH
 from yearahead.operators.prices import BAR_KEY, Universe
 from yearahead.operators.versions import VERSION_TYPE
 from yearahead.session import broadcast_if_small, distribute, materialize
-from yearahead.sources.keyed_table import Extent, KeyedTable
+from yearahead.sources.keyed_table import Extent, KeyedTable, stock_cell
 from yearahead.stores.base import Store
 
 _BAR_SCHEMA = (
@@ -85,10 +85,12 @@ class _Closes(Store):
         return broadcast_if_small(touched), Extent.of(touched, "since")
 
     def _bars(self, stocks: DataFrame, extent: Extent, wanted: Column) -> DataFrame:
-        stored = self._table.read_part(
-            extent, lambda rows: join_evenly(rows, stocks, "stock", spread="ts").where(wanted)
-        )
-        return prices.from_local_date(stored, self._start)
+        def narrow(rows: DataFrame) -> DataFrame:
+            # A partition holds a whole year of many cells; only the extent itself is shuffled.
+            inside = rows.withColumn("date", utc_day("ts")).where(extent.covers(stock_cell()))
+            return join_evenly(inside.drop("date"), stocks, "stock", spread="ts").where(wanted)
+
+        return prices.from_local_date(self._table.read_part(extent, narrow), self._start)
 
     def returns_since(self, touched: DataFrame, extent: Extent) -> DataFrame:
         """``(stock, date, ret)`` for the touched stocks' months with a bar, from ``since`` on.
