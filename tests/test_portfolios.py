@@ -13,7 +13,7 @@ from yearahead.config import DEFAULTS
 from yearahead.functions.months import shift_months
 from yearahead.plans import portfolios
 from yearahead.portfolio import solvers
-from yearahead.portfolio.allocation import Allocation
+from yearahead.portfolio.allocation import RESULT_ROWS, Allocation, _solve_batches
 from yearahead.portfolio.covariance import PortfolioRisk
 from yearahead.sources.tables import read_result
 
@@ -219,3 +219,15 @@ def test_a_portfolio_is_singular_from_as_many_assets_as_months_on(spark):
     risk = PortfolioRisk(table(spark, "portfolio_members", members), panel, DEFAULTS.train)
     counts = Allocation(risk).minimum_variance().groupBy("portfolio_id", "status").count()
     assert tuples(counts, "count", "status") == [(23, "ok"), (24, "singular"), (60, "singular")]
+
+
+def test_results_are_handed_back_in_bounded_frames():
+    series = np.random.default_rng(0).normal(size=5 * 30)
+    problem = {"stock": list("ABCDE"), "mu": np.zeros(5), "series": series, "blocked": []}
+    batch = pd.DataFrame([problem | {"portfolio_id": n, "risk_free": 0} for n in range(500)])
+
+    def points(market):
+        return ({"point": point, "weight": market.mu} for point in range(11))
+
+    sizes = [len(frame) for frame in _solve_batches(points, ["portfolio_id"], iter([batch]))]
+    assert sum(sizes) == 500 * 11 * 5 and max(sizes) < RESULT_ROWS + 11 * 5 < sum(sizes)

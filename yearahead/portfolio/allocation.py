@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,9 @@ ship_with_tasks(__name__)
 # A matrix counts as singular if its least eigenvalue is at most this share of its greatest.
 _SINGULAR = 1e-6
 
+# Results are handed back once they have this many rows, however many problems a batch holds.
+RESULT_ROWS = 10_000
+
 
 def _market(problem: tuple) -> Market | None:
     """The figures of one row of ``PortfolioRisk.problems``; ``None`` if its matrix is singular."""
@@ -45,6 +49,30 @@ def _market(problem: tuple) -> Market | None:
     return Market(problem.mu, covariance, problem.risk_free)
 
 
+def _solve_batches(
+    solver: Callable[[Market], Iterator[dict]], keys: Sequence[str], batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    """A row per result and asset of the problems that are not singular, in bounded frames."""
+
+    def as_frame(columns: dict) -> pd.DataFrame:
+        return pd.DataFrame({name: np.concatenate(parts) for name, parts in columns.items()})
+
+    columns, n_rows = defaultdict(list), 0
+    for batch in batches:
+        for problem in batch.itertuples():
+            market = _market(problem)
+            names = {name: getattr(problem, name) for name in (*keys, "stock")}
+            for result in solver(market) if market else ():
+                n_rows += len(problem.stock)
+                for name, value in (names | result).items():
+                    columns[name].append(np.full(len(problem.stock), value))
+            if n_rows >= RESULT_ROWS:
+                yield as_frame(columns)
+                columns, n_rows = defaultdict(list), 0
+    if columns:
+        yield as_frame(columns)
+
+
 class Allocation:
     """Portfolios with a risk model and expected returns, ready to be optimised.
 
@@ -78,21 +106,8 @@ class Allocation:
     def _solve(self, solver: Callable[[Market], Iterator[dict]], results: str) -> DataFrame:
         """Apply ``solver`` to every portfolio that is not singular: a row per result and asset."""
         keys, types = self._keys, dict(self._problems.dtypes)
-
-        def solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                columns = defaultdict(list)
-                for problem in batch.itertuples():
-                    market = _market(problem)
-                    names = {name: getattr(problem, name) for name in (*keys, "stock")}
-                    for result in solver(market) if market else ():
-                        for name, value in (names | result).items():
-                            columns[name].append(np.full(len(problem.stock), value))
-                if columns:
-                    yield pd.DataFrame({name: np.concatenate(v) for name, v in columns.items()})
-
         schema = ", ".join([*[f"{key} {types[key]}" for key in keys], "stock string", results])
-        return self._problems.mapInPandas(solve_batches, schema)
+        return self._problems.mapInPandas(partial(_solve_batches, solver, keys), schema)
 
     def _with_status(self, solver: Callable[[Market], Iterator[dict]], *figures: str) -> DataFrame:
         results = ", ".join(["status string", *[f"{name} double" for name in figures]])
