@@ -193,3 +193,10 @@ def test_a_delivery_of_one_stock_and_month_reads_only_nearby_partitions(
     assert "2029" in years and years <= {"2028", "2029"}
     assert len({bucket for _, bucket in parts.values()}) == 1
     assert len({path.name for path in tmp_path.rglob("part=2029*")}) == 2
+
+
+def test_a_first_delivery_does_not_look_its_own_bars_up_again(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("yearahead.stores.prices.join_evenly")
+    store = PanelStore(spark, str(tmp_path), ["A"], START)
+    store.apply(table(spark, "price_bars", monthly_bars("A", [1.0, 2.0, 1.0])))
+    assert [row.ret for row in store.read().orderBy("date").collect()] == [None, 1.0, -0.5]

@@ -74,9 +74,11 @@ class _Closes(Store):
     def __init__(self, spark: SparkSession, folder: str, universe: Universe, start: date) -> None:
         self._universe, self._start = universe, start
         self._table = KeyedTable(spark, f"{folder}/closes", _CLOSE_SCHEMA, BAR_KEY)
+        self._is_first_delivery = False
 
     def merge(self, downloads: DataFrame) -> tuple[DataFrame, Extent]:
         """Store a delivery; return per touched stock the month ``since`` which it can matter."""
+        self._is_first_delivery = self._table.all_versions().isEmpty()
         selected = prices.select_downloads(downloads, self._universe, self._start)
         written = self._table.upsert(prices.current_closes(selected))
         # Whatever zone a bar had before or has now, its local time is within a day of UTC.
@@ -98,6 +100,10 @@ class _Closes(Store):
         Nothing before a stock's last earlier close matters. Only a stock without such a close in
         the last few months has its whole history read.
         """
+        if self._is_first_delivery:
+            # Every stored bar is affected, so there is nothing to look up or to leave out.
+            bars = prices.from_local_date(self._table.read(), self._start)
+            return prices.first_return_per_month(prices.with_bar_returns(bars)).drop("n_bars")
         recently = (F.add_months("since", -_LOOKBACK_MONTHS), F.date_sub("since", 2))
         just_before = utc_day("ts").between(*recently)
         closes = self._bars(touched, extent.padded(_LOOKBACK_MONTHS), just_before)
