@@ -6,11 +6,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import builders
 from tests.compare import assert_same_rows
 from yearahead import session as sessions
-from yearahead.config import DEFAULTS
+from yearahead.config import DEFAULTS, FeatureSpec, RunConfig
 from yearahead.operators import joins
 from yearahead.operators.features import with_features
 from yearahead.operators.labels import with_target
@@ -18,6 +19,7 @@ from yearahead.plans import backtests, features, portfolios, prices, refreshes,
 from yearahead.portfolio.covariance import PortfolioRisk
 from yearahead.portfolio.members import Holdings, stored_series
 from yearahead.sources.tables import table_path
+from yearahead.stores.features import FeatureStore
 
 
 def plan_of(rows, mode: str = "simple") -> str:
@@ -219,3 +221,18 @@ def test_a_long_list_filters_rows_without_shuffling_them(large_scale, monkeypatc
     kept = joins.keep_listed(rows, listed, "key", spread="id")
     assert shuffled_bytes(kept) == 0
     assert sorted(kept.collect()) == sorted(rows.join(listed, "key").collect())
+
+
+def test_stored_features_are_written_without_being_shuffled(spark, tmp_path, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def watched(writer, *args, **options):
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    store = FeatureStore(spark, str(tmp_path), RunConfig(features=FeatureSpec([1], [], [])))
+    reports = builders.table(spark, "stock_returns", builders.reports_of({"A": [0.5, 0.0, 1.5]}))
+    assert builders.column(store.apply(reports), "trend_1") == [None, None, 1.0]
+    nodes = [node for plan in plans for node in plan.split("\n\n") if "trend_1" in node]
+    assert nodes and not any("Exchange" in node for node in nodes)

@@ -22,6 +22,9 @@ from yearahead.sources import filesystem
 # Tickers are hashed into this many cells, and a table's buckets are groups of cells.
 N_CELLS = 4096
 
+# The column that tells which task a row has been dealt to for writing.
+LANE = "_lane"
+
 _TASKS_PER_BUCKET = 4
 _UNDATED = date(1970, 1, 1)
 _STATE_FILE = "_state.json"
@@ -148,7 +151,8 @@ class KeyedTable:
         folder = f"{self._path}/{write}"
         part = F.concat_ws("_", F.zeroifnull(F.year(self._day)), self._cell % state["n_buckets"])
         placed = rows.withColumns({"_write": F.lit(number), "part": part})
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        placed = placed.drop(LANE) if LANE in rows.columns else placed.hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(folder, compression="zstd")
 
         writes = {part: held for part, held in state["writes"].items() if part not in replacing}
         for written in filesystem.find(self._spark, folder, "part=*"):
@@ -159,7 +163,7 @@ class KeyedTable:
         filesystem.write_text(self._spark, f"{folder}/{_STATE_FILE}", json.dumps(state))
         filesystem.mark_finished(self._spark, folder)
         self._known = state
-        return self._spark.read.schema(rows.schema).parquet(folder).drop("part")
+        return self._spark.read.schema(rows.drop(LANE).schema).parquet(folder).drop("part")
 
     def _resolve(self, rows: DataFrame, n_writes: int) -> DataFrame:
         if VERSION in self._columns:
@@ -199,6 +203,16 @@ class KeyedTable:
         extent, keys = Extent.of(keys, self._day, self._cell), broadcast_if_small(keys)
         return self.read_part(extent, lambda stored: stored.join(keys, self._keys, "left_semi"))
 
+    def in_lanes(self, rows: DataFrame) -> DataFrame:
+        """Deal ``rows`` to tasks that each hold whole stocks of one bucket, and add their ``LANE``.
+
+        Rows that keep this column are written from where they are. Columns that are computed in
+        between, per lane and stock, therefore never pass through a shuffle.
+        """
+        n_buckets = self._state()["n_buckets"]
+        n_lanes = n_buckets * math.ceil(task_count(self._spark) / n_buckets)
+        return rows.withColumn(LANE, self._cell % n_lanes).repartitionById(n_lanes, LANE)
+
     def upsert(self, rows: DataFrame, note=None) -> DataFrame:
         """Insert or replace ``rows``, whose keys must be unique, and return them as written.
 

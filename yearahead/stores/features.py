@@ -15,7 +15,7 @@ from yearahead.operators.labels import with_target
 from yearahead.operators.panel import STOCK_MONTH, current_reports, fill_months
 from yearahead.operators.versions import VERSION, VERSION_TYPE, current_versions
 from yearahead.session import broadcast_if_small, distribute, materialize
-from yearahead.sources.keyed_table import Extent, KeyedTable
+from yearahead.sources.keyed_table import LANE, Extent, KeyedTable
 from yearahead.stores.base import Store
 
 _REPORT_FIELDS = f"date date, ret double, version {VERSION_TYPE}"
@@ -93,10 +93,11 @@ class FeatureStore(Store):
 
         spans = broadcast_if_small(work.select("stock", "since", "until"))
         extent = Extent.of(work.selectExpr("stock", "explode(array(since, until)) AS date"))
-        versions = self._reports.all_versions(extent).unionByName(arriving).join(spans, "stock")
-        history = current_versions(versions.where("date BETWEEN since AND until"), STOCK_MONTH)
-        placeholders = spans.withColumn("date", F.add_months("since", -1))
-        known = history.drop(VERSION).unionByName(placeholders, allowMissingColumns=True)
+        placeholders = spans.select("stock", F.add_months("since", -1).alias("date"))
+        versions = self._reports.all_versions(extent).unionByName(arriving)
+        versions = distribute(versions.unionByName(placeholders, allowMissingColumns=True), "stock")
+        needed = versions.join(spans, "stock").where("date BETWEEN add_months(since, -1) AND until")
+        known = current_versions(needed, STOCK_MONTH).drop(VERSION)
         dense = fill_months(known, F.col("since"), F.col("until")).drop("since", "until")
         reached = F.expr(
             f"exists(changed, month -> month BETWEEN add_months(date, -{spec.lookback})"
@@ -106,10 +107,11 @@ class FeatureStore(Store):
             # Counts are null at the start of the calendar, and that start has moved.
             reached |= old.part(0, spec.lookback).covers()
         change = F.when(F.col("is_new") | ~old.covers(), "inserted").when(reached, "recomputed")
+        labelled = with_target(dense, horizon).join(work, "stock")
+        narrow = labelled.select(*STOCK_MONTH, "ret", "target", change.alias("change"))
         written = self._table.upsert(
-            with_features(with_target(dense, horizon), spec)
-            .join(work, "stock")
-            .select(*STOCK_MONTH, change.alias("change"), *spec.names, "target")
+            with_features(self._table.in_lanes(narrow), spec, (LANE, "stock"))
+            .select(*STOCK_MONTH, "change", *spec.names, "target", LANE)
             .where("change IS NOT NULL")
         )
         # Reports are stored last: after a stop in between, a rerun finds the same changes again.
