@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearahead.functions.clock import is_zone_name
@@ -41,25 +41,21 @@ def with_verdicts(loaded: DataFrame) -> DataFrame:
     its id, stock or times), ``superseded`` (by a later download of the bar), ``no_close``,
     ``bad_close`` (not finite and positive), ``no_zone`` (no IANA name), else ``ok``.
     """
-    counted = materialize(loaded.groupBy(*loaded.columns).agg(F.count("*").alias("copies")))
     version = version_of("fetched_at", "bar_id")
     malformed = version.isNull() | F.expr("raw_line IS NOT NULL OR stock IS NULL OR ts IS NULL")
-    revised = (
-        counted.where(~malformed)
-        .groupBy(*BAR_KEY)
-        .agg(F.max(version).alias("latest"), F.count("*").alias("n_versions"))
-        .where("n_versions > 1")
-    )
+    # Malformed rows belong to no bar, so they are spread out instead of gathering under null keys.
+    bar = Window.partitionBy(*BAR_KEY, F.when(malformed, F.xxhash64(*loaded.columns)))
     verdict = (
         F.when(malformed, "malformed")
-        .when(version < F.col("latest"), "superseded")
+        .when(version < F.max(version).over(bar), "superseded")
         .when(F.isnull("adj_close"), "no_close")
         .when(~is_positive("adj_close"), "bad_close")
         .when(~is_zone_name("tz"), "no_zone")
         .otherwise("ok")
     )
-    originals = counted.join(materialize(revised), BAR_KEY, "left")
-    return originals.select(*loaded.columns, verdict.alias("verdict")).unionByName(
+    counted = loaded.groupBy(*loaded.columns).agg(F.count("*").alias("copies"))
+    counted = materialize(counted.withColumn("verdict", verdict))
+    return counted.drop("copies").unionByName(
         _surplus_copies(counted).select(*loaded.columns, F.lit("repeat").alias("verdict"))
     )
 
