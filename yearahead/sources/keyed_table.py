@@ -114,6 +114,11 @@ class KeyedTable:
         """What a writer last stored along with its rows, such as a calendar; else ``None``."""
         return self._state()["note"]
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether no row is stored, not even an outdated one. No data file is opened to tell."""
+        return not self._state()["writes"]
+
     def _partitions(self, extent: Extent | None) -> dict[str, list[str]]:
         state = self._state()
         if extent is None:

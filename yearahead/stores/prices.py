@@ -78,7 +78,7 @@ class _Closes(Store):
 
     def merge(self, downloads: DataFrame) -> tuple[DataFrame, Extent]:
         """Store a delivery; return per touched stock the month ``since`` which it can matter."""
-        self._is_first_delivery = self._table.all_versions().isEmpty()
+        self._is_first_delivery = self._table.is_blank
         selected = prices.select_downloads(downloads, self._universe, self._start)
         written = self._table.upsert(prices.current_closes(selected))
         # Whatever zone a bar had before or has now, its local time is within a day of UTC.
