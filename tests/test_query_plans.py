@@ -233,8 +233,10 @@ def test_stored_features_are_written_without_being_shuffled(spark, tmp_path, mon
 
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
     store = FeatureStore(spark, str(tmp_path), RunConfig(features=FeatureSpec([1], [], [])))
-    reports = builders.table(spark, "stock_returns", builders.reports_of({"A": [0.5, 0.0, 1.5]}))
-    assert builders.column(store.apply(reports), "trend_1") == [None, None, 1.0]
+    reports = [*builders.reports_of({"A": [0.5, 0.0, 1.5]}), builders.report(9, "LATE", 2, 0.1)]
+    written = store.apply(builders.table(spark, "stock_returns", reports))
+    assert builders.column(written, "date") == 2 * [builders.month(n) for n in range(3)]
+    assert builders.column(written, "trend_1") == [None, None, 1.0, None, None, None]
     nodes = [node for plan in plans for node in plan.split("\n\n") if "trend_1" in node]
     assert nodes and not any("Exchange" in node for node in nodes)
 

@@ -97,7 +97,7 @@ class FeatureStore(Store):
         versions = self._reports.all_versions(extent).unionByName(arriving)
         versions = distribute(versions.unionByName(placeholders, allowMissingColumns=True), "stock")
         needed = versions.join(spans, "stock").where("date BETWEEN add_months(since, -1) AND until")
-        known = current_versions(needed, STOCK_MONTH).drop(VERSION)
+        known = current_versions(needed, [*STOCK_MONTH, "since", "until"]).drop(VERSION)
         dense = fill_months(known, F.col("since"), F.col("until")).drop("since", "until")
         reached = F.expr(
             f"exists(changed, month -> month BETWEEN add_months(date, -{spec.lookback})"
