@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.builders import reports_of, tables_in
+from tests.compare import assert_same_rows
 from tests.test_query_plans import plan_of
 from yearahead.config import FeatureSpec, RunConfig, TuningSpec
 from yearahead.models import trees, tuning
@@ -38,3 +39,9 @@ def test_a_fold_encodes_its_validation_rows_once_for_all_trials(spark, returns_d
     monkeypatch.setattr(trees.InputEncoder, "encode", lambda *a: calls.append(a) or encode(*a))
     assert [trial.cv_mse for trial in validation.evaluate(candidates)] == pytest.approx(alone)
     assert len(calls) == 1 and alone[0] != alone[1]
+
+
+def test_a_resolved_panel_lists_its_stocks_without_going_over_its_returns(spark, messy_dir):
+    panel, feed = inputs.resolved_panel(spark, messy_dir), inputs.supplier_panel(spark, messy_dir)
+    assert "Aggregate" not in plan_of(panel.stocks) and panel.months == feed.months
+    assert_same_rows(panel.rows(), feed.rows())

@@ -31,7 +31,7 @@ def _lag_moments(rows: DataFrame, train: MonthSpan, depth: int, *extras: Column)
     ``recent``, which holds them for every row.
     """
     lags = range(depth + 1)
-    complete = train.covers() & (F.size(F.array_compact("recent")) == depth + 1)
+    complete = train.covers() & F.expr(" AND ".join(f"recent[{i}] IS NOT NULL" for i in lags))
     means = ", ".join(f"avg(observed[{i}])" for i in lags)
     covariances = ", ".join(
         f"covar_samp(observed[{min(i, j)}], observed[{max(i, j)}])" for i in lags for j in lags
