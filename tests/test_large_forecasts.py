@@ -5,12 +5,13 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.builders import reports_of, tables_in
+from tests.builders import monthly_bars, reports_of, tables_in
 from tests.compare import assert_same_rows
 from tests.test_query_plans import plan_of
 from yearahead.config import FeatureSpec, RunConfig, TuningSpec
 from yearahead.models import trees, tuning
 from yearahead.models.hyperparams import Hyperparams
+from yearahead.operators.splits import build_sets
 from yearahead.plans import inputs
 
 CONFIG = RunConfig(
@@ -29,6 +30,15 @@ def returns_dir(spark, tmp_path_factory):
     return tables_in(tmp_path_factory.mktemp("returns"), spark, stock_returns=reports)
 
 
+@pytest.fixture(scope="module")
+def prices_dir(spark, tmp_path_factory):
+    """Five years of made-up prices for five stocks."""
+    closes = np.exp(np.random.default_rng(0).normal(0, 0.05, (5, 60)).cumsum(axis=1)).tolist()
+    bars = [bar for n, own in enumerate(closes) for bar in monthly_bars(f"S{n}", own, 100 * n)]
+    universe = [(f"S{n}", None, None, None) for n in range(5)]
+    return tables_in(tmp_path_factory.mktemp("prices"), spark, price_bars=bars, universe=universe)
+
+
 def test_a_fold_encodes_its_validation_rows_once_for_all_trials(spark, returns_dir, monkeypatch):
     train = inputs.train_set(spark, returns_dir, CONFIG)
     assert "ReadSchema: struct<target:double>" in plan_of(train.select("target"), "formatted")
@@ -45,3 +55,10 @@ def test_a_resolved_panel_lists_its_stocks_without_going_over_its_returns(spark,
     panel, feed = inputs.resolved_panel(spark, messy_dir), inputs.supplier_panel(spark, messy_dir)
     assert "Aggregate" not in plan_of(panel.stocks) and panel.months == feed.months
     assert_same_rows(panel.rows(), feed.rows())
+
+
+def test_the_labels_of_a_set_are_read_without_its_features(spark, prices_dir):
+    sets = build_sets(inputs.price_history(spark, prices_dir).monthly_panel(), CONFIG)
+    plan = plan_of(sets.train.select("target"), "formatted")
+    assert "ReadSchema: struct<split:string,target:double>" in plan
+    assert [rows.count() for rows in sets] == [5 * 36, 5 * 12, 5]
