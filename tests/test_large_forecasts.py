@@ -12,7 +12,7 @@ from yearahead.config import FeatureSpec, RunConfig, TuningSpec
 from yearahead.models import trees, tuning
 from yearahead.models.hyperparams import Hyperparams
 from yearahead.operators.splits import build_sets
-from yearahead.plans import inputs
+from yearahead.plans import forecasts, inputs
 
 CONFIG = RunConfig(
     horizon=1,
@@ -62,3 +62,15 @@ def test_the_labels_of_a_set_are_read_without_its_features(spark, prices_dir):
     plan = plan_of(sets.train.select("target"), "formatted")
     assert "ReadSchema: struct<split:string,target:double>" in plan
     assert [rows.count() for rows in sets] == [5 * 36, 5 * 12, 5]
+
+
+def treat_fits_as_large(monkeypatch) -> None:
+    monkeypatch.setattr(trees, "BINNED_FIT_ROWS", 0)
+    monkeypatch.setattr(trees.GBTRegressor, "fit", lambda *_: pytest.fail("fitted row by row"))
+
+
+def test_a_large_resumed_run_forecasts_like_an_unbroken_one(spark, prices_dir, monkeypatch):
+    unbroken = forecasts.forecast_from_prices(spark, prices_dir, CONFIG).where("split = 'forecast'")
+    treat_fits_as_large(monkeypatch)
+    resumed = forecasts.resumable_forecast_run(spark, prices_dir, CONFIG).drop("target_today")
+    assert_same_rows(resumed, unbroken.selectExpr("stock", "date", "prediction AS mu_forecast"))
