@@ -74,3 +74,15 @@ def test_a_large_resumed_run_forecasts_like_an_unbroken_one(spark, prices_dir, m
     treat_fits_as_large(monkeypatch)
     resumed = forecasts.resumable_forecast_run(spark, prices_dir, CONFIG).drop("target_today")
     assert_same_rows(resumed, unbroken.selectExpr("stock", "date", "prediction AS mu_forecast"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        forecasts.forecast_from_returns,
+    ],
+)
+def test_large_fits_change_no_result(spark, returns_dir, monkeypatch, job):
+    expected = job(spark, returns_dir, CONFIG)
+    treat_fits_as_large(monkeypatch)
+    assert_same_rows(job(spark, returns_dir, CONFIG), expected)
