@@ -80,6 +80,7 @@ def test_a_large_resumed_run_forecasts_like_an_unbroken_one(spark, prices_dir, m
     "job",
     [
         forecasts.forecast_from_returns,
+        forecasts.tune_hyperparameters,
     ],
 )
 def test_large_fits_change_no_result(spark, returns_dir, monkeypatch, job):
