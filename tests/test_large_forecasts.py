@@ -81,6 +81,7 @@ def test_a_large_resumed_run_forecasts_like_an_unbroken_one(spark, prices_dir, m
     [
         forecasts.forecast_from_returns,
         forecasts.tune_hyperparameters,
+        forecasts.refit_on_train_and_test,
     ],
 )
 def test_large_fits_change_no_result(spark, returns_dir, monkeypatch, job):
