@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import START, bar, column, instant, month, monthly_bars, table, tuples
 from tests.compare import assert_same_rows
+from yearahead.operators import joins
 from yearahead.operators.adjustments import adjust_quotes
-from yearahead.operators.prices import PriceHistory, scan_bars
+from yearahead.operators.prices import PriceHistory, first_return_per_month, scan_bars
 from yearahead.operators.time_slices import with_slices
 
 
@@ -102,6 +103,27 @@ def test_slicing_changes_neither_returns_nor_stale_runs(bursty_bars):
     assert sliced.stale_runs(3).agg(F.max("n_bars")).first()[0] >= 400
 
 
+def test_calm_and_busy_stocks_get_the_monthly_returns_of_their_bars(spark, monkeypatch):
+    # Made-up downloads around the turns of months, with revisions, copies and unusable values.
+    chance, zones = random.Random(5), ["Asia/Tokyo", "America/New_York", "nowhere", None]
+    bars = [
+        (
+            n,
+            chance.choice(["HOT"] * 8 + ["A", "B", "C", None]),
+            instant(2020, chance.randint(1, 9), 1) + timedelta(hours=chance.choice([-3, 2, 30])),
+            chance.choice(zones),
+            chance.choice([None, nan, 0.0, 1.0, 2.0, 3.0, 5.0]),
+            1,
+            chance.choice([None, instant(2021, 1, 1), instant(2021, 1, 2)]),
+        )
+        for n in range(600)
+    ]
+    monkeypatch.setattr(joins, "ROWS_PER_KEY", 100)
+    prices = history(spark, bars + bars[:99], ["HOT", "A", "B", "C"])
+    expected = first_return_per_month(prices.bar_returns).drop("n_bars")
+    assert_same_rows(prices.monthly_panel().records, expected)
+
+
 def test_dividends_and_splits_adjust_earlier_closes_only(spark):
     days = [date(2024, 1, day) for day in (4, 5, 8)]
     quotes = [(n, "A", days[n], None, None, None, c, 1) for n, c in enumerate([100, 80, 30])]

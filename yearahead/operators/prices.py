@@ -8,19 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearahead.config import RunConfig
 from yearahead.functions.clock import local_time, utc_day
 from yearahead.functions.months import MonthSpan, month_number, month_of
 from yearahead.functions.numeric import finite
-from yearahead.operators.joins import keep_listed
+from yearahead.operators.joins import keep_listed, split_off_busy
 from yearahead.operators.panel import Panel, align
-from yearahead.operators.time_slices import with_previous, with_slices
+from yearahead.operators.time_slices import latest_before, with_previous, with_slices
 from yearahead.operators.versions import VERSION, current_versions, version_of
-from yearahead.session import materialize, single_row
+from yearahead.session import distribute, materialize, single_row
 
 # The stocks to work on: a table with a column ``stock``, or a list of tickers.
 Universe = DataFrame | Sequence[str]
@@ -46,15 +47,18 @@ def select_downloads(downloads: DataFrame, universe: Universe, start: date) -> D
     return recent.where(F.col("stock").isin(list(universe)))
 
 
-def current_closes(downloads: DataFrame) -> DataFrame:
-    """``(stock, ts, local_ts, adj_close, version)`` of each bar's latest download."""
-    versions = downloads.select(
+def _close_versions(downloads: DataFrame) -> DataFrame:
+    return downloads.select(
         *BAR_KEY,
         local_time("ts", "tz").alias("local_ts"),
         finite("adj_close").alias("adj_close"),
         version_of("fetched_at", "bar_id"),
     )
-    return current_versions(versions, BAR_KEY)
+
+
+def current_closes(downloads: DataFrame) -> DataFrame:
+    """``(stock, ts, local_ts, adj_close, version)`` of each bar's latest download."""
+    return current_versions(_close_versions(downloads), BAR_KEY)
 
 
 def from_local_date(bars: DataFrame, start: date) -> DataFrame:
@@ -73,6 +77,27 @@ def with_bar_returns(bars: DataFrame, n_slices: int | None = None) -> DataFrame:
     A missing close takes the last known one. There is no return after a close of zero.
     """
     rows = with_previous(with_slices(bars, n_slices), "previous_close", F.col("adj_close"))
+    return _since_previous_close(rows)
+
+
+def _calm_bar_returns(downloads: DataFrame, start: date) -> DataFrame:
+    """The current bars from ``start`` on with their returns, for stocks with few downloads.
+
+    Such a stock needs no slices. One shuffle and one sort then serve to pick each bar's latest
+    download, to look back, and to group by stock afterwards.
+    """
+    arrival = ["fetched_at", "bar_id"]
+    following = F.lead("ts").over(Window.partitionBy("stock").orderBy("ts", *arrival))
+    rows = distribute(downloads.dropna(subset=arrival), "stock").withColumn("_next", following)
+    bars = _close_versions(rows.where("_next IS DISTINCT FROM ts")).drop(VERSION)
+    # Looking up a time zone is costly, and only decides for bars within a day of the start.
+    well_after = F.col("ts") >= datetime.combine(start, time(), UTC) + timedelta(days=1)
+    bars = bars.where(well_after | (F.to_date("local_ts") >= start))
+    previous = latest_before(F.col("adj_close"), ["stock"], "ts")
+    return _since_previous_close(bars.withColumn("previous_close", previous))
+
+
+def _since_previous_close(rows: DataFrame) -> DataFrame:
     filled_close = F.coalesce("adj_close", "previous_close")
     return rows.withColumns(
         {
@@ -101,11 +126,25 @@ class PriceHistory:
         self, downloads: DataFrame, universe: Universe, start: date, n_slices: int | None = None
     ) -> None:
         self.stocks = universe_stocks(downloads.sparkSession, universe)
-        self.bar_returns = with_bar_returns(scan_bars(downloads, universe, start), n_slices)
+        self._downloads = select_downloads(downloads, universe, start)
+        self._start, self._n_slices = start, n_slices
+
+    def _sliced_returns(self, downloads: DataFrame) -> DataFrame:
+        bars = from_local_date(current_closes(downloads), self._start)
+        return with_bar_returns(bars, self._n_slices)
+
+    @cached_property
+    def bar_returns(self) -> DataFrame:
+        """Every current bar, with its slice and the columns of :func:`with_bar_returns`."""
+        return self._sliced_returns(self._downloads)
 
     def monthly_panel(self) -> Panel:
         """Monthly total returns, with every bar counted in its own exchange's month."""
-        monthly = materialize(first_return_per_month(self.bar_returns).drop("n_bars"))
+        calm, busy = split_off_busy(self._downloads, "stock")
+        monthly = first_return_per_month(_calm_bar_returns(calm, self._start))
+        if busy is not None:
+            monthly = monthly.unionByName(first_return_per_month(self._sliced_returns(busy)))
+        monthly = materialize(monthly.drop("n_bars"))
         return Panel(monthly, MonthSpan.of(monthly), self.stocks)
 
     def utc_months(self) -> DataFrame:

@@ -14,7 +14,7 @@ from yearahead.session import distribute, materialize, task_count
 _PIECE = ["stock", "slice"]
 
 
-def _latest_before(value: Column, keys: list[str], order: str) -> Column:
+def latest_before(value: Column, keys: list[str], order: str) -> Column:
     earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(value, ignorenulls=True).over(earlier)
 
@@ -35,12 +35,12 @@ def with_previous(bars: DataFrame, name: str, value: Column) -> DataFrame:
     handed_on = (
         bars.groupBy(*_PIECE)
         .agg(F.max_by(value, F.when(value.isNotNull(), F.col("ts"))).alias("_final"))
-        .select(*_PIECE, _latest_before(F.col("_final"), ["stock"], "slice").alias("_handed"))
+        .select(*_PIECE, latest_before(F.col("_final"), ["stock"], "slice").alias("_handed"))
         .dropna(subset="_handed")
     )
     # Only a slice's first stock can have begun in an earlier one: slices bound this broadcast.
     return (
-        bars.withColumn(name, _latest_before(value, _PIECE, "ts"))
+        bars.withColumn(name, latest_before(value, _PIECE, "ts"))
         .join(F.broadcast(handed_on), _PIECE, "left")
         .withColumn(name, F.coalesce(name, "_handed"))
         .drop("_handed")

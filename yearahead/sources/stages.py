@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearahead.session import write_columns
 from yearahead.sources import filesystem
 
 logger = logging.getLogger(__name__)
@@ -49,7 +50,8 @@ class Stages:
 
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """A stage that is a Parquet table."""
-        return self._spark.read.parquet(self.once(name, lambda path: compute().write.parquet(path)))
+        saved = self.once(name, lambda path: write_columns(compute(), path))
+        return self._spark.read.parquet(saved)
 
     def text(self, name: str, compute: Callable[[], str]) -> str:
         """A stage that is a short text."""
