@@ -1,18 +1,22 @@
 """Forecasting jobs do their costly steps once, and give the same rows when their fits are large."""
 
+import random
 from datetime import date
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import monthly_bars, reports_of, tables_in
+from tests.builders import instant, monthly_bars, reports_of, table, tables_in
 from tests.compare import assert_same_rows
 from tests.test_query_plans import plan_of
 from yearahead.config import FeatureSpec, RunConfig, TuningSpec
-from yearahead.models import trees, tuning
+from yearahead.functions.months import MonthSpan
+from yearahead.models import forecast, trees, tuning
 from yearahead.models.hyperparams import Hyperparams
-from yearahead.operators.splits import build_sets
+from yearahead.operators import joins
+from yearahead.operators.panel import Panel, current_reports
+from yearahead.operators.splits import build_sets, with_split
 from yearahead.plans import forecasts, inputs
 
 CONFIG = RunConfig(
@@ -72,6 +76,45 @@ def test_stored_sets_keep_a_year_together_so_that_folds_can_skip_it(spark, retur
     assert sum(map(len, years)) == 20 * 49 and all(own == sorted(own) for own in years)
 
 
+def test_a_refit_sums_the_labels_once_for_both_models(spark, returns_dir, monkeypatch):
+    totals, calls = trees.ticker_totals, []
+    for module in (trees, forecast):
+        monkeypatch.setattr(
+            module, "ticker_totals", lambda *a: calls.append(a) or totals(*a), raising=False
+        )
+    rows = forecasts.refit_on_train_and_test(spark, returns_dir, CONFIG, Hyperparams(1, 1))
+    assert [(row.n_train, row.n_test) for row in rows.collect()] == [(36, 12)] * 20
+    assert len(calls) == 1
+
+
+def test_no_feature_is_computed_for_the_months_between_the_sets(spark):
+    first, last = (MonthSpan(date(2020, n, 1), date(2020, n, 1)) for n in (1, 3))
+    rows = spark.range(1, 4).selectExpr(
+        "make_date(2020, id, 1) AS date", "IF(id = 2, raise_error('a gap month'), id) AS feature"
+    )
+    kept = with_split(rows, train=first, test=last).select("split", "feature")
+    assert sorted(kept.collect()) == [("test", 3), ("train", 1)]
+
+
+def test_calm_and_busy_stocks_resolve_to_their_latest_reports(spark, monkeypatch):
+    # Made-up reports with restatements, copies and gaps in every column.
+    chance = random.Random(1)
+    days = [date(2020, n, day) for n in range(1, 13) for day in (1, 28)]
+    rows = [
+        (
+            n if n % 9 else None,
+            chance.choice(["HOT"] * 12 + ["A", "B", "C", None]),
+            chance.choice([None, *days]),
+            chance.choice([None, np.inf, n / 100, n / 200]),
+            chance.choice([None, instant(2021, 1, 1), instant(2021, 1, 2)]),
+        )
+        for n in range(600)
+    ]
+    reports = table(spark, "stock_returns", [*rows, *rows[:99], (-1, "UNDATED", None, 0.1, None)])
+    monkeypatch.setattr(joins, "ROWS_PER_KEY", 100)
+    assert_same_rows(Panel.resolved(reports).records, current_reports(reports).drop("version"))
+
+
 def treat_fits_as_large(monkeypatch) -> None:
     monkeypatch.setattr(trees, "BINNED_FIT_ROWS", 0)
     monkeypatch.setattr(trees.GBTRegressor, "fit", lambda *_: pytest.fail("fitted row by row"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from yearahead.config import DEFAULTS, RunConfig
 from yearahead.functions.months import MonthSpan, shift_months
 from yearahead.models.hyperparams import Hyperparams
-from yearahead.models.trees import NoLabelsError, ReturnModel, TrainingData
+from yearahead.models.trees import NoLabelsError, ReturnModel, TrainingData, ticker_totals
 from yearahead.models.tuning import tuned_hyperparams
 from yearahead.operators.panel import Panel
 from yearahead.operators.splits import Sets, build_sets, model_table
@@ -24,14 +24,18 @@ logger = logging.getLogger(__name__)
 
 
 def train_model(
-    train: DataFrame, config: RunConfig = DEFAULTS, hyperparams: Hyperparams | Mapping | None = None
+    train: DataFrame,
+    config: RunConfig = DEFAULTS,
+    hyperparams: Hyperparams | Mapping | None = None,
+    totals: DataFrame | None = None,
 ) -> ReturnModel:
     """Fit on all labelled rows of ``train``, which should be materialized.
 
     Without ``hyperparams`` they are tuned first; an empty mapping means the defaults. The ones
-    used are in the model's ``hyperparams``.
+    used are in the model's ``hyperparams``. ``totals`` are the rows' :func:`ticker_totals`, if the
+    caller has them already.
     """
-    prepare = partial(TrainingData, train, config.features.names)
+    prepare = partial(TrainingData, train, config.features.names, totals)
     if hyperparams is not None:
         return prepare().fit(hyperparams, config.seed)
     tune = partial(tuned_hyperparams, train, config)
@@ -116,14 +120,25 @@ def forecast_returns(
 
 def compare_with_refit(sets: Sets, config: RunConfig, hyperparams: Hyperparams) -> DataFrame:
     """Each stock's forecast by the train-only model and by one refitted on train and test."""
-    both = sets.train.unionByName(sets.test)
-    train_only, refitted = run_concurrently(
-        both.sparkSession, lambda rows: train_model(rows, config, hyperparams), [sets.train, both]
+    both = sets.train.withColumn("is_train", F.lit(True)).unionByName(
+        sets.test.withColumn("is_train", F.lit(False))
+    )
+    totals = ticker_totals(both, "is_train")
+    overall = materialize(
+        totals.groupBy("stock").agg(
+            F.sum("n").alias("n"),
+            F.sum("total").alias("total"),
+            F.expr("sum(IF(is_train, n, 0)) AS n_train"),
+        )
+    )
+    train_only, refitted = side_by_side(
+        both.sparkSession,
+        partial(train_model, sets.train, config, hyperparams, totals.where("is_train")),
+        partial(train_model, both, config, hyperparams, overall),
     )
     forecast = refitted.predict(train_only.predict(sets.forecast, "mu_train_only"), "mu_forecast")
-    for name, rows in (("n_train", sets.train), ("n_test", sets.test)):
-        counts = rows.groupBy("stock").agg(F.count("target").alias(name))
-        forecast = forecast.join(counts, "stock", "left").fillna({name: 0})
+    counts = overall.selectExpr("stock", "n_train", "n - n_train AS n_test")
+    forecast = forecast.join(counts, "stock", "left").fillna({"n_train": 0, "n_test": 0})
     return forecast.select("stock", "date", "n_train", "n_test", "mu_train_only", "mu_forecast")
 
 
