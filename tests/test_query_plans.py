@@ -20,8 +20,9 @@ from yearahead.plans import backtests, features, portfolios, prices, refreshes,
 from yearahead.portfolio.covariance import PortfolioRisk
 from yearahead.portfolio.members import Holdings, stored_series
 from yearahead.sources.price_files import with_verdicts
-from yearahead.sources.tables import table_path
+from yearahead.sources.tables import read_table, table_path
 from yearahead.stores.features import FeatureStore
+from yearahead.stores.prices import ReturnStore
 
 
 def plan_of(rows, mode: str = "simple") -> str:
@@ -264,3 +265,15 @@ def test_the_bars_of_calm_stocks_become_monthly_returns_in_one_shuffle(large_sca
     plans = (rows._jdf.queryExecution().executedPlan() for rows in steps)
     assert sum(sum(sizes) > 100_000 for plan in plans for sizes in shuffle_sizes(plan)) == 1
     assert panel.known().count() == 19_900
+
+
+def test_a_return_store_reads_its_universe_once_and_leaves_calm_stocks_whole(
+    spark, tmp_path, steps
+):
+    data_dir = builders.tables_in(tmp_path, spark, universe=[("A", None, None, None)])
+    store = ReturnStore(spark, data_dir, read_table(spark, data_dir, "universe"), builders.START)
+    for bar in builders.monthly_bars("A", [1.0, 2.0]):
+        store.apply(builders.table(spark, "price_bars", [bar]))
+    assert builders.column(store.read(), "ret") == [1.0]
+    assert sum("universe.parquet" in str(rows.inputFiles()) for rows in steps) == 1
+    assert not any("rangepartitioning" in plan_of(rows) for rows in steps)

@@ -200,3 +200,47 @@ def test_a_first_delivery_does_not_look_its_own_bars_up_again(spark, tmp_path, m
     store = PanelStore(spark, str(tmp_path), ["A"], START)
     store.apply(table(spark, "price_bars", monthly_bars("A", [1.0, 2.0, 1.0])))
     assert [row.ret for row in store.read().orderBy("date").collect()] == [None, 1.0, -0.5]
+
+
+def test_delivered_closes_are_not_read_back_from_the_store(spark, tmp_path, monkeypatch):
+    def recording(*arguments):
+        read.extend(found := folders(*arguments))
+        return found
+
+    store, folders, read = ReturnStore(spark, str(tmp_path), ["A"], START), KeyedTable._folders, []
+    monkeypatch.setattr(KeyedTable, "_folders", recording)
+    bars = monthly_bars("A", [1.0, 2.0, 1.0, 3.0])
+    store.apply(table(spark, "price_bars", bars[:3]))
+    assert not read
+    store.apply(table(spark, "price_bars", bars[3:]))
+    assert read and all("/000000001/" in folder for folder in read)
+    assert tuples(store.read(), "date", "ret") == [(month(1), 1), (month(2), -0.5), (month(3), 2)]
+
+
+@pytest.mark.parametrize("rows_per_key", [3, 10_000])
+def test_odd_bars_give_the_same_returns_whether_or_not_their_stock_is_sliced(
+    spark, tmp_path, monkeypatch, rows_per_key
+):
+    monkeypatch.setattr("yearahead.operators.joins.ROWS_PER_KEY", rows_per_key)
+    early, late = instant(2019, 1, 1), instant(2030, 1, 1)
+    first = [*monthly_bars("A", [1, 2, None, 4, 8, 16]), *monthly_bars("B", [1, 3], 10)]
+    second = [
+        first[3],
+        bar(20, "A", midnight(month(0)), 1, "America/New_York", late),  # now before the start
+        bar(21, "A", midnight(month(1)), 50, fetched_at=early),
+        *2 * [bar(22, "A", midnight(month(4)), None, None, late)],
+        bar(None, "A", midnight(month(5)), 99),
+        bar(None, "A", midnight(month(6)), 99),
+        bar(23, None, midnight(month(1)), 5),
+        bar(24, "B", None, 5, fetched_at=late),
+        bar(25, "B", midnight(month(30)), 6),
+    ]
+    universe = small_table(spark, [("A",), ("A",), ("B",), (None,)], "stock string")
+    store = ReturnStore(spark, str(tmp_path), universe, START)
+    for delivery in (first, [], second):
+        store.apply(table(spark, "price_bars", delivery))
+    assert tuples(store.read(), "stock", "date", "ret") == [
+        *[("A", month(n), ret) for n, ret in enumerate([0, 1, 0, 3], 2)],
+        ("B", month(1), 2),
+        ("B", month(30), 1),
+    ]

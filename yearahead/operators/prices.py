@@ -74,10 +74,11 @@ def scan_bars(downloads: DataFrame, universe: Universe, start: date) -> DataFram
 def with_bar_returns(bars: DataFrame, n_slices: int | None = None) -> DataFrame:
     """Add ``filled_close``, ``was_filled`` and the simple return ``ret`` since the previous bar.
 
-    A missing close takes the last known one. There is no return after a close of zero.
+    A missing close takes the last known one. There is no return after a close of zero. Bars that
+    come from :func:`with_slices` keep their slices.
     """
-    rows = with_previous(with_slices(bars, n_slices), "previous_close", F.col("adj_close"))
-    return _since_previous_close(rows)
+    sliced = bars if "slice" in bars.columns else with_slices(bars, n_slices)
+    return _since_previous_close(with_previous(sliced, "previous_close", F.col("adj_close")))
 
 
 def _calm_bar_returns(downloads: DataFrame, start: date) -> DataFrame:

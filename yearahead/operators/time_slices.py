@@ -6,24 +6,48 @@ and a busy one spans as many as its share of the bars, even if they come in burs
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearahead.operators.joins import split_off_busy
+from yearahead.operators.versions import VERSION
 from yearahead.session import distribute, materialize, task_count
 
 _PIECE = ["stock", "slice"]
 
+# The slice of a stock that is left whole.
+_UNCUT = -1
+
 
 def latest_before(value: Column, keys: list[str], order: str) -> Column:
     earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(value, ignorenulls=True).over(earlier)
 
 
-def with_slices(bars: DataFrame, n_slices: int | None = None) -> DataFrame:
-    """Add each bar's ``slice``; by default there is one per task."""
-    ranged = bars.repartitionByRange(n_slices or task_count(bars.sparkSession), "stock", "ts")
-    # Range bounds are sampled, so the assignment is fixed before it is read twice.
-    return distribute(materialize(ranged.withColumn("slice", F.spark_partition_id())), *_PIECE)
+def with_slices(bars: DataFrame, n_slices: int | None = None, only_busy: bool = False) -> DataFrame:
+    """Add each bar's ``slice``; by default there is one per task.
+
+    With ``only_busy``, stocks with few bars are left whole, which spares them two shuffles. That
+    is for materialized ``bars``, as telling them from the busy ones takes further passes.
+    """
+    calm, busy = split_off_busy(bars, "stock") if only_busy else (None, bars)
+    parts = [] if calm is None else [calm.withColumn("slice", F.lit(_UNCUT))]
+    if busy is not None:
+        ranged = busy.repartitionByRange(n_slices or task_count(bars.sparkSession), "stock", "ts")
+        # Range bounds are sampled, so the assignment is fixed before it is read twice.
+        parts.append(materialize(ranged.withColumn("slice", F.spark_partition_id())))
+    return distribute(reduce(DataFrame.unionByName, parts), *_PIECE)
+
+
+def current_in_slices(versions: DataFrame) -> DataFrame:
+    """Each bar's greatest ``version``, for rows from :func:`with_slices` with few of them per bar.
+
+    This needs no shuffle, and shares its sort with :func:`with_previous`.
+    """
+    following = F.lead("ts").over(Window.partitionBy(*_PIECE).orderBy("ts", VERSION))
+    return versions.withColumn("_next", following).where("_next IS DISTINCT FROM ts").drop("_next")
 
 
 def with_previous(bars: DataFrame, name: str, value: Column) -> DataFrame:
@@ -33,7 +57,8 @@ def with_previous(bars: DataFrame, name: str, value: Column) -> DataFrame:
     table hands a stock's last value on to its following slices.
     """
     handed_on = (
-        bars.groupBy(*_PIECE)
+        bars.where(F.col("slice") != _UNCUT)
+        .groupBy(*_PIECE)
         .agg(F.max_by(value, F.when(value.isNotNull(), F.col("ts"))).alias("_final"))
         .select(*_PIECE, latest_before(F.col("_final"), ["stock"], "slice").alias("_handed"))
         .dropna(subset="_handed")

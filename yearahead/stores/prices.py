@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from datetime import date
+from functools import cached_property
 from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from yearahead.operators import prices
 from yearahead.operators.joins import join_evenly
 from yearahead.operators.panel import STOCK_MONTH
 from yearahead.operators.prices import BAR_KEY, Universe
+from yearahead.operators.time_slices import current_in_slices, with_slices
 from yearahead.operators.versions import VERSION_TYPE
 from yearahead.session import broadcast_if_small, distribute, materialize
 from yearahead.sources.keyed_table import Extent, KeyedTable, stock_cell
@@ -72,19 +74,32 @@ class _Closes(Store):
     """A universe's stored closes, which can tell the monthly returns that a delivery affects."""
 
     def __init__(self, spark: SparkSession, folder: str, universe: Universe, start: date) -> None:
-        self._universe, self._start = universe, start
+        self._listed, self._start = universe, start
         self._table = KeyedTable(spark, f"{folder}/closes", _CLOSE_SCHEMA, BAR_KEY)
-        self._is_first_delivery = False
 
-    def merge(self, downloads: DataFrame) -> tuple[DataFrame, Extent]:
-        """Store a delivery; return per touched stock the month ``since`` which it can matter."""
-        self._is_first_delivery = self._table.is_blank
-        selected = prices.select_downloads(downloads, self._universe, self._start)
-        written = self._table.upsert(prices.current_closes(selected))
+    @cached_property
+    def universe(self) -> Universe:
+        """The tickers. A table of them is read once for all deliveries."""
+        is_table = isinstance(self._listed, DataFrame)
+        return materialize(self._listed.select("stock")) if is_table else self._listed
+
+    def merge(self, downloads: DataFrame) -> tuple[DataFrame, DataFrame, Extent]:
+        """Store a delivery; return its closes with the stored ones around them, and where they lie.
+
+        That is, per touched stock the month ``since`` which it can matter, and the extent of these.
+        """
+        selected = prices.select_downloads(downloads, self.universe, self._start)
+        closes = arriving = materialize(prices.current_closes(selected))
         # Whatever zone a bar had before or has now, its local time is within a day of UTC.
         since = month_of(F.date_sub(utc_day("ts"), 1))
-        touched = materialize(written.groupBy("stock").agg(F.min(since).alias("since")))
-        return broadcast_if_small(touched), Extent.of(touched, "since")
+        touched = materialize(arriving.groupBy("stock").agg(F.min(since).alias("since")))
+        extent = Extent.of(touched, "since")
+        # Stored closes are looked up first, so that the delivery is not read back with them.
+        if not self._table.is_blank:
+            stored = materialize(self._from_anchors(touched, extent))
+            closes = arriving.unionByName(stored, allowMissingColumns=True)
+        self._table.upsert(arriving)
+        return closes, broadcast_if_small(touched), extent
 
     def _bars(self, stocks: DataFrame, extent: Extent, wanted: Column) -> DataFrame:
         def narrow(rows: DataFrame) -> DataFrame:
@@ -92,28 +107,34 @@ class _Closes(Store):
             inside = rows.withColumn("date", utc_day("ts")).where(extent.covers(stock_cell()))
             return join_evenly(inside.drop("date"), stocks, "stock", spread="ts").where(wanted)
 
-        return prices.from_local_date(self._table.read_part(extent, narrow), self._start)
+        return self._table.read_part(extent, narrow)
 
-    def returns_since(self, touched: DataFrame, extent: Extent) -> DataFrame:
-        """``(stock, date, ret)`` for the touched stocks' months with a bar, from ``since`` on.
+    def _from_anchors(self, touched: DataFrame, extent: Extent) -> DataFrame:
+        """The touched stocks' stored closes from the last one before ``since`` on.
 
-        Nothing before a stock's last earlier close matters. Only a stock without such a close in
-        the last few months has its whole history read.
+        Nothing before that close matters. Only a stock without such a close in the last few months
+        has its whole history read.
         """
-        if self._is_first_delivery:
-            # Every stored bar is affected, so there is nothing to look up or to leave out.
-            bars = prices.from_local_date(self._table.read(), self._start)
-            return prices.first_return_per_month(prices.with_bar_returns(bars)).drop("n_bars")
         recently = (F.add_months("since", -_LOOKBACK_MONTHS), F.date_sub("since", 2))
         just_before = utc_day("ts").between(*recently)
-        closes = self._bars(touched, extent.padded(_LOOKBACK_MONTHS), just_before)
-        closes = closes.where("adj_close IS NOT NULL")
+        closes = self._bars(touched, extent.padded(_LOOKBACK_MONTHS, -1), just_before)
+        closes = prices.from_local_date(closes, self._start).where("adj_close IS NOT NULL")
         anchors = closes.groupBy("stock").agg(F.max("ts").alias("anchor"))
         starts = materialize(touched.join(anchors, "stock", "left"))
         onwards = Extent.of(starts, utc_day("anchor")).padded(after=math.inf)
         from_anchor = F.expr("anchor IS NULL OR ts >= anchor")
-        bars = self._bars(starts, onwards, from_anchor)
-        returns = prices.with_bar_returns(bars).where("to_date(local_ts) >= since")
+        return self._bars(starts, onwards, from_anchor).drop("anchor")
+
+    def returns_since(self, closes: DataFrame) -> DataFrame:
+        """``(stock, date, ret)`` for the touched stocks' months with a bar, from ``since`` on.
+
+        ``closes`` come from :meth:`merge`, with up to a stored and a delivered version of each bar.
+        """
+        current = current_in_slices(with_slices(closes, only_busy=True))
+        returns = prices.with_bar_returns(prices.from_local_date(current, self._start))
+        if "since" in closes.columns:
+            # Only stored closes have it, as delivered ones never lie before it.
+            returns = returns.where("since IS NULL OR to_date(local_ts) >= since")
         return prices.first_return_per_month(returns).drop("n_bars")
 
 
@@ -135,9 +156,9 @@ class ReturnStore(Store):
 
     def apply(self, downloads: DataFrame) -> None:
         """Correct the month of every bar delivered, and the later months that depend on it."""
-        touched = self._closes.merge(downloads)
-        returns = self._closes.returns_since(*touched).where("ret IS NOT NULL")
-        self._table.replace(_affected(self._table, *touched), returns)
+        closes, touched, extent = self._closes.merge(downloads)
+        returns = self._closes.returns_since(closes).where("ret IS NOT NULL")
+        self._table.replace(_affected(self._table, touched, extent), returns)
 
 
 def _stocks_per_month(rows: DataFrame) -> Counter:
@@ -166,8 +187,8 @@ class PanelStore(Store):
 
         The table's note counts the stocks with a bar in each month, which gives the calendar.
         """
-        touched, extent = self._closes.merge(downloads)
-        fresh = self._closes.returns_since(touched, extent).withColumn("has_bar", F.lit(True))
+        closes, touched, extent = self._closes.merge(downloads)
+        fresh = self._closes.returns_since(closes).withColumn("has_bar", F.lit(True))
         fresh, stale = materialize(fresh), _affected(self._table, touched, extent).drop("since")
         before = Counter(self._table.note)
         after = before + _stocks_per_month(fresh) - _stocks_per_month(stale.where("has_bar"))
