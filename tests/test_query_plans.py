@@ -277,3 +277,13 @@ def test_a_return_store_reads_its_universe_once_and_leaves_calm_stocks_whole(
     assert builders.column(store.read(), "ret") == [1.0]
     assert sum("universe.parquet" in str(rows.inputFiles()) for rows in steps) == 1
     assert not any("rangepartitioning" in plan_of(rows) for rows in steps)
+
+
+def test_a_refreshed_panel_is_read_once_to_show_its_changes(spark, tmp_path):
+    bars = builders.monthly_bars("A", [1.0] * 12 + [2.0])
+    listed = [("A", None, None, None)]
+    data_dir = builders.tables_in(tmp_path, spark, price_bars=bars, universe=listed)
+    new_year = builders.instant(2021, 1, 1)
+    changes = refreshes.monthly_returns_refresh(spark, data_dir, first_build=new_year)
+    assert len(scans_of("ret", [changes])) == 1
+    assert builders.column(changes, "change") == ["unchanged"] * 12 + ["inserted"]

@@ -16,7 +16,7 @@ from yearahead.sources.keyed_table import KeyedTable
 from yearahead.sources.tables import read_table
 from yearahead.stores.features import FeatureStore
 from yearahead.stores.outcomes import ForecastErrorStore, LabelStore
-from yearahead.stores.prices import BarStore, PanelStore, ReturnStore
+from yearahead.stores.prices import BarStore, PanelStore, ReturnStore, compare_panels
 
 SCHEMA = "key int, value string"
 
@@ -244,3 +244,21 @@ def test_odd_bars_give_the_same_returns_whether_or_not_their_stock_is_sliced(
         ("B", month(1), 2),
         ("B", month(30), 1),
     ]
+
+
+def test_the_recomputed_rows_tell_the_same_changes_as_the_whole_panel(spark, tmp_path):
+    revision = bar(20, "A", midnight(month(3)), None, None, instant(2030, 1, 1))
+    deliveries = [
+        [*monthly_bars("A", [1, 2, 1, 4, 8])[1:], *monthly_bars("B", [1, 3, 6], 10)[1:]],
+        [],
+        [revision, revision, bar(21, None, midnight(START), 1), bar(22, "C", midnight(START), 1)],
+        [bar(23, "B", midnight(month(9)), 3)],
+    ]
+    store, seen = PanelStore(spark, str(tmp_path), ["A", "B", "C", "C"], START), set()
+    for delivery in deliveries:
+        whole = store.read()
+        recomputed, before = store.apply(table(spark, "price_bars", delivery))
+        changes = compare_panels(before, store.read(), within=recomputed).toArrow()
+        assert_same_rows(changes, compare_panels(whole, store.read()))
+        seen.update(changes["change"].to_pylist())
+    assert seen == {"inserted", "updated", "unchanged"}

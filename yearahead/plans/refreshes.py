@@ -65,9 +65,8 @@ def monthly_returns_refresh(
     folder = job_folder(spark, output_dir, "monthly_returns_refresh")
     store = PanelStore(spark, folder, universe, config.data_start)
     store.apply(downloads.where(F.col("fetched_at") < first_build))
-    before = store.read()
-    store.apply(downloads.where(F.col("fetched_at") >= first_build))
-    return compare_panels(before, store.read())
+    recomputed, before = store.apply(downloads.where(F.col("fetched_at") >= first_build))
+    return compare_panels(before, store.read(), within=recomputed)
 
 
 def feature_table_refresh(

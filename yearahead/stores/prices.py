@@ -174,7 +174,7 @@ class PanelStore(Store):
     """The dense monthly panel of a fixed universe."""
 
     def __init__(self, spark: SparkSession, folder: str, universe: Universe, start: date) -> None:
-        self._stocks = prices.universe_stocks(spark, universe)
+        self._spark = spark
         self._closes = _Closes(spark, folder, universe, start)
         schema = f"{_RETURN_SCHEMA}, has_bar boolean"
         self._table = KeyedTable(spark, f"{folder}/panel", schema, STOCK_MONTH)
@@ -182,14 +182,16 @@ class PanelStore(Store):
     def read(self) -> DataFrame:
         return self._table.read().drop("has_bar")
 
-    def apply(self, downloads: DataFrame) -> None:
+    def apply(self, downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Correct the affected returns, and add or remove months where the calendar moves.
 
+        Returns the ``(stock, date)`` of the rows computed anew, and the affected rows as they were.
         The table's note counts the stocks with a bar in each month, which gives the calendar.
         """
         closes, touched, extent = self._closes.merge(downloads)
         fresh = self._closes.returns_since(closes).withColumn("has_bar", F.lit(True))
-        fresh, stale = materialize(fresh), _affected(self._table, touched, extent).drop("since")
+        fresh = materialize(fresh)
+        stale = materialize(_affected(self._table, touched, extent).drop("since"))
         before = Counter(self._table.note)
         after = before + _stocks_per_month(fresh) - _stocks_per_month(stale.where("has_bar"))
         old, new = _calendar(before), _calendar(after)
@@ -204,14 +206,27 @@ class PanelStore(Store):
         corrected = touched.withColumn("date", F.explode((old & new).as_array())).where(_AFFECTED)
         wanted = corrected.drop("since")
         if gained := [month for month in new if month not in old]:
-            added = distribute(self._stocks, "stock").withColumn("date", F.explode(F.lit(gained)))
+            stocks = prices.universe_stocks(self._spark, self._closes.universe)
+            added = distribute(stocks, "stock").withColumn("date", F.explode(F.lit(gained)))
             wanted = wanted.unionByName(added)
         self._table.replace(stored, wanted.join(fresh, STOCK_MONTH, "left"), note=after)
+        return wanted, stale.drop("has_bar")
+
 
+def compare_panels(
+    before: DataFrame, after: DataFrame, tolerance: float = 1e-12, within: DataFrame | None = None
+) -> DataFrame:
+    """``after`` with each row's ``old_ret`` and whether it was inserted, updated or unchanged.
 
-def compare_panels(before: DataFrame, after: DataFrame, tolerance: float = 1e-12) -> DataFrame:
-    """``after`` with each row's ``old_ret`` and whether it was inserted, updated or unchanged."""
+    If the panels can only differ ``within`` some ``(stock, date)``, ``before`` needs no other rows.
+    """
     old = before.selectExpr(*STOCK_MONTH, "ret AS old_ret", "true AS existed")
+    if within is None:
+        both = after.join(old, STOCK_MONTH, "left").fillna({"existed": False})
+    else:
+        old = within.join(old, STOCK_MONTH, "left").fillna({"existed": False})
+        old_ret = F.nvl2("existed", "old_ret", "ret")
+        both = after.join(old, STOCK_MONTH, "left").withColumn("old_ret", old_ret)
     same = F.expr(f"ret <=> old_ret OR abs(ret - old_ret) <= {tolerance}")
-    change = F.when(F.isnull("existed"), "inserted").when(same, "unchanged").otherwise("updated")
-    return after.join(old, STOCK_MONTH, "left").withColumn("change", change).drop("existed")
+    change = F.when(~F.col("existed"), "inserted").when(same, "unchanged").otherwise("updated")
+    return both.withColumn("change", change).drop("existed")
