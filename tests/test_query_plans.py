@@ -287,3 +287,36 @@ def test_a_refreshed_panel_is_read_once_to_show_its_changes(spark, tmp_path):
     changes = refreshes.monthly_returns_refresh(spark, data_dir, first_build=new_year)
     assert len(scans_of("ret", [changes])) == 1
     assert builders.column(changes, "change") == ["unchanged"] * 12 + ["inserted"]
+
+
+def test_a_feature_store_shuffles_returns_once_on_their_way_into_its_tables(
+    spark, tmp_path, monkeypatch
+):
+    write, plans = DataFrameWriter.parquet, {}
+
+    def watched(writer, folder, **options):
+        plans[folder.split("/")[-3]] = plan_of(writer._df, "formatted")
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    store = FeatureStore(spark, str(tmp_path), RunConfig(features=FeatureSpec([1], [], [])))
+    store.apply(builders.table(spark, "stock_returns", builders.reports_of({"A": [0.5, 0.0]})))
+    assert "Exchange" not in plans["reports"]
+    shuffled = re.findall(r"\) Exchange\nInput.*ret#.*", plans["features"])
+    assert len(shuffled) == 1 and "version" not in shuffled[0]
+
+
+def test_a_feature_refresh_shuffles_only_the_stored_months_it_needs(spark, tmp_path, monkeypatch):
+    def watched(rows, horizon):
+        sizes.append(shuffled_bytes(rows))
+        return with_target(rows, horizon)
+
+    monkeypatch.setattr("yearahead.stores.features.with_target", watched)
+    chance, sizes = np.random.default_rng(0), []
+    series = {str(n): chance.normal(size=12) for n in range(2000)}
+    reports = builders.table(spark, "stock_returns", builders.reports_of(series))
+    config = RunConfig(horizon=1, features=FeatureSpec([1], [], []))
+    store = FeatureStore(spark, str(tmp_path), config)
+    store.apply(reports.where("month(ret_date) < 12"))
+    store.apply(reports.where("month(ret_date) = 12"))
+    assert sizes[1] < sizes[0]

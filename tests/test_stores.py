@@ -262,3 +262,30 @@ def test_the_recomputed_rows_tell_the_same_changes_as_the_whole_panel(spark, tmp
         assert_same_rows(changes, compare_panels(whole, store.read()))
         seen.update(changes["change"].to_pylist())
     assert seen == {"inserted", "updated", "unchanged"}
+
+
+@pytest.mark.parametrize("aligned", [False, True])
+def test_odd_reports_refresh_features_that_another_cluster_laid_out(
+    spark, tmp_path, monkeypatch, aligned
+):
+    def laid_out(*arguments, **_):
+        return KeyedTable(*arguments, aligned=aligned)
+
+    config = RunConfig(horizon=1, features=FeatureSpec([1], [], []))
+    first = [report(10 * ord(s) + n, s, n, n / 8) for s in "ABCDEF" for n in range(4)]
+    first += [first[0], report(1, None, 1, 0.5), report(None, "G", 1, 0.5)]
+    second = [first[1], *2 * [report(ord(s), s, 3, None, 2031) for s in "ABCDEF"]]
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "5")
+    with monkeypatch.context() as patch:
+        patch.setattr("yearahead.stores.features.KeyedTable", laid_out)
+        store = FeatureStore(other, str(tmp_path), config)
+    for delivery in ([], first):
+        store.apply(table(other, "stock_returns", delivery))
+
+    store = FeatureStore(spark, str(tmp_path), config)
+    written = store.apply(table(spark, "stock_returns", second))
+    expected = [(s, month(n), "recomputed") for s in "ABCDEF" for n in (2, 3)]
+    assert tuples(written, "stock", "date", "change") == expected
+    panel = Panel.from_reports(table(spark, "stock_returns", first + second).dropna(subset="stock"))
+    assert_same_rows(store.read(), model_table(panel, config, panel.months))

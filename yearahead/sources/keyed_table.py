feature_table_refresh: write rows from the tasks that hold their stock

Symptom: Building and refreshing the feature table shuffled 425 MB for 0.03 GB of reports.
Evidence: The first build moved the same rows five times (85, 13, 81, 50 and 79 MB), mostly because storage buckets did not match the hash by stock that windows use. The refresh shuffled all stored reports (85 MB) before dropping the months it did not need.
Fix: New feature stores bucket stocks as a shuffle by stock does, so features and reports are written in place; existing stores keep their layout. Unneeded months, versions and change lists are dropped before the shuffle. No further table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1752 -> 1824 s, shuffle 4.83 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.38 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6425 -> 5425 s, shuffle 31.40 -> 20.16 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 7.97 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2019 -> 1573 s, shuffle 4.83 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.38 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -73,6 +73,8 @@ class KeyedTable:
 
     The year is that of the key ``date`` or ``ts``, and the bucket follows from the key ``stock`` or
     ``cell``. The number of buckets is set by the size of the cluster that first writes the table.
+    If that writer asks for an ``aligned`` table, its cells are the tasks of a shuffle by ``stock``,
+    so that whatever is computed per stock already lies where it can be written from.
 
     Every write adds a folder with only the rows that changed, and counts once it is marked. A write
     that stops halfway is therefore never seen, and a DataFrame read earlier stays valid. The latest
@@ -89,6 +91,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_after: int = 16,
+        aligned: bool = False,
     ) -> None:
         self._spark, self._path, self._compact_after = spark, path, compact_after
         self._stored_schema = f"{schema}, _write int, _deleted boolean"
@@ -97,9 +100,11 @@ class KeyedTable:
         days = {"date": F.col("date"), "ts": utc_day("ts")}
         cells = {"stock": stock_cell(), "cell": F.col("cell")}
         self._day = next((days[key] for key in keys if key in days), F.lit(_UNDATED))
-        self._cell = next((cells[key] for key in keys if key in cells), F.lit(0)).alias("cell")
+        self._cell = next((cells[key] for key in keys if key in cells), F.lit(0))
         n_buckets = min(math.ceil(task_count(spark) / _TASKS_PER_BUCKET), N_CELLS)
         self._known = {"number": 0, "n_buckets": n_buckets, "writes": {}, "note": None}
+        if aligned:
+            self._known["n_cells"] = task_count(spark)
 
     def _state(self) -> dict:
         """What the last write left: above all, the ``writes`` that make up each partition."""
@@ -109,6 +114,12 @@ class KeyedTable:
             self._known = json.loads(filesystem.read_text(self._spark, f"{latest}/{_STATE_FILE}"))
         return self._known
 
+    @property
+    def cell(self) -> Column:
+        """A row's cell in this table, by which an :class:`Extent` of it goes."""
+        n_cells = self._state().get("n_cells")
+        return (F.pmod(F.hash("stock"), F.lit(n_cells)) if n_cells else self._cell).alias("cell")
+
     @property
     def note(self):
         """What a writer last stored along with its rows, such as a calendar; else ``None``."""
@@ -154,7 +165,7 @@ class KeyedTable:
         number = state["number"] + 1
         write = f"{number:09d}/{uuid.uuid4().hex[:12]}"
         folder = f"{self._path}/{write}"
-        part = F.concat_ws("_", F.zeroifnull(F.year(self._day)), self._cell % state["n_buckets"])
+        part = F.concat_ws("_", F.zeroifnull(F.year(self._day)), self.cell % state["n_buckets"])
         placed = rows.withColumns({"_write": F.lit(number), "part": part})
         placed = placed.drop(LANE) if LANE in rows.columns else placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(folder, compression="zstd")
@@ -205,17 +216,22 @@ class KeyedTable:
         if not self._partitions(None):
             return self.read()
         keys = materialize(rows.select(*self._keys).distinct())
-        extent, keys = Extent.of(keys, self._day, self._cell), broadcast_if_small(keys)
+        extent, keys = Extent.of(keys, self._day, self.cell), broadcast_if_small(keys)
         return self.read_part(extent, lambda stored: stored.join(keys, self._keys, "left_semi"))
 
     def in_lanes(self, rows: DataFrame) -> DataFrame:
         """Deal ``rows`` to tasks that each hold whole stocks of one bucket, and add their ``LANE``.
 
         Rows that keep this column are written from where they are. Columns that are computed in
-        between, per lane and stock, therefore never pass through a shuffle.
+        between, per lane and stock, therefore never pass through a shuffle. An aligned table leaves
+        rows in place that are already hashed by stock over as many tasks.
         """
-        n_buckets = self._state()["n_buckets"]
-        n_lanes = n_buckets * math.ceil(task_count(self._spark) / n_buckets)
+        state = self._state()
+        fewest = state.get("n_cells", state["n_buckets"])
+        n_lanes = fewest * math.ceil(task_count(self._spark) / fewest)
+        if "n_cells" in state:
+            # Spark knows that the stock decides the task, so the column only has to mark the rows.
+            return rows.repartition(n_lanes, "stock").withColumn(LANE, F.lit(0))
         return rows.withColumn(LANE, self._cell % n_lanes).repartitionById(n_lanes, LANE)
 
     def upsert(self, rows: DataFrame, note=None) -> DataFrame:

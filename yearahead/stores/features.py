@@ -14,7 +14,7 @@ from yearahead.operators.features import count_missing, with_features
 from yearahead.operators.labels import with_target
 from yearahead.operators.panel import STOCK_MONTH, current_reports, fill_months
 from yearahead.operators.versions import VERSION, VERSION_TYPE, current_versions
-from yearahead.session import broadcast_if_small, distribute, materialize
+from yearahead.session import MAX_BROADCAST_ROWS, broadcast_if_small, distribute, materialize
 from yearahead.sources.keyed_table import LANE, Extent, KeyedTable
 from yearahead.stores.base import Store
 
@@ -35,12 +35,14 @@ class FeatureStore(Store):
             raise ValueError("under the panel-wide rule any report can change every stock's label")
         self._config = config
         self._reports = KeyedTable(
-            spark, f"{folder}/reports", f"stock string, {_REPORT_FIELDS}", STOCK_MONTH
+            spark, f"{folder}/reports", f"stock string, {_REPORT_FIELDS}", STOCK_MONTH, aligned=True
         )
         schema = f"stock string, date date, {_feature_fields(config.features)}, target double"
-        self._table = KeyedTable(spark, f"{folder}/features", schema, STOCK_MONTH)
+        self._table = KeyedTable(spark, f"{folder}/features", schema, STOCK_MONTH, aligned=True)
         # The tickers seen so far, with the calendar's first and last month as its note.
-        self._stocks = KeyedTable(spark, f"{folder}/stocks", "stock string", ["stock"])
+        self._stocks = KeyedTable(
+            spark, f"{folder}/stocks", "stock string", ["stock"], aligned=True
+        )
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -52,10 +54,13 @@ class FeatureStore(Store):
 
     def _work_per_stock(self, arriving: DataFrame, old: MonthSpan, new: MonthSpan) -> DataFrame:
         """For stocks with rows to write: ``is_new``, ``changed`` months, and the months needed."""
+        lookback = self._config.features.lookback
+        reaches_stored_rows = old.padded(lookback, self._config.horizon).covers()
         stored = self._reports.read_keys(arriving)
         changes = (
             arriving.join(stored.toDF(*STOCK_MONTH, "old_ret", "old_version"), STOCK_MONTH, "left")
             .where("(version <= old_version) IS NOT TRUE AND NOT ret <=> old_ret")
+            .where(reaches_stored_rows)
             .select(*STOCK_MONTH)
         )
         known = self._stocks.read_keys(arriving) if new == old else self._stocks.read()
@@ -64,7 +69,6 @@ class FeatureStore(Store):
             F.when(F.col("is_new") | F.lit(new.first < old.first), new.first),
             F.lit(shift_months(old.last, 1)),
         )
-        lookback = self._config.features.lookback
         last_reached = F.add_months(F.array_max("changed"), lookback + self._config.horizon)
         only_revised = ~F.col("is_new") & F.lit(new == old)
         needed = {
@@ -80,25 +84,43 @@ class FeatureStore(Store):
             .withColumns(needed)
         )
 
+    def _needed_returns(self, arriving: DataFrame, work: DataFrame) -> DataFrame:
+        """``(stock, date, ret)`` for each stock's months from ``since`` to ``until``."""
+        n_stocks = work.count()
+        spans = broadcast_if_small(work.select("stock", "since", "until"), n_stocks)
+        placeholders = spans.select("stock", F.add_months("since", -1).alias("date"))
+        versions = arriving.drop(LANE).unionByName(placeholders, allowMissingColumns=True)
+
+        def needed(rows: DataFrame) -> DataFrame:
+            return rows.join(spans, "stock").where("date BETWEEN add_months(since, -1) AND until")
+
+        if self._reports.is_blank:
+            # No stored report competes with these, so their versions need not be shuffled.
+            known = needed(distribute(versions.drop(VERSION), "stock"))
+        else:
+            ends = work.selectExpr("stock", "explode(array(since, until)) AS date")
+            stored = self._reports.all_versions(Extent.of(ends, cell=self._reports.cell))
+            if n_stocks <= MAX_BROADCAST_ROWS:
+                # The spans are broadcast anyway, so other months can stay out of the shuffle.
+                stored = needed(stored).drop("since", "until")
+            versions = needed(distribute(stored.unionByName(versions), "stock"))
+            known = current_versions(versions, [*STOCK_MONTH, "since", "until"]).drop(VERSION)
+        return fill_months(known, F.col("since"), F.col("until")).drop("since", "until")
+
     def apply(self, reports: DataFrame) -> DataFrame:
         """Write the rows that are new or that a changed return reaches, and return them.
 
         Their ``change`` is ``inserted`` or ``recomputed``.
         """
         spec, horizon = self._config.features, self._config.horizon
-        arriving = materialize(current_reports(reports))
+        arriving = self._reports.in_lanes(current_reports(reports))
+        # In this order the rows compress well, both in their files and in the next shuffle.
+        arriving = materialize(arriving.sortWithinPartitions(*STOCK_MONTH))
         old = self._calendar()
         new = old | MonthSpan.of(arriving)
         work = self._work_per_stock(arriving, old, new)
 
-        spans = broadcast_if_small(work.select("stock", "since", "until"))
-        extent = Extent.of(work.selectExpr("stock", "explode(array(since, until)) AS date"))
-        placeholders = spans.select("stock", F.add_months("since", -1).alias("date"))
-        versions = self._reports.all_versions(extent).unionByName(arriving)
-        versions = distribute(versions.unionByName(placeholders, allowMissingColumns=True), "stock")
-        needed = versions.join(spans, "stock").where("date BETWEEN add_months(since, -1) AND until")
-        known = current_versions(needed, [*STOCK_MONTH, "since", "until"]).drop(VERSION)
-        dense = fill_months(known, F.col("since"), F.col("until")).drop("since", "until")
+        dense = self._needed_returns(arriving, work)
         reached = F.expr(
             f"exists(changed, month -> month BETWEEN add_months(date, -{spec.lookback})"
             f" AND add_months(date, {horizon}))"
@@ -106,8 +128,9 @@ class FeatureStore(Store):
         if "count" in spec.aggregations and new.first < old.first:
             # Counts are null at the start of the calendar, and that start has moved.
             reached |= old.part(0, spec.lookback).covers()
-        change = F.when(F.col("is_new") | ~old.covers(), "inserted").when(reached, "recomputed")
-        labelled = with_target(dense, horizon).join(work, "stock")
+        # A new stock's rows are all inserted, so only the others look up their changed months.
+        labelled = with_target(dense, horizon).join(work.where("NOT is_new"), "stock", "left")
+        change = F.when(F.isnull("changed") | ~old.covers(), "inserted").when(reached, "recomputed")
         narrow = labelled.select(*STOCK_MONTH, "ret", "target", change.alias("change"))
         written = self._table.upsert(
             with_features(self._table.in_lanes(narrow), spec, (LANE, "stock"))
